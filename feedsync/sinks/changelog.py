@@ -1,0 +1,50 @@
+"""A keyed table that a stream keeps current by writing only the rows that changed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedsync.operators.dedup import keep_last
+from feedsync.sinks.versioned import VersionedTable
+
+_CHANGES = "-changes"
+
+
+class ChangelogTable:
+    """The last whole version of a table, and the changes written since.
+
+    After ``max_changes`` writes of changes the next write is whole again, so reads stay short.
+    Writing a batch twice is harmless, because only each key's newest row counts.
+    """
+
+    def __init__(self, versions: VersionedTable, keys: Sequence[str], max_changes: int = 24):
+        self._versions = versions
+        self._keys = keys
+        self._max_changes = max_changes
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace rows by key. No key may come twice."""
+        live = self._live_versions()
+        if not live:
+            self._versions.write(rows)
+            return
+        self._versions.write(rows, _CHANGES)
+        if len(live) > self._max_changes:
+            self._versions.write(self.read())
+
+    def read(self) -> DataFrame:
+        live = self._live_versions()
+        if len(live) <= 1:
+            return self._versions.read()
+        rows = self._versions.spark.read.parquet(*live)
+        by_version = rows.withColumn("_file", F.col("_metadata.file_path"))
+        return keep_last(by_version, self._keys, ["_file"]).select(rows.columns)
+
+    def _live_versions(self) -> list[str]:
+        live = []
+        for folder in self._versions.finished_versions():
+            live.append(folder)
+            if not folder.endswith(_CHANGES):
+                break
+        return live
