@@ -14,6 +14,7 @@ from feedsync.functions.notices import (
     stage_counts,
 )
 from feedsync.operators.calendar import latest_day
+from feedsync.operators.reshape import union_by_name
 from feedsync.schemas import EARLY_PTYPES, SOLICITING_PTYPES
 from feedsync.sources.tables import read_table
 
@@ -45,8 +46,10 @@ def hierarchy_totals(notices: DataFrame) -> DataFrame:
         depth.alias("depth"), *[F.sum(name).alias(name) for name in counts]
     )
     is_number = F.col("kind") == 0
-    return per_level.groupBy("depth", *_HIERARCHY).agg(
-        *[F.sum(F.when(is_number, F.col(name))).alias(name) for name in counts],
+    overall_even_if_empty = notices.sparkSession.sql("SELECT 0 AS depth")
+    groups = union_by_name([per_level, overall_even_if_empty]).groupBy("depth", *_HIERARCHY)
+    return groups.agg(
+        *[F.sum(F.when(is_number, F.col(name)).otherwise(0)).alias(name) for name in counts],
         F.count(F.when(is_number, F.col("value"))).alias("solicitations"),
         F.count(F.when(~is_number, F.col("value"))).alias("leads"),
     )
