@@ -1,6 +1,6 @@
 """The feed's dates, which arrive as text. An unreadable text gives null and never raises."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def request_text(day: Column | str) -> Column:
     return F.date_format(day, "MM/dd/yyyy")
 
 
+def window_day(run_date: date) -> date:
+    """The posted day that a run loads: the calendar day before it."""
+    return run_date - timedelta(days=1)
+
+
 def parse_request_day(text: str) -> date:
     """Read a job's MM/dd/yyyy argument. Unlike a date in the data, a bad one is an error."""
     try:

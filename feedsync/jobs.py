@@ -45,8 +45,18 @@ from feedsync.plans.load.definitions import (
     opportunity_import_definition,
     scan_field_catalog,
 )
-from feedsync.plans.load.export import export_contact_payloads, export_opportunity_payloads
-from feedsync.plans.load.imports import import_change_preview, import_contacts, import_opportunities
+from feedsync.plans.load.export import (
+    export_contact_payloads,
+    export_opportunity_payloads,
+    export_page_contacts,
+    export_page_opportunities,
+)
+from feedsync.plans.load.imports import (
+    contact_change_preview,
+    import_change_preview,
+    import_contacts,
+    import_opportunities,
+)
 from feedsync.plans.load.opportunities import (
     build_opportunities,
     legacy_opportunities,
@@ -90,6 +100,7 @@ __all__ = [
     "clean_points_of_contact",
     "compact_refetched_notices",
     "conform_opportunity_sources",
+    "contact_change_preview",
     "contact_cohorts",
     "contact_history",
     "contact_identity_clusters",
@@ -102,6 +113,8 @@ __all__ = [
     "expire_archived_opportunities",
     "export_contact_payloads",
     "export_opportunity_payloads",
+    "export_page_contacts",
+    "export_page_opportunities",
     "field_completeness",
     "flatten_page_notices",
     "forecast_slice_volume",

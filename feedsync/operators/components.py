@@ -1,10 +1,18 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.operators.joins import lookup_join
-from feedsync.session import checkpointed
+from feedsync.session import materialized
+
+# A task holds at most this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,44 +21,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node``, ``component`` (the component's smallest node) and ``size`` for every node
     that has an edge to another.
 
-    Each step merges every node into the neighbour that a fresh hash ranks first. The graph shrinks
-    by a constant factor per step, so a chain of any length takes a logarithmic number of them, and
-    finished components drop out. A hub's neighbours are only ever aggregated, never listed.
+    In each step Spark partitions the edges by node, and every task contracts the pieces that it
+    holds into their roots. A node that got several roots links them in the next, smaller graph.
+    Roots are picked by a fresh hash, so the graph shrinks by a constant factor per step whatever
+    its ids, and a chain of any length takes a logarithmic number of steps.
     """
     steps = []
-    edges = checkpointed(_simple(edges))
-    while not edges.isEmpty():
-        leaders = checkpointed(_leaders(edges, seed=len(steps)))
-        edges = checkpointed(_simple(_rename(_rename(edges, "a", leaders), "b", leaders)))
+    edges = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    while not steps or not edges.isEmpty():
+        roots = materialized(_contract_pieces(edges, seed=len(steps)))
+        leaders = roots.groupBy("node").agg(F.min("root").alias("leader"))
+        split = lookup_join(roots, leaders, ["node"]).where(F.col("root") != F.col("leader"))
+        edges = materialized(split.select("root", "leader").distinct().toDF("a", "b"))
         steps.append(leaders)
 
-    roots = steps.pop() if steps else _leaders(edges, seed=0)
+    labels = steps.pop()
     for leaders in reversed(steps):
-        roots = _rename(leaders, "leader", roots)
-    roots = checkpointed(roots)
-    summary = roots.groupBy("leader").agg(
+        followed = lookup_join(leaders, labels.toDF("leader", "later"), ["leader"])
+        labels = followed.select("node", F.coalesce("later", "leader").alias("leader"))
+    labels = materialized(labels) if steps else labels
+    summary = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup_join(roots, summary, ["leader"]).drop("leader")
+    return lookup_join(labels, summary, ["leader"]).drop("leader")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops."""
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _contract_pieces(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``root`` in every piece of the graph that it is part of."""
 
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, a_rank, b_rank = pa.Table.from_batches(held).columns
+            ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
+            nodes, codes = ends.dictionary, ends.indices.to_numpy()
+            rank = np.empty(len(nodes), np.int64)
+            rank[codes] = np.concatenate([a_rank, b_rank])
+            by_rank = np.argsort(rank)
+            pairs = np.argsort(by_rank)[codes].reshape(2, -1)
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first by hash among itself and its neighbours."""
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
-
+            # Union-find on whole arrays: hook each root under its lowest neighbour, then flatten.
+            root = np.arange(len(nodes))
+            while (pairs := root[pairs][:, root[pairs[0]] != root[pairs[1]]]).size:
+                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+            yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
 
-def _rename(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup_join(df, leaders.toDF(column, "_renamed"), [column])
-    return joined.withColumn(column, F.coalesce("_renamed", column)).select(df.columns)
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+    # Rebalancing keeps a node's edges together, but splits those of a hub over many tasks.
+    pieces = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    return pieces.withColumns(ranks).mapInArrow(contract, both_ways.toDF("node", "root").schema)

@@ -35,5 +35,7 @@ def _keep(
     also: Sequence[Column],
 ) -> DataFrame:
     row = F.struct(*[name for name in df.columns if name not in keys])
-    chosen = df.groupBy(*keys).agg(pick(row, F.struct(*order_by)).alias("_row"), *also)
-    return chosen.select(*keys, "_row.*", *chosen.columns[len(keys) + 1 :])
+    # Spark sorts for this aggregate. A leading hash settles most comparisons without reading a row.
+    groups = df.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    chosen = groups.agg(pick(row, F.struct(*order_by)).alias("_row"), *also)
+    return chosen.select(*keys, "_row.*", *chosen.columns[len(keys) + 2 :])

@@ -1,6 +1,6 @@
 """Strict JSON parsing, and access to JSON of unknown shape through Spark's variant type."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,8 @@ from feedsync.operators.reshape import with_column_once
 
 JSON_OBJECT = "map<string, variant>"
 
-# Two nested loops of this length open 1,024 levels, more than Spark's parser accepts, and have
-# little left to skip once a shallow object is done.
-_REPEATS = 32
+# Spark's parser accepts no deeper nesting.
+_MAX_DEPTH = 1000
 
 
 def with_parsed_json(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -30,40 +29,38 @@ def with_parsed_json(df: DataFrame, text: str, name: str) -> DataFrame:
     return with_column_once(df, name, sealed).withColumn(name, value)
 
 
-def json_leaves(members: Column | str) -> Column:
-    """The values under a ``JSON_OBJECT`` that are not objects, as (dotted path, value) structs.
+def json_leaves(value: Column) -> Column:
+    """The values in a JSON object that are not objects, as (dotted path, value) structs.
 
-    Objects are opened level by level, arrays never. Of two values with one path the first stays.
+    Objects are opened level by level to any depth, arrays never. Of two values with one path the
+    first stays. Anything but an object gives null.
     """
 
-    def as_object(entry: Column) -> Column:
-        return entry["value"].try_cast(JSON_OBJECT)
+    def members(variant: Column) -> Column:
+        return F.map_entries(variant.try_cast(JSON_OBJECT))
 
     def children(parent: Column) -> Column:
-        paths = F.transform_keys(as_object(parent), lambda k, _: F.concat_ws(".", parent["key"], k))
-        return F.map_entries(paths)
+        return F.transform(
+            members(parent["value"]),
+            lambda child: child.withField("key", F.concat_ws(".", parent["key"], child["key"])),
+        )
 
-    def open_level(state: Column) -> Column:
-        leaves = F.filter(state["level"], lambda entry: as_object(entry).isNull())
+    def open_level(state: Column, _: Column) -> Column:
+        leaves = F.filter(state["level"], lambda entry: members(entry["value"]).isNull())
         below = F.flatten(F.array_compact(F.transform(state["level"], children)))
         return F.struct(F.concat(state["leaves"], leaves).alias("leaves"), below.alias("level"))
 
-    def repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
-        return lambda start: F.aggregate(
-            F.array_repeat(F.lit(0), _REPEATS),
-            start,
-            lambda state, _: F.when(F.size(state["level"]) > 0, step(state)).otherwise(state),
-        )
-
-    def each_path_once(leaves: Column) -> Column:
-        paths = leaves["key"]
+    def each_path_once(state: Column) -> Column:
+        leaves, paths = state["leaves"], state["leaves"]["key"]
         firsts = F.filter(leaves, lambda leaf, i: F.array_position(paths, leaf["key"]) == i + 1)
         return F.when(F.size(F.array_distinct(paths)) < F.size(leaves), firsts).otherwise(leaves)
 
-    top = F.map_entries(members)
-    start = F.struct(F.slice(top, 1, 0).alias("leaves"), top.alias("level"))
-    leaves = repeated(repeated(open_level))(start)["leaves"]
-    return F.transform(F.array(leaves), each_path_once)[0]
+    # A value cannot be deeper than the number of objects in its type.
+    objects = F.regexp_count(F.schema_of_variant(value), F.lit("OBJECT<"))
+    levels = F.array_repeat(F.lit(0), F.least(objects, F.lit(_MAX_DEPTH)))
+    nothing = F.array().cast("array<struct<key string, value variant>>")
+    start = F.struct(nothing.alias("leaves"), members(value).alias("level"))
+    return F.when(members(value).isNotNull(), F.aggregate(levels, start, open_level, each_path_once))
 
 
 def json_kind(value: Column | str) -> Column:

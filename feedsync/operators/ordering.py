@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from feedsync.operators.joins import shuffle_partitions
 
+_MAX_RANGES = 20_000
+
 
 def _with_id_range(df: DataFrame, row_id: str) -> DataFrame:
     """Add ``_range``, which rises with the id and parts the rows evenly however ids are spread.
 
     The cuts are fixed before any task uses them, so a retried task sees the same ranges.
     """
-    ranges = max(shuffle_partitions(df), 2)
-    cuts = df.approxQuantile(row_id, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    ranges = min(max(shuffle_partitions(df), 2), _MAX_RANGES)
+    cuts = df.approxQuantile(row_id, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol=row_id, outputCol="_range").transform(df)
 

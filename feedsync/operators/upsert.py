@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsync.operators.joins import lookup_join
-from feedsync.operators.reshape import union_by_name
+from feedsync.operators.reshape import changed_fields, union_by_name
 
 AUDIT_COLUMNS = ["inserted_by", "written_by"]
 
@@ -55,13 +55,14 @@ class Upsert:
             .agg(F.min(self.record_id).alias("first_match"), F.count("*").alias("matches"))
         )
 
-    def changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def changes(self, stored: DataFrame, incoming: DataFrame, *carry: str) -> DataFrame:
         """Match the incoming rows, at most one per key, reading only keys and ids of the table."""
-        rows = incoming.select(self.match_key(), F.struct(self.day, *self.fields).alias("new"))
+        new = F.struct(self.day, *self.fields).alias("new")
+        rows = incoming.select(self.match_key(), new, *carry)
         return rows.join(self.first_matches(stored).drop("matches"), "match_key", "left")
 
     def apply(
-        self, stored: DataFrame, changes: DataFrame, load_id: str, first_free_id: int
+        self, stored: DataFrame, changes: DataFrame, load_id: str, first_id: int
     ) -> DataFrame:
         """The table after the ``changes``. No record is deleted and no other column is lost."""
         stored = _with_audit_columns(stored)
@@ -69,10 +70,7 @@ class Upsert:
         written["written_by"] = F.lit(load_id)
         has_match = F.col("first_match").isNotNull()
 
-        is_target = has_match
-        if not self.update_all_matches:
-            is_target = F.col(self.record_id) == F.col("first_match")
-        replaced = is_target & (F.col(self.day).isNull() | (F.col(self.day) <= written[self.day]))
+        replaced = self._is_replaced()
         matched = lookup_join(
             stored.select("*", self.match_key()), changes.where(has_match), ["match_key"]
         )
@@ -86,12 +84,27 @@ class Upsert:
         )
 
         inserted = changes.where(~has_match).select(
-            _new_id(first_free_id).alias(self.record_id),
+            _new_id(first_id).alias(self.record_id),
             "new.*",
             *[F.lit(load_id).alias(name) for name in AUDIT_COLUMNS],
         )
         return union_by_name([existing, inserted])
 
+    def preview(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """One row per stored value that the changes would fill, erase or change."""
+        records = stored.select(
+            self.record_id, self.day, self.match_key(), F.struct(*self.fields).alias("old")
+        )
+        updated = lookup_join(records, changes, ["match_key"], "inner").where(self._is_replaced())
+        effect = (
+            F.when(F.col("old_value").isNull(), "filled")
+            .when(F.col("new_value").isNull(), "erased")
+            .otherwise("changed")
+        )
+        carried = [self.record_id, *changes.drop("new", "first_match").columns]
+        differences = changed_fields(updated, "old", "new", self.fields, carried)
+        return differences.withColumn("effect", effect)
+
     def outcome(self, merged: DataFrame, load_id: str) -> DataFrame:
         """Each record with the load's ``action`` and the id that it had before, if any."""
         action = action_of(load_id)
@@ -100,14 +113,35 @@ class Upsert:
             earlier_id.alias(self.record_id), action.alias("action"), self.day, *self.fields
         )
 
+    def _is_replaced(self) -> Column:
+        stored_day, new_day = F.col(self.day), F.col(f"new.{self.day}")
+        not_newer = F.coalesce(stored_day, new_day) <= new_day
+        if self.update_all_matches:
+            return not_newer
+        return not_newer & (F.col(self.record_id) == F.col("first_match"))
+
 
 def _with_audit_columns(table: DataFrame) -> DataFrame:
     absent = [name for name in AUDIT_COLUMNS if name not in table.columns]
     return table.select("*", *[F.lit(None).cast("string").alias(name) for name in absent])
 
 
-def _new_id(first_free_id: int) -> Column:
+def first_free_id(ids: DataFrame, highest: int | None, new_records: int) -> int:
+    """The start of a run of unused ids with room for the new records.
+
+    That is right after the highest id, unless ids have reached the end of their type. Then it is
+    the highest stretch below them that no id falls in.
+    """
+    bits = (new_records * _ID_SEQUENCES).bit_length()
+    if highest is None or highest + 2**bits < 2**63:
+        return (highest or 0) + 1
+    used = ids.select(F.shiftright(ids.columns[0], bits).alias("stretch")).distinct()
+    below = used.where(F.col("stretch") > -(2 ** (63 - bits))).select(F.col("stretch") - 1)
+    return below.subtract(used).toDF("stretch").agg(F.max("stretch")).first()[0] << bits
+
+
+def _new_id(first_id: int) -> Column:
     """Distinct ids that depend on the new keys alone, so a retried task assigns the same ones."""
     sequence = F.pmod(F.xxhash64("match_key"), F.lit(_ID_SEQUENCES))
     place = F.row_number().over(Window.partitionBy(sequence).orderBy("match_key")).cast("long")
-    return (place - 1) * _ID_SEQUENCES + sequence + first_free_id
+    return (place - 1) * _ID_SEQUENCES + sequence + first_id

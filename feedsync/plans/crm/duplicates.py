@@ -51,8 +51,7 @@ def merge_contacts_by_email(crm: Crm, survivor_map: VersionedTable) -> DataFrame
     else:
         removed = survivor_map.write(removed)
 
-    links = _to_survivors(opportunities, removed)
-    crm.opportunities.write(links.select(opportunities.columns))
+    crm.opportunities.write(_to_survivors(opportunities, removed).select(opportunities.columns))
 
     members = _to_survivors(contacts, removed)
     values = [
@@ -64,16 +63,17 @@ def merge_contacts_by_email(crm: Crm, survivor_map: VersionedTable) -> DataFrame
     ]
     merged = crm.contacts.write(members.groupBy("contact_id").agg(*values))
 
-    is_link = F.col("is_link")
+    links = opportunities.groupBy(F.col("contact_id").alias("member_id")).count()
+    moved = F.when(F.col("member_id") != F.col("contact_id"), F.col("count"))
     taken_over = (
-        members.select("contact_id", "member_id", F.lit(False).alias("is_link"))
-        .union(links.select("contact_id", "member_id", F.lit(True)))
+        members.join(links, "member_id", "left")
         .groupBy("contact_id")
         .agg(
-            F.count_if(~is_link).alias("merged_records"),
-            F.count_if(is_link).alias("opportunities"),
-            F.count_if(is_link & (F.col("member_id") != F.col("contact_id"))).alias("moved_links"),
+            F.count("*").alias("merged_records"),
+            F.sum("count").alias("opportunities"),
+            F.sum(moved).alias("moved_links"),
         )
+        .fillna(0)
     )
     return merged.select("contact_id", *CONTACT_FIELDS).join(taken_over, "contact_id")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.operators.json_values import JSON_OBJECT, json_kind, json_leaves
+from feedsync.operators.json_values import json_kind, json_leaves
 from feedsync.sources.pages import parse_pages
 from feedsync.sources.tables import read_table
 
@@ -11,9 +11,10 @@ from feedsync.sources.tables import read_table
 def flatten_notices(pages: DataFrame) -> DataFrame:
     """One row per notice and value, through objects of any depth. An array gives its length."""
     leaves = (
-        parse_pages(pages, JSON_OBJECT)
+        parse_pages(pages)
         .select("page_id", F.posexplode("notices").alias("pos", "notice"))
-        .select("page_id", "pos", F.inline(json_leaves("notice")).alias("field_path", "value"))
+        .select("page_id", "pos", F.inline(json_leaves(F.col("notice"))))
+        .withColumnRenamed("key", "field_path")
         .withColumn("kind", json_kind("value"))
     )
     text = F.when(F.col("kind") != "array", F.col("value").cast("string"))

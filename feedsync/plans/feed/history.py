@@ -7,7 +7,7 @@ from feedsync.functions.notices import is_ranked, type_rank
 from feedsync.operators.ordering import number_rows
 from feedsync.operators.reshape import union_by_name
 from feedsync.schemas import SLICE
-from feedsync.session import checkpointed
+from feedsync.session import materialized
 from feedsync.sources.pages import decode_pages, page_notices
 from feedsync.sources.tables import read_tables
 
@@ -30,7 +30,7 @@ def feed_history(notices: DataFrame, pages: DataFrame) -> DataFrame:
         F.lit(True).alias("paged"), F.col("page_id").alias("source_id"), "pos", *SLICE, *_FIELDS
     )
     # Numbering reads its input three times, and the pages should be decoded only once.
-    stacked = union_by_name([archived, checkpointed(paged)]).withColumn("type_rank", type_rank())
+    stacked = union_by_name([archived, materialized(paged)]).withColumn("type_rank", type_rank())
     order = ["type_rank", "paged", "source_id", "pos"]
     return number_rows(stacked, ["posted_day"], order, "source_id", "day_order").select(
         F.when(F.col("paged"), "feed_pages").otherwise("notices").alias("source_table"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.functions.notices import entry_count
+from feedsync.functions.notices import entry_count, is_pairable
 from feedsync.plans.feed.search import flatten_address
 from feedsync.schemas import NOTICE_FIELDS, SLICE
 from feedsync.session import cached, output_folder
@@ -12,6 +12,12 @@ from feedsync.sources.pages import bad_pages, decode_pages, page_notices, requir
 from feedsync.sources.tables import read_table
 
 
+def loadable_notices(decoded: DataFrame) -> DataFrame:
+    """The pages' pairable notices, each with its page and place there as ``landing_id``."""
+    notices = page_notices(decoded).where(is_pairable())
+    return notices.withColumn("landing_id", F.struct("page_id", "pos")).drop("page_id", "pos")
+
+
 def ingest_pages(
     pages: DataFrame, notice_table: DayTable, quarantine: DayTable, strict: bool = False
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsync.functions.text import matches_whole, title_case, words
 from feedsync.operators.joins import lookup_join
 from feedsync.plans.feed.entries import contact_entries
-from feedsync.session import checkpointed
+from feedsync.session import materialized
 from feedsync.sources.tables import read_table
 
 # Titles and ranks before a name, generations and degrees after it, and the small words that belong
@@ -145,7 +145,7 @@ def greeting_names(notices: DataFrame) -> DataFrame:
         .groupBy(F.lower(F.trim("email")).alias("email_key"), "full_name")
         .agg(F.count("*").alias("entries"))
     )
-    parsed = checkpointed(_split(people))
+    parsed = materialized(_split(people))
 
     votes = F.stack(F.lit(2), "family_name", F.lit(1), "given_name", F.lit(-1))
     usage = (

@@ -7,7 +7,7 @@ from feedsync.functions.text import matches_whole
 from feedsync.operators.components import connected_components
 from feedsync.operators.joins import lookup_join
 from feedsync.schemas import ROLES
-from feedsync.session import checkpointed
+from feedsync.session import materialized
 from feedsync.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def _colleague_counts(memberships: DataFrame) -> DataFrame:
 
 def teams(notices: DataFrame) -> DataFrame:
     """Each member's team: everyone connected to them by a chain of shared notices."""
-    memberships = checkpointed(_memberships(notices))
+    memberships = materialized(_memberships(notices))
     links = memberships.select(F.col("member").alias("a"), F.col("first").alias("b"))
     components = connected_components(links).withColumnRenamed("node", "member")
     return (

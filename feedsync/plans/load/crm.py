@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedsync.operators.dedup import descending, keep_first
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import union_by_name
-from feedsync.operators.upsert import Upsert
+from feedsync.operators.upsert import Upsert, first_free_id
 from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS, TABLE_SCHEMAS
 from feedsync.session import cached
 from feedsync.sinks.versioned import VersionedTable
@@ -40,7 +40,7 @@ class Crm:
         """The CRM kept in a folder. It starts from the tables in ``data_dir``, or else empty."""
 
         def table(name: str) -> VersionedTable:
-            seed = table_location(data_dir, name) if data_dir else None
+            seed = table_location(spark, data_dir, name) if data_dir else None
             return VersionedTable(spark, f"{folder}/{name}", seed, TABLE_SCHEMAS[name])
 
         return cls(table("crm_contacts"), table("crm_opportunities"))
@@ -55,14 +55,15 @@ def link_contacts(rows: DataFrame, contacts: DataFrame, email: str = "primary_em
     ).drop("match_key", "first_match")
 
 
-def merge_contacts(crm: Crm, rows: DataFrame, place: str, load_id: str) -> DataFrame:
-    """Write the contact table with the rows merged in, and return it.
-
-    Of the rows with one email the latest day wins, and within it the first by ``place``.
-    """
-    stored = crm.contacts.read()
+def winning_contacts(rows: DataFrame, place: str) -> DataFrame:
+    """One row per email in any case: of the latest day, and within it the first by ``place``."""
     keyed = rows.select(CONTACTS.match_key(), "posted_day", place, *CONTACT_FIELDS)
-    winners = keep_first(keyed, ["match_key"], [descending(F.unix_date("posted_day")), place])
+    return keep_first(keyed, ["match_key"], [descending(F.unix_date("posted_day")), place])
+
+
+def merge_contacts(crm: Crm, rows: DataFrame, place: str, load_id: str) -> DataFrame:
+    """Write the contact table with the winners among the rows merged in, and return it."""
+    stored, winners = crm.contacts.read(), winning_contacts(rows, place)
     # Opportunities still point to deleted contacts, whose ids must not be given to new people.
     users = [stored, crm.opportunities.read()] if crm.opportunities.exists() else [stored]
     return _merge(crm.contacts, CONTACTS, stored, winners, users, load_id)
@@ -89,5 +90,5 @@ def _merge(
     with cached(rule.changes(stored, winners)) as changes:
         # Counting fills the cache, so Spark knows the size of the changes when it plans the write.
         # If they are small it broadcasts them, and the stored table is not shuffled at all.
-        highest_id, _ = ids.agg(F.max(rule.record_id), changes.agg(F.count("*")).scalar()).first()
-        return table.write(rule.apply(stored, changes, load_id, (highest_id or 0) + 1))
+        highest, count = ids.agg(F.max(rule.record_id), changes.agg(F.count("*")).scalar()).first()
+        return table.write(rule.apply(stored, changes, load_id, first_free_id(ids, highest, count)))

@@ -1,15 +1,23 @@
-"""Send the upload queues to the CRM's bulk import, as JSON request bodies."""
+"""Request bodies for the CRM's bulk import, from the upload queues or straight from pages."""
 
 import logging
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsync.functions.notices import type_rank
 from feedsync.operators.reshape import require_columns
+from feedsync.plans.feed.ingest import loadable_notices
+from feedsync.plans.feed.search import filter_posted_window
+from feedsync.plans.load.contacts import daily_contacts
+from feedsync.plans.load.opportunities import PLACE, pair_opportunities
 from feedsync.schemas import CONTACT_PAYLOAD_KEYS, OPPORTUNITY_PAYLOAD_KEYS
-from feedsync.session import output_folder
+from feedsync.session import cached, output_folder
+from feedsync.sinks.daily import Days
 from feedsync.sinks.payloads import BATCH_SIZE, read_bulk_batches, write_bulk_batches
+from feedsync.sources.pages import decode_pages
 from feedsync.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -43,6 +51,17 @@ def _export(
     return uploads.select("upload_id").distinct().count()
 
 
+def send_contacts(contacts: DataFrame, location: str, days: Days) -> None:
+    """Write ``daily_contacts`` in the order of their opportunities."""
+    write_bulk_batches(contacts, location, CONTACT_PAYLOAD_KEYS, ["place"], days)
+
+
+def send_opportunities(notices: DataFrame, location: str, days: Days) -> None:
+    """Write all opportunities of the notices, by type and then in the feed's order."""
+    opportunities, order = pair_opportunities(notices), [type_rank(), *PLACE]
+    write_bulk_batches(opportunities, location, OPPORTUNITY_PAYLOAD_KEYS, order, days)
+
+
 def export_contact_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -59,3 +78,33 @@ def export_opportunity_payloads(
     location = f"{output_folder(spark, output_dir)}/opportunity_payloads"
     export_opportunities(read_table(spark, data_dir, "opportunity_uploads"), location, batch_size)
     return read_bulk_batches(spark, location, OPPORTUNITY_PAYLOAD_KEYS)
+
+
+def export_page_contacts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Write the contacts that each landed day sends, for a CRM that does its own merging."""
+    location = f"{output_folder(spark, output_dir)}/page_contact_payloads"
+    pages = filter_posted_window(read_table(spark, data_dir, "feed_pages"), first_day, last_day)
+    with cached(loadable_notices(decode_pages(pages))) as notices:
+        send_contacts(daily_contacts(notices), location, days=pages)
+    return read_bulk_batches(spark, location, CONTACT_PAYLOAD_KEYS).drop("batch")
+
+
+def export_page_opportunities(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Write the opportunities that each landed day sends, secondary contacts included."""
+    location = f"{output_folder(spark, output_dir)}/page_opportunity_payloads"
+    pages = filter_posted_window(read_table(spark, data_dir, "feed_pages"), first_day, last_day)
+    with cached(loadable_notices(decode_pages(pages))) as notices:
+        send_opportunities(notices, location, days=pages)
+    return read_bulk_batches(spark, location, OPPORTUNITY_PAYLOAD_KEYS).drop("batch")

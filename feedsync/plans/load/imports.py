@@ -2,20 +2,20 @@
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.operators.dedup import keep_last
-from feedsync.operators.joins import lookup_join
-from feedsync.operators.reshape import changed_fields, require_columns
+from feedsync.operators.reshape import require_columns
 from feedsync.plans.load.crm import (
     CONTACTS,
     OPPORTUNITIES,
     Crm,
     merge_contacts,
     merge_opportunities,
+    winning_contacts,
 )
 from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS
 from feedsync.session import output_folder
@@ -25,6 +25,7 @@ from feedsync.sources.tables import read_table, read_tables
 log = logging.getLogger(__name__)
 
 _QUEUE_ORDER = ["posted_day", "upload_id"]
+_PREVIEW_COLUMNS = ["upload_id", "old_value", "new_value", "effect"]
 
 
 @dataclass(frozen=True)
@@ -59,28 +60,20 @@ def import_opportunity_uploads(
     return _report(load_id, records, skipped, unlinked.alias("unlinked"))
 
 
-def preview_changes(uploads: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per stored value that importing the opportunities would fill, change or erase."""
-    winners = _last_uploads(uploads.where(F.col("solicitation_number").isNotNull())).select(
-        "solicitation_number",
-        "upload_id",
-        F.col("posted_day").alias("upload_day"),
-        F.struct(*MAPPED_FIELDS).alias("new"),
+def preview_contact_import(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per stored value that importing the contacts would fill, erase or change."""
+    changes = CONTACTS.changes(stored, winning_contacts(uploads, "upload_id"), "upload_id")
+    return CONTACTS.preview(stored, changes).select(
+        "contact_id", "field_name", F.col("match_key").alias("email_key"), *_PREVIEW_COLUMNS
     )
-    records = stored.select(
-        "record_id", "solicitation_number", "posted_day", F.struct(*MAPPED_FIELDS).alias("old")
-    )
-    updated = lookup_join(records, winners, ["solicitation_number"], "inner").where(
-        F.col("posted_day").isNull() | (F.col("posted_day") <= F.col("upload_day"))
-    )
-    origin = ["solicitation_number", "upload_id"]
-    effect = (
-        F.when(F.col("old_value").isNull(), "filled")
-        .when(F.col("new_value").isNull(), "erased")
-        .otherwise("changed")
-    )
-    return changed_fields(updated, "old", "new", MAPPED_FIELDS, ["record_id", *origin]).select(
-        "record_id", "field_name", *origin, "old_value", "new_value", effect.alias("effect")
+
+
+def preview_opportunity_import(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The same for the mapped fields of opportunities. Links are left out."""
+    rule = replace(OPPORTUNITIES, fields=MAPPED_FIELDS)
+    changes = rule.changes(stored, _last_uploads(uploads), "upload_id")
+    return rule.preview(stored, changes).select(
+        "record_id", "field_name", F.col("match_key").alias(rule.identifier), *_PREVIEW_COLUMNS
     )
 
 
@@ -132,6 +125,10 @@ def import_opportunities(
 
 def import_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the opportunity import, whose rule of always overwriting can erase values."""
-    return preview_changes(
-        *read_tables(spark, data_dir, "opportunity_uploads", "crm_opportunities")
-    )
+    tables = read_tables(spark, data_dir, "opportunity_uploads", "crm_opportunities")
+    return preview_opportunity_import(*tables)
+
+
+def contact_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run the contact import, which can overwrite what a person typed in by hand."""
+    return preview_contact_import(*read_tables(spark, data_dir, "contact_uploads", "crm_contacts"))

@@ -7,15 +7,16 @@ point the same run can simply be started again.
 
 import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.functions.notices import is_pairable, type_rank
+from feedsync.functions.dates import window_day
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import union_by_name
 from feedsync.operators.upsert import Upsert, action_of
+from feedsync.plans.feed.ingest import loadable_notices
 from feedsync.plans.feed.search import filter_posted_window
 from feedsync.plans.load.contacts import daily_contacts
 from feedsync.plans.load.crm import (
@@ -25,25 +26,13 @@ from feedsync.plans.load.crm import (
     merge_contacts,
     merge_opportunities,
 )
-from feedsync.plans.load.opportunities import (
-    PLACE,
-    last_opportunities,
-    opportunity_rows,
-    pair_opportunities,
-    with_role_counts,
-)
-from feedsync.schemas import (
-    CONTACT_PAYLOAD_KEYS,
-    MAPPED_FIELDS,
-    OPPORTUNITY_OBJECT_ID,
-    OPPORTUNITY_PAYLOAD_KEYS,
-    PAIRING_KEY,
-)
+from feedsync.plans.load.export import send_contacts, send_opportunities
+from feedsync.plans.load.opportunities import last_opportunities, opportunity_rows, with_role_counts
+from feedsync.schemas import MAPPED_FIELDS, OPPORTUNITY_OBJECT_ID, PAIRING_KEY
 from feedsync.session import cached, output_folder
 from feedsync.sinks.daily import DayTable
-from feedsync.sinks.payloads import write_bulk_batches
 from feedsync.sources.catalog import require_field_ids
-from feedsync.sources.pages import bad_pages, decode_pages, is_good, page_notices
+from feedsync.sources.pages import bad_pages, decode_pages, is_good
 from feedsync.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -86,12 +75,6 @@ class SyncResult:
         )
 
 
-def loadable_notices(decoded: DataFrame) -> DataFrame:
-    """The pages' pairable notices, each with its page and place there as ``landing_id``."""
-    notices = page_notices(decoded).where(is_pairable())
-    return notices.withColumn("landing_id", F.struct("page_id", "pos")).drop("page_id", "pos")
-
-
 def sync_day(
     pages: DataFrame,
     descriptions: DataFrame,
@@ -103,7 +86,7 @@ def sync_day(
 ) -> SyncResult:
     """Load the pages posted on the day before ``run_date``."""
     require_field_ids(descriptions, object_id)
-    day = run_date - timedelta(days=1)
+    day = window_day(run_date)
     load_id = f"daily {run_date}"
     with cached(decode_pages(filter_posted_window(pages, day, day))) as decoded:
         quarantine.replace(bad_pages(decoded), [day])
@@ -112,7 +95,8 @@ def sync_day(
             contacts = merge_contacts(crm, sent_contacts, "place", load_id)
             opportunities = merge_opportunities(crm, last_opportunities(notices), contacts, load_id)
             if export_dir:
-                _export(notices, sent_contacts, export_dir, day)
+                send_contacts(sent_contacts, f"{export_dir}/contacts", [day])
+                send_opportunities(notices, f"{export_dir}/opportunities", [day])
             sent = _sent_numbers(notices).agg(
                 sent_contacts.agg(F.count("*")).scalar(), F.sum("opportunities_sent")
             )
@@ -148,17 +132,6 @@ def backfill(
     return ledger.read(days.schema)
 
 
-def _export(notices: DataFrame, contacts: DataFrame, folder: str, day: date) -> None:
-    write_bulk_batches(contacts, f"{folder}/contacts", CONTACT_PAYLOAD_KEYS, ["place"], [day])
-    write_bulk_batches(
-        pair_opportunities(notices),
-        f"{folder}/opportunities",
-        OPPORTUNITY_PAYLOAD_KEYS,
-        [type_rank(), *PLACE],
-        [day],
-    )
-
-
 def _sent_numbers(notices: DataFrame) -> DataFrame:
     """The numbers that each slice sends, with how many opportunities each stands for."""
     size = F.count("*").cast("decimal(38, 0)")

@@ -14,7 +14,7 @@ from feedsync.functions.notices import industry, is_numbered
 from feedsync.functions.text import words
 from feedsync.operators.dedup import descending, keep_first
 from feedsync.operators.joins import lookup_join
-from feedsync.session import checkpointed
+from feedsync.session import materialized
 from feedsync.sources.tables import read_table
 
 # Imagined counter-examples per term, so that a term seen once or twice cannot outrank a proven one.
@@ -55,7 +55,7 @@ def predict_codes(notices: DataFrame, train_before: date) -> DataFrame:
     numbered = notices.where(is_numbered()).select(
         "solicitation_number", *order, "title", industry().alias("known_code")
     )
-    firsts = checkpointed(keep_first(numbered, ["solicitation_number"], order))
+    firsts = materialized(keep_first(numbered, ["solicitation_number"], order))
     is_example = F.col("known_code").isNotNull() & (F.col("posted_day") < train_before)
     rules = learn_rules(firsts.where(is_example).withColumnRenamed("known_code", "code"))
     others = firsts.where(~is_example).select("solicitation_number", "known_code", "title")

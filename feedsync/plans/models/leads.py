@@ -13,12 +13,12 @@ from feedsync.functions.notices import is_numbered, sector
 from feedsync.operators.calendar import latest_day
 from feedsync.operators.dedup import keep_first
 from feedsync.schemas import EARLY_PTYPES, SOLICITING_PTYPES
-from feedsync.session import checkpointed
+from feedsync.session import materialized
 from feedsync.sources.tables import read_table
 
 _FEATURES = ["ptype", "department", "sector", "product_group"]
 # Hashing fixes the model's size, however many agencies there are.
-_HASH_SIZE = 1 << 14
+_HASH_SIZE = 1 << 12
 # The strength of the pull of each weight towards 0, in training rows.
 _PRIOR_ROWS = 2
 
@@ -50,7 +50,7 @@ def early_leads(notices: DataFrame, horizon_days: int) -> DataFrame:
 
 def score_leads(notices: DataFrame, train_before: date, horizon_days: int = 30) -> DataFrame:
     """Learn from the decided leads before a day, and give each later lead a ``score``."""
-    leads = checkpointed(early_leads(notices, horizon_days))
+    leads = materialized(early_leads(notices, horizon_days))
     is_past = F.col("first_day") < train_before
     examples = leads.where(is_past & F.col("converted").isNotNull())
     rows, converted = examples.agg(F.count("*"), F.count_if("converted")).first()
@@ -58,9 +58,11 @@ def score_leads(notices: DataFrame, train_before: date, horizon_days: int = 30)
     if 0 < converted < rows:
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_SIZE)
         regression = LogisticRegression(
-            regParam=_PRIOR_ROWS / rows, standardization=False, maxIter=50, tol=1e-4
+            weightCol="count", regParam=_PRIOR_ROWS / rows, standardization=False, tol=1e-4
         )
-        labelled = examples.withColumn("label", F.col("converted").cast("double"))
+        # Equal examples become one weighted row, so the solver's passes stay short at any scale.
+        label = F.col("converted").cast("double").alias("label")
+        labelled = examples.groupBy(*_FEATURES, label).count()
         later = Pipeline(stages=[hasher, regression]).fit(labelled).transform(later)
         score = vector_to_array("probability")[1]
     else:

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from feedsync.functions.notices import lead_email, sector
 from feedsync.operators.dedup import descending
-from feedsync.session import checkpointed, output_folder
+from feedsync.session import materialized, output_folder
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
 
-# A sector has two digits, which bounds a profile and the model.
-_SECTORS = 100
 _SEED = 1
 
 
@@ -23,24 +21,25 @@ def sector_profiles(notices: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("notices"))
         .dropna()
     )
-    pair = F.struct(F.col("sector").cast("int"), "notices")
     return counts.groupBy("lead_email").agg(
         F.sum("notices").alias("notice_count"),
         F.min_by("sector", F.struct(descending("notices"), "sector")).alias("main_sector"),
-        F.map_from_entries(F.collect_list(pair)).alias("by_sector"),
+        F.map_from_entries(F.collect_list(F.struct("sector", "notices"))).alias("by_sector"),
     )
 
 
 def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add each profile's ``segment``, from 0. Equal profiles get the same one."""
-    profiles = checkpointed(profiles)
-    if segments < 2 or profiles.isEmpty():
+    profiles = materialized(profiles)
+    # A sector has two digits, so there are at most a hundred to collect.
+    sectors = profiles.select(F.explode(F.map_keys("by_sector"))).distinct().collect()
+    if segments < 2 or not sectors:
         return profiles.withColumn("segment", F.lit(0))
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(_SECTORS - 1)),
-        lambda s: F.coalesce(F.try_element_at("by_sector", s), F.lit(0)) / F.col("notice_count"),
-    )
-    points = profiles.withColumn("features", array_to_vector(shares))
+    shares = [
+        F.coalesce(F.try_element_at("by_sector", F.lit(code)), F.lit(0)) / F.col("notice_count")
+        for (code,) in sorted(sectors)
+    ]
+    points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
     model = KMeans(k=segments, seed=_SEED, maxIter=40, tol=1e-3, predictionCol="segment")
     return model.fit(points).transform(points).drop("features")
 
@@ -54,7 +53,7 @@ def segment_centres(assigned: DataFrame) -> DataFrame:
         F.sum(F.col("notices") / F.col("notice_count")).alias("share"),
         F.count_if(F.col("place") == 0).alias("leads"),
     )
-    mean_share = F.struct(F.format_string("%02d", "sector"), F.col("share") / F.col("leads"))
+    mean_share = F.struct("sector", F.col("share") / F.col("leads"))
     return (
         sums.withColumn("leads", F.sum("leads").over(Window.partitionBy("segment")))
         .groupBy("segment", "leads")

@@ -7,7 +7,7 @@ from feedsync.operators.joins import lookup_join
 from feedsync.operators.json_values import JSON_OBJECT, json_kind
 from feedsync.operators.reshape import union_by_name
 from feedsync.schemas import REQUEST_LIMIT, SLICE, json_name
-from feedsync.session import checkpointed
+from feedsync.session import materialized
 from feedsync.sources.pages import NOTICE_COLUMNS, parse_pages
 from feedsync.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     )
     counted = ["pages", "present", "null", *_VALUE_KINDS]
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted]
-    per_day = checkpointed(
+    per_day = materialized(
         per_page.withColumn("pages", F.lit(1)).groupBy("posted_day", "json_key").agg(*sums)
     )
 

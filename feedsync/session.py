@@ -17,8 +17,12 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site per column takes longer than planning these wide tables does.
+    # A load is many short queries over wide tables. These settings keep Spark from spending longer
+    # on describing and recompiling their plans than on running them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -39,7 +43,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="feedsync-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -49,10 +52,16 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or f"{shared_folder(spark)}/feedsync-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
+
+    Unlike ``checkpoint()``, a table tells the planner its true size and can be read by column. A
+    checkpoint keeps the estimate of the plan before it, which in a loop of joins grows until
+    planning itself stalls.
+    """
+    folder = output_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager

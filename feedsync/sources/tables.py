@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsync import files
 from feedsync.schemas import TABLE_SCHEMAS
+from feedsync.sinks.versioned import VersionedTable
 
 # Other systems write the remaining tables. Those are read as they are, so that a column which has
 # gone missing stops an import instead of erasing the CRM's values with nulls.
 _DECLARED = {"notices", "feed_pages", "object_descriptions"}
 
 
-def table_location(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table's rows are. Once a load has written versions beside it, that is the latest."""
+    return VersionedTable(spark, f"{data_dir}/{name}", seed=f"{data_dir}/{name}.parquet").current()
 
 
 def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -19,13 +21,13 @@ def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in _DECLARED else spark.read
     table = reader.parquet(location)
     if name == "feed_pages" and files.is_file(spark, location):
-        # JSON compresses so well that one unsplit file can hold minutes of decoding.
+        # JSON compresses so well that a file too small to split still holds much to decode.
         return table.repartition(spark.sparkContext.defaultParallelism, "page_id")
     return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_location(spark, table_location(data_dir, name), name)
+    return read_location(spark, table_location(spark, data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,4 +44,4 @@ def stream_location(spark: SparkSession, location: str, name: str, **options) ->
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    return stream_location(spark, table_location(data_dir, name), name, **options)
+    return stream_location(spark, table_location(spark, data_dir, name), name, **options)

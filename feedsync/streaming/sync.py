@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsync.operators.calendar import days_in
+from feedsync.plans.feed.ingest import loadable_notices
 from feedsync.plans.load.contacts import daily_contacts
 from feedsync.plans.load.crm import (
     CONTACTS,
@@ -19,7 +20,6 @@ from feedsync.plans.load.crm import (
     merge_opportunities,
 )
 from feedsync.plans.load.opportunities import last_opportunities
-from feedsync.plans.load.sync import loadable_notices
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID
 from feedsync.session import cached, output_folder
 from feedsync.sinks.daily import DayTable
