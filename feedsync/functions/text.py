@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_INSIDE_WORD = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'‘’.:·]"
 
 _MAILBOX_CHARACTER = r"[\p{L}0-9._%+'-]"
 _DOMAIN_LABEL = r"[A-Za-z0-9-]++"
@@ -18,8 +19,10 @@ def matches_whole(text: Column | str, pattern: str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise each run of cased letters and lower the rest of it: O'Neil, 3Rd, Mcdonald.
 
-    ``initcap`` starts a word only after a space, so each run borrows one.
+    ``initcap`` starts a word only after a space, so each run borrows one. That would make a Greek
+    sigma before an apostrophe look final, so such a sigma is lowered first.
     """
+    text = F.regexp_replace(text, f"Σ(?<={_CASED}Σ)(?={_INSIDE_WORD}+{_CASED})", "σ")
     capitalised = F.initcap(F.regexp_replace(text, f"{_CASED}+", " $0"))
     return F.regexp_replace(capitalised, f" (?=ʼ?{_CASED})", "")
 

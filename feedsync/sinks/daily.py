@@ -13,6 +13,8 @@ from feedsync.operators.calendar import days_in
 
 Days = DataFrame | Sequence[date]
 
+_BATCH_ID = StructField("batch_id", LongType())
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -46,24 +48,28 @@ class DayTable:
     ) -> DataFrame:
         """The table's rows. With ``days``, no other day's files are even listed."""
         if days is None:
-            folders = [self.location] if files.exists(self.spark, self.location) else []
+            folders = [self.location] if self._stored() else []
         else:
             folders = self._folders(days)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.file_format).option("basePath", self.location)
         if before_batch is None:
-            return reader.schema(schema).load(folders).select(schema.names)
-        rows = reader.schema(StructType([*schema, StructField("batch_id", LongType())])).load(folders)
+            return reader.load(folders, schema=schema).select(schema.names)
+        rows = reader.load(folders, schema=StructType([*schema, _BATCH_ID]))
         return rows.where(F.col("batch_id") < before_batch).select(schema.names)
 
     def _write(self, rows: DataFrame, *partitions: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
         writer.save(self.location, self.file_format, "overwrite")
 
+    def _stored(self) -> set[str]:
+        names = files.children(self.spark, self.location)
+        return {name for name in names if name.startswith(f"{self.day}=")}
+
     def _folders(self, days: Days) -> list[str]:
         """The existing folders of these days."""
-        stored = set(files.children(self.spark, self.location))
+        stored = self._stored()
         if not stored:
             return []
         if isinstance(days, DataFrame):

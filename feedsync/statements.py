@@ -10,11 +10,15 @@ _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "shared_tables.sql"
 
 
+def with_shared_tables(query: str) -> str:
+    """The query, preceded by the derived tables that the statements share."""
+    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+
+
 def load_all() -> dict[str, str]:
-    """Each statement by job name, preceded by the derived tables that they share."""
-    shared = _SHARED.read_text(encoding="utf-8")
+    """Each job's statement by the job's name, ready to run."""
     return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_shared_tables(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.rglob("*.sql"))
         if path != _SHARED
     }

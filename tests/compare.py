@@ -1,8 +1,11 @@
-"""Comparing results as multisets of rows."""
+"""Ways to look at a job's rows, files and plans."""
 
+import io
+import json
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -25,6 +28,30 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query, which may use the statements' shared tables."""
+    with database(data_dir) as connection:
+        return connection.sql(statements.with_shared_tables(query)).fetchall()
+
+
+def sent_batches(folder: Path, posted_day: date) -> list[list[dict]]:
+    """A day's request bodies in the order of sending, read without Spark."""
+    files = sorted((folder / f"posted_day={posted_day}").glob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def planned(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def final_plan(df: DataFrame) -> str:
+    """The plan as adaptive execution left it."""
+    df.collect()
+    return planned(df)
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """The rows with their repeats, in no order. Floats keep ten digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from feedsync.session import build_session
+from feedsync.sinks.versioned import VersionedTable
 from tests.awkward import awkward_tables
+from tests.compare import settings
 from tests.rows import land
 
 
@@ -13,6 +16,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -43,3 +47,29 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three sets of tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def many_small_tasks(spark):
+    """Keep Spark from merging small partitions, so that little data spreads as much data would."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def failing_writes(monkeypatch):
+    """A block in which every write to the named table raises."""
+    write = VersionedTable.write
+
+    @contextmanager
+    def failing(name):
+        def write_or_fail(table, *args):
+            if table.location.endswith(name):
+                raise OSError("no space left")
+            return write(table, *args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTable, "write", write_or_fail)
+            yield
+
+    return failing

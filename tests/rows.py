@@ -90,3 +90,12 @@ def land(folder: Path, **tables: list[dict]) -> str:
             part = table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet"
             pq.write_table(_arrow_table(name, tables.get(name, default)), part)
     return str(folder)
+
+
+def land_page_files(folder: Path, pages: list[dict]) -> str:
+    """Write each page as a JSON file in the folder of its day and type."""
+    for row in pages:
+        slice_dir = folder / f"posted_day={row['posted_day']}" / f"ptype={row['ptype']}"
+        slice_dir.mkdir(parents=True, exist_ok=True)
+        (slice_dir / f"page-{row['page_id']}.json").write_text(row["body"], encoding="utf-8")
+    return str(folder)
