@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ from feedsync.plans.feed.ingest import ingest_pages
 from feedsync.plans.feed.search import filter_posted_window
 from feedsync.plans.load.crm import Crm
 from feedsync.plans.load.sync import backfill, sync_day
-from feedsync.schemas import OPPORTUNITY_OBJECT_ID, TABLE_SCHEMAS
+from feedsync.schemas import OPPORTUNITY_OBJECT_ID
 from feedsync.session import build_session
+from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.daily import DayTable
-from feedsync.sinks.versioned import VersionedTable
+from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
 from feedsync.sources.pages import PAGE_FORMATS, read_pages, stream_pages
-from feedsync.sources.tables import read_location
+from feedsync.sources.tables import crm_table, read_location
 from feedsync.streaming.sync import start_sync
 
 log = logging.getLogger("feedsync")
@@ -53,33 +55,54 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
-    pages = read_pages(spark, args.pages, args.page_format)
-    sync_day(pages, *_targets(spark, args), args.run_date, args.export_dir, args.object_id)
+    sync_day(
+        read_pages(spark, args.pages, args.page_format),
+        read_location(spark, args.descriptions, "object_descriptions"),
+        _crm(spark, args),
+        DayTable(spark, args.quarantine),
+        args.run_date,
+        args.export_dir,
+        args.object_id,
+    )
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    pages, ledger = read_pages(spark, args.pages, args.page_format), DayTable(spark, args.ledger)
-    backfill(pages, *_targets(spark, args), ledger, args.first_day, args.last_day, args.object_id)
+    backfill(
+        read_pages(spark, args.pages, args.page_format),
+        read_location(spark, args.descriptions, "object_descriptions"),
+        _crm(spark, args),
+        DayTable(spark, args.quarantine),
+        DayTable(spark, args.ledger),
+        args.first_day,
+        args.last_day,
+        args.object_id,
+    )
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     limit = {"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {}
-    pages = stream_pages(spark, args.pages, args.page_format, **limit)
     start_sync(
-        pages, *_targets(spark, args), args.checkpoint, args.interval, args.object_id
+        stream_pages(spark, args.pages, args.page_format, **limit),
+        read_location(spark, args.descriptions, "object_descriptions"),
+        _crm(spark, args, STREAM_MAX_CHANGES),
+        AppendedTable(spark, args.quarantine),
+        args.checkpoint,
+        args.interval,
+        args.object_id,
     ).awaitTermination()
 
 
-def _targets(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Crm, DayTable]:
-    def table(location: str, seed: str | None, name: str) -> VersionedTable:
-        return VersionedTable(spark, location, seed, TABLE_SCHEMAS[name])
+def _crm(spark: SparkSession, args: argparse.Namespace, usual_max_changes: int = 0) -> Crm:
+    max_changes = usual_max_changes if args.max_changes is None else args.max_changes
+
+    def table(name: str, location: str, start_from: str | None) -> KeyedTable:
+        initial = partial(read_location, spark, start_from, name) if start_from else None
+        return crm_table(spark, name, location, initial, max_changes)
 
-    crm = Crm(
-        table(args.contacts, args.initial_contacts, "crm_contacts"),
-        table(args.opportunities, args.initial_opportunities, "crm_opportunities"),
+    return Crm(
+        table("crm_contacts", args.contacts, args.initial_contacts),
+        table("crm_opportunities", args.opportunities, args.initial_opportunities),
     )
-    descriptions = read_location(spark, args.descriptions, "object_descriptions")
-    return descriptions, crm, DayTable(spark, args.quarantine)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,6 +137,12 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("contacts", "opportunities"):
         crm.add_argument(f"--{name}", required=True, help=f"where versions of the {name} are kept")
         crm.add_argument(f"--initial-{name}", help="a Parquet table to start from; default: empty")
+    crm.add_argument(
+        "--max-changes",
+        type=int,
+        help="loads that write only changed records before a table is written whole again; "
+        f"default: 0, or {STREAM_MAX_CHANGES} for a stream",
+    )
 
     def command(name: str, action: Callable, summary: str, *parents) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, parents=parents)
@@ -149,7 +178,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each of the job's keyword parameters as an option."""
     parser.set_defaults(job=job)
     parser.add_argument("data_dir", help="the folder of input tables")
-    parser.add_argument("--save", help="write the result to this new folder; default: show a sample")
+    parser.add_argument("--save", help="write the result to this new folder; default: print some")
     for option in _options_of(job):
         kind = next(iter(get_args(option.annotation)), option.annotation)
         if kind is bool:

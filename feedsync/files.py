@@ -1,4 +1,4 @@
-"""Read-only questions about a location on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach. Nothing here removes or changes a file."""
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +24,15 @@ def children(spark: SparkSession, location: str) -> list[str]:
     if not system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
+    system, path = _open(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(path) or []]
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = _open(spark, location)
+    if not system.mkdirs(path):
+        raise OSError(f"cannot create {location}")

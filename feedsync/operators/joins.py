@@ -24,8 +24,8 @@ def lookup_join(
     aggregated by the same keys does not. Joining on the keys' hash as well gives it that shuffle.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    rows, lookup = rows.select("*", key_hash), lookup.select("*", key_hash)
+    return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 class Lanes:

@@ -60,7 +60,8 @@ def json_leaves(value: Column) -> Column:
     levels = F.array_repeat(F.lit(0), F.least(objects, F.lit(_MAX_DEPTH)))
     nothing = F.array().cast("array<struct<key string, value variant>>")
     start = F.struct(nothing.alias("leaves"), members(value).alias("level"))
-    return F.when(members(value).isNotNull(), F.aggregate(levels, start, open_level, each_path_once))
+    leaves = F.aggregate(levels, start, open_level, each_path_once)
+    return F.when(members(value).isNotNull(), leaves)
 
 
 def json_kind(value: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,11 @@ def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so that joins and unions with it vanish."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will not compute a second time.
 

@@ -61,41 +61,27 @@ class Upsert:
         rows = incoming.select(self.match_key(), new, *carry)
         return rows.join(self.first_matches(stored).drop("matches"), "match_key", "left")
 
-    def apply(
+    def written_records(
         self, stored: DataFrame, changes: DataFrame, load_id: str, first_id: int
     ) -> DataFrame:
-        """The table after the ``changes``. No record is deleted and no other column is lost."""
-        stored = _with_audit_columns(stored)
-        written = {name: F.col(f"new.{name}") for name in [self.day, *self.fields]}
-        written["written_by"] = F.lit(load_id)
-        has_match = F.col("first_match").isNotNull()
-
-        replaced = self._is_replaced()
-        matched = lookup_join(
-            stored.select("*", self.match_key()), changes.where(has_match), ["match_key"]
+        """The records that the ``changes`` update or insert, as they are to be stored.
+
+        The fields that are replaced are not even read. Any other column keeps its value.
+        """
+        kept = _with_audit_columns(stored).select("*", self.match_key()).drop(*self.fields)
+        updated = self._matched(kept, changes).drop(self.day, "match_key", "first_match")
+        inserted = changes.where(F.col("first_match").isNull()).select(
+            _new_id(first_id).alias(self.record_id), "new", F.lit(load_id).alias("inserted_by")
         )
-        existing = matched.select(
-            [
-                F.when(replaced, written[name]).otherwise(F.col(name)).alias(name)
-                if name in written
-                else name
-                for name in stored.columns
-            ]
-        )
-
-        inserted = changes.where(~has_match).select(
-            _new_id(first_id).alias(self.record_id),
-            "new.*",
-            *[F.lit(load_id).alias(name) for name in AUDIT_COLUMNS],
-        )
-        return union_by_name([existing, inserted])
+        written = union_by_name([updated, inserted]).withColumn("written_by", F.lit(load_id))
+        return written.select("*", "new.*").select(_with_audit_columns(stored).columns)
 
     def preview(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """One row per stored value that the changes would fill, erase or change."""
         records = stored.select(
             self.record_id, self.day, self.match_key(), F.struct(*self.fields).alias("old")
         )
-        updated = lookup_join(records, changes, ["match_key"], "inner").where(self._is_replaced())
+        updated = self._matched(records, changes)
         effect = (
             F.when(F.col("old_value").isNull(), "filled")
             .when(F.col("new_value").isNull(), "erased")
@@ -113,12 +99,14 @@ class Upsert:
             earlier_id.alias(self.record_id), action.alias("action"), self.day, *self.fields
         )
 
-    def _is_replaced(self) -> Column:
-        stored_day, new_day = F.col(self.day), F.col(f"new.{self.day}")
-        not_newer = F.coalesce(stored_day, new_day) <= new_day
+    def _matched(self, records: DataFrame, changes: DataFrame) -> DataFrame:
+        """The records that are replaced, each with its change."""
+        new_day = F.col(f"new.{self.day}")
+        matched = lookup_join(records, changes, ["match_key"], "inner")
+        matched = matched.where(F.coalesce(self.day, new_day) <= new_day)
         if self.update_all_matches:
-            return not_newer
-        return not_newer & (F.col(self.record_id) == F.col("first_match"))
+            return matched
+        return matched.where(F.col(self.record_id) == F.col("first_match"))
 
 
 def _with_audit_columns(table: DataFrame) -> DataFrame:

@@ -58,12 +58,9 @@ def typo_candidates(opportunities: DataFrame, contacts: DataFrame) -> DataFrame:
     email_hash = F.xxhash64("email")
     wanted = F.concat(_edits(*_REPLACE), _edits(*_INSERT), F.array_distinct(_edits(*_DELETE)))
     offered = F.array_append(_edits(*_REPLACE), email_hash)
-    pairs = (
-        orphans.select(email_hash.alias("orphan"), F.explode(wanted).alias("pattern"))
-        .join(known.select(email_hash.alias("known"), F.explode(offered).alias("pattern")), "pattern")
-        .select("orphan", "known")
-        .distinct()
-    )
+    requests = orphans.select(email_hash.alias("orphan"), F.explode(wanted).alias("pattern"))
+    offers = known.select(email_hash.alias("known"), F.explode(offered).alias("pattern"))
+    pairs = requests.join(offers, "pattern").select("orphan", "known").distinct()
     pairs = lookup_join(pairs, known.withColumn("known", email_hash), ["known"], "inner")
     pairs = lookup_join(
         pairs.withColumnRenamed("email", "candidate_email"),
@@ -72,7 +69,8 @@ def typo_candidates(opportunities: DataFrame, contacts: DataFrame) -> DataFrame:
         "inner",
     )
     # Equal hashes could be chance, so the texts have the last word.
-    same_domain = F.substring_index("email", "@", -1) == F.substring_index("candidate_email", "@", -1)
+    same_domain = F.endswith("candidate_email", F.regexp_substr("email", F.lit("(?s)@.*")))
+    # An orphan's window holds only texts one edit away, however many contacts there are.
     return pairs.where(same_domain & (F.levenshtein("email", "candidate_email", 1) == 1)).select(
         F.col("email").alias("orphan_email"),
         "candidate_email",

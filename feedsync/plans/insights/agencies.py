@@ -63,6 +63,7 @@ def top_industries(notices: DataFrame, top: int = 5) -> DataFrame:
         .groupBy(*agency, "naics_code")
         .agg(F.count_distinct("solicitation_number").alias("solicitations"))
     )
+    # An agency's window holds one row per six-digit code, not its notices.
     codes = Window.partitionBy(*agency)
     rank = F.row_number().over(codes.orderBy(F.desc("solicitations"), "naics_code"))
     return per_code.select(
@@ -124,7 +125,9 @@ def open_per_day(notices: DataFrame) -> DataFrame:
     )
     start, stop, reach = F.col("start"), F.col("stop"), F.col("reach")
     opens_anew = (reach.isNull() | (start > reach)).cast("int")
-    steps = F.stack(F.lit(2), F.greatest(start, reach), F.lit(1), opens_anew, stop, F.lit(-1), F.lit(0))
+    step_up = F.greatest(start, reach), F.lit(1), opens_anew
+    step_down = stop, F.lit(-1), F.lit(0)
+    steps = F.stack(F.lit(2), *step_up, *step_down)
     changes = (
         spans.withColumn("reach", F.max(stop).over(before))
         .where(reach.isNull() | (stop > reach))

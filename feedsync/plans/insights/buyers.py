@@ -19,7 +19,8 @@ def early_stage_buyers(notices: DataFrame, contacts: DataFrame, campaign_date: d
     order = ["posted_day", "landing_id"]
     closing = closing_day()
     is_open = closing.isNull() | (closing >= campaign_date)
-    details = F.struct(lead_email().alias("lead_email"), "title", "department", closing.alias("ends"))
+    lead = lead_email().alias("lead_email")
+    details = F.struct(lead, "title", "department", closing.alias("ends"))
     # Any notice can be a number's last, but only one that qualifies needs its details shuffled.
     posted = notices.where(is_numbered() & (F.col("posted_day") < campaign_date)).select(
         "solicitation_number",
@@ -92,8 +93,8 @@ def weekly_cohorts(notices: DataFrame) -> DataFrame:
         .groupBy("cohort_week", weeks_later.alias("weeks_later"))
         .agg(F.count("*").alias("leads"))
     )
-    cohort_size = F.max("leads").over(Window.partitionBy("cohort_week"))
-    return cells.withColumns({"cohort_size": cohort_size, "retention": F.col("leads") / cohort_size})
+    size = F.max("leads").over(Window.partitionBy("cohort_week"))
+    return cells.withColumns({"cohort_size": size, "retention": F.col("leads") / size})
 
 
 def outreach_audience(

@@ -110,10 +110,11 @@ def _split(people: DataFrame) -> DataFrame:
             }
         )
     )
+    without_mailboxes = F.regexp_replace(text, r"(?<!\S)\S*@", "")
     kind = (
         F.when(is_missing, "missing")
         .when(passage.isNotNull(), "person")
-        .when(_mentions(F.regexp_replace(text, r"(?<!\S)\S*@", ""), _INSTRUCTION_WORDS), "instruction")
+        .when(_mentions(without_mailboxes, _INSTRUCTION_WORDS), "instruction")
         .when(_mentions(text, _MAILBOX_WORDS) | text.contains("@"), "mailbox")
         .otherwise("instruction")
     )
@@ -161,9 +162,9 @@ def greeting_names(notices: DataFrame) -> DataFrame:
         F.col("honorific").isNotNull()
         | F.when(place > 0, place > 1).otherwise(F.col("mostly_family"))
     )
-    lone = parsed.withColumn("lone_word", F.when(F.col("family_name").isNull(), F.col("given_name")))
+    lone_word = F.when(F.col("family_name").isNull(), F.col("given_name"))
     return (
-        lookup_join(lone, usage, ["lone_word"])
+        lookup_join(parsed.withColumn("lone_word", lone_word), usage, ["lone_word"])
         .withColumns(
             {
                 "given_name": F.when(is_family, None).otherwise(F.col("given_name")),

@@ -42,8 +42,9 @@ def lifecycles(notices: DataFrame) -> DataFrame:
         )
     )
     earliest = F.coalesce("solicited_day", "first_day")
+    award_day = F.array_min(F.filter("award_days", lambda day: day >= earliest))
     return (
-        numbers.withColumn("award_day", F.array_min(F.filter("award_days", lambda d: d >= earliest)))
+        numbers.withColumn("award_day", award_day)
         .withColumn("days_to_award", F.datediff("award_day", "solicited_day"))
         .drop("award_days")
     )

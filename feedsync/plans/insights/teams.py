@@ -12,7 +12,7 @@ from feedsync.sources.tables import read_table
 
 
 def _memberships(notices: DataFrame) -> DataFrame:
-    """One row per distinct roster and ``member``, with the roster's digest and first member.
+    """One row per distinct roster and ``member``, with its digest, size and first member.
 
     A roster is the set of people on a notice. Most notices repeat one that was seen before.
     """
@@ -25,33 +25,37 @@ def _memberships(notices: DataFrame) -> DataFrame:
     rosters = notices.select(F.sort_array(F.array_distinct(members)).alias("members")).distinct()
     return (
         rosters.withColumn("roster", F.sha2(F.array_join("members", " "), 256))
-        .withColumn("first", F.get("members", 0))
-        .select("roster", "first", F.explode_outer("members").alias("member"))
+        .withColumns({"first": F.get("members", 0), "size": F.size("members")})
+        .select("roster", "first", "size", F.explode_outer("members").alias("member"))
         .where(F.col("member").isNotNull())
     )
 
 
 def _colleague_counts(memberships: DataFrame) -> DataFrame:
-    """Each member's number of distinct direct ``colleagues``.
+    """Each member's number of distinct direct ``colleagues``, without pairing up long rosters.
 
-    People who are on exactly the same rosters have the same colleagues. They form a circle, known
-    by a 128-bit digest of those rosters, and are counted by its size. So a long roster does not
-    give a pair for every two people on it, only for every two circles.
+    A member's largest roster, their home, counts by its size alone. Only their other rosters are
+    searched for people from outside it. And people who are on exactly the same rosters form a
+    circle, known by a 128-bit digest of those rosters, which is searched and counted as one.
     """
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "roster")) for seed in (0, 1)]
-    people = memberships.groupBy("member").agg(F.struct(*halves).alias("circle"))
-    circles = people.groupBy("circle").agg(
+    people = memberships.groupBy("member").agg(
+        F.struct(*halves).alias("circle"), F.max(F.struct("size", "roster")).alias("home")
+    )
+    circles = people.groupBy("circle", F.col("home.roster").alias("home")).agg(
         F.min("member").alias("member"), F.count("*").alias("people")
     )
-    seats = lookup_join(memberships, circles, ["member"], "inner").select("roster", "circle", "people")
-    met = seats.drop("people").join(seats.toDF("roster", "other", "people"), "roster")
-    counts = (
-        met.drop("roster")
-        .distinct()
+    seats = materialized(lookup_join(memberships, circles, ["member"], "inner"))
+    others = seats.select("roster", F.col("circle").alias("other"), "people")
+    visits = seats.where(F.col("roster") != F.col("home")).select("circle", "home", "roster")
+    met = visits.join(others, "roster").withColumn("roster", F.col("home")).distinct()
+    outsiders = (
+        lookup_join(met, others, ["roster", "other"], "left_anti")
         .groupBy("circle")
-        .agg((F.sum("people") - 1).alias("colleagues"))
+        .agg(F.sum("people").alias("outsiders"))
     )
-    return people.join(counts, "circle").drop("circle")
+    colleagues = (F.col("home.size") - 1 + F.coalesce("outsiders", F.lit(0))).alias("colleagues")
+    return lookup_join(people, outsiders, ["circle"]).select("member", colleagues)
 
 
 def teams(notices: DataFrame) -> DataFrame:

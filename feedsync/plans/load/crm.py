@@ -1,18 +1,20 @@
 """The CRM's two tables, and the rules by which every kind of load merges rows into them."""
 
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsync import files
 from feedsync.operators.dedup import descending, keep_first
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import union_by_name
 from feedsync.operators.upsert import Upsert, first_free_id
-from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS, TABLE_SCHEMAS
+from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS
 from feedsync.session import cached
-from feedsync.sinks.versioned import VersionedTable
-from feedsync.sources.tables import table_location
+from feedsync.sinks.keyed import KeyedTable
+from feedsync.sources.tables import crm_table, read_table, table_location
 
 CONTACTS = Upsert(
     record_id="contact_id",
@@ -32,16 +34,29 @@ OPPORTUNITIES = Upsert(
 
 @dataclass(frozen=True)
 class Crm:
-    contacts: VersionedTable
-    opportunities: VersionedTable
+    contacts: KeyedTable
+    opportunities: KeyedTable
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str, data_dir: str | None = None) -> "Crm":
-        """The CRM kept in a folder. It starts from the tables in ``data_dir``, or else empty."""
-
-        def table(name: str) -> VersionedTable:
-            seed = table_location(spark, data_dir, name) if data_dir else None
-            return VersionedTable(spark, f"{folder}/{name}", seed, TABLE_SCHEMAS[name])
+    def at(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        data_dir: str | None = None,
+        max_changes: int = 0,
+        optional: str | None = None,
+    ) -> "Crm":
+        """The CRM kept in a folder. It starts from the tables in ``data_dir``, or else empty.
+
+        The table named as ``optional`` may be absent from ``data_dir``.
+        """
+
+        def table(name: str) -> KeyedTable:
+            given = data_dir and (
+                name != optional or files.exists(spark, table_location(data_dir, name))
+            )
+            initial = cache(partial(read_table, spark, data_dir, name)) if given else None
+            return crm_table(spark, name, f"{folder}/{name}", initial, max_changes)
 
         return cls(table("crm_contacts"), table("crm_opportunities"))
 
@@ -65,7 +80,7 @@ def merge_contacts(crm: Crm, rows: DataFrame, place: str, load_id: str) -> DataF
     """Write the contact table with the winners among the rows merged in, and return it."""
     stored, winners = crm.contacts.read(), winning_contacts(rows, place)
     # Opportunities still point to deleted contacts, whose ids must not be given to new people.
-    users = [stored, crm.opportunities.read()] if crm.opportunities.exists() else [stored]
+    users = [stored, crm.opportunities.read()]
     return _merge(crm.contacts, CONTACTS, stored, winners, users, load_id)
 
 
@@ -79,7 +94,7 @@ def merge_opportunities(
 
 
 def _merge(
-    table: VersionedTable,
+    table: KeyedTable,
     rule: Upsert,
     stored: DataFrame,
     winners: DataFrame,
@@ -89,6 +104,7 @@ def _merge(
     ids = union_by_name(user.select(rule.record_id) for user in id_users)
     with cached(rule.changes(stored, winners)) as changes:
         # Counting fills the cache, so Spark knows the size of the changes when it plans the write.
-        # If they are small it broadcasts them, and the stored table is not shuffled at all.
+        # If they are few it broadcasts them, and not even the stored keys are shuffled again.
         highest, count = ids.agg(F.max(rule.record_id), changes.agg(F.count("*")).scalar()).first()
-        return table.write(rule.apply(stored, changes, load_id, first_free_id(ids, highest, count)))
+        first_id = first_free_id(ids, highest, count)
+        return table.upsert(rule.written_records(stored, changes, load_id, first_id))

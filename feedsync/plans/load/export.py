@@ -27,9 +27,7 @@ def export_contacts(uploads: DataFrame, location: str, batch_size: int = BATCH_S
     """Write each queued contact that has an email, and return how many were sent."""
     require_columns(uploads, CONTACT_PAYLOAD_KEYS, "the contact queue")
     addressed = uploads.where(F.col("email_address").isNotNull())
-    sent = _export(addressed, uploads, location, CONTACT_PAYLOAD_KEYS, batch_size)
-    log.info("%d contacts sent to %s", sent, location)
-    return sent
+    return _export("contacts", addressed, location, CONTACT_PAYLOAD_KEYS, uploads, batch_size)
 
 
 def export_opportunities(uploads: DataFrame, location: str, batch_size: int = BATCH_SIZE) -> int:
@@ -38,28 +36,31 @@ def export_opportunities(uploads: DataFrame, location: str, batch_size: int = BA
     A day's records stay in queue order, because the last one of a number wins on import.
     """
     require_columns(uploads, OPPORTUNITY_PAYLOAD_KEYS, "the opportunity queue")
-    sent = _export(uploads, uploads, location, OPPORTUNITY_PAYLOAD_KEYS, batch_size)
-    log.info("%d opportunities sent to %s", sent, location)
-    return sent
+    keys = OPPORTUNITY_PAYLOAD_KEYS
+    return _export("opportunities", uploads, location, keys, uploads, batch_size)
 
 
 def _export(
-    uploads: DataFrame, queue: DataFrame, location: str, keys: Mapping[str, str], batch_size: int
+    what: str, uploads: DataFrame, location: str, keys: Mapping[str, str], days: Days, size: int
 ) -> int:
     records = uploads.select("upload_id", "posted_day", *keys).distinct()
-    write_bulk_batches(records, location, keys, ["upload_id"], queue, batch_size)
-    return uploads.select("upload_id").distinct().count()
+    folder = write_bulk_batches(records, location, keys, ["upload_id"], days, size)
+    sent = uploads.select("upload_id").distinct().count()
+    log.info("%d %s sent to %s", sent, what, folder)
+    return sent
 
 
 def send_contacts(contacts: DataFrame, location: str, days: Days) -> None:
     """Write ``daily_contacts`` in the order of their opportunities."""
-    write_bulk_batches(contacts, location, CONTACT_PAYLOAD_KEYS, ["place"], days)
+    folder = write_bulk_batches(contacts, location, CONTACT_PAYLOAD_KEYS, ["place"], days)
+    log.info("contact payloads written to %s", folder)
 
 
 def send_opportunities(notices: DataFrame, location: str, days: Days) -> None:
     """Write all opportunities of the notices, by type and then in the feed's order."""
     opportunities, order = pair_opportunities(notices), [type_rank(), *PLACE]
-    write_bulk_batches(opportunities, location, OPPORTUNITY_PAYLOAD_KEYS, order, days)
+    folder = write_bulk_batches(opportunities, location, OPPORTUNITY_PAYLOAD_KEYS, order, days)
+    log.info("opportunity payloads written to %s", folder)
 
 
 def export_contact_payloads(

@@ -106,7 +106,7 @@ def import_contacts(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     return import_contact_uploads(
         read_table(spark, data_dir, "contact_uploads"),
-        Crm.at(spark, folder, data_dir),
+        Crm.at(spark, folder, data_dir, optional="crm_opportunities"),
         VersionedTable(spark, f"{folder}/uploads_without_email"),
     ).records
 

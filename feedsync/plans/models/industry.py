@@ -29,7 +29,7 @@ def _terms() -> Column:
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
-    """From rows of ``title`` and ``code``: each ``term``'s likeliest code and its ``confidence``."""
+    """From rows of ``title`` and ``code``: each ``term``'s likeliest code, and how sure."""
     counts = (
         examples.withColumn("words", words("title"))
         .select(_terms(), "code")

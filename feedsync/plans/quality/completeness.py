@@ -21,7 +21,7 @@ def profile_fields(notices: DataFrame) -> DataFrame:
 
     All fields are counted side by side in one pass; only the totals are turned into rows.
     """
-    entry_values = {f"{role}_{field}": _of_first_entry(role, field) for role, field in _ENTRY_FIELDS}
+    entry_values = {f"{role}_{name}": _of_first_entry(role, name) for role, name in _ENTRY_FIELDS}
     profiles = [
         F.struct(
             F.lit(name).alias("field_name"),

@@ -96,6 +96,8 @@ def text_columns(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+RECORD_IDS = {"crm_contacts": "contact_id", "crm_opportunities": "record_id"}
+
 TABLE_SCHEMAS = {
     "notices": (
         "landing_id bigint, posted_day date, ptype string, fetched_at timestamp_ntz, "

@@ -1 +1,5 @@
-"""Writers whose output survives a stop and is safe to write again."""
+"""Writers whose output survives a stop and is safe to write again.
+
+They only ever add files. Superseded versions are left for the storage's owner to retire, and each
+table takes one writer at a time.
+"""

@@ -1,78 +1,69 @@
-"""Plain partitioned tables with one folder per day, which any Spark reader can open."""
+"""Tables that are rebuilt a day at a time.
+
+A write is one version with a folder per day, ``version=N/posted_day=D``, and a day's rows are those
+of the newest finished version that covers it. So all days of a write change at once or not at all,
+and a day can be rebuilt to no rows. Overwriting partitions in place gives neither.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedsync import files
 from feedsync.operators.calendar import days_in
+from feedsync.operators.reshape import empty_frame
+from feedsync.sinks.versioned import VersionedTable, marking_writer
 
+# A list of days, or rows that stand for the days they have.
 Days = DataFrame | Sequence[date]
 
-_BATCH_ID = StructField("batch_id", LongType())
+# Marks an earlier day as covered by a version, whether or not the version has rows for it.
+_SUPERSEDES = "_supersedes-"
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """A batch job replaces days of the table; a stream appends batches to it. Do not mix them."""
-
     spark: SparkSession
     location: str
     day: str = "posted_day"
     file_format: str = "parquet"
 
-    def replace(self, rows: DataFrame, days: Days, keep_order: bool = False) -> None:
-        """Make ``rows`` the content of ``days`` and leave all other days alone.
+    def replace(self, rows: DataFrame, days: Days, keep_order: bool = False) -> str:
+        """Make ``rows`` the content of ``days``, and return the folder that holds them.
 
-        ``days`` is a list, or the input from which the rows were built. It is needed because a day
-        can be rebuilt to no rows at all, and Spark replaces only partitions that receive some.
-        With ``keep_order`` the rows are written as they are partitioned and sorted.
+        Large days are spread over many files and small ones gathered, unless ``keep_order`` asks to
+        write the rows as they are partitioned and sorted.
         """
-        before = {folder: files.children(self.spark, folder) for folder in self._folders(days)}
-        self._write(rows if keep_order else rows.hint("rebalance", self.day), self.day)
-        for folder, names in before.items():
-            if files.children(self.spark, folder) == names:
-                rows.drop(self.day).limit(0).write.save(folder, self.file_format, "overwrite")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch. If the batch comes again, it takes the place of its first try."""
-        balanced = rows.hint("rebalance", self.day)
-        self._write(balanced.withColumn("batch_id", F.lit(batch_id)), self.day, "batch_id")
-
-    def read(
-        self, schema: StructType, days: Days | None = None, before_batch: int | None = None
-    ) -> DataFrame:
-        """The table's rows. With ``days``, no other day's files are even listed."""
-        if days is None:
-            folders = [self.location] if self._stored() else []
-        else:
-            folders = self._folders(days)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).option("basePath", self.location)
-        if before_batch is None:
-            return reader.load(folders, schema=schema).select(schema.names)
-        rows = reader.load(folders, schema=StructType([*schema, _BATCH_ID]))
-        return rows.where(F.col("batch_id") < before_batch).select(schema.names)
-
-    def _write(self, rows: DataFrame, *partitions: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
-        writer.save(self.location, self.file_format, "overwrite")
+        version = VersionedTable(self.spark, self.location).next_version()
+        for day in self.folders(days):
+            files.make_folder(self.spark, f"{version}/{_SUPERSEDES}{day}")
+        writer = marking_writer(rows if keep_order else rows.hint("rebalance", self.day))
+        writer.save(version, self.file_format, "append", partitionBy=self.day)
+        return version
 
-    def _stored(self) -> set[str]:
-        names = files.children(self.spark, self.location)
-        return {name for name in names if name.startswith(f"{self.day}=")}
+    def folders(self, days: Days | None = None) -> dict[str, str]:
+        """The current folder of each day that has rows, by the day written yyyy-MM-dd."""
+        current = {}
+        for version in VersionedTable(self.spark, self.location).finished_versions():
+            covered = {}
+            for name in files.children(self.spark, version):
+                if name.startswith(f"{self.day}="):
+                    covered[name.partition("=")[2]] = f"{version}/{name}"
+                elif name.startswith(_SUPERSEDES):
+                    covered.setdefault(name.removeprefix(_SUPERSEDES), None)
+            current = covered | current
+        if current and days is not None:
+            wanted = days_in(days, self.day) if isinstance(days, DataFrame) else days
+            current = {str(day): current.get(str(day)) for day in wanted}
+        return {day: folder for day, folder in current.items() if folder}
 
-    def _folders(self, days: Days) -> list[str]:
-        """The existing folders of these days."""
-        stored = self._stored()
-        if not stored:
-            return []
-        if isinstance(days, DataFrame):
-            days = days_in(days, self.day)
-        names = (f"{self.day}={day}" for day in days)
-        return [f"{self.location}/{name}" for name in names if name in stored]
+    def read(self, schema: StructType | None = None, days: Days | None = None) -> DataFrame:
+        """The current rows. Only with a ``schema`` can a table without any be read."""
+        folders = list(self.folders(days).values())
+        if schema and not folders:
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.location)
+        return rows.select(schema.names) if schema else rows.drop("version")

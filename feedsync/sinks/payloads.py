@@ -29,11 +29,12 @@ def write_bulk_batches(
     order_by: Sequence[str | Column],
     days: Days,
     batch_size: int = BATCH_SIZE,
-) -> None:
-    """Replace the batches of ``days``. ``keys`` gives the payload key of each column to send.
+) -> str:
+    """Replace the batches of ``days``, and return the folder that holds a folder for each day.
 
-    One range shuffle sorts the records and spreads a large day over many tasks. Each task then
-    cuts its run of records into batches, so no task holds more than a batch at a time.
+    ``keys`` gives the payload key of each column to send. One range shuffle sorts the records and
+    spreads a large day over many tasks. Each task then cuts its run of records into batches, so no
+    task holds more than a batch at a time.
     """
     if batch_size < 1:
         raise InputError(f"a batch must hold at least one record, not {batch_size}")
@@ -49,16 +50,16 @@ def write_bulk_batches(
     in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = in_order.select(json_record(keys).alias("value"), "posted_day")
     batches = lines.mapInArrow(join_records, _LINES)
-    # The writer sorts by day unless the rows are known to be; this sort is one that keeps the order.
+    # The writer would sort by day alone, which need not keep the order within a day.
     batches = batches.withColumn("line", F.monotonically_increasing_id())
     batches = batches.sortWithinPartitions("posted_day", "line").drop("line")
-    _table(records.sparkSession, location).replace(batches, days, keep_order=True)
+    return payload_table(records.sparkSession, location).replace(batches, days, keep_order=True)
 
 
 def read_bulk_batches(spark: SparkSession, location: str, keys: Mapping[str, str]) -> DataFrame:
     """One row per written record: its ``batch``, ``posted_day``, ``key_count`` and columns."""
-    label = F.concat_ws("/", "posted_day", "_metadata.file_name", F.monotonically_increasing_id())
-    batches = _table(spark, location).read(_LINES).withColumn("batch", label)
+    label = F.concat_ws("/", "posted_day", F.monotonically_increasing_id())
+    batches = payload_table(spark, location).read(_LINES).withColumn("batch", label)
     records = F.explode(F.from_json("value", "array<map<string, string>>"))
     return batches.withColumn("record", records).select(
         "batch",
@@ -68,5 +69,6 @@ def read_bulk_batches(spark: SparkSession, location: str, keys: Mapping[str, str
     )
 
 
-def _table(spark: SparkSession, location: str) -> DayTable:
+def payload_table(spark: SparkSession, location: str) -> DayTable:
+    """The written batches. Its ``folders()`` tell a sender where each day's current ones are."""
     return DayTable(spark, location, file_format="text")

@@ -1,57 +1,50 @@
 """Tables that are replaced as a whole without ever being unreadable.
 
-Every write goes to a new numbered folder, and counts once Spark has put ``_SUCCESS`` there. A
-write that fails leaves the version before it in place. Nothing is deleted: old versions are left
-to the storage's retention rules. A table takes one writer at a time.
+Every write goes to a new ``version=N`` folder, and counts once Spark has put ``_SUCCESS`` there. A
+write that fails leaves the version before it in place.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feedsync import files
 
+_VERSION = re.compile(r"version=(\d+)")
 
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table under ``location``.
 
-    Until its first write it reads as the plain table ``seed``, or else as an empty table of
-    ``schema``.
-    """
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves ``_SUCCESS`` even on a cluster that has turned it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
+
+@dataclass(frozen=True)
+class VersionedTable:
     spark: SparkSession
     location: str
-    seed: str | None = None
-    schema: StructType | str | None = None
     file_format: str = "parquet"
 
     def exists(self) -> bool:
-        folder = self.current()
-        return folder is not None and files.exists(self.spark, folder)
-
-    def current(self) -> str | None:
-        """The folder that holds the table's rows now."""
-        return next(self.finished_versions(), self.seed)
+        return any(self.finished_versions())
 
     def read(self) -> DataFrame:
-        if folder := self.current():
-            return self.spark.read.load(folder, self.file_format)
-        if self.schema:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        raise FileNotFoundError(f"{self.location} holds no finished version")
+        folder = next(self.finished_versions(), None)
+        if folder is None:
+            raise FileNotFoundError(f"{self.location} holds no finished version")
+        return self.spark.read.load(folder, self.file_format)
 
     def write(self, rows: DataFrame, suffix: str = "") -> DataFrame:
         """Store the rows as the next version, and return them as stored."""
-        number = max(self._versions(), default=0) + 1
-        folder = f"{self.location}/v{number:08d}{suffix}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format)
+        folder = self.next_version() + suffix
+        marking_writer(rows).save(folder, self.file_format)
         return self.spark.read.load(folder, self.file_format, rows.schema)
 
+    def next_version(self) -> str:
+        """A folder that no earlier write has used, finished or not."""
+        return f"{self.location}/version={max(self._versions(), default=0) + 1:08d}"
+
     def finished_versions(self) -> Iterator[str]:
         """The folders of the finished versions, newest first."""
         for _, name in sorted(self._versions().items(), reverse=True):
@@ -60,4 +53,4 @@ class VersionedTable:
 
     def _versions(self) -> dict[int, str]:
         names = files.children(self.spark, self.location)
-        return {int(found[1]): name for name in names if (found := re.match(r"v(\d{8})", name))}
+        return {int(found[1]): name for name in names if (found := _VERSION.match(name))}

@@ -1,9 +1,13 @@
 """The input tables: Parquet files or folders called ``<name>.parquet`` in one data folder."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsync import files
-from feedsync.schemas import TABLE_SCHEMAS
+from feedsync.schemas import RECORD_IDS, TABLE_SCHEMAS
+from feedsync.sinks.keyed import KeyedTable
 from feedsync.sinks.versioned import VersionedTable
 
 # Other systems write the remaining tables. Those are read as they are, so that a column which has
@@ -11,9 +15,8 @@ from feedsync.sinks.versioned import VersionedTable
 _DECLARED = {"notices", "feed_pages", "object_descriptions"}
 
 
-def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table's rows are. Once a load has written versions beside it, that is the latest."""
-    return VersionedTable(spark, f"{data_dir}/{name}", seed=f"{data_dir}/{name}.parquet").current()
+def table_location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -26,8 +29,24 @@ def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
     return table
 
 
+def crm_table(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    initial: Callable[[], DataFrame] | None = None,
+    max_changes: int = 0,
+) -> KeyedTable:
+    """One of the CRM's two tables, as the loads keep it."""
+    versions = VersionedTable(spark, location)
+    return KeyedTable(versions, [RECORD_IDS[name]], TABLE_SCHEMAS[name], initial, max_changes)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_location(spark, table_location(spark, data_dir, name), name)
+    """A table of the data folder. If loads keep the CRM in that folder, it is read as it is now."""
+    plain = partial(read_location, spark, table_location(data_dir, name), name)
+    if name not in RECORD_IDS:
+        return plain()
+    return crm_table(spark, name, f"{data_dir}/{name}", plain).read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -44,4 +63,4 @@ def stream_location(spark: SparkSession, location: str, name: str, **options) ->
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    return stream_location(spark, table_location(spark, data_dir, name), name, **options)
+    return stream_location(spark, table_location(data_dir, name), name, **options)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsync.operators.dedup import keep_first
+from feedsync.operators.reshape import empty_frame
 from feedsync.schemas import SLICE
 from feedsync.session import cached, output_folder
-from feedsync.sinks.daily import DayTable
+from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.pages import bad_pages, decode_pages, page_counts, page_notices
 from feedsync.sources.tables import stream_table
@@ -30,8 +31,8 @@ def slice_totals(decoded: DataFrame) -> DataFrame:
 
 def start_ingest(
     pages: DataFrame,
-    notice_table: DayTable,
-    quarantine: DayTable,
+    notice_table: AppendedTable,
+    quarantine: AppendedTable,
     totals: VersionedTable,
     checkpoint: str,
     interval: str | None = None,
@@ -59,8 +60,8 @@ def start_ingest(
 
 def start_unique_notices(
     notices: DataFrame,
-    output: DayTable,
-    without_link: DayTable,
+    output: AppendedTable,
+    without_link: AppendedTable,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -74,8 +75,7 @@ def start_unique_notices(
     def handle(batch: DataFrame, batch_id: int) -> None:
         has_link = F.col("ui_link").isNotNull()
         firsts = keep_first(batch.where(has_link), _NOTICE_IDENTITY, ["fetched_at", "landing_id"])
-        seen = output.read(batch.schema, days=batch, before_batch=batch_id)
-        unseen = firsts.join(seen, _NOTICE_IDENTITY, "left_anti")
+        unseen = firsts.join(output.earlier_rows(batch, batch_id), _NOTICE_IDENTITY, "left_anti")
         output.append(unseen.select(batch.columns), batch_id)
         without_link.append(batch.where(~has_link), batch_id)
 
@@ -88,16 +88,17 @@ def stream_ingest_pages(
     """Decode each landed page exactly once, and return the running totals per day and type."""
     folder = f"{output_folder(spark, output_dir)}/page_stream"
     pages = stream_table(spark, data_dir, "feed_pages")
-    schema = slice_totals(decode_pages(pages)).schema
-    totals = VersionedTable(spark, f"{folder}/totals", schema=schema)
+    totals = VersionedTable(spark, f"{folder}/totals")
     start_ingest(
         pages,
-        DayTable(spark, f"{folder}/notices"),
-        DayTable(spark, f"{folder}/bad_pages"),
+        AppendedTable(spark, f"{folder}/notices"),
+        AppendedTable(spark, f"{folder}/bad_pages"),
         totals,
         f"{folder}/_checkpoint",
         interval,
     ).awaitTermination()
+    if not totals.exists():
+        return empty_frame(spark, slice_totals(decode_pages(pages)).schema)
     return totals.read().drop("batch_id")
 
 
@@ -107,9 +108,9 @@ def stream_unique_notices(
     """Pass each notice downstream once, and list those that have been passed."""
     folder = f"{output_folder(spark, output_dir)}/unique_notices"
     notices = stream_table(spark, data_dir, "notices")
-    output = DayTable(spark, f"{folder}/notices")
-    start_unique_notices(
-        notices, output, DayTable(spark, f"{folder}/without_link"), f"{folder}/_checkpoint", interval
-    ).awaitTermination()
+    output = AppendedTable(spark, f"{folder}/notices")
+    set_aside = AppendedTable(spark, f"{folder}/without_link")
+    checkpoint = f"{folder}/_checkpoint"
+    start_unique_notices(notices, output, set_aside, checkpoint, interval).awaitTermination()
     passed = output.read(notices.schema)
     return passed.select(*SLICE, "ui_link", "landing_id", "solicitation_number", "active")

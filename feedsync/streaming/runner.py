@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsync.sinks.changelog import ChangelogTable
+from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
 from feedsync.sinks.versioned import VersionedTable
 
 
@@ -38,8 +38,8 @@ def maintain_table(
 
     Each batch writes only the groups that it changed, or those of them that ``select`` keeps.
     """
-    versions = VersionedTable(aggregate.sparkSession, location, schema=aggregate.schema)
-    table = ChangelogTable(versions, keys)
+    versions = VersionedTable(aggregate.sparkSession, location)
+    table = KeyedTable(versions, keys, aggregate.schema, max_changes=STREAM_MAX_CHANGES)
 
     def handle(changed: DataFrame, _: int) -> None:
         table.upsert(select(changed))

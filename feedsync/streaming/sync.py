@@ -1,15 +1,15 @@
 """The daily load as a stream.
 
 Contacts pair across all pages of a slice, and those pages can fall in different batches. So each
-batch adds its notices to a staging table beside the checkpoint, and loads the days that it touches
-again in full. The merges can be repeated and let the latest day win, so a late page corrects its
-day and a repeated batch changes nothing.
+batch adds its notices to a staging table beside the checkpoint, and is loaded together with the
+earlier notices of its days. The merges can be repeated and let the latest day win, so a late page
+corrects its day and a repeated batch changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsync.operators.calendar import days_in
+from feedsync.operators.joins import lookup_join
 from feedsync.plans.feed.ingest import loadable_notices
 from feedsync.plans.load.contacts import daily_contacts
 from feedsync.plans.load.crm import (
@@ -22,7 +22,8 @@ from feedsync.plans.load.crm import (
 from feedsync.plans.load.opportunities import last_opportunities
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID
 from feedsync.session import cached, output_folder
-from feedsync.sinks.daily import DayTable
+from feedsync.sinks.appended import AppendedTable
+from feedsync.sinks.keyed import STREAM_MAX_CHANGES
 from feedsync.sources.catalog import require_field_ids
 from feedsync.sources.pages import bad_pages, decode_pages
 from feedsync.sources.tables import read_table, stream_table
@@ -38,7 +39,7 @@ def start_sync(
     pages: DataFrame,
     descriptions: DataFrame,
     crm: Crm,
-    quarantine: DayTable,
+    quarantine: AppendedTable,
     checkpoint: str,
     interval: str | None = None,
     object_id: str = OPPORTUNITY_OBJECT_ID,
@@ -49,7 +50,11 @@ def start_sync(
 
 
 def start_contact_sync(
-    pages: DataFrame, crm: Crm, quarantine: DayTable, checkpoint: str, interval: str | None = None
+    pages: DataFrame,
+    crm: Crm,
+    quarantine: AppendedTable,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Fold a stream of pages into the contacts alone."""
     return _start(pages, crm, quarantine, checkpoint, interval, with_opportunities=False)
@@ -58,26 +63,27 @@ def start_contact_sync(
 def _start(
     pages: DataFrame,
     crm: Crm,
-    quarantine: DayTable,
+    quarantine: AppendedTable,
     checkpoint: str,
     interval: str | None,
     with_opportunities: bool,
 ) -> StreamingQuery:
     load_id = stream_load_id(checkpoint)
-    staged = DayTable(pages.sparkSession, f"{checkpoint}/staged_notices")
+    staged = AppendedTable(pages.sparkSession, f"{checkpoint}/staged_notices")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(decode_pages(batch)) as decoded:
             quarantine.append(bad_pages(decoded), batch_id)
             arrived = loadable_notices(decoded)
             staged.append(arrived, batch_id)
-            days = days_in(arrived)
-        if not days:
-            return
-        notices = staged.read(arrived.schema, days)
-        contacts = merge_contacts(crm, daily_contacts(notices), "place", load_id)
-        if with_opportunities:
-            merge_opportunities(crm, last_opportunities(notices), contacts, load_id)
+            earlier = staged.earlier_rows(arrived, batch_id)
+            whole_days = arrived.unionByName(earlier)
+            contacts = merge_contacts(crm, daily_contacts(whole_days), "place", load_id)
+            if with_opportunities:
+                numbers = arrived.select("solicitation_number").distinct()
+                related = lookup_join(earlier, numbers, numbers.columns, "left_semi")
+                winners = last_opportunities(arrived.unionByName(related))
+                merge_opportunities(crm, winners, contacts, load_id)
 
     return start_batches(pages, handle, f"{checkpoint}/progress", interval)
 
@@ -87,12 +93,13 @@ def stream_sync_opportunities(
 ) -> DataFrame:
     """Run the daily load continuously, and list the CRM's opportunities at the end."""
     folder = output_folder(spark, output_dir)
-    crm, checkpoint = Crm.at(spark, folder, data_dir), f"{folder}/opportunity_stream"
+    crm = Crm.at(spark, folder, data_dir, STREAM_MAX_CHANGES)
+    checkpoint = f"{folder}/opportunity_stream"
     start_sync(
         stream_table(spark, data_dir, "feed_pages"),
         read_table(spark, data_dir, "object_descriptions"),
         crm,
-        DayTable(spark, f"{checkpoint}/bad_pages"),
+        AppendedTable(spark, f"{checkpoint}/bad_pages"),
         checkpoint,
         interval,
     ).awaitTermination()
@@ -105,11 +112,12 @@ def stream_sync_contacts(
 ) -> DataFrame:
     """Keep the CRM's contacts current from arriving pages, and list them at the end."""
     folder = output_folder(spark, output_dir)
-    crm, checkpoint = Crm.at(spark, folder, data_dir), f"{folder}/contact_stream"
+    crm = Crm.at(spark, folder, data_dir, STREAM_MAX_CHANGES, optional="crm_opportunities")
+    checkpoint = f"{folder}/contact_stream"
     start_contact_sync(
         stream_table(spark, data_dir, "feed_pages"),
         crm,
-        DayTable(spark, f"{checkpoint}/bad_pages"),
+        AppendedTable(spark, f"{checkpoint}/bad_pages"),
         checkpoint,
         interval,
     ).awaitTermination()

@@ -2,21 +2,23 @@
 
 Spark's stream-to-stream outer join does not fit. It needs a watermark, which would drop late
 uploads and hold back the newest ones, and it would pair all uploads of a shared mailbox with each
-other. Instead both queues are logged by posted day, and each batch settles the days it touches.
+other. Instead both queues are logged by posted day, and each batch settles anew the opportunities
+of the days and emails that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from feedsync.operators.calendar import days_in
 from feedsync.operators.joins import lookup_join
 from feedsync.session import cached, output_folder
-from feedsync.sinks.daily import DayTable
+from feedsync.sinks.appended import AppendedTable
+from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
+from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import stream_table
 from feedsync.streaming.runner import start_batches
 
+_MATCH = ["posted_day", "email_key"]
 _OUTCOME_SCHEMA = "upload_id bigint, contact_upload_id bigint, outcome string, wait_seconds bigint"
 
 
@@ -42,18 +44,16 @@ def link_outcomes(events: DataFrame, max_wait_hours: int) -> DataFrame:
 
     Only the earliest contact of a day and email matters: if that one is too late, all are.
     """
-    key = ["posted_day", "email_key"]
     earliest = (
         events.where("is_contact")
-        .groupBy(*key)
+        .groupBy(*_MATCH)
         .agg(F.min(F.struct("queued_at", "upload_id")).alias("contact"))
     )
     opportunities = events.where(~F.col("is_contact")).distinct()
     gap = F.col("contact.queued_at") - F.col("queued_at")
     in_time = gap <= F.make_dt_interval(hours=F.lit(max_wait_hours))
     is_ready = F.col("contact.queued_at") <= F.col("queued_at")
-    return lookup_join(opportunities, earliest, key).select(
-        "posted_day",
+    return lookup_join(opportunities, earliest, _MATCH).select(
         "upload_id",
         F.when(in_time, F.col("contact.upload_id")).alias("contact_upload_id"),
         F.when(is_ready, "ready").when(in_time, "waited").otherwise("unlinked").alias("outcome"),
@@ -64,19 +64,19 @@ def link_outcomes(events: DataFrame, max_wait_hours: int) -> DataFrame:
 def start_linking(
     opportunities: DataFrame,
     contacts: DataFrame,
-    outcomes: DayTable,
+    outcomes: KeyedTable,
     checkpoint: str,
     interval: str | None = None,
     max_wait_hours: int = 72,
 ) -> StreamingQuery:
     """Keep the outcomes written. An opportunity stays "unlinked" until its contact arrives."""
-    queue_log = DayTable(opportunities.sparkSession, f"{checkpoint}/queue_log")
+    queue_log = AppendedTable(opportunities.sparkSession, f"{checkpoint}/queue_log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            days = days_in(batch)
-            earlier = queue_log.read(batch.schema, days, before_batch=batch_id)
-            outcomes.replace(link_outcomes(batch.unionByName(earlier), max_wait_hours), days)
+            earlier = queue_log.earlier_rows(batch, batch_id)
+            related = lookup_join(earlier, batch.select(_MATCH).distinct(), _MATCH, "left_semi")
+            outcomes.upsert(link_outcomes(batch.unionByName(related), max_wait_hours))
             queue_log.append(batch, batch_id)
 
     events = queue_events(opportunities, contacts)
@@ -92,7 +92,8 @@ def stream_link_uploads(
 ) -> DataFrame:
     """Hold each queued opportunity until its contact is queued too, and list the outcomes."""
     folder = f"{output_folder(spark, output_dir)}/upload_links"
-    outcomes = DayTable(spark, f"{folder}/outcomes")
+    versions = VersionedTable(spark, f"{folder}/outcomes")
+    outcomes = KeyedTable(versions, ["upload_id"], _OUTCOME_SCHEMA, max_changes=STREAM_MAX_CHANGES)
     start_linking(
         stream_table(spark, data_dir, "opportunity_uploads"),
         stream_table(spark, data_dir, "contact_uploads"),
@@ -101,4 +102,4 @@ def stream_link_uploads(
         interval,
         max_wait_hours,
     ).awaitTermination()
-    return outcomes.read(StructType.fromDDL(_OUTCOME_SCHEMA))
+    return outcomes.read()

@@ -18,7 +18,8 @@ from feedsync.schemas import (
 )
 from tests.rows import description
 
-TEXTS = [None, "", " ", "nan", "None", "Nan", "NaN", "a", "A", " a", "é", "x\ny", '"\\', "😀", "\t"]
+TEXTS = [None, "", " ", "nan", "None", "Nan", "NaN", "a", "A", " a"]
+TEXTS += ["é", "x\ny", '"\\', "😀", "\t"]
 NAMES = [
     None,
     "",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsync import statements
 from feedsync.schemas import TABLE_SCHEMAS
+from feedsync.sinks.payloads import payload_table
 
 STATEMENTS = statements.load_all()
 
@@ -24,7 +25,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -34,9 +36,10 @@ def exact(data_dir: str, query: str) -> list[tuple]:
         return connection.sql(statements.with_shared_tables(query)).fetchall()
 
 
-def sent_batches(folder: Path, posted_day: date) -> list[list[dict]]:
-    """A day's request bodies in the order of sending, read without Spark."""
-    files = sorted((folder / f"posted_day={posted_day}").glob("part-*"))
+def sent_batches(location: Path, posted_day: date) -> list[list[dict]]:
+    """A day's request bodies in the order of sending, parsed without Spark."""
+    folders = payload_table(SparkSession.active(), str(location)).folders([posted_day])
+    files = sorted(file for folder in folders.values() for file in Path(folder).glob("part-*"))
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 

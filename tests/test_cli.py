@@ -3,7 +3,7 @@
 import pytest
 
 from feedsync.cli import main
-from feedsync.sinks.versioned import VersionedTable
+from feedsync.plans.load.crm import Crm
 from tests.compare import assert_same_rows
 from tests.rows import day, land, land_page_files, notice, page, raw_entry, raw_notice
 
@@ -30,12 +30,12 @@ def page_options(spark, tmp_path):
 def test_loading_json_files_into_an_empty_crm(spark, tmp_path, page_options, command, numbers):
     targets = [
         f"--descriptions={land(tmp_path / 'in')}/object_descriptions.parquet",
-        f"--contacts={tmp_path}/contacts",
-        f"--opportunities={tmp_path}/opportunities",
+        f"--contacts={tmp_path}/crm_contacts",
+        f"--opportunities={tmp_path}/crm_opportunities",
     ]
     assert main([*command.format(folder=tmp_path).split(), *page_options, *targets]) == 0
-    contacts = VersionedTable(spark, f"{tmp_path}/contacts").read()
-    linked = VersionedTable(spark, f"{tmp_path}/opportunities").read().join(contacts, "contact_id")
+    crm = Crm.at(spark, str(tmp_path))
+    linked = crm.opportunities.read().join(crm.contacts.read(), "contact_id")
     assert sorted(row.solicitation_number for row in linked.collect()) == numbers
     assert spark.read.parquet(f"{tmp_path}/bad").count() == 1
 

@@ -5,6 +5,7 @@ import pytest
 from feedsync import jobs
 from feedsync.plans.feed.compaction import latest_fetches
 from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS
+from feedsync.sinks.daily import DayTable
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
 from tests.compare import assert_same_rows, bag
@@ -87,5 +88,5 @@ def test_each_campaign_date_keeps_its_own_audience(spark, tmp_path, awkward_dir)
         when: jobs.outreach_audience(spark, awkward_dir, str(tmp_path), when).count()
         for when in (day(-60), day(0), day(-60))
     }
-    audiences = spark.read.parquet(str(tmp_path / "audiences"))
+    audiences = DayTable(spark, f"{tmp_path}/audiences", "campaign_date").read()
     assert dict(audiences.groupBy("campaign_date").count().collect()) == sizes

@@ -28,15 +28,14 @@ def test_reach(spark, data_dir):
            FROM archive WHERE active = 'Yes' AND lead_email || department || industry IS NOT NULL
            GROUP BY CUBE (department, sector) HAVING count(*) > 0""",
     )
-    estimates = {tuple(row[:3]): row[3] for row in jobs.approx_contact_reach(spark, data_dir).collect()}
+    estimates = {row[:3]: row[3] for row in jobs.approx_contact_reach(spark, data_dir).collect()}
     assert len(estimates) == len(truth)
     assert all(is_close(estimates[row[:3]], row[3]) for row in truth)
 
 
 def test_rolling_leads(spark, data_dir):
-    led = exact(
-        data_dir, "SELECT posted_day, lead_email FROM archive WHERE selected AND lead_email NOT NULL"
-    )
+    leads = "SELECT posted_day, lead_email FROM archive WHERE selected AND lead_email NOT NULL"
+    led = exact(data_dir, leads)
     rows = jobs.approx_rolling_contacts(spark, data_dir).collect()
     assert sorted(row.posted_day for row in rows) == sorted({posted for posted, _ in led})
     for row in rows:
@@ -90,8 +89,9 @@ def test_busiest_contacts(spark, data_dir):
 def test_sketches_hold_with_more_leads_than_they_can_list(spark):
     # Half of the notices have a lead of their own; among the others lead k has about 2k notices.
     lead = F.expr("if(id % 2 = 0, -id, floor(sqrt(id / 2))) || '@x.example'")
+    listed = F.struct(F.lit("primary").alias("type"), lead.alias("email"))
     notices = spark.range(300_000, numPartitions=8).select(
-        F.array(F.struct(F.lit("primary").alias("type"), lead.alias("email"))).alias("point_of_contact"),
+        F.array(listed).alias("point_of_contact"),
         F.lit("Yes").alias("active"),
         F.lit("D").alias("department"),
         F.lit("541330").alias("naics_code"),

@@ -101,7 +101,7 @@ def test_importing_again_or_newest_first_stores_the_same(
 
 
 def written_json(folder):
-    lines = [line for file in folder.glob("v*/part-*") for line in file.read_text().splitlines()]
+    lines = [line for file in folder.rglob("part-*") for line in file.read_text().splitlines()]
     return [json.loads(line) for line in lines]
 
 

@@ -17,9 +17,8 @@ from tests.compare import assert_same_rows, final_plan, settings
 
 
 def test_structs_are_flattened_to_any_depth_and_arrays_are_not(spark):
-    nested = spark.createDataFrame(
-        [((1, (2,)), [(3,)]), (None, None)], "`a.b` struct<c int, d struct<e int>>, f array<struct<g int>>"
-    )
+    schema = "`a.b` struct<c int, d struct<e int>>, f array<struct<g int>>"
+    nested = spark.createDataFrame([((1, (2,)), [(3,)]), (None, None)], schema)
     flat = flatten_structs(nested)
     assert flat.columns == ["a.b.c", "a.b.d.e", "f"]
     assert_same_rows(flat, [(1, 2, [(3,)]), (None, None, None)])

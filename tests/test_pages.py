@@ -8,6 +8,7 @@ from feedsync import jobs
 from feedsync.errors import BadPageError
 from feedsync.plans.feed.flatten import flatten_notices
 from feedsync.plans.quality.pages import judge_pages
+from feedsync.sinks.daily import DayTable
 from feedsync.sources.pages import decode_pages, page_notices, read_pages
 from tests.compare import assert_same_rows
 from tests.rows import DAY, day, frame, land, land_page_files, page, raw_entry, raw_notice
@@ -98,9 +99,9 @@ def landed(spark, tmp_path):
 def test_ingest_keeps_contact_lists_quarantines_and_can_run_twice(spark, tmp_path, landed):
     for _ in range(2):
         jobs.ingest_feed_pages(spark, landed, str(tmp_path))
-    (stored,) = spark.read.parquet(str(tmp_path / "page_notices")).collect()
+    (stored,) = DayTable(spark, f"{tmp_path}/page_notices").read().collect()
     assert [listed.full_name for listed in stored.point_of_contact] == ["Ann Lee", None]
-    quarantined = spark.read.parquet(str(tmp_path / "bad_pages"))
+    quarantined = DayTable(spark, f"{tmp_path}/bad_pages").read()
     assert_same_rows(
         quarantined.select("page_id", "posted_day", "reason", "body"),
         [(2, DAY, "malformed", GOOD[:-2])],

@@ -12,7 +12,10 @@ from feedsync.sources.pages import read_pages
 from tests.compare import assert_matches_statement, planned, settings
 from tests.rows import DAY, day, land_page_files, page
 
-AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "5000",
+}
 # The only forced broadcast is the bounded list of heavy keys in the pairing of opportunities.
 PAIRING_JOBS = {"build_opportunities", "legacy_opportunities", "export_page_opportunities"}
 

@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,14 +11,24 @@ from feedsync.errors import MissingFieldsError
 from feedsync.plans.load.export import export_contacts, export_opportunities
 from feedsync.schemas import CONTACT_FIELDS, OPPORTUNITY_FIELDS
 from feedsync.session import materialized, shared_folder
-from feedsync.sinks.changelog import ChangelogTable
+from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.daily import DayTable
+from feedsync.sinks.keyed import KeyedTable
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
 from tests.compare import assert_same_rows, sent_batches
 from tests.rows import DAY, day, frame, upload
 
 
+def failing_rows(spark):
+    """Rows of which the last task fails, after the others may have written theirs."""
+    return spark.range(8, numPartitions=8).where("id < 7 or raise_error('disk full')")
+
+
+def dated(spark, *pairs):
+    return spark.createDataFrame(list(pairs), "value string, posted_day date")
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialized(spark.range(3)).inputFiles()
     folder = shared_folder(spark).removeprefix("file:")
@@ -29,34 +38,57 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 def test_a_failed_write_leaves_the_version_before_it(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.write(spark.range(2))
-    failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("full")))
-    with pytest.raises(Exception, match="full"):
-        table.write(failing.toDF("id"))
+    with pytest.raises(Exception, match="disk full"):
+        table.write(failing_rows(spark))
     assert_same_rows(table.read(), [(0,), (1,)])
     table.write(table.read().where("id = 1"))
     assert_same_rows(table.read(), [(1,)])
 
 
 def test_replacing_days_leaves_the_others_and_can_empty_one(spark, tmp_path):
-    def rows(*pairs):
-        return spark.createDataFrame(list(pairs), "value string, posted_day date")
-
     table = DayTable(spark, str(tmp_path))
-    first = rows(("a", day(0)), ("b", day(1)), ("c", day(2)))
+    first = dated(spark, ("a", day(0)), ("b", day(1)), ("c", day(2)))
     table.replace(first, days=first)
-    table.replace(rows(("new", day(1))), [day(1), day(2)])
-    assert_same_rows(spark.read.parquet(str(tmp_path)), [("a", day(0)), ("new", day(1))])
-    assert_same_rows(table.read(first.schema, [day(1), day(9)]), [("new", day(1))])
+    earlier_files = set(tmp_path.rglob("part-*"))
 
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(failing_rows(spark).withColumn("posted_day", F.lit(DAY)), days=first)
+    assert_same_rows(table.read(), first)
 
-def test_a_changelog_reads_as_its_newest_rows_across_compactions(spark, tmp_path):
-    table = ChangelogTable(VersionedTable(spark, str(tmp_path)), ["key"], max_changes=2)
-    expected = {}
+    table.replace(dated(spark, ("new", day(1))), [day(1), day(2)])
+    assert_same_rows(table.read(), [("a", day(0)), ("new", day(1))])
+    assert_same_rows(table.read(first.schema, [day(1), day(9)]), [("new", day(1))])
+    table.replace(dated(spark, ("back", day(2))), [day(2)])
+    assert table.read().count() == 3
+    assert earlier_files < set(tmp_path.rglob("part-*"))
+
+
+def test_a_half_written_batch_is_completed_and_not_doubled(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path))
+    batch = dated(spark, ("a", DAY), ("a", DAY), (None, DAY), ("b", day(1)))
+    table.append(dated(spark, ("a", DAY)), 0)
+    table.append(dated(spark, ("a", DAY), (None, DAY)), 1)
+    # What a killed write leaves behind: a task's finished file that was never committed.
+    pending = f"{tmp_path}/_temporary/0/task_0_0000_m_000000/posted_day={day(1)}/batch_id=1"
+    dated(spark, ("b", day(1))).drop("posted_day").write.parquet(pending)
+    for _ in range(2):
+        table.append(batch, 1)
+        assert_same_rows(table.read(batch.schema), [("a", DAY), *batch.collect()])
+    assert_same_rows(table.earlier_rows(batch, 1), [("a", DAY)])
+
+
+def test_a_keyed_table_reads_as_its_newest_rows_across_compactions(spark, tmp_path):
+    expected = {"a": -1, "untouched": -1}
+    initial = spark.createDataFrame(list(expected.items()), "key string, batch int")
+    versions = VersionedTable(spark, str(tmp_path))
+    table = KeyedTable(versions, ["key"], initial.schema, lambda: initial, max_changes=2)
+    without_initial_rows = KeyedTable(versions, ["key"], initial.schema)
     for batch, keys in enumerate([["a", None], ["a"], [], [None, "b"], ["c"], ["a"]]):
         expected.update(dict.fromkeys(keys, batch))
         table.upsert(spark.createDataFrame([(k, batch) for k in keys], "key string, batch int"))
         assert_same_rows(table.read(), expected.items())
-    assert len(list(tmp_path.glob("v????????"))) == 2
+        assert_same_rows(without_initial_rows.read(), expected.items())
+    assert len(list(tmp_path.glob("version=????????"))) == 2
 
 
 @pytest.mark.parametrize(
@@ -91,7 +123,7 @@ def test_a_large_day_is_split_over_files_in_queue_order(spark, tmp_path, many_sm
     records = [record for batch in sent_batches(tmp_path, DAY) for record in batch]
     assert [int(record["title"]) for record in records] == list(range(1, 501))
     assert {"officeAddressZipcode", "type", "secondary_firstName"} < set(records[0])
-    assert len(list(Path(tmp_path).glob("*/part-*"))) > 1
+    assert len(list(tmp_path.rglob("part-*"))) > 1
 
 
 def test_exporting_again_replaces_a_day(spark, tmp_path):

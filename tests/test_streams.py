@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedsync import jobs
+from feedsync.sinks.daily import DayTable
 from feedsync.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.compare import STATEMENTS, assert_matches_statement, assert_same_rows, bag
@@ -83,5 +84,5 @@ def test_no_page_is_written_twice(spark, tmp_path, run_in_arrivals):
     for streamed, at_once in [("notices", "page_notices"), ("bad_pages", "bad_pages")]:
         assert_same_rows(
             spark.read.parquet(str(tmp_path / "out" / "page_stream" / streamed)).drop("batch_id"),
-            spark.read.parquet(str(tmp_path / "batch" / at_once)),
+            DayTable(spark, str(tmp_path / "batch" / at_once)).read(),
         )

@@ -12,7 +12,18 @@ from feedsync.plans.load.sync import sync_day
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.tables import read_tables
 from tests.compare import assert_matches_statement, assert_same_rows, bag, sent_batches
-from tests.rows import DAY, day, description, entry, frame, land, notice, page, raw_entry, raw_notice
+from tests.rows import (
+    DAY,
+    day,
+    description,
+    entry,
+    frame,
+    land,
+    notice,
+    page,
+    raw_entry,
+    raw_notice,
+)
 
 PAGES = [
     page(
@@ -24,7 +35,7 @@ PAGES = [
             title="Roof survey",
             officeAddress={"zipcode": "02110"},
         ),
-        raw_notice("SOL-2", raw_entry("no-at-sign"), raw_entry("cy@example.org", "Cy", "secondary")),
+        raw_notice("SOL-2", raw_entry("no-at"), raw_entry("cy@example.org", "Cy", "secondary")),
         raw_notice(None, raw_entry("nul@example.org")),
         raw_notice(
             "SOL-3",
@@ -60,12 +71,14 @@ def stored(spark, folder):
 def stored_values(spark, folder):
     """Both tables without ids and audit columns; a link shows as its contact's email."""
     contacts, opportunities = (table.drop(*AUDIT_COLUMNS) for table in stored(spark, folder))
-    linked = opportunities.join(contacts.select("contact_id", "email_address"), "contact_id", "left")
+    emails = contacts.select("contact_id", "email_address")
+    linked = opportunities.join(emails, "contact_id", "left")
     return bag(contacts.drop("contact_id")), bag(linked.drop("contact_id", "record_id"))
 
 
 def test_a_day_from_pages_to_payloads_and_linked_tables(spark, tmp_path):
-    tables = read_tables(spark, land(tmp_path, feed_pages=PAGES), "feed_pages", "object_descriptions")
+    data_dir = land(tmp_path, feed_pages=PAGES)
+    tables = read_tables(spark, data_dir, "feed_pages", "object_descriptions")
     crm, quarantine = Crm.at(spark, str(tmp_path)), DayTable(spark, str(tmp_path / "bad"))
     result = sync_day(*tables, crm, quarantine, day(1), export_dir=str(tmp_path / "export"))
 
@@ -100,8 +113,7 @@ def test_a_day_from_pages_to_payloads_and_linked_tables(spark, tmp_path):
         ],
     )
     assert crm.contacts.read().count() == 4
-    bad = spark.read.parquet(quarantine.location)
-    assert_same_rows(bad.select("page_id", "reason"), [(40, "no_data")])
+    assert_same_rows(quarantine.read().select("page_id", "reason"), [(40, "no_data")])
 
 
 @pytest.mark.parametrize("job", ["daily_sync", "backfill_sync", "stream_sync_opportunities"])
@@ -148,11 +160,10 @@ def test_a_backfill_of_a_range_leaves_other_days_out(spark, tmp_path):
 
 
 def test_a_number_repeated_thousands_of_times_loads_without_being_paired(spark, tmp_path):
-    def repeats(first):
-        listed = [(raw_entry(f"{i}@x.example"), raw_entry("b@x.example", role="secondary")) for i in range(first, first + 1000)]
-        return [raw_notice("N/A", *entries) for entries in listed]
-
-    data_dir = land(tmp_path, feed_pages=[page(i, *repeats(i * 1000)) for i in range(5)])
+    secondary = raw_entry("b@x.example", role="secondary")
+    repeats = [raw_notice("N/A", raw_entry(f"{i}@x.example"), secondary) for i in range(5000)]
+    pages = [page(first, *repeats[first : first + 1000]) for first in range(0, 5000, 1000)]
+    data_dir = land(tmp_path, feed_pages=pages)
     (ledger,) = jobs.backfill_sync(spark, data_dir, data_dir).collect()
     assert (ledger.opportunities_sent, ledger.contacts_sent) == (5000**3, 5000)
     assert_same_rows(stored(spark, data_dir)[1].select("primary_email"), [("4999@x.example",)])
@@ -172,8 +183,9 @@ def test_the_pairs_of_a_heavy_number_are_whole_and_spread_over_tasks(spark):
 @pytest.mark.parametrize("job", ["build_opportunities", "build_contacts"])
 def test_rebuilding_days_replaces_only_those_days(spark, tmp_path, job):
     def notices(department, *active):
+        listed = entry("a@x.example")
         return [
-            notice(i, "S-1", entry("a@x.example"), posted_day=day(i), department=department, active=flag)
+            notice(i, "S-1", listed, posted_day=day(i), department=department, active=flag)
             for i, flag in enumerate(active)
         ]
 
