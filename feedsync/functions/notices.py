@@ -52,9 +52,17 @@ def role_emails(role: str) -> Column:
     return F.coalesce(F.array_compact(emails), F.array())
 
 
+def of_first_entry(role: str, field: str) -> Column:
+    """A field of the notice's first entry of a role, whether or not its email is valid."""
+    place = F.array_position("point_of_contact.type", role).cast("int")
+    return F.get(f"point_of_contact.{field}", place - 1)
+
+
 def lead_email() -> Column:
     """The buyer in charge: the first valid primary email, lower-cased; null without one."""
-    return F.lower(F.get(role_emails("primary"), 0))
+    # The first primary is nearly always valid, and finding it is cheaper than filtering the list.
+    first = of_first_entry("primary", "email")
+    return F.lower(F.when(is_valid_email(first), first).otherwise(F.get(role_emails("primary"), 0)))
 
 
 def entry_count() -> Column:

@@ -16,15 +16,17 @@ def matches_whole(text: Column | str, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Column) -> Column:
     """Capitalise each run of cased letters and lower the rest of it: O'Neil, 3Rd, Mcdonald.
 
     ``initcap`` starts a word only after a space, so each run borrows one. That would make a Greek
     sigma before an apostrophe look final, so such a sigma is lowered first.
     """
-    text = F.regexp_replace(text, f"Σ(?<={_CASED}Σ)(?={_INSIDE_WORD}+{_CASED})", "σ")
-    capitalised = F.initcap(F.regexp_replace(text, f"{_CASED}+", " $0"))
-    return F.regexp_replace(capitalised, f" (?=ʼ?{_CASED})", "")
+    inner_sigmas = F.regexp_replace(text, f"Σ(?<={_CASED}Σ)(?={_INSIDE_WORD}+{_CASED})", "σ")
+    capitalised = F.initcap(F.regexp_replace(inner_sigmas, f"{_CASED}+", " $0"))
+    titled = F.regexp_replace(capitalised, f" (?=ʼ?{_CASED})", "")
+    # Most names are already right, and telling so is much cheaper than recasing them.
+    return F.when(matches_whole(text, "[A-Z][a-z]*+"), text).otherwise(titled)
 
 
 def first_name(full_name: Column | str) -> Column:

@@ -61,9 +61,9 @@ class Lanes:
         return self._with_lane(df, lane).repartition(self._partitions, *self._keys, LANE)
 
     def copy(self, df: DataFrame) -> DataFrame:
-        """Put each row in every lane of its key."""
+        """Put each row in every lane of its key. The hint keeps the join inside the lanes."""
         lanes = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
-        return self._with_lane(df, F.explode(lanes))
+        return self._with_lane(df, F.explode(lanes)).hint("merge")
 
     def _with_lane(self, df: DataFrame, lane: Column) -> DataFrame:
         is_heavy = F.xxhash64(*self._keys) == F.col("_heavy_hash")

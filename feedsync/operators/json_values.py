@@ -1,4 +1,8 @@
-"""Strict JSON parsing, and access to JSON of unknown shape through Spark's variant type."""
+"""Strict JSON parsing, and access to JSON of unknown shape through Spark's variant type.
+
+Spark's parsers stop after the first value and ignore the rest. So a text is parsed as the list
+``[text, checksum]``: the checksum comes second only if the text held one value and no more.
+"""
 
 from collections.abc import Mapping
 
@@ -12,12 +16,30 @@ JSON_OBJECT = "map<string, variant>"
 # Spark's parser accepts no deeper nesting.
 _MAX_DEPTH = 1000
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_misfit",
+}
 
-def with_parsed_json(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add a text's JSON value as a variant; null unless it is exactly one well-formed value.
 
-    Spark's parsers stop after the first value and ignore the rest. So the text is parsed as
-    ``[text, checksum]``: the checksum comes second only if the text held one value and no more.
+def with_typed_json(df: DataFrame, text: str, name: str, fields: str) -> DataFrame:
+    """Add a text's JSON object as a struct of the DDL ``fields``.
+
+    It is null unless the text is exactly one well-formed object in which every value fits. This is
+    more than twice as fast as ``with_parsed_json``, which can then see to the remaining texts.
+    """
+    checksum = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}'))
+    schema = f"list array<struct<{fields}, _checksum string>>, _misfit string"
+    parsed = with_column_once(df, name, F.from_json(sealed, schema, _STRICT))
+    listed = F.col(name)["list"]
+    fits = F.col(name)["_misfit"].isNull() & (F.get(listed, 1)["_checksum"] == checksum)
+    return parsed.withColumn(name, F.when(fits, F.get(listed, 0).dropFields("_checksum")))
+
+
+def with_parsed_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add a text's JSON value as a variant; null unless it is exactly one well-formed value.
 
     JSON allows a key twice in an object, so this turns on the session's setting that accepts it.
     """

@@ -11,7 +11,7 @@ from feedsync.functions.notices import (
     lead_email,
     sector,
 )
-from feedsync.operators.reshape import with_column_once
+from feedsync.operators.reshape import union_by_name, with_column_once
 from feedsync.session import output_folder
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
@@ -41,10 +41,14 @@ def reach(notices: DataFrame) -> DataFrame:
         .groupBy("department", "sector")
         .agg(*_count_and_sketch())
     )
-    return cells.cube("department", "sector").agg(
+    groups = cells.cube("department", "sector").agg(
         F.sum("notice_count").alias("notice_count"),
         F.hll_sketch_estimate(F.hll_union_agg("leads")).alias("leads_estimate"),
     )
+    counts = ["notice_count", "leads_estimate"]
+    overall_even_if_empty = notices.sparkSession.sql("SELECT 0L, 0L").toDF(*counts)
+    totals = union_by_name([groups, overall_even_if_empty]).groupBy("department", "sector")
+    return totals.agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def store_daily_sketches(notices: DataFrame, table: VersionedTable) -> DataFrame:

@@ -58,7 +58,7 @@ def score_leads(notices: DataFrame, train_before: date, horizon_days: int = 30)
     if 0 < converted < rows:
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_SIZE)
         regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_ROWS / rows, standardization=False, tol=1e-4
+            weightCol="count", regParam=_PRIOR_ROWS / rows, standardization=False, maxIter=20
         )
         # Equal examples become one weighted row, so the solver's passes stay short at any scale.
         label = F.col("converted").cast("double").alias("label")

@@ -1,8 +1,9 @@
 """How well each day's pull fills each field."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsync.functions.notices import of_first_entry
 from feedsync.plans.feed.search import flatten_address
 from feedsync.schemas import NOTICE_FIELDS, SLICE
 from feedsync.sources.tables import read_table
@@ -10,18 +11,12 @@ from feedsync.sources.tables import read_table
 _ENTRY_FIELDS = [("primary", "email"), ("primary", "phone"), ("secondary", "email")]
 
 
-def _of_first_entry(role: str, field: str) -> Column:
-    """A field of the notice's first entry of a role, whether or not its email is valid."""
-    place = F.array_position("point_of_contact.type", role).cast("int")
-    return F.get(f"point_of_contact.{field}", place - 1)
-
-
 def profile_fields(notices: DataFrame) -> DataFrame:
     """Per slice and field: its nulls, its blanks, and the share of notices that fill it.
 
     All fields are counted side by side in one pass; only the totals are turned into rows.
     """
-    entry_values = {f"{role}_{name}": _of_first_entry(role, name) for role, name in _ENTRY_FIELDS}
+    entry_values = {f"{role}_{name}": of_first_entry(role, name) for role, name in _ENTRY_FIELDS}
     profiles = [
         F.struct(
             F.lit(name).alias("field_name"),

@@ -10,7 +10,7 @@ from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import union_by_name
 from feedsync.plans.feed.search import delivered_notices
 from feedsync.schemas import PAIRING_KEY, RANKED_PTYPES, REQUEST_LIMIT, SLICE
-from feedsync.sources.pages import is_good, parse_pages
+from feedsync.sources.pages import decode_pages, is_good
 from feedsync.sources.tables import read_table, read_tables
 
 
@@ -32,11 +32,12 @@ def late_arrivals(notices: DataFrame) -> DataFrame:
 def uncovered_runs(notices: DataFrame, pages: DataFrame) -> DataFrame:
     """Per ranked type, the runs of days with neither an archived notice nor a good page."""
     days = calendar_of(notices.select("posted_day").union(pages.select("posted_day")))
+    judged = decode_pages(pages.where(is_ranked()), ["active"])
     evidence = union_by_name(
         [
             days.withColumn("ptype", F.explode(F.lit(RANKED_PTYPES))),
             notices.where(is_ranked()).select(*SLICE, F.lit(True).alias("good")),
-            parse_pages(pages.where(is_ranked())).select(*SLICE, is_good().alias("good")),
+            judged.select(*SLICE, is_good().alias("good")),
         ]
     )
     slices = evidence.groupBy(*SLICE).agg(

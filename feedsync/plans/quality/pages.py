@@ -8,7 +8,7 @@ from feedsync.operators.json_values import JSON_OBJECT, json_kind
 from feedsync.operators.reshape import union_by_name
 from feedsync.schemas import REQUEST_LIMIT, SLICE, json_name
 from feedsync.session import materialized
-from feedsync.sources.pages import NOTICE_COLUMNS, parse_pages
+from feedsync.sources.pages import NOTICE_COLUMNS, decode_pages, parse_pages
 from feedsync.sources.tables import read_table
 
 _EXPECTED_KEYS = [json_name(column) for column in NOTICE_COLUMNS]
@@ -23,7 +23,7 @@ def judge_pages(pages: DataFrame, limit: int = REQUEST_LIMIT) -> DataFrame:
     digested = pages.withColumn("digest", F.sha2("body", 256))
     same_body = [*SLICE, "digest"]
     firsts = digested.groupBy(*same_body).agg(F.min("page_id").alias("first_page"))
-    judged = parse_pages(digested).select(
+    judged = decode_pages(digested, ["active"]).select(
         "page_id", *same_body, "verdict", F.array_size("notices").alias("notice_count")
     )
     is_repeat = (F.col("verdict") == "ok") & (F.col("first_page") != F.col("page_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.errors import BadPageError
-from feedsync.operators.json_values import with_parsed_json
+from feedsync.operators.json_values import with_parsed_json, with_typed_json
 from feedsync.operators.reshape import explode_records, with_column_once
 from feedsync.schemas import (
     ADDRESS_PARTS,
@@ -25,6 +25,7 @@ from feedsync.sources.tables import read_location, stream_location
 PAGE_FORMATS = ("parquet", "json")
 NOTICE_COLUMNS = (*TOP_LEVEL_FIELDS, "office_address", "point_of_contact")
 
+_NOTICES_KEY = "opportunitiesData"
 _FILE_SCHEMA = "value string, posted_day date, ptype string"
 _FILE_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.json"}
 
@@ -68,14 +69,20 @@ def parse_pages(pages: DataFrame, notice_type: str = "variant") -> DataFrame:
 
     A value that does not fit the type becomes null and leaves its neighbours alone.
     """
-    parsed = with_parsed_json(pages, "body", "_json")
-    notices = F.try_variant_get("_json", "$.opportunitiesData", f"array<{notice_type}>")
+    return _parse_remaining(pages, notice_type, known=F.lit(None))
+
+
+def _parse_remaining(pages: DataFrame, notice_type: str, known: Column) -> DataFrame:
+    """``parse_pages``, sparing the pages whose notices are already ``known``."""
+    parsed = with_parsed_json(pages, F.when(known.isNull(), F.col("body")), "_json")
+    found = F.try_variant_get("_json", f"$.{_NOTICES_KEY}", f"array<{notice_type}>")
+    notices = F.coalesce(known, found)
     verdict = (
-        F.when(F.col("body").isNull() | (F.col("body") == ""), "no_body")
-        .when(F.col("_json").isNull(), "malformed")
-        .when(~is_good(), "no_data")
-        .when(F.size("notices") == 0, "empty")
-        .otherwise("ok")
+        F.when(F.array_size("notices") > 0, "ok")
+        .when(is_good(), "empty")
+        .when(F.col("_json").isNotNull(), "no_data")
+        .when(F.col("body") != "", "malformed")
+        .otherwise("no_body")
     )
     return with_column_once(parsed, "notices", notices).withColumn("verdict", verdict).drop("_json")
 
@@ -96,7 +103,9 @@ def decode_pages(pages: DataFrame, columns: Sequence[str] = NOTICE_COLUMNS) -> D
     Absent keys give null, unknown keys are dropped, and numbers and booleans become text. Only bad
     pages keep their body, so that the result is cheap to cache.
     """
-    parsed = parse_pages(pages, _notice_type(columns, json_name))
+    notice_type = _notice_type(columns, json_name)
+    typed = with_typed_json(pages, "body", "_page", f"{_NOTICES_KEY} array<{notice_type}>")
+    parsed = _parse_remaining(typed, notice_type, F.col("_page")[_NOTICES_KEY]).drop("_page")
     return parsed.withColumns(
         {
             "notices": F.col("notices").cast(f"array<{_notice_type(columns, str)}>"),

@@ -26,7 +26,7 @@ def test_reach(spark, data_dir):
         data_dir,
         """SELECT department, industry[:2] AS sector, count(*), count(DISTINCT lead_email)
            FROM archive WHERE active = 'Yes' AND lead_email || department || industry IS NOT NULL
-           GROUP BY CUBE (department, sector) HAVING count(*) > 0""",
+           GROUP BY CUBE (department, sector)""",
     )
     estimates = {row[:3]: row[3] for row in jobs.approx_contact_reach(spark, data_dir).collect()}
     assert len(estimates) == len(truth)

@@ -36,6 +36,14 @@ def test_only_exactly_one_strict_json_value_is_well_formed(spark):
         GOOD.replace('"', "'"): "malformed",
         '{"opportunitiesData": [NaN]}': "malformed",
         '{"opportunitiesData": [1,]}': "malformed",
+        '{"skipped": [NaN], "opportunitiesData": []}': "malformed",
+        '{"skipped": {"a": "\\q"}, "opportunitiesData": []}': "malformed",
+        '{"skipped": "line\nbreak", "opportunitiesData": []}': "malformed",
+        '{"skipped": 01, "opportunitiesData": []}': "malformed",
+        GOOD + ',{"_checksum": "0"}]}': "malformed",
+        '{"opportunitiesData": ""}': "no_data",
+        '{"opportunitiesData": {"title": "x"}}': "no_data",
+        '{"_checksum": [], "_misfit": 1, "opportunitiesData": [null]}': "ok",
         " ": "malformed",
         "5": "no_data",
         "null": "no_data",
@@ -62,6 +70,13 @@ def test_a_value_of_the_wrong_shape_does_not_spoil_its_neighbours(spark):
     )
 
 
+def test_integers_and_booleans_become_their_json_text(spark):
+    texts = {"-0": "0", **{text: text for text in ("0", "-17", "9" * 45, "true")}}
+    listed = ", ".join(f'{{"title": {text} }}' for text in texts)
+    decoded = decode_pages(pages_of(spark, f'{{"opportunitiesData": [{listed}]}}'))
+    assert [row.title for row in page_notices(decoded).collect()] == list(texts.values())
+
+
 def test_flattening_reaches_any_depth_and_gives_each_path_once(spark):
     deep = 1.5
     for _ in range(60):

@@ -64,8 +64,9 @@ def test_the_cap_trims_each_task_before_the_shuffle(spark, sample_dir):
 
 
 @pytest.mark.parametrize("job", ["validate_feed_pages", "flatten_page_notices", "missed_slices"])
-def test_a_page_is_parsed_once(spark, sample_dir, job):
-    assert planned(getattr(jobs, job)(spark, sample_dir)).count("parseJson") == 1
+def test_no_parser_is_copied_into_a_filter(spark, sample_dir, job):
+    plan = planned(getattr(jobs, job)(spark, sample_dir))
+    assert plan.count("parseJson") == 1 and plan.count("from_json") <= 1
 
 
 def test_a_daily_run_opens_only_its_own_folder_of_json_files(spark, tmp_path):
