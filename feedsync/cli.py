@@ -18,13 +18,15 @@ from feedsync import jobs
 from feedsync.errors import InputError
 from feedsync.plans.feed.ingest import ingest_pages
 from feedsync.plans.feed.search import filter_posted_window
+from feedsync.plans.load.backfill import DAYS_PER_STEP, backfill
 from feedsync.plans.load.crm import Crm
-from feedsync.plans.load.sync import backfill, sync_day
+from feedsync.plans.load.sync import sync_day
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID
 from feedsync.session import build_session
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.daily import DayTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
+from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.pages import PAGE_FORMATS, read_pages, stream_pages
 from feedsync.sources.tables import crm_table, read_location
 from feedsync.streaming.sync import start_sync
@@ -72,10 +74,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         read_location(spark, args.descriptions, "object_descriptions"),
         _crm(spark, args),
         DayTable(spark, args.quarantine),
-        DayTable(spark, args.ledger),
+        VersionedTable(spark, args.ledger),
         args.first_day,
         args.last_day,
         args.object_id,
+        args.days_per_step,
     )
 
 
@@ -158,8 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
     sync.add_argument("--export-dir", help="also write the JSON request bodies here")
 
-    catch_up = command("backfill", _backfill, "load a range of days at once", pages, crm, days)
+    catch_up = command("backfill", _backfill, "load a range of days", pages, crm, days)
     catch_up.add_argument("--ledger", required=True, help="where the counts per day go")
+    catch_up.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP)
 
     stream = command("stream", _stream, "load pages as they land", pages, crm)
     stream.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")

@@ -37,6 +37,7 @@ from feedsync.plans.insights.procurements import (
     stage_transitions,
 )
 from feedsync.plans.insights.teams import contact_teams
+from feedsync.plans.load.backfill import backfill_sync
 from feedsync.plans.load.conform import conform_opportunity_sources
 from feedsync.plans.load.contacts import build_contacts
 from feedsync.plans.load.definitions import (
@@ -62,7 +63,7 @@ from feedsync.plans.load.opportunities import (
     legacy_opportunities,
     own_contact_opportunities,
 )
-from feedsync.plans.load.sync import backfill_sync, daily_sync
+from feedsync.plans.load.sync import daily_sync
 from feedsync.plans.models.industry import predict_industry_code
 from feedsync.plans.models.leads import score_early_leads
 from feedsync.plans.models.segments import segment_contacts

@@ -156,6 +156,7 @@ def opportunity_import_definition(
         opportunity_definitions(mappings).select(F.col("definition").alias("value"))
     )
     VersionedTable(spark, f"{folder}/incomplete_objects").write(missing_fields(mappings))
+    log.info("the names that objects lack are listed in %s/incomplete_objects", folder)
     return mappings
 
 
@@ -167,6 +168,7 @@ def scan_field_catalog(
     unreadable = parse_descriptions(descriptions).where(F.col("fields").isNull())
     location = f"{output_folder(spark, output_dir)}/unreadable_objects"
     VersionedTable(spark, location).write(unreadable.select("object_id", "body"))
+    log.info("the objects that cannot be read are listed in %s", location)
     return annotate_catalog(descriptions)
 
 

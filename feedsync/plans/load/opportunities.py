@@ -65,6 +65,15 @@ def opportunity_rows(notices: Column, primaries: Column, secondaries: Column) ->
     return notices * primaries * F.greatest(secondaries, F.lit(1))
 
 
+def sent_numbers(notices: DataFrame) -> DataFrame:
+    """The numbers that each slice sends, with how many opportunities each stands for."""
+    # A few million repeats of one number stand for more opportunities than a bigint can count.
+    size = F.count("*").cast("decimal(38, 0)")
+    rows = opportunity_rows(size, F.sum("primaries"), F.sum("secondaries"))
+    groups = with_role_counts(notices.where(is_pairable())).groupBy(*PAIRING_KEY)
+    return groups.agg(rows.alias("opportunities_sent")).where(F.col("opportunities_sent") > 0)
+
+
 def pair_opportunities(notices: DataFrame) -> DataFrame:
     """One row per pairable notice, primary entry and secondary entry, if there is any."""
     used = notices.where(is_pairable())

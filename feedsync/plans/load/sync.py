@@ -1,11 +1,12 @@
 """The whole load: from landed pages to the CRM's contacts and the opportunities linked to them.
 
-Any number of days is one pass, not a loop: the merges let the latest day win, so they end as a run
-per day would. Contacts are written before opportunities, each as a new version. After a stop at any
+Contacts are written before opportunities, each as a new version of their table. After a stop at any
 point the same run can simply be started again.
 """
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,49 +16,34 @@ from pyspark.sql import functions as F
 from feedsync.functions.dates import window_day
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import union_by_name
-from feedsync.operators.upsert import Upsert, action_of
+from feedsync.operators.upsert import action_of
 from feedsync.plans.feed.ingest import loadable_notices
 from feedsync.plans.feed.search import filter_posted_window
 from feedsync.plans.load.contacts import daily_contacts
-from feedsync.plans.load.crm import (
-    CONTACTS,
-    OPPORTUNITIES,
-    Crm,
-    merge_contacts,
-    merge_opportunities,
-)
+from feedsync.plans.load.crm import OPPORTUNITIES, Crm, merge_contacts, merge_opportunities
 from feedsync.plans.load.export import send_contacts, send_opportunities
-from feedsync.plans.load.opportunities import last_opportunities, opportunity_rows, with_role_counts
-from feedsync.schemas import MAPPED_FIELDS, OPPORTUNITY_OBJECT_ID, PAIRING_KEY
+from feedsync.plans.load.opportunities import last_opportunities, sent_numbers
+from feedsync.schemas import MAPPED_FIELDS, OPPORTUNITY_OBJECT_ID
 from feedsync.session import cached, output_folder
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.catalog import require_field_ids
-from feedsync.sources.pages import bad_pages, decode_pages, is_good
+from feedsync.sources.pages import bad_pages, decode_pages
 from feedsync.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
-_LEDGER_COUNTS = [
-    "good_pages",
-    "bad_pages",
-    "opportunities_sent",
-    "contacts_sent",
-    "contacts_inserted",
-    "opportunities_inserted",
-    "contacts_held",
-    "opportunities_held",
-]
-
 
 @dataclass(frozen=True)
-class SyncResult:
-    """Both CRM tables as a day's load left them, and how many rows it sent."""
+class Load:
+    """What a load read and sent, and both CRM tables as it left them."""
 
     load_id: str
+    pages: DataFrame
+    notices: DataFrame
+    sent_contacts: DataFrame
+    sent_numbers: DataFrame
     contacts: DataFrame
     opportunities: DataFrame
-    contacts_sent: int
-    opportunities_sent: int
 
     def linked_records(self) -> DataFrame:
         """Every opportunity record with its ``action`` and, if it was loaded, its contact."""
@@ -75,6 +61,29 @@ class SyncResult:
         )
 
 
+@dataclass(frozen=True)
+class SyncResult:
+    """The ``linked_records`` after a day's load, and how many rows it sent."""
+
+    records: DataFrame
+    contacts_sent: int
+    opportunities_sent: int
+
+
+@contextmanager
+def load_days(
+    pages: DataFrame, days: Sequence[date], crm: Crm, quarantine: DayTable, load_id: str
+) -> Iterator[Load]:
+    """Load the pages of a run of days. Inside the block, what was decoded is still cached."""
+    with cached(decode_pages(filter_posted_window(pages, days[0], days[-1]))) as decoded:
+        quarantine.replace(bad_pages(decoded), days)
+        notices = loadable_notices(decoded)
+        with cached(daily_contacts(notices)) as people:
+            contacts = merge_contacts(crm, people, "place", load_id)
+            records = merge_opportunities(crm, last_opportunities(notices), contacts, load_id)
+            yield Load(load_id, decoded, notices, people, sent_numbers(notices), contacts, records)
+
+
 def sync_day(
     pages: DataFrame,
     descriptions: DataFrame,
@@ -84,96 +93,18 @@ def sync_day(
     export_dir: str | None = None,
     object_id: str = OPPORTUNITY_OBJECT_ID,
 ) -> SyncResult:
-    """Load the pages posted on the day before ``run_date``."""
-    require_field_ids(descriptions, object_id)
-    day = window_day(run_date)
-    load_id = f"daily {run_date}"
-    with cached(decode_pages(filter_posted_window(pages, day, day))) as decoded:
-        quarantine.replace(bad_pages(decoded), [day])
-        notices = loadable_notices(decoded)
-        with cached(daily_contacts(notices)) as sent_contacts:
-            contacts = merge_contacts(crm, sent_contacts, "place", load_id)
-            opportunities = merge_opportunities(crm, last_opportunities(notices), contacts, load_id)
-            if export_dir:
-                send_contacts(sent_contacts, f"{export_dir}/contacts", [day])
-                send_opportunities(notices, f"{export_dir}/opportunities", [day])
-            sent = _sent_numbers(notices).agg(
-                sent_contacts.agg(F.count("*")).scalar(), F.sum("opportunities_sent")
-            )
-            counts = [int(count or 0) for count in sent.first()]
-    log.info("%s: %d contacts and %d opportunities sent", load_id, *counts)
-    return SyncResult(load_id, contacts, opportunities, *counts)
-
-
-def backfill(
-    pages: DataFrame,
-    descriptions: DataFrame,
-    crm: Crm,
-    quarantine: DayTable,
-    ledger: DayTable,
-    first_day: date | None = None,
-    last_day: date | None = None,
-    object_id: str = OPPORTUNITY_OBJECT_ID,
-) -> DataFrame:
-    """Load a range of days, by default all that have landed, and return the ledger."""
+    """Load the pages posted on the day before ``run_date``, and export them if asked to."""
     require_field_ids(descriptions, object_id)
-    pages = filter_posted_window(pages, first_day, last_day)
-    load_id = f"backfill {first_day or 'first'} to {last_day or 'last'}"
-    with cached(decode_pages(pages)) as decoded:
-        quarantine.replace(bad_pages(decoded), days=decoded)
-        notices = loadable_notices(decoded)
-        with cached(daily_contacts(notices)) as sent_contacts:
-            contacts = merge_contacts(crm, sent_contacts, "place", load_id)
-            opportunities = merge_opportunities(crm, last_opportunities(notices), contacts, load_id)
-            days = _ledger(
-                decoded, sent_contacts, _sent_numbers(notices), contacts, opportunities, load_id
-            )
-            ledger.replace(days, days=decoded)
-    return ledger.read(days.schema)
-
-
-def _sent_numbers(notices: DataFrame) -> DataFrame:
-    """The numbers that each slice sends, with how many opportunities each stands for."""
-    size = F.count("*").cast("decimal(38, 0)")
-    rows = opportunity_rows(size, F.sum("primaries"), F.sum("secondaries"))
-    groups = with_role_counts(notices).groupBy(*PAIRING_KEY).agg(rows.alias("opportunities_sent"))
-    return groups.where(F.col("opportunities_sent") > 0)
-
-
-def _ledger(
-    decoded: DataFrame,
-    sent_contacts: DataFrame,
-    sent_numbers: DataFrame,
-    contacts: DataFrame,
-    opportunities: DataFrame,
-    load_id: str,
-) -> DataFrame:
-    """Per landed day: its pages, what it sent, what it was first to bring, and what it holds."""
-
-    def tally(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("posted_day", F.lit(1).alias(name))
-
-    def first_sent(rule: Upsert, sent: DataFrame, stored: DataFrame) -> DataFrame:
-        inserted = stored.where(action_of(load_id) == "inserted").select(rule.match_key())
-        first_days = sent.groupBy(rule.match_key()).agg(F.min("posted_day").alias("posted_day"))
-        return first_days.join(inserted, "match_key", "left_semi")
-
-    tallies = union_by_name(
-        [
-            tally(decoded.where(is_good()), "good_pages"),
-            tally(decoded.where(~is_good()), "bad_pages"),
-            sent_numbers.select("posted_day", "opportunities_sent"),
-            tally(sent_contacts, "contacts_sent"),
-            tally(first_sent(CONTACTS, sent_contacts, contacts), "contacts_inserted"),
-            tally(first_sent(OPPORTUNITIES, sent_numbers, opportunities), "opportunities_inserted"),
-            tally(contacts, "contacts_held"),
-            tally(opportunities, "opportunities_held"),
-        ]
-    )
-    totals = tallies.groupBy("posted_day").agg(
-        *[F.coalesce(F.sum(name).cast("long"), F.lit(0)).alias(name) for name in _LEDGER_COUNTS]
-    )
-    return totals.where(F.col("good_pages") + F.col("bad_pages") > 0)
+    days = [window_day(run_date)]
+    with load_days(pages, days, crm, quarantine, f"daily {run_date}") as load:
+        if export_dir:
+            send_contacts(load.sent_contacts, f"{export_dir}/contacts", days)
+            send_opportunities(load.notices, f"{export_dir}/opportunities", days)
+        contacts_sent = load.sent_contacts.agg(F.count("*")).scalar()
+        sent = load.sent_numbers.agg(contacts_sent, F.sum("opportunities_sent")).first()
+    counts = [int(count or 0) for count in sent]
+    log.info("%s: %d contacts and %d opportunities sent", load.load_id, *counts)
+    return SyncResult(load.linked_records(), *counts)
 
 
 def daily_sync(
@@ -191,23 +122,4 @@ def daily_sync(
         DayTable(spark, f"{folder}/bad_pages"),
         run_date,
         export_dir,
-    ).linked_records()
-
-
-def backfill_sync(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_day: date | None = None,
-    last_day: date | None = None,
-) -> DataFrame:
-    """Catch up on all landed days, and list what each day sent and changed."""
-    folder = output_folder(spark, output_dir)
-    return backfill(
-        *read_tables(spark, data_dir, "feed_pages", "object_descriptions"),
-        Crm.at(spark, folder, data_dir),
-        DayTable(spark, f"{folder}/bad_pages"),
-        DayTable(spark, f"{folder}/ledger"),
-        first_day,
-        last_day,
-    )
+    ).records

@@ -20,7 +20,7 @@ from feedsync.schemas import (
     json_name,
     text_columns,
 )
-from feedsync.sources.tables import read_location, stream_location
+from feedsync.sources.tables import read_location, stream_location, stream_reader
 
 PAGE_FORMATS = ("parquet", "json")
 NOTICE_COLUMNS = (*TOP_LEVEL_FIELDS, "office_address", "point_of_contact")
@@ -46,7 +46,7 @@ def stream_pages(
 ) -> DataFrame:
     """``read_pages`` as a stream. ``options`` go to Spark's file source."""
     if page_format == "json":
-        reader = spark.readStream.schema(_FILE_SCHEMA).options(**options)
+        reader = stream_reader(spark, _FILE_SCHEMA, options)
         return _file_pages(reader.text(location, **_FILE_OPTIONS))
     return stream_location(spark, location, "feed_pages", **options)
 

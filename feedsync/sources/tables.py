@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedsync import files
 from feedsync.schemas import RECORD_IDS, TABLE_SCHEMAS
@@ -14,6 +15,8 @@ from feedsync.sinks.versioned import VersionedTable
 # gone missing stops an import instead of erasing the CRM's values with nulls.
 _DECLARED = {"notices", "feed_pages", "object_descriptions"}
 
+_BYTES_PER_BATCH = 512 * 2**30
+
 
 def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -53,13 +56,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_reader(spark: SparkSession, schema: str, options: dict) -> DataStreamReader:
+    """A file source that works off a backlog in batches of bounded size, each one checkpointed."""
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).options(**(limit | options))
+
+
 def stream_location(spark: SparkSession, location: str, name: str, **options) -> DataFrame:
     """The table's files as they land. ``options`` go to Spark's file source."""
     if files.is_file(spark, location):
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
         folder, slash, file_name = location.rpartition("/")
         location = f"{folder}{slash}{{{file_name}}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(location)
+    return stream_reader(spark, TABLE_SCHEMAS[name], options).parquet(location)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:

@@ -1,6 +1,7 @@
 """Decoding raw pages. The broken bodies here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -56,6 +57,39 @@ def test_only_exactly_one_strict_json_value_is_well_formed(spark):
     assert dict(zip(verdicts, (row.verdict for row in judged))) == verdicts
 
 
+def plain_verdict(body):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return "malformed", None
+    listed = value.get("opportunitiesData") if isinstance(value, dict) else None
+    if not isinstance(listed, list):
+        return "no_data", None
+    return "ok" if listed else "empty", len(listed)
+
+
+def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
+    rng = random.Random(7)
+    listed = raw_notice("é\n", raw_entry("a"), None, officeAddress={"city": -1.5e3}, x=[{}, True])
+    whole = json.dumps({"limit": 10, "opportunitiesData": [listed, {}], "more": {"a": ["\\"]}})
+    pieces = [*'{}[]",:\\\' 0-.e/\t\n\x00\xa0\ufeff', "", "", "null", "[]", "{}", '""']
+    bodies = []
+    for _ in range(6000):
+        body = whole
+        for _ in range(rng.randint(1, 2)):
+            start = rng.randint(0, len(body))
+            body = body[:start] + rng.choice(pieces) + body[start + rng.choice([0, 1, 1, 4, 20]) :]
+        bodies.append(body)
+    judged = judge_pages(pages_of(spark, *bodies)).collect()
+    assert_same_rows(
+        [(bodies[row.page_id], row.verdict, row.notice_count) for row in judged],
+        [(body, *plain_verdict(body)) for body in bodies],
+    )
+
+
 def test_a_full_page_is_flagged(spark):
     pages = frame(spark, "feed_pages", [page(1, *[{}] * 999), page(2, *[{}] * 1000)])
     assert_same_rows(judge_pages(pages).select("page_id", "at_limit"), [(1, False), (2, True)])

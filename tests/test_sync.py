@@ -8,7 +8,7 @@ from feedsync.errors import InputError, MissingFieldsError
 from feedsync.operators.upsert import AUDIT_COLUMNS
 from feedsync.plans.load.crm import Crm
 from feedsync.plans.load.opportunities import pair_opportunities
-from feedsync.plans.load.sync import sync_day
+from feedsync.plans.load.sync import load_days, sync_day
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.tables import read_tables
 from tests.compare import assert_matches_statement, assert_same_rows, bag, sent_batches
@@ -104,7 +104,7 @@ def test_a_day_from_pages_to_payloads_and_linked_tables(spark, tmp_path):
         ("@", None),
     ]
     assert_same_rows(
-        result.linked_records().select("solicitation_number", "title", "contact_email"),
+        result.records.select("solicitation_number", "title", "contact_email"),
         [
             ("SOL-1", "Roof repair", "ann@example.org"),
             ("SOL-3", "Paint", "dee@example.org"),
@@ -151,6 +151,31 @@ def test_a_backfill_and_a_stream_end_as_daily_runs_in_any_order_do(spark, tmp_pa
     assert stored_values(spark, tmp_path / "stream") == expected
 
 
+def test_a_backfill_resumes_at_the_step_that_stopped(spark, tmp_path, awkward_dir, monkeypatch):
+    started = []
+
+    def stop_once_in_the_second_step(pages, days, *targets):
+        started.append(days[0])
+        if len(started) == 2:
+            raise OSError("stopped")
+        return load_days(pages, days, *targets)
+
+    monkeypatch.setattr("feedsync.plans.load.backfill.load_days", stop_once_in_the_second_step)
+    with pytest.raises(OSError):
+        jobs.backfill_sync(spark, awkward_dir, str(tmp_path), days_per_step=3)
+    ledger = jobs.backfill_sync(spark, awkward_dir, str(tmp_path), days_per_step=3)
+    assert started == [day(-13), DAY, DAY]
+    assert_matches_statement(ledger, "backfill_sync", awkward_dir)
+
+
+def test_a_late_page_makes_a_backfill_load_its_day_again(spark, tmp_path):
+    data_dir = land(tmp_path / "in", feed_pages=PAGES[1:])
+    jobs.backfill_sync(spark, data_dir, str(tmp_path))
+    land(data_dir, feed_pages=PAGES[:1])
+    ledger = jobs.backfill_sync(spark, data_dir, str(tmp_path))
+    assert_matches_statement(ledger, "backfill_sync", data_dir)
+
+
 def test_a_backfill_of_a_range_leaves_other_days_out(spark, tmp_path):
     data_dir = land(tmp_path, feed_pages=PAGES)
     ledger = jobs.backfill_sync(spark, data_dir, last_day=day(-1))
