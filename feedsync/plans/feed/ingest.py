@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedsync.functions.notices import entry_count, is_pairable
 from feedsync.plans.feed.search import flatten_address
 from feedsync.schemas import NOTICE_FIELDS, SLICE
-from feedsync.session import cached, output_folder
+from feedsync.session import cached, output_folder, together
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.pages import bad_pages, decode_pages, page_notices, require_good_pages
 from feedsync.sources.tables import read_table
@@ -29,8 +29,10 @@ def ingest_pages(
         if strict:
             require_good_pages(decoded)
         notices = page_notices(decoded)
-        quarantine.replace(bad_pages(decoded), days=decoded)
-        notice_table.replace(notices, days=decoded)
+        together(
+            lambda: notice_table.replace(notices, days=decoded),
+            lambda: quarantine.replace(bad_pages(decoded), days=decoded),
+        )
     return notice_table.read(notices.schema)
 
 

@@ -14,7 +14,7 @@ from feedsync.plans.feed.search import filter_posted_window
 from feedsync.plans.load.contacts import daily_contacts
 from feedsync.plans.load.opportunities import PLACE, pair_opportunities
 from feedsync.schemas import CONTACT_PAYLOAD_KEYS, OPPORTUNITY_PAYLOAD_KEYS
-from feedsync.session import cached, output_folder
+from feedsync.session import cached, output_folder, together
 from feedsync.sinks.daily import Days
 from feedsync.sinks.payloads import BATCH_SIZE, read_bulk_batches, write_bulk_batches
 from feedsync.sources.pages import decode_pages
@@ -44,8 +44,10 @@ def _export(
     what: str, uploads: DataFrame, location: str, keys: Mapping[str, str], days: Days, size: int
 ) -> int:
     records = uploads.select("upload_id", "posted_day", *keys).distinct()
-    folder = write_bulk_batches(records, location, keys, ["upload_id"], days, size)
-    sent = uploads.select("upload_id").distinct().count()
+    folder, sent = together(
+        lambda: write_bulk_batches(records, location, keys, ["upload_id"], days, size),
+        uploads.select("upload_id").distinct().count,
+    )
     log.info("%d %s sent to %s", sent, what, folder)
     return sent
 

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -67,6 +70,17 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def together(*actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once, so that a small write does not idle the cluster.
+
+    Returns their results. If one fails, the others still finish before its error is raised.
+    """
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheriting(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the actions inside the block. Lost blocks are computed again."""

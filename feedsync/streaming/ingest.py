@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedsync.operators.dedup import keep_first
 from feedsync.operators.reshape import empty_frame
 from feedsync.schemas import SLICE
-from feedsync.session import cached, output_folder
+from feedsync.session import cached, output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.pages import bad_pages, decode_pages, page_counts, page_notices
@@ -29,6 +29,17 @@ def slice_totals(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _add_to_totals(totals: VersionedTable, counts: DataFrame, batch_id: int) -> None:
+    """The totals carry the last ``batch_id`` in them, so a repeated batch is not added twice."""
+    if totals.exists():
+        earlier = totals.read()
+        if not earlier.where(F.col("batch_id") >= batch_id).isEmpty():
+            return
+        sums = [F.sum(name).alias(name) for name in counts.drop(*SLICE).columns]
+        counts = counts.unionByName(earlier.drop("batch_id")).groupBy(*SLICE).agg(*sums)
+    totals.write(counts.withColumn("batch_id", F.lit(batch_id)))
+
+
 def start_ingest(
     pages: DataFrame,
     notice_table: AppendedTable,
@@ -37,23 +48,15 @@ def start_ingest(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each batch's notices and bad pages, and add it to the running totals.
-
-    The totals carry the ``batch_id`` that they include, so a repeated batch is not added twice.
-    """
+    """Append each batch's notices and bad pages, and add it to the running totals."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(decode_pages(batch)) as decoded:
-            notice_table.append(page_notices(decoded), batch_id)
-            quarantine.append(bad_pages(decoded), batch_id)
-            running = slice_totals(decoded)
-            if totals.exists():
-                earlier = totals.read()
-                if not earlier.where(F.col("batch_id") >= batch_id).isEmpty():
-                    return
-                sums = [F.sum(name).alias(name) for name in running.drop(*SLICE).columns]
-                running = running.unionByName(earlier.drop("batch_id")).groupBy(*SLICE).agg(*sums)
-            totals.write(running.withColumn("batch_id", F.lit(batch_id)))
+            together(
+                lambda: notice_table.append(page_notices(decoded), batch_id),
+                lambda: quarantine.append(bad_pages(decoded), batch_id),
+            )
+            _add_to_totals(totals, slice_totals(decoded), batch_id)
 
     return start_batches(pages, handle, checkpoint, interval)
 
@@ -76,8 +79,10 @@ def start_unique_notices(
         has_link = F.col("ui_link").isNotNull()
         firsts = keep_first(batch.where(has_link), _NOTICE_IDENTITY, ["fetched_at", "landing_id"])
         unseen = firsts.join(output.earlier_rows(batch, batch_id), _NOTICE_IDENTITY, "left_anti")
-        output.append(unseen.select(batch.columns), batch_id)
-        without_link.append(batch.where(~has_link), batch_id)
+        together(
+            lambda: output.append(unseen.select(batch.columns), batch_id),
+            lambda: without_link.append(batch.where(~has_link), batch_id),
+        )
 
     return start_batches(notices, handle, checkpoint, interval)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsync.operators.joins import lookup_join
-from feedsync.session import cached, output_folder
+from feedsync.session import cached, output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
 from feedsync.sinks.versioned import VersionedTable
@@ -76,8 +76,8 @@ def start_linking(
         with cached(batch):
             earlier = queue_log.earlier_rows(batch, batch_id)
             related = lookup_join(earlier, batch.select(_MATCH).distinct(), _MATCH, "left_semi")
-            outcomes.upsert(link_outcomes(batch.unionByName(related), max_wait_hours))
-            queue_log.append(batch, batch_id)
+            settled = link_outcomes(batch.unionByName(related), max_wait_hours)
+            together(lambda: outcomes.upsert(settled), lambda: queue_log.append(batch, batch_id))
 
     events = queue_events(opportunities, contacts)
     return start_batches(events, handle, f"{checkpoint}/progress", interval)
