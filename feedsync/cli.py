@@ -18,7 +18,7 @@ from feedsync import jobs
 from feedsync.errors import InputError
 from feedsync.plans.feed.ingest import ingest_pages
 from feedsync.plans.feed.search import filter_posted_window
-from feedsync.plans.load.backfill import DAYS_PER_STEP, backfill
+from feedsync.plans.load.backfill import DAYS_PER_STEP, Ledger, backfill
 from feedsync.plans.load.crm import Crm
 from feedsync.plans.load.sync import sync_day
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID
@@ -26,7 +26,6 @@ from feedsync.session import build_session
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.daily import DayTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
-from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.pages import PAGE_FORMATS, read_pages, stream_pages
 from feedsync.sources.tables import crm_table, read_location
 from feedsync.streaming.sync import start_sync
@@ -74,7 +73,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         read_location(spark, args.descriptions, "object_descriptions"),
         _crm(spark, args),
         DayTable(spark, args.quarantine),
-        VersionedTable(spark, args.ledger),
+        Ledger(spark, args.ledger),
         args.first_day,
         args.last_day,
         args.object_id,

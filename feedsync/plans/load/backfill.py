@@ -2,10 +2,11 @@
 
 The merges let the latest day win, so a month of days can be loaded in one pass and end as a run per
 day would. A longer range goes in such steps, which bounds what is cached and what a stop can lose.
-Each step ends by writing the ledger, and a restart skips the steps that the ledger shows done.
+Each step ends by writing the ledger, and a restart skips the days that the ledger shows done.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +30,75 @@ log = logging.getLogger(__name__)
 
 DAYS_PER_STEP = 31
 
-_HELD = ["contacts_held", "opportunities_held"]
-_COUNTS = [
-    "good_pages",
-    "bad_pages",
-    "opportunities_sent",
-    "contacts_sent",
-    "contacts_inserted",
-    "opportunities_inserted",
-    *_HELD,
-]
-_LEDGER_SCHEMA = "posted_day date, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+# All backfills into a CRM count as one load, as they share one ledger.
+_LOAD_ID = "backfill"
+
+# What a day's own pages decide, and what loading any other day can change.
+_SENT = ["good_pages", "bad_pages", "opportunities_sent", "contacts_sent"]
+_STANDING = ["contacts_inserted", "opportunities_inserted", "contacts_held", "opportunities_held"]
+_LEDGER_SCHEMA = "posted_day date, " + ", ".join(f"{name} bigint" for name in _SENT + _STANDING)
+
+
+class Ledger:
+    """The counts per day of all backfills into one CRM, in whatever ranges and order they ran.
+
+    Beside the counts it keeps the first day that sent each inserted record, so that a day which is
+    loaded late takes over the insertions that would have been its own.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._counts = VersionedTable(spark, location)
+        self._first_days = VersionedTable(spark, f"{location}/first_days")
+
+    def read(self) -> DataFrame:
+        if self._counts.exists():
+            return self._counts.read()
+        return empty_frame(self._counts.spark, _LEDGER_SCHEMA)
+
+    def pending_days(self, pages: DataFrame) -> list[date]:
+        """The days that were never loaded, or for which pages have landed since."""
+        loaded = {row.posted_day: row.good_pages + row.bad_pages for row in self.read().collect()}
+        landed = pages.groupBy("posted_day").count().collect()
+        return sorted(day for day, count in landed if loaded.get(day) != count)
+
+    def record(self, load: Load, days: Sequence[date]) -> None:
+        """Enter the days of a load. The counts are written last, since they mark the days done."""
+
+        def tally(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select("posted_day", F.lit(1).alias(name))
+
+        inserted = self._first_days.write(self._first_days_after(load))
+        other_days = self.read().where(~F.col("posted_day").isin(*days))
+        tallies = union_by_name(
+            [
+                other_days.drop(*_STANDING),
+                load.pages.groupBy("posted_day").agg(*page_counts()),
+                load.sent_numbers.select("posted_day", "opportunities_sent"),
+                tally(load.sent_contacts, "contacts_sent"),
+                tally(inserted.where(F.col("is_contact")), "contacts_inserted"),
+                tally(inserted.where(~F.col("is_contact")), "opportunities_inserted"),
+                tally(load.contacts, "contacts_held"),
+                tally(load.opportunities, "opportunities_held"),
+            ]
+        )
+        sums = [F.sum(name).cast("long").alias(name) for name in _SENT + _STANDING]
+        totals = tallies.groupBy("posted_day").agg(*sums).fillna(0)
+        self._counts.write(totals.where(F.col("good_pages") + F.col("bad_pages") > 0))
+
+    def _first_days_after(self, load: Load) -> DataFrame:
+        def first_sent(rule: Upsert, sent: DataFrame, stored: DataFrame) -> DataFrame:
+            inserted = stored.where(action_of(_LOAD_ID) == "inserted").select(rule.match_key())
+            first_days = sent.groupBy(rule.match_key()).agg(first_day)
+            new = first_days.join(inserted, "match_key", "left_semi")
+            return new.withColumn("is_contact", F.lit(rule is CONTACTS))
+
+        first_day = F.min("posted_day").alias("posted_day")
+        emails = first_sent(CONTACTS, load.sent_contacts, load.contacts)
+        numbers = first_sent(OPPORTUNITIES, load.sent_numbers, load.opportunities)
+        if not self._first_days.exists():
+            return emails.union(numbers)
+        known = union_by_name([emails, numbers, self._first_days.read()])
+        return known.groupBy("is_contact", "match_key").agg(first_day)
 
 
 def backfill(
@@ -47,67 +106,23 @@ def backfill(
     descriptions: DataFrame,
     crm: Crm,
     quarantine: DayTable,
-    ledger: VersionedTable,
+    ledger: Ledger,
     first_day: date | None = None,
     last_day: date | None = None,
     object_id: str = OPPORTUNITY_OBJECT_ID,
     days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
-    """Load a range of days, by default all that have landed, and return the ledger.
-
-    A day counts as done while the ledger has as many pages for it as have landed. So the ledger
-    belongs to one CRM, and a late page makes its step run again.
-    """
+    """Load the pending days of a range, by default of all that have landed; return the ledger."""
     if days_per_step < 1:
         raise InputError(f"a step must hold at least one day, not {days_per_step}")
     require_field_ids(descriptions, object_id)
-    pages = filter_posted_window(pages, first_day, last_day)
-    entries = ledger.read() if ledger.exists() else empty_frame(pages.sparkSession, _LEDGER_SCHEMA)
-    landed = dict(pages.groupBy("posted_day").count().collect())
-    loaded = {row.posted_day: row.good_pages + row.bad_pages for row in entries.collect()}
-
-    calendar = sorted(landed)
-    for step, start in enumerate(range(0, len(calendar), days_per_step), 1):
-        days = calendar[start : start + days_per_step]
-        if all(loaded.get(day) == landed[day] for day in days):
-            continue
-        load_id = f"backfill {first_day or 'first'} to {last_day or 'last'}, step {step}"
-        with load_days(pages, days, crm, quarantine, load_id) as load:
-            other_days = entries.where(~F.col("posted_day").between(days[0], days[-1]))
-            entries = ledger.write(_ledger_after(load, other_days))
-        log.info("%s: loaded %s to %s", load_id, days[0], days[-1])
-    return entries
-
-
-def _ledger_after(load: Load, other_days: DataFrame) -> DataFrame:
-    """Per day: its pages, what it sent, what it was first to bring, and what it now holds."""
-
-    def tally(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("posted_day", F.lit(1).alias(name))
-
-    def first_sent(rule: Upsert, sent: DataFrame, stored: DataFrame) -> DataFrame:
-        inserted = stored.where(action_of(load.load_id) == "inserted").select(rule.match_key())
-        first_days = sent.groupBy(rule.match_key()).agg(F.min("posted_day").alias("posted_day"))
-        return first_days.join(inserted, "match_key", "left_semi")
-
-    new_emails = first_sent(CONTACTS, load.sent_contacts, load.contacts)
-    new_numbers = first_sent(OPPORTUNITIES, load.sent_numbers, load.opportunities)
-    tallies = union_by_name(
-        [
-            other_days.drop(*_HELD),
-            load.pages.groupBy("posted_day").agg(*page_counts()),
-            load.sent_numbers.select("posted_day", "opportunities_sent"),
-            tally(load.sent_contacts, "contacts_sent"),
-            tally(new_emails, "contacts_inserted"),
-            tally(new_numbers, "opportunities_inserted"),
-            tally(load.contacts, "contacts_held"),
-            tally(load.opportunities, "opportunities_held"),
-        ]
-    )
-    totals = tallies.groupBy("posted_day").agg(
-        *[F.coalesce(F.sum(name).cast("long"), F.lit(0)).alias(name) for name in _COUNTS]
-    )
-    return totals.where(F.col("good_pages") + F.col("bad_pages") > 0)
+    pending = ledger.pending_days(filter_posted_window(pages, first_day, last_day))
+    for start in range(0, len(pending), days_per_step):
+        days = pending[start : start + days_per_step]
+        with load_days(pages, days, crm, quarantine, _LOAD_ID) as load:
+            ledger.record(load, days)
+        log.info("backfill: loaded %d days from %s to %s", len(days), days[0], days[-1])
+    return ledger.read()
 
 
 def backfill_sync(
@@ -124,7 +139,7 @@ def backfill_sync(
         *read_tables(spark, data_dir, "feed_pages", "object_descriptions"),
         Crm.at(spark, folder, data_dir),
         DayTable(spark, f"{folder}/bad_pages"),
-        VersionedTable(spark, f"{folder}/ledger"),
+        Ledger(spark, f"{folder}/ledger"),
         first_day,
         last_day,
         days_per_step=days_per_step,

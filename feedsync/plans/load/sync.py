@@ -18,7 +18,6 @@ from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import union_by_name
 from feedsync.operators.upsert import action_of
 from feedsync.plans.feed.ingest import loadable_notices
-from feedsync.plans.feed.search import filter_posted_window
 from feedsync.plans.load.contacts import daily_contacts
 from feedsync.plans.load.crm import OPPORTUNITIES, Crm, merge_contacts, merge_opportunities
 from feedsync.plans.load.export import send_contacts, send_opportunities
@@ -74,8 +73,8 @@ class SyncResult:
 def load_days(
     pages: DataFrame, days: Sequence[date], crm: Crm, quarantine: DayTable, load_id: str
 ) -> Iterator[Load]:
-    """Load the pages of a run of days. Inside the block, what was decoded is still cached."""
-    with cached(decode_pages(filter_posted_window(pages, days[0], days[-1]))) as decoded:
+    """Load the pages of the given days. Inside the block, what was decoded is still cached."""
+    with cached(decode_pages(pages.where(F.col("posted_day").isin(*days)))) as decoded:
         quarantine.replace(bad_pages(decoded), days)
         notices = loadable_notices(decoded)
         with cached(daily_contacts(notices)) as people:

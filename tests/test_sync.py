@@ -219,3 +219,12 @@ def test_rebuilding_days_replaces_only_those_days(spark, tmp_path, job):
     changed = land(tmp_path / "b", notices=notices("new", "Yes", "Yes", "No"))
     table = build(spark, changed, out, first_day=day(1))
     assert_same_rows(table.select("posted_day", "department"), [(day(0), "old"), (day(1), "new")])
+
+
+@pytest.mark.parametrize("earlier_range", [{"last_day": day(-1)}, {"first_day": DAY}])
+def test_the_ledger_does_not_depend_on_the_ranges_that_were_loaded_before(
+    spark, tmp_path, awkward_dir, earlier_range
+):
+    jobs.backfill_sync(spark, awkward_dir, str(tmp_path), **earlier_range)
+    ledger = jobs.backfill_sync(spark, awkward_dir, str(tmp_path))
+    assert_matches_statement(ledger, "backfill_sync", awkward_dir)
