@@ -5,12 +5,13 @@ the files in name order, line by line, sends the day's records in the order they
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby, islice
+from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
 from feedsync.errors import InputError
 from feedsync.operators.json_values import json_record
@@ -33,23 +34,26 @@ def write_bulk_batches(
     """Replace the batches of ``days``, and return the folder that holds a folder for each day.
 
     ``keys`` gives the payload key of each column to send. One range shuffle sorts the records and
-    spreads a large day over many tasks. Each task then cuts its run of records into batches, so no
-    task holds more than a batch at a time.
+    spreads a large day over many tasks. Each task then cuts its records into batches, one Arrow
+    chunk at a time, so a batch also ends where a chunk does.
     """
     if batch_size < 1:
         raise InputError(f"a batch must hold at least one record, not {batch_size}")
     require_columns(records, keys, "the export")
 
     def join_records(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values()))
-        for day, of_day in groupby(rows, key=lambda row: row[1]):
-            while batch := [record for record, _ in islice(of_day, batch_size)]:
-                yield pa.record_batch({"value": [f"[{','.join(batch)}]"], "posted_day": [day]})
+        for chunk in chunks:
+            texts, posted = chunk.columns
+            runs = pairwise([0, *pc.run_end_encode(posted).run_ends.to_pylist()])
+            starts = [start for first, end in runs for start in range(first, end, batch_size)]
+            joined = pc.binary_join(pa.ListArray.from_arrays([*starts, len(texts)], texts), ",")
+            yield pa.record_batch({"value": joined, "posted_day": posted.take(starts)})
 
     order = ["posted_day", *order_by]
     in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = in_order.select(json_record(keys).alias("value"), "posted_day")
-    batches = lines.mapInArrow(join_records, _LINES)
+    in_brackets = F.concat(F.lit("["), "value", F.lit("]"))
+    batches = lines.mapInArrow(join_records, _LINES).withColumn("value", in_brackets)
     # The writer would sort by day alone, which need not keep the order within a day.
     batches = batches.withColumn("line", F.monotonically_increasing_id())
     batches = batches.sortWithinPartitions("posted_day", "line").drop("line")
@@ -60,11 +64,15 @@ def read_bulk_batches(spark: SparkSession, location: str, keys: Mapping[str, str
     """One row per written record: its ``batch``, ``posted_day``, ``key_count`` and columns."""
     label = F.concat_ws("/", "posted_day", F.monotonically_increasing_id())
     batches = payload_table(spark, location).read(_LINES).withColumn("batch", label)
-    records = F.explode(F.from_json("value", "array<map<string, string>>"))
-    return batches.withColumn("record", records).select(
+    record_type = StructType([StructField(key, StringType()) for key in keys.values()])
+    # The declared fields give the values. Only a map can tell an absent key from a null.
+    records = F.from_json("value", ArrayType(record_type), {"mode": "FAILFAST"})
+    sizes = F.transform(F.from_json("value", "array<map<string, string>>"), F.size)
+    listed = F.inline(F.arrays_zip(records, sizes)).alias("record", "key_count")
+    return batches.select("batch", "posted_day", listed).select(
         "batch",
         "posted_day",
-        F.size("record").alias("key_count"),
+        "key_count",
         *[F.col("record")[key].alias(column) for column, key in keys.items()],
     )
 
