@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LANE = "_lane"
 ROWS_PER_LANE = 100_000
 MAX_HEAVY_KEYS = 10_000
 
@@ -33,14 +32,15 @@ class Lanes:
 
     Adaptive execution sees only input sizes, so it cannot split such a key. Here each heavy key
     gets a number of lanes in line with its ``output_rows``, an aggregate over ``df``. One side's
-    rows are dealt out over the lanes, the other sides are copied into all of them, and ``LANE``
-    joins the key. Every other key has lane 0, so results are the same as without lanes.
+    rows are dealt out over the lanes, the other sides are copied into all of them, and the sides
+    are joined on ``join_keys``. Every other key has one lane, so results are as without lanes.
 
     What is broadcast is two numbers each for at most ``MAX_HEAVY_KEYS`` keys. A key beyond those
     is joined unsalted, and makes less than a ten-thousandth of the output.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], output_rows: Column):
+        self.join_keys = ["_lane", *keys]
         self._keys = list(keys)
         self._partitions = shuffle_partitions(df)
         lanes = F.least(
@@ -58,7 +58,7 @@ class Lanes:
     def deal(self, df: DataFrame, row_id: str) -> DataFrame:
         """Put each row in one lane. The partitions are fixed, or small ones would be merged."""
         lane = F.pmod(F.hash(row_id), F.coalesce("_lanes", F.lit(1)))
-        return self._with_lane(df, lane).repartition(self._partitions, *self._keys, LANE)
+        return self._with_lane(df, lane).repartition(self._partitions, *self.join_keys)
 
     def copy(self, df: DataFrame) -> DataFrame:
         """Put each row in every lane of its key. The hint keeps the join inside the lanes."""
@@ -68,4 +68,13 @@ class Lanes:
     def _with_lane(self, df: DataFrame, lane: Column) -> DataFrame:
         is_heavy = F.xxhash64(*self._keys) == F.col("_heavy_hash")
         marked = df.join(F.broadcast(self._heavy), is_heavy, "left")
-        return marked.select(*df.columns, lane.alias(LANE))
+        # The join sorts by this first. As a hash of the key too, it settles most comparisons alone.
+        label = F.xxhash64(*self._keys, "_number").alias("_lane")
+        return marked.withColumn("_number", lane).select(*df.columns, label)
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides; ``row_id`` is the left's."""
+    sides = left.select(*keys, F.lit(1.0).alias("_left")).union(right.select(*keys, F.lit(0.0)))
+    lanes = Lanes(sides, keys, F.sum("_left") * F.sum(1 - F.col("_left")))
+    return lanes.deal(left, row_id).join(lanes.copy(right), lanes.join_keys).drop("_lane")

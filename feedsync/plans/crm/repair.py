@@ -10,7 +10,7 @@ from feedsync.operators.dedup import keep_last
 from feedsync.operators.joins import lookup_join
 from feedsync.plans.load.crm import Crm
 from feedsync.schemas import MAPPED_FIELDS
-from feedsync.session import output_folder
+from feedsync.session import materialized, output_folder
 from feedsync.sources.tables import read_table
 
 # What early loads stored for a missing value, and what a missing name became in title case.
@@ -43,7 +43,8 @@ def close_opportunities(opportunities: DataFrame, notices: DataFrame, run_date:
     """
     order = ["posted_day", "fetched_at", "landing_id"]
     numbered = notices.where(is_numbered()).select("solicitation_number", "active", *order)
-    withdrawals = (
+    # Stored once, they spare every use of the result a pass over the whole archive.
+    withdrawals = materialized(
         keep_last(numbered, ["solicitation_number"], order)
         .where(F.col("active") == "No")
         .select("solicitation_number", F.col("posted_day").alias("withdrawn_on"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from feedsync.functions.text import matches_whole
 from feedsync.operators.components import connected_components
-from feedsync.operators.joins import lookup_join
+from feedsync.operators.joins import lookup_join, spread_join
 from feedsync.schemas import ROLES
-from feedsync.session import materialized
+from feedsync.session import materialized, together
 from feedsync.sources.tables import read_table
 
 
@@ -34,9 +34,10 @@ def _memberships(notices: DataFrame) -> DataFrame:
 def _colleague_counts(memberships: DataFrame) -> DataFrame:
     """Each member's number of distinct direct ``colleagues``, without pairing up long rosters.
 
-    A member's largest roster, their home, counts by its size alone. Only their other rosters are
-    searched for people from outside it. And people who are on exactly the same rosters form a
-    circle, known by a 128-bit digest of those rosters, which is searched and counted as one.
+    A member's largest roster, their home, counts by its size alone. What another roster adds to a
+    home is found once for all who share the two, so a list that changes little from notice to
+    notice costs little. And people who are on exactly the same rosters form a circle, known by a
+    128-bit digest of those rosters, which is searched and counted as one.
     """
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "roster")) for seed in (0, 1)]
     people = memberships.groupBy("member").agg(
@@ -48,9 +49,13 @@ def _colleague_counts(memberships: DataFrame) -> DataFrame:
     seats = materialized(lookup_join(memberships, circles, ["member"], "inner"))
     others = seats.select("roster", F.col("circle").alias("other"), "people")
     visits = seats.where(F.col("roster") != F.col("home")).select("circle", "home", "roster")
-    met = visits.join(others, "roster").withColumn("roster", F.col("home")).distinct()
+    listed = spread_join(visits.drop("circle").distinct(), others, ["roster"], "home")
+    at_home = others.select(F.col("roster").alias("home"), "other")
+    added = materialized(lookup_join(listed, at_home, ["home", "other"], "left_anti"))
     outsiders = (
-        lookup_join(met, others, ["roster", "other"], "left_anti")
+        spread_join(visits, added, ["home", "roster"], "circle")
+        .select("circle", "other", "people")
+        .distinct()
         .groupBy("circle")
         .agg(F.sum("people").alias("outsiders"))
     )
@@ -62,16 +67,14 @@ def teams(notices: DataFrame) -> DataFrame:
     """Each member's team: everyone connected to them by a chain of shared notices."""
     memberships = materialized(_memberships(notices))
     links = memberships.select(F.col("member").alias("a"), F.col("first").alias("b"))
-    components = connected_components(links).withColumnRenamed("node", "member")
-    return (
-        _colleague_counts(memberships)
-        .join(components, "member", "left")
-        .select(
-            F.col("member").alias("email_key"),
-            F.coalesce("component", "member").alias("team_key"),
-            F.coalesce("size", F.lit(1)).alias("team_size"),
-            "colleagues",
-        )
+    counts, components = together(
+        lambda: _colleague_counts(memberships), lambda: connected_components(links)
+    )
+    return counts.join(components.withColumnRenamed("node", "member"), "member", "left").select(
+        F.col("member").alias("email_key"),
+        F.coalesce("component", "member").alias("team_key"),
+        F.coalesce("size", F.lit(1)).alias("team_size"),
+        "colleagues",
     )
 
 

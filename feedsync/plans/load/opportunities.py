@@ -19,7 +19,7 @@ from feedsync.functions.notices import (
     type_rank,
 )
 from feedsync.operators.dedup import keep_last
-from feedsync.operators.joins import LANE, Lanes
+from feedsync.operators.joins import Lanes
 from feedsync.operators.reshape import prefix_columns, stringify
 from feedsync.plans.feed.entries import contact_entries, select_role, split_names
 from feedsync.plans.feed.search import filter_posted_window, flatten_address
@@ -99,7 +99,7 @@ def pair_legacy_opportunities(notices: DataFrame) -> DataFrame:
 def _pair(flat: DataFrame, entries: DataFrame) -> DataFrame:
     rows = opportunity_rows(F.count("*").cast("double"), F.sum("primaries"), F.sum("secondaries"))
     lanes = Lanes(with_role_counts(flat), PAIRING_KEY, F.greatest(rows, F.count("*")))
-    keys = [*PAIRING_KEY, LANE]
+    keys = lanes.join_keys
 
     def side(role: str) -> DataFrame:
         of_role = split_names(lanes.copy(select_role(entries, role)))

@@ -2,13 +2,16 @@
 
 Contacts pair across all pages of a slice, and those pages can fall in different batches. So each
 batch adds its notices to a staging table beside the checkpoint, and is loaded together with the
-earlier notices of its days. The merges can be repeated and let the latest day win, so a late page
-corrects its day and a repeated batch changes nothing.
+earlier notices of its days. Only the emails and numbers that the batch bears on are merged. The
+merges can be repeated and let the latest day win, so a late page corrects its day and a repeated
+batch changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsync.functions.notices import role_emails
 from feedsync.operators.joins import lookup_join
 from feedsync.plans.feed.ingest import loadable_notices
 from feedsync.plans.load.contacts import daily_contacts
@@ -77,17 +80,28 @@ def _start(
             arrived = loadable_notices(decoded)
             staged.append(arrived, batch_id)
             earlier = staged.earlier_rows(arrived, batch_id)
-            whole_days = arrived.unionByName(earlier)
-            contacts = merge_contacts(crm, daily_contacts(whole_days), "place", load_id)
+            numbers = arrived.select("solicitation_number").distinct()
+            related = lookup_join(earlier, numbers, numbers.columns, "left_semi")
+            touched = arrived.unionByName(related)
+
+            people = daily_contacts(arrived.unionByName(earlier))
+            if batch_id > 0:
+                people = _listed_on(people, touched)
+            contacts = merge_contacts(crm, people, "place", load_id)
             if with_opportunities:
-                numbers = arrived.select("solicitation_number").distinct()
-                related = lookup_join(earlier, numbers, numbers.columns, "left_semi")
-                winners = last_opportunities(arrived.unionByName(related))
-                merge_opportunities(crm, winners, contacts, load_id)
+                merge_opportunities(crm, last_opportunities(touched), contacts, load_id)
 
     return start_batches(pages, handle, f"{checkpoint}/progress", interval)
 
 
+def _listed_on(contacts: DataFrame, notices: DataFrame) -> DataFrame:
+    """The contacts whose email, in any case, is that of a primary on one of the notices."""
+    emails = notices.select(F.explode(role_emails("primary")).alias("email_address"))
+    listed = emails.select(CONTACTS.match_key()).distinct()
+    keyed = contacts.select("*", CONTACTS.match_key())
+    return lookup_join(keyed, listed, ["match_key"], "left_semi").drop("match_key")
+
+
 def stream_sync_opportunities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

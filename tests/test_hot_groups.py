@@ -26,6 +26,16 @@ def test_colleagues_on_very_long_rosters(spark):
     }
 
 
+def test_colleagues_on_a_standing_list_that_keeps_changing(spark):
+    # Each notice lists all but one of the same people, so no two of them share all their rosters.
+    listed = """transform(
+        array_remove(sequence(0L, 799L), id),
+        i -> named_struct('type', 'secondary', 'email', i || '@x.example'))"""
+    notices = spark.range(800).selectExpr(f"{listed} AS point_of_contact")
+    found = teams(notices).groupBy("team_key", "team_size", "colleagues").count()
+    assert_same_rows(found, [("0@x.example", 800, 799, 800)])
+
+
 def test_a_mailbox_shared_by_most_records_is_one_cluster(spark):
     contacts = [{"contact_id": i, "email_address": "desk@x.example"} for i in range(50_000)]
     found = identity_clusters(frame(spark, "crm_contacts", contacts))

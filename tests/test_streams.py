@@ -11,7 +11,7 @@ from feedsync.sinks.daily import DayTable
 from feedsync.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.compare import STATEMENTS, assert_matches_statement, assert_same_rows, bag
-from tests.rows import land
+from tests.rows import land, page, raw_entry, raw_notice
 
 STREAMED = ["notices", "feed_pages", "contact_uploads", "opportunity_uploads"]
 ARRIVALS = 3
@@ -86,3 +86,15 @@ def test_no_page_is_written_twice(spark, tmp_path, run_in_arrivals):
             spark.read.parquet(str(tmp_path / "out" / "page_stream" / streamed)).drop("batch_id"),
             DayTable(spark, str(tmp_path / "batch" / at_once)).read(),
         )
+
+
+def test_a_late_page_rewrites_only_the_contacts_that_it_bears_on(spark, tmp_path):
+    data_dir, out = tmp_path / "in", tmp_path / "out"
+    listed = [raw_notice(f"S-{i}", raw_entry(f"{i}@x.example"), department="old") for i in range(9)]
+    jobs.stream_sync_contacts(spark, land(data_dir, feed_pages=[page(2, *listed)]), str(out))
+    # It lists nobody, but as the first notice of its number it gives that number's contacts their
+    # department.
+    late = page(1, raw_notice("S-3", department="new"))
+    jobs.stream_sync_contacts(spark, land(data_dir, feed_pages=[late]), str(out))
+    written = spark.read.parquet(str(max(out.glob("crm_contacts/version=*"))))
+    assert_same_rows(written.select("email_address", "department"), [("3@x.example", "new")])
