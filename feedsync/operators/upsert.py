@@ -7,17 +7,15 @@ run again under the same id leaves the very same table, and can still tell what
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsync.operators.ids import new_id
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import changed_fields, union_by_name
 
 AUDIT_COLUMNS = ["inserted_by", "written_by"]
 
-# New ids are dealt from this many interleaved sequences, so that no task numbers all new records.
-_ID_SEQUENCES = 4096
-
 
 def action_of(load_id: str) -> Column:
     """What a load did to a stored record: "inserted", "updated" or "kept"."""
@@ -71,7 +69,9 @@ class Upsert:
         kept = _with_audit_columns(stored).select("*", self.match_key()).drop(*self.fields)
         updated = self._matched(kept, changes).drop(self.day, "match_key", "first_match")
         inserted = changes.where(F.col("first_match").isNull()).select(
-            _new_id(first_id).alias(self.record_id), "new", F.lit(load_id).alias("inserted_by")
+            new_id("match_key", first_id).alias(self.record_id),
+            "new",
+            F.lit(load_id).alias("inserted_by"),
         )
         written = union_by_name([updated, inserted]).withColumn("written_by", F.lit(load_id))
         return written.select("*", "new.*").select(_with_audit_columns(stored).columns)
@@ -91,12 +91,18 @@ class Upsert:
         differences = changed_fields(updated, "old", "new", self.fields, carried)
         return differences.withColumn("effect", effect)
 
-    def outcome(self, merged: DataFrame, load_id: str) -> DataFrame:
+    def effective(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The changes that would insert a record or alter at least one stored value."""
+        altering = self.preview(stored, changes).select("match_key").distinct()
+        inserting = changes.where(F.col("first_match").isNull())
+        return changes.join(altering, "match_key", "left_semi").unionByName(inserting)
+
+    def outcome(self, merged: DataFrame, load_id: str, *carry: str) -> DataFrame:
         """Each record with the load's ``action`` and the id that it had before, if any."""
         action = action_of(load_id)
         earlier_id = F.when(action != "inserted", F.col(self.record_id))
         return _with_audit_columns(merged).select(
-            earlier_id.alias(self.record_id), action.alias("action"), self.day, *self.fields
+            earlier_id.alias(self.record_id), action.alias("action"), *carry, self.day, *self.fields
         )
 
     def _matched(self, records: DataFrame, changes: DataFrame) -> DataFrame:
@@ -112,24 +118,3 @@ class Upsert:
 def _with_audit_columns(table: DataFrame) -> DataFrame:
     absent = [name for name in AUDIT_COLUMNS if name not in table.columns]
     return table.select("*", *[F.lit(None).cast("string").alias(name) for name in absent])
-
-
-def first_free_id(ids: DataFrame, highest: int | None, new_records: int) -> int:
-    """The start of a run of unused ids with room for the new records.
-
-    That is right after the highest id, unless ids have reached the end of their type. Then it is
-    the highest stretch below them that no id falls in.
-    """
-    bits = (new_records * _ID_SEQUENCES).bit_length()
-    if highest is None or highest + 2**bits < 2**63:
-        return (highest or 0) + 1
-    used = ids.select(F.shiftright(ids.columns[0], bits).alias("stretch")).distinct()
-    below = used.where(F.col("stretch") > -(2 ** (63 - bits))).select(F.col("stretch") - 1)
-    return below.subtract(used).toDF("stretch").agg(F.max("stretch")).first()[0] << bits
-
-
-def _new_id(first_id: int) -> Column:
-    """Distinct ids that depend on the new keys alone, so a retried task assigns the same ones."""
-    sequence = F.pmod(F.xxhash64("match_key"), F.lit(_ID_SEQUENCES))
-    place = F.row_number().over(Window.partitionBy(sequence).orderBy("match_key")).cast("long")
-    return (place - 1) * _ID_SEQUENCES + sequence + first_id

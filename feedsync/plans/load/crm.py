@@ -1,5 +1,6 @@
 """The CRM's two tables, and the rules by which every kind of load merges rows into them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from feedsync import files
 from feedsync.operators.dedup import descending, keep_first
+from feedsync.operators.ids import first_free_id
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import union_by_name
-from feedsync.operators.upsert import Upsert, first_free_id
+from feedsync.operators.upsert import Upsert
 from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS
-from feedsync.session import cached
+from feedsync.session import materialized, together
 from feedsync.sinks.keyed import KeyedTable
 from feedsync.sources.tables import crm_table, read_table, table_location
 
@@ -26,7 +28,7 @@ CONTACTS = Upsert(
 OPPORTUNITIES = Upsert(
     record_id="record_id",
     identifier="solicitation_number",
-    fields=["contact_id", *MAPPED_FIELDS],
+    fields=MAPPED_FIELDS,
     ignore_case=False,
     update_all_matches=True,
 )
@@ -81,30 +83,33 @@ def merge_contacts(crm: Crm, rows: DataFrame, place: str, load_id: str) -> DataF
     stored, winners = crm.contacts.read(), winning_contacts(rows, place)
     # Opportunities still point to deleted contacts, whose ids must not be given to new people.
     users = [stored, crm.opportunities.read()]
-    return _merge(crm.contacts, CONTACTS, stored, winners, users, load_id)
+    return crm.contacts.upsert(_records_to_write(CONTACTS, stored, winners, users, load_id))
 
 
 def merge_opportunities(
-    crm: Crm, winners: DataFrame, contacts: DataFrame, load_id: str
-) -> DataFrame:
-    """Write the opportunity table with one row per number linked and merged in, and return it."""
-    stored = crm.opportunities.read()
-    linked = link_contacts(winners, contacts)
-    return _merge(crm.opportunities, OPPORTUNITIES, stored, linked, [stored], load_id)
-
-
-def _merge(
-    table: KeyedTable,
-    rule: Upsert,
-    stored: DataFrame,
-    winners: DataFrame,
-    id_users: list[DataFrame],
-    load_id: str,
+    crm: Crm, winners: DataFrame, load_id: str, contacts: Callable[[], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Merge one row per number, linked to the table that ``contacts`` gives; return both tables.
+
+    ``contacts`` may be a merge of its own. It runs while the numbers are being matched, and no
+    opportunity is stored unless it has succeeded.
+    """
+
+    def match_numbers() -> DataFrame:
+        stored = crm.opportunities.read()
+        return _records_to_write(OPPORTUNITIES, stored, winners, [stored], load_id)
+
+    people, records = together(contacts, match_numbers)
+    return people, crm.opportunities.upsert(link_contacts(records, people).select(records.columns))
+
+
+def _records_to_write(
+    rule: Upsert, stored: DataFrame, winners: DataFrame, id_users: list[DataFrame], load_id: str
 ) -> DataFrame:
     ids = union_by_name(user.select(rule.record_id) for user in id_users)
-    with cached(rule.changes(stored, winners)) as changes:
-        # Counting fills the cache, so Spark knows the size of the changes when it plans the write.
-        # If they are few it broadcasts them, and not even the stored keys are shuffled again.
-        highest, count = ids.agg(F.max(rule.record_id), changes.agg(F.count("*")).scalar()).first()
-        first_id = first_free_id(ids, highest, count)
-        return table.upsert(rule.written_records(stored, changes, load_id, first_id))
+    # Once the changes are a table, Spark knows their size. If they are few it broadcasts them, and
+    # not even the stored keys are shuffled again.
+    changes, first_id = together(
+        lambda: materialized(rule.changes(stored, winners)), lambda: first_free_id(ids, winners)
+    )
+    return rule.written_records(stored, changes, load_id, first_id)

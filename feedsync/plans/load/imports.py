@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +53,9 @@ def import_opportunity_uploads(
     require_columns(uploads, [*_QUEUE_ORDER, *MAPPED_FIELDS], "the opportunity queue")
     load_id = f"opportunity import {uuid.uuid4()}"
     usable, skipped = _set_aside_keyless(uploads, "solicitation_number", set_aside)
-    merged = merge_opportunities(crm, _last_uploads(usable), crm.contacts.read(), load_id)
+    _, merged = merge_opportunities(crm, last_uploads(usable), load_id, crm.contacts.read)
     unlinked = F.count_if((F.col("action") != "kept") & F.col("contact_id").isNull())
-    records = OPPORTUNITIES.outcome(merged, load_id).select(
-        "record_id", "action", "contact_id", "posted_day", *MAPPED_FIELDS
-    )
+    records = OPPORTUNITIES.outcome(merged, load_id, "contact_id")
     return _report(load_id, records, skipped, unlinked.alias("unlinked"))
 
 
@@ -70,16 +69,16 @@ def preview_contact_import(uploads: DataFrame, stored: DataFrame) -> DataFrame:
 
 def preview_opportunity_import(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     """The same for the mapped fields of opportunities. Links are left out."""
-    rule = replace(OPPORTUNITIES, fields=MAPPED_FIELDS)
-    changes = rule.changes(stored, _last_uploads(uploads), "upload_id")
-    return rule.preview(stored, changes).select(
-        "record_id", "field_name", F.col("match_key").alias(rule.identifier), *_PREVIEW_COLUMNS
+    changes = OPPORTUNITIES.changes(stored, last_uploads(uploads), "upload_id")
+    number = F.col("match_key").alias("solicitation_number")
+    return OPPORTUNITIES.preview(stored, changes).select(
+        "record_id", "field_name", number, *_PREVIEW_COLUMNS
     )
 
 
-def _last_uploads(uploads: DataFrame) -> DataFrame:
-    mapped = uploads.select(*_QUEUE_ORDER, *MAPPED_FIELDS)
-    return keep_last(mapped, ["solicitation_number"], _QUEUE_ORDER)
+def last_uploads(uploads: DataFrame, fields: Sequence[str] = MAPPED_FIELDS) -> DataFrame:
+    """The given fields of each number's last upload, which is the one that an import keeps."""
+    return keep_last(uploads.select(*_QUEUE_ORDER, *fields), ["solicitation_number"], _QUEUE_ORDER)
 
 
 def _set_aside_keyless(

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class Load:
 
     def linked_records(self) -> DataFrame:
         """Every opportunity record with its ``action`` and, if it was loaded, its contact."""
-        records = OPPORTUNITIES.outcome(self.opportunities, self.load_id)
+        records = OPPORTUNITIES.outcome(self.opportunities, self.load_id, "contact_id")
         contacts = self.contacts.select(
             "contact_id",
             F.col("email_address").alias("contact_email"),
@@ -78,9 +79,9 @@ def load_days(
         quarantine.replace(bad_pages(decoded), days)
         notices = loadable_notices(decoded)
         with cached(daily_contacts(notices)) as people:
-            contacts = merge_contacts(crm, people, "place", load_id)
-            records = merge_opportunities(crm, last_opportunities(notices), contacts, load_id)
-            yield Load(load_id, decoded, notices, people, sent_numbers(notices), contacts, records)
+            contacts = partial(merge_contacts, crm, people, "place", load_id)
+            tables = merge_opportunities(crm, last_opportunities(notices), load_id, contacts)
+            yield Load(load_id, decoded, notices, people, sent_numbers(notices), *tables)
 
 
 def sync_day(

@@ -7,6 +7,8 @@ merges can be repeated and let the latest day win, so a late page corrects its d
 batch changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,7 @@ from feedsync.plans.load.crm import (
 )
 from feedsync.plans.load.opportunities import last_opportunities
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID
-from feedsync.session import cached, output_folder
+from feedsync.session import cached, output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES
 from feedsync.sources.catalog import require_field_ids
@@ -78,7 +80,6 @@ def _start(
         with cached(decode_pages(batch)) as decoded:
             quarantine.append(bad_pages(decoded), batch_id)
             arrived = loadable_notices(decoded)
-            staged.append(arrived, batch_id)
             earlier = staged.earlier_rows(arrived, batch_id)
             numbers = arrived.select("solicitation_number").distinct()
             related = lookup_join(earlier, numbers, numbers.columns, "left_semi")
@@ -87,9 +88,11 @@ def _start(
             people = daily_contacts(arrived.unionByName(earlier))
             if batch_id > 0:
                 people = _listed_on(people, touched)
-            contacts = merge_contacts(crm, people, "place", load_id)
+            merge = contacts = partial(merge_contacts, crm, people, "place", load_id)
             if with_opportunities:
-                merge_opportunities(crm, last_opportunities(touched), contacts, load_id)
+                winners = last_opportunities(touched)
+                merge = partial(merge_opportunities, crm, winners, load_id, contacts)
+            together(merge, lambda: staged.append(arrived, batch_id))
 
     return start_batches(pages, handle, f"{checkpoint}/progress", interval)
 
@@ -117,8 +120,7 @@ def stream_sync_opportunities(
         checkpoint,
         interval,
     ).awaitTermination()
-    records = OPPORTUNITIES.outcome(crm.opportunities.read(), stream_load_id(checkpoint))
-    return records.drop("contact_id")
+    return OPPORTUNITIES.outcome(crm.opportunities.read(), stream_load_id(checkpoint))
 
 
 def stream_sync_contacts(
