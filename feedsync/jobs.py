@@ -9,6 +9,8 @@ from feedsync.plans.crm.history import contact_history
 from feedsync.plans.crm.links import relink_opportunities, suggest_contact_links
 from feedsync.plans.crm.reconcile import reconcile_feed_with_crm
 from feedsync.plans.crm.repair import expire_archived_opportunities, repair_legacy_nulls
+from feedsync.plans.feed.addresses import recover_office_addresses
+from feedsync.plans.feed.archive import archive_feed_pages
 from feedsync.plans.feed.compaction import compact_refetched_notices
 from feedsync.plans.feed.dates import parse_notice_dates
 from feedsync.plans.feed.entries import clean_points_of_contact
@@ -52,6 +54,7 @@ from feedsync.plans.load.export import (
     export_page_contacts,
     export_page_opportunities,
 )
+from feedsync.plans.load.export_changes import export_changed_contacts, export_changed_opportunities
 from feedsync.plans.load.imports import (
     contact_change_preview,
     import_change_preview,
@@ -92,6 +95,7 @@ __all__ = [
     "approx_contact_reach",
     "approx_open_day_quantiles",
     "approx_rolling_contacts",
+    "archive_feed_pages",
     "backfill_sync",
     "bind_opportunity_fields",
     "build_contacts",
@@ -112,6 +116,8 @@ __all__ = [
     "duplicate_opportunity_records",
     "email_case_collisions",
     "expire_archived_opportunities",
+    "export_changed_contacts",
+    "export_changed_opportunities",
     "export_contact_payloads",
     "export_opportunity_payloads",
     "export_page_contacts",
@@ -139,6 +145,7 @@ __all__ = [
     "predict_industry_code",
     "reconcile_feed_with_crm",
     "recover_email_addresses",
+    "recover_office_addresses",
     "rejected_notices",
     "relink_opportunities",
     "repair_legacy_nulls",

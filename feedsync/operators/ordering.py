@@ -1,4 +1,4 @@
-"""Row numbers and predecessors within groups that may be too large for one task.
+"""Row numbers and neighbours within groups that may be too large for one task.
 
 A plain window sorts a whole group in one task. These operators cut the order into blocks of about
 one shuffle partition each, work inside the blocks, and then connect the blocks of a group.
@@ -10,7 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsync.operators.joins import shuffle_partitions
+from feedsync.operators.joins import lookup_join, shuffle_partitions
 
 _MAX_RANGES = 20_000
 
@@ -83,3 +83,23 @@ def with_previous(
     blocks = Window.partitionBy(*group, "_alone").orderBy(day, "_range")
     previous = F.coalesce("_inside", F.lag("_closing").over(blocks))
     return inside.select(*df.columns, previous.alias(name))
+
+
+def fill_as_of(
+    df: DataFrame, group: Sequence[str], day: str, value: str, look_ahead: bool = False
+) -> DataFrame:
+    """The rows that lack a ``value``, with that of their group's nearest day that has any.
+
+    That is the greatest value of the same or an earlier day or, with ``look_ahead``, the least of
+    the same or a later one. It stays null without such a day, or if a group column is null. Here a
+    block is a day, reduced to one row before the window, so the calendar bounds every window.
+    """
+    pick, direction = (F.min, F.desc) if look_ahead else (F.max, F.asc)
+    lacks_value = F.col(value).isNull()
+    days = df.groupBy(*group, day).agg(
+        pick(value).alias(value), F.bool_or(lacks_value).alias("_wanted")
+    )
+    in_order = Window.partitionBy(*group).orderBy(direction(day))
+    nearest = days.withColumn(value, F.last(value, ignorenulls=True).over(in_order))
+    wanted = nearest.where("_wanted").drop("_wanted")
+    return lookup_join(df.where(lacks_value).drop(value), wanted, [*group, day])

@@ -15,11 +15,9 @@ from feedsync.functions.notices import (
 )
 from feedsync.operators.calendar import latest_day
 from feedsync.operators.reshape import union_by_name
-from feedsync.schemas import EARLY_PTYPES, SOLICITING_PTYPES
+from feedsync.schemas import AGENCY_LEVELS, EARLY_PTYPES, SOLICITING_PTYPES
 from feedsync.sources.tables import read_table
 
-_HIERARCHY = ["department", "sub_tier", "office"]
-
 # A day is busy from this many notices on, if it also exceeds its usual volume by this factor.
 _BUSY_NOTICES = 10
 _BUSY_FACTOR = 2
@@ -35,19 +33,19 @@ def hierarchy_totals(notices: DataFrame) -> DataFrame:
     values = F.posexplode(F.array("solicitation_number", lead_email())).alias("kind", "value")
     per_value = (
         notices.where(is_selected())
-        .select(*_HIERARCHY, "ptype", values)
-        .groupBy(*_HIERARCHY, "kind", "value")
+        .select(*AGENCY_LEVELS, "ptype", values)
+        .groupBy(*AGENCY_LEVELS, "kind", "value")
         .agg(*stage_counts())
     )
     counts = ["notice_count", "early_notices", "awards"]
-    levels = [["kind", "value", *_HIERARCHY[:depth]] for depth in range(len(_HIERARCHY) + 1)]
-    depth = sum(1 - F.grouping(level) for level in _HIERARCHY)
+    levels = [["kind", "value", *AGENCY_LEVELS[:n]] for n in range(len(AGENCY_LEVELS) + 1)]
+    depth = sum(1 - F.grouping(level) for level in AGENCY_LEVELS)
     per_level = per_value.groupingSets(levels, *levels[-1]).agg(
         depth.alias("depth"), *[F.sum(name).alias(name) for name in counts]
     )
     is_number = F.col("kind") == 0
     overall_even_if_empty = notices.sparkSession.sql("SELECT 0 AS depth")
-    groups = union_by_name([per_level, overall_even_if_empty]).groupBy("depth", *_HIERARCHY)
+    groups = union_by_name([per_level, overall_even_if_empty]).groupBy("depth", *AGENCY_LEVELS)
     return groups.agg(
         *[F.sum(F.when(is_number, F.col(name)).otherwise(0)).alias(name) for name in counts],
         F.count(F.when(is_number, F.col("value"))).alias("solicitations"),

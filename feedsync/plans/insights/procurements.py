@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.functions.notices import is_numbered, is_ranked, lead_email
-from feedsync.operators.joins import lookup_join
-from feedsync.operators.ordering import with_previous
+from feedsync.operators.ordering import fill_as_of, with_previous
 from feedsync.operators.reshape import changed_fields
 from feedsync.schemas import AWARD_PTYPE, RANKED_PTYPES, SOLICITING_PTYPES
 from feedsync.sources.tables import read_table
@@ -101,35 +100,25 @@ def amendments(notices: DataFrame) -> DataFrame:
 
 
 def recover_numbers(notices: DataFrame, max_days: int = 90) -> DataFrame:
-    """For each numberless notice, the same lead's next numbered notice with the same title.
-
-    This is an as-of join. Both sides are first reduced to one row per lead, title and day, so
-    neither the window nor the join back depends on how often a buyer repeats a title.
-    """
-    topic = ["lead", "title"]
+    """For each numberless notice, the same lead's next numbered notice with the same title."""
+    candidate = F.struct("posted_day", "landing_id", "solicitation_number")
     keyed = notices.select(
         "landing_id",
-        "solicitation_number",
         "posted_day",
         lead_email().alias("lead"),
         F.nullif(F.lower(F.trim("title")), F.lit("")).alias("title"),
+        F.when(is_numbered(), candidate).alias("match"),
     )
-    candidate = F.struct("posted_day", "landing_id", "solicitation_number")
-    days = keyed.groupBy(*topic, "posted_day").agg(
-        F.min(F.when(is_numbered(), candidate)).alias("candidate"),
-        F.bool_or(~is_numbered()).alias("wanted"),
-    )
-    from_then_on = Window.partitionBy(*topic).orderBy(F.desc("posted_day"))
-    matches = (
-        days.withColumn("match", F.last("candidate", ignorenulls=True).over(from_then_on))
-        .withColumn("days_later", F.datediff("match.posted_day", "posted_day"))
-        .where(F.col("wanted") & (F.col("days_later") <= max_days))
-    )
-    return lookup_join(keyed.where(~is_numbered()), matches, [*topic, "posted_day"]).select(
-        "landing_id",
-        F.col("match.landing_id").alias("match_landing_id"),
-        F.col("match.solicitation_number").alias("match_number"),
-        "days_later",
+    days_later = F.datediff("match.posted_day", "posted_day")
+    return (
+        fill_as_of(keyed, ["lead", "title"], "posted_day", "match", look_ahead=True)
+        .withColumn("match", F.when(days_later <= max_days, F.col("match")))
+        .select(
+            "landing_id",
+            F.col("match.landing_id").alias("match_landing_id"),
+            F.col("match.solicitation_number").alias("match_number"),
+            days_later.alias("days_later"),
+        )
     )
 
 

@@ -35,6 +35,7 @@ TOP_LEVEL_FIELDS = [
     "active",
     "ui_link",
 ]
+AGENCY_LEVELS = ["department", "sub_tier", "office"]
 ADDRESS_PARTS = ["zipcode", "city", "state"]
 ADDRESS_FIELDS = [f"office_{part}" for part in ADDRESS_PARTS]
 NOTICE_FIELDS = TOP_LEVEL_FIELDS + ADDRESS_FIELDS

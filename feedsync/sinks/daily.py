@@ -17,8 +17,8 @@ from feedsync.operators.calendar import days_in
 from feedsync.operators.reshape import empty_frame
 from feedsync.sinks.versioned import VersionedTable, marking_writer
 
-# A list of days, or rows that stand for the days they have.
-Days = DataFrame | Sequence[date]
+# A list of days, rows that stand for the days they have, or None for all days.
+Days = DataFrame | Sequence[date] | None
 
 # Marks an earlier day as covered by a version, whether or not the version has rows for it.
 _SUPERSEDES = "_supersedes-"
@@ -44,7 +44,7 @@ class DayTable:
         writer.save(version, self.file_format, "append", partitionBy=self.day)
         return version
 
-    def folders(self, days: Days | None = None) -> dict[str, str]:
+    def folders(self, days: Days = None) -> dict[str, str]:
         """The current folder of each day that has rows, by the day written yyyy-MM-dd."""
         current = {}
         for version in VersionedTable(self.spark, self.location).finished_versions():
@@ -60,7 +60,7 @@ class DayTable:
             current = {str(day): current.get(str(day)) for day in wanted}
         return {day: folder for day, folder in current.items() if folder}
 
-    def read(self, schema: StructType | None = None, days: Days | None = None) -> DataFrame:
+    def read(self, schema: StructType | None = None, days: Days = None) -> DataFrame:
         """The current rows. Only with a ``schema`` can a table without any be read."""
         folders = list(self.folders(days).values())
         if schema and not folders:

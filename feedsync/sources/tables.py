@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feedsync import files
 from feedsync.schemas import RECORD_IDS, TABLE_SCHEMAS
+from feedsync.sinks.daily import DayTable
 from feedsync.sinks.keyed import KeyedTable
 from feedsync.sinks.versioned import VersionedTable
 
@@ -44,12 +45,20 @@ def crm_table(
     return KeyedTable(versions, [RECORD_IDS[name]], TABLE_SCHEMAS[name], initial, max_changes)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DayTable:
+    """The notices that have been added to a folder's archive from landed pages."""
+    return DayTable(spark, f"{folder}/archived_pages")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder. If loads keep the CRM in that folder, it is read as it is now."""
+    """A table of the data folder, with whatever jobs have loaded or archived in that folder."""
     plain = partial(read_location, spark, table_location(data_dir, name), name)
-    if name not in RECORD_IDS:
-        return plain()
-    return crm_table(spark, name, f"{data_dir}/{name}", plain).read()
+    if name in RECORD_IDS:
+        return crm_table(spark, name, f"{data_dir}/{name}", plain).read()
+    table, additions = plain(), archived_pages(spark, data_dir)
+    if name == "notices" and additions.folders():
+        return table.union(additions.read(table.schema))
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -13,6 +13,7 @@ from feedsync.plans.load.definitions import check_contact_mapping
 from feedsync.plans.load.imports import import_contact_uploads, import_opportunity_uploads
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
+from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, bag
 from tests.rows import DAY, day, description, frame, land, upload
 
@@ -157,3 +158,12 @@ def test_conforming_reports_added_and_dropped_columns(spark, empty_dir, caplog):
         jobs.conform_opportunity_sources(spark, empty_dir)
     assert "opportunity_uploads: added []; dropped ['posted_day', 'queued_at']" in caplog.messages
     assert "crm_opportunities: added ['secondary_email'," in caplog.text
+
+
+@pytest.mark.parametrize("records", ["contacts", "opportunities"])
+def test_after_an_import_no_change_is_left_to_send(spark, tmp_path, records):
+    data_dir = land(tmp_path, **awkward_tables(seed=3))
+    export = getattr(jobs, f"export_changed_{records}")
+    assert not export(spark, data_dir, data_dir).isEmpty()
+    getattr(jobs, f"import_{records}")(spark, data_dir, data_dir)
+    assert export(spark, data_dir, data_dir).isEmpty()

@@ -12,7 +12,7 @@ from feedsync.plans.quality.pages import judge_pages
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.pages import decode_pages, page_notices, read_pages
 from tests.compare import assert_same_rows
-from tests.rows import DAY, day, frame, land, land_page_files, page, raw_entry, raw_notice
+from tests.rows import DAY, day, frame, land, land_page_files, notice, page, raw_entry, raw_notice
 
 GOOD = '{"opportunitiesData": [{"title": "x"}]}'
 
@@ -161,3 +161,18 @@ def test_strict_mode_names_the_bad_page_and_writes_nothing(spark, tmp_path, land
     with pytest.raises(BadPageError, match="page 2 .* malformed"):
         jobs.ingest_feed_pages(spark, landed, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
+
+
+def test_archiving_adds_each_page_once_and_reports_see_it(spark, tmp_path):
+    def archived():
+        jobs.archive_feed_pages(spark, data_dir, data_dir)
+        found = jobs.select_posted_window(spark, data_dir, "12/01/2020", "12/31/2020")
+        return found.select("landing_id", "solicitation_number")
+
+    first = [page(5, raw_notice("B"), raw_notice("C")), page(5, raw_notice("D"), posted_day=day(1))]
+    data_dir = land(tmp_path, notices=[notice(10, "A")], feed_pages=first)
+    rows = [(10, "A"), (11, "B"), (12, "C"), (13, "D")]
+    assert_same_rows(archived(), rows)
+    land(data_dir, feed_pages=[page(4, raw_notice("late")), page(3, body="<html>")])
+    for _ in range(2):
+        assert_same_rows(archived(), [*rows, (14, "late")])
