@@ -19,7 +19,7 @@ _HONORIFICS = (
     "1lt 2lt adm capt cdr col cpl cpt dr ens gen lcdr lt ltc ltjg maj miss mr mrs ms msgt mx prof "
     "sfc sgt ssg ssgt tsgt"
 ).split()
-_SUFFIXES = "2nd 3rd 4th cpa cpcm esq ii iii iv jr mba phd pmp sr".split()
+_SUFFIXES = "2nd 3rd 4th CPA CPCM Esq. II III IV Jr. MBA PhD PMP Sr.".split()
 _PARTICLES = "da de del della den der di dos du la ten ter van von".split()
 
 # Words that mark a sentence, words that mark a desk or a role, and texts that mean nobody.
@@ -34,8 +34,9 @@ _MAILBOX_WORDS = (
 ).split()
 _NOBODY = r"(?i)\W*+(?:n/?a|nan|none|null|tbd|unknown)\W*+"
 
+_BARE_SUFFIXES = [suffix.lower().rstrip(".") for suffix in _SUFFIXES]
 _HONORIFIC = rf"(?i)(?<=^|, )(?:(?:{'|'.join(_HONORIFICS)})(?:\. ?| ))++(?=\p{{L}})"
-_SUFFIX = rf"(?i)(?:,? (?:{'|'.join(_SUFFIXES)})\b\.?)++(?=,|$)"
+_SUFFIX = rf"(?i)(?:,? (?:{'|'.join(_BARE_SUFFIXES)})\b\.?)++(?=,|$)"
 _FAMILY_NAME = rf"(?i) ((?:(?:{'|'.join(_PARTICLES)}) )*\S+)$"
 _WORD = r"\p{L}[\p{L}\p{M}'’.・-]*+"
 _PERSON = rf"{_WORD}(?:,? {_WORD}){{0,5}}"
@@ -73,12 +74,23 @@ def _names_person(passage: Column) -> Column:
     return ~impersonal & matches_whole(_bare_name(passage), _PERSON)
 
 
+def _capitalised(word: Column) -> Column:
+    """Unlike ``title_case``, this does not start anew after a combining accent."""
+    return F.replace(F.initcap(F.regexp_replace(word, r"[^\p{L}\p{M}]", "$0 ")), F.lit(" "))
+
+
+def _usual_suffixes(text: Column) -> Column:
+    spellings = F.map_from_arrays(F.lit(_BARE_SUFFIXES), F.lit(_SUFFIXES))
+    respelled = F.transform(words(text), lambda suffix: spellings[suffix])
+    return F.nullif(F.array_join(respelled, ", "), F.lit(""))
+
+
 def _proper_case(part: Column, as_typed: Column) -> Column:
     """A name part in its usual case. A name that was typed in mixed case is trusted."""
 
     def recase(word: Column) -> Column:
-        titled = title_case(word)
-        after_mc = F.concat(F.lit("Mc"), title_case(F.substr(word, F.lit(3))))
+        titled = _capitalised(word)
+        after_mc = F.concat(F.lit("Mc"), _capitalised(F.substr(word, F.lit(3))))
         return (
             F.when(as_typed & (word != F.lower(word)) & (word != F.upper(word)), word)
             .when(F.lower(word).isin(_PARTICLES) & (word != part), F.lower(word))
@@ -130,7 +142,7 @@ def _split(people: DataFrame) -> DataFrame:
         _proper_case(F.substring_index("givens", " ", 1), as_typed).alias("given_name"),
         _proper_case(F.regexp_extract("givens", " (.+)", 1), as_typed).alias("middle_names"),
         _proper_case(F.col("family"), as_typed).alias("family_name"),
-        affix(_SUFFIX).alias("suffix"),
+        _usual_suffixes(affix(_SUFFIX)).alias("suffix"),
     )
 
 

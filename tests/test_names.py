@@ -24,6 +24,8 @@ PEOPLE = {
     "DEE MCDONALD-O'NEIL": (None, "Dee", None, "McDonald-O'Neil", None),
     "Eve DeLuca": (None, "Eve", None, "DeLuca", None),
     "зоя петрова": (None, "Зоя", None, "Петрова", None),
+    "noe\u0308l d’arcy": (None, "Noe\u0308l", None, "D’Arcy", None),
+    "BOB LEE JR, PHD": (None, "Bob", None, "Lee", "Jr., PhD"),
     "Ms. Wu": ("Ms.", None, None, "Wu", None),
     "Nan Lee": (None, "Nan", None, "Lee", None),
 }
