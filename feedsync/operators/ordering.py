@@ -7,9 +7,10 @@ one shuffle partition each, work inside the blocks, and then connect the blocks
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsync.operators.fan_in import task_group
 from feedsync.operators.joins import lookup_join, shuffle_partitions
 
 _MAX_RANGES = 20_000
@@ -52,11 +53,16 @@ def first_rows(df: DataFrame, group: Sequence[str], row_id: str, n: int, name: s
     """Each group's ``n`` rows with the lowest unique id, numbered from 1.
 
     Up to its window group limit Spark trims every task's rows to ``n`` per group before the
-    shuffle. Beyond that it would not, so the rows are numbered in blocks instead.
+    shuffle, and groups of tasks are trimmed again before they meet. Beyond that limit it would
+    not, so the rows are numbered in blocks instead.
     """
+
+    def place(*within: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*within).orderBy(row_id))
+
     if n <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        in_order = Window.partitionBy(*group).orderBy(row_id)
-        numbered = df.withColumn(name, F.row_number().over(in_order))
+        ranked = df.withColumn("_tasks", task_group()).withColumn(name, place(*group, "_tasks"))
+        numbered = ranked.where(F.col(name) <= n).drop("_tasks").withColumn(name, place(*group))
     else:
         numbered = number_rows(df, group, [row_id], row_id, name)
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))

@@ -1,5 +1,7 @@
 """Add landed pages to the archive of notices, which is what the reports and models read."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 from feedsync.operators.ids import first_free_id
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.ordering import number_rows
+from feedsync.plans.feed.search import filter_posted_window
 from feedsync.schemas import SLICE, TABLE_SCHEMAS
 from feedsync.session import materialized, output_folder
 from feedsync.sinks.daily import DayTable
@@ -24,10 +27,9 @@ def archive_pages(notices: DataFrame, pages: DataFrame, additions: DayTable) ->
     changes no id.
     """
     schema = StructType.fromDDL(f"{TABLE_SCHEMAS['notices']}, page_id bigint, pos int")
-    archived = additions.read(schema)
-    new_pages = pages.join(archived.select(_PAGE).distinct(), _PAGE, "left_anti")
-    arrived = materialized(page_notices(decode_pages(new_pages)))
-    ids = notices.select("landing_id").union(archived.select("landing_id"))
+    known_pages = additions.read(schema, days=pages).select(_PAGE).distinct()
+    arrived = materialized(page_notices(decode_pages(pages.join(known_pages, _PAGE, "left_anti"))))
+    ids = notices.select("landing_id").union(additions.read(schema).select("landing_id"))
     numbered = _with_landing_ids(arrived, first_free_id(ids, arrived)).select(schema.names)
     additions.replace(numbered.union(additions.read(schema, days=arrived)), days=arrived)
     return additions.read(schema)
@@ -44,9 +46,14 @@ def _with_landing_ids(arrived: DataFrame, first_id: int) -> DataFrame:
 
 
 def archive_feed_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Add the notices of new pages to the archive under unused ids, and list those added."""
     additions = archived_pages(spark, output_folder(spark, output_dir))
-    added = archive_pages(*read_tables(spark, data_dir, "notices", "feed_pages"), additions)
+    notices, pages = read_tables(spark, data_dir, "notices", "feed_pages")
+    added = archive_pages(notices, filter_posted_window(pages, first_day, last_day), additions)
     return added.select("landing_id", "page_id", "pos", *SLICE, "solicitation_number", "title")

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches. Tasks send a sketch per group, never the values themselves."""
+"""Estimates from mergeable summaries. Tasks send a sketch or histogram per group, never rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from feedsync.functions.notices import (
     lead_email,
     sector,
 )
+from feedsync.operators.fan_in import task_group
 from feedsync.operators.reshape import union_by_name, with_column_once
 from feedsync.session import output_folder
 from feedsync.sinks.versioned import VersionedTable
@@ -18,8 +19,6 @@ from feedsync.sources.tables import read_table
 
 # 2**14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p10_days": 0.1, "p50_days": 0.5, "p90_days": 0.9}
 _MONTH_DAYS = 30
 
@@ -28,26 +27,27 @@ def _with_lead(notices: DataFrame) -> DataFrame:
     return with_column_once(notices, "lead", lead_email()).where(F.col("lead").isNotNull())
 
 
-def _count_and_sketch() -> list[Column]:
+def _partial_sketches(notices: DataFrame, *keys: str) -> DataFrame:
+    """Several rows per key, each with a count of the notices that have a lead and their sketch."""
     sketch = F.hll_sketch_agg("lead", _SKETCH_BITS)
-    return [F.count("*").alias("notice_count"), sketch.alias("leads")]
+    groups = _with_lead(notices).groupBy(*keys, task_group())
+    return groups.agg(F.count("*").alias("notice_count"), sketch.alias("leads"))
+
+
+def _merged_sketches() -> list[Column]:
+    return [F.sum("notice_count").alias("notice_count"), F.hll_union_agg("leads").alias("leads")]
 
 
 def reach(notices: DataFrame) -> DataFrame:
     """Distinct leads by department and sector, by either, and overall; null means all."""
     classified = notices.where(is_active()).withColumn("sector", sector())
-    cells = (
-        _with_lead(classified.dropna(subset=["department", "sector"]))
-        .groupBy("department", "sector")
-        .agg(*_count_and_sketch())
-    )
-    groups = cells.cube("department", "sector").agg(
-        F.sum("notice_count").alias("notice_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("leads")).alias("leads_estimate"),
-    )
+    cell = ["department", "sector"]
+    sketches = _partial_sketches(classified.dropna(subset=cell), *cell)
+    groups = sketches.cube(*cell).agg(*_merged_sketches())
+    groups = groups.withColumn("leads_estimate", F.hll_sketch_estimate("leads"))
     counts = ["notice_count", "leads_estimate"]
     overall_even_if_empty = notices.sparkSession.sql("SELECT 0L, 0L").toDF(*counts)
-    totals = union_by_name([groups, overall_even_if_empty]).groupBy("department", "sector")
+    totals = union_by_name([groups, overall_even_if_empty]).groupBy(*cell)
     return totals.agg(*[F.sum(name).alias(name) for name in counts])
 
 
@@ -56,8 +56,8 @@ def store_daily_sketches(notices: DataFrame, table: VersionedTable) -> DataFrame
 
     Only the given notices are read. After a late notice, pass its whole day again.
     """
-    sketches = _with_lead(notices.where(is_selected())).groupBy("posted_day")
-    sketches = sketches.agg(*_count_and_sketch())
+    parts = _partial_sketches(notices.where(is_selected()), "posted_day")
+    sketches = parts.groupBy("posted_day").agg(*_merged_sketches())
     if table.exists():
         given_days = notices.select("posted_day").distinct()
         sketches = sketches.unionByName(table.read().join(given_days, "posted_day", "left_anti"))
@@ -78,15 +78,25 @@ def rolling_leads(sketches: DataFrame) -> DataFrame:
 
 
 def open_time_quantiles(notices: DataFrame) -> DataFrame:
-    """How many days notices stay open, by department and type. The extremes are exact."""
+    """How many days notices stay open, by department and type.
+
+    Open times are whole days, so their histogram is a smaller summary than a quantile sketch, and
+    an exact one. A window holds one row per distinct open time.
+    """
+    group = ["department", "ptype"]
     open_days = F.datediff(closing_day(), "posted_day")
     timed = with_column_once(notices.where(is_ranked()), "days", open_days).where("days >= 0")
-    quantiles = F.percentile_approx("days", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return timed.groupBy("department", "ptype").agg(
-        F.count("*").alias("notice_count"),
+    whole = Window.partitionBy(*group)
+    share_so_far = F.sum("count").over(whole.orderBy("days")) / F.sum("count").over(whole)
+    histogram = timed.groupBy(*group, "days").count().withColumn("share", share_so_far)
+    return histogram.groupBy(*group).agg(
+        F.sum("count").alias("notice_count"),
         F.min("days").alias("min_days"),
         F.max("days").alias("max_days"),
-        *[quantiles[i].alias(name) for i, name in enumerate(_QUANTILES)],
+        *[
+            F.min(F.when(F.col("share") >= quantile, F.col("days"))).alias(name)
+            for name, quantile in _QUANTILES.items()
+        ],
     )
 
 
@@ -97,10 +107,15 @@ def heavy_leads(notices: DataFrame, min_share: float = 0.001) -> DataFrame:
     which puts the safe cut at three quarters.
     """
     most_leads, tracked = int(2 / min_share), int(16 / min_share)
-    top = F.call_function("approx_top_k", F.col("lead"), F.lit(most_leads), F.lit(tracked))
+    sketch = F.expr(f"approx_top_k_accumulate(lead, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_leads})")
     return (
         _with_lead(notices)
-        .agg(top.alias("top"), F.count("*").alias("total_notices"))
+        .groupBy(task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("notices"))
+        # Spark cannot combine zero sketches, which an aggregate without a group would ask of it.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("notices").alias("total_notices"))
         .select(F.inline("top").alias("lead_email", "notices_estimate"), "total_notices")
         .where(F.col("notices_estimate") >= 0.75 * min_share * F.col("total_notices"))
     )

@@ -15,7 +15,8 @@ from tests.rows import land
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Each task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from feedsync.errors import MissingFieldsError
 from feedsync.operators.components import connected_components
 from feedsync.operators.dedup import descending, keep_first, keep_last
-from feedsync.operators.joins import lookup_join
-from feedsync.operators.ordering import first_rows, number_rows, with_previous
+from feedsync.operators.joins import lookup_join, spread_join
+from feedsync.operators.ordering import fill_as_of, first_rows, number_rows, with_previous
 from feedsync.operators.reshape import conform_schema, flatten_structs, require_columns, stringify
 from tests.compare import assert_same_rows, final_plan, settings
 
@@ -67,6 +67,15 @@ def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(spark, how):
         assert "skew=true" in final_plan(joined)
 
 
+def test_a_key_that_is_frequent_on_both_sides_is_joined_whole_by_many_tasks(spark):
+    rows = spark.range(3000).select(F.greatest("id", F.lit(1499)).alias("key"), "id")
+    joined = spread_join(rows, rows.toDF("key", "other"), ["key"], "id")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size in tasks.agg(F.count_distinct("id", "other")).collect()]
+    assert sum(sizes) == joined.count() == 1500**2 + 1500
+    assert max(sizes) < sum(sizes) / 3
+
+
 @pytest.fixture(scope="module")
 def ordered_rows():
     """Rows of (group, day, id) in order. One group holds most; ids come in far-apart clumps."""
@@ -113,6 +122,19 @@ def test_the_previous_row_is_found_across_blocks(spark, ordered_rows):
     )
 
 
+@pytest.mark.parametrize(
+    ("look_ahead", "filled"), [(False, [None, 7, 7, 1]), (True, [5, 5, 1, None])]
+)
+def test_gaps_are_filled_from_the_nearest_day(spark, look_ahead, filled):
+    known = [("a", 2, 5), ("a", 2, 7), ("a", 4, 1), ("b", 3, 9), (None, 2, 9)]
+    gaps = [("a", 1), ("a", 2), ("a", 3), ("a", 5), (None, 2)]
+    rows = spark.createDataFrame(known + [(*gap, None) for gap in gaps], "g string, day int, v int")
+    assert_same_rows(
+        fill_as_of(rows, ["g"], "day", "v", look_ahead),
+        [(*gap, value) for gap, value in zip(gaps, [*filled, None])],
+    )
+
+
 def plain_components(edges):
     groups = {}
     for a, b in edges:
