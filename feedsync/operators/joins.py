@@ -35,18 +35,21 @@ class Lanes:
     rows are dealt out over the lanes, the other sides are copied into all of them, and the sides
     are joined on ``join_keys``. Every other key has one lane, so results are as without lanes.
 
-    What is broadcast is two numbers each for at most ``MAX_HEAVY_KEYS`` keys. A key beyond those
-    is joined unsalted, and makes less than a ten-thousandth of the output.
+    The list of heavy keys is two numbers each for at most ``MAX_HEAVY_KEYS`` keys. A key beyond
+    those is joined unsalted, and makes less than a ten-thousandth of the output. Spark decides
+    whether to broadcast the list, unless ``wide_rows`` make one more shuffle too costly to risk.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], output_rows: Column):
-        self.join_keys = ["_lane", *keys]
+    def __init__(
+        self, df: DataFrame, keys: Sequence[str], output_rows: Column, wide_rows: bool = False
+    ):
+        self.join_keys = [*keys, "_lane"]
         self._keys = list(keys)
         self._partitions = shuffle_partitions(df)
         lanes = F.least(
             F.ceil(F.least(output_rows / ROWS_PER_LANE, F.lit(8 * self._partitions))), F.count("*")
         )
-        self._heavy = (
+        heavy = (
             df.groupBy(F.xxhash64(*keys).alias("_heavy_hash"))
             .agg(lanes.cast("int").alias("_lanes"), output_rows.alias("_rows"))
             .where(F.col("_lanes") > 1)
@@ -54,6 +57,7 @@ class Lanes:
             .limit(MAX_HEAVY_KEYS)
             .drop("_rows")
         )
+        self._heavy = F.broadcast(heavy) if wide_rows else heavy
 
     def deal(self, df: DataFrame, row_id: str) -> DataFrame:
         """Put each row in one lane. The partitions are fixed, or small ones would be merged."""
@@ -67,10 +71,8 @@ class Lanes:
 
     def _with_lane(self, df: DataFrame, lane: Column) -> DataFrame:
         is_heavy = F.xxhash64(*self._keys) == F.col("_heavy_hash")
-        marked = df.join(F.broadcast(self._heavy), is_heavy, "left")
-        # The join sorts by this first. As a hash of the key too, it settles most comparisons alone.
-        label = F.xxhash64(*self._keys, "_number").alias("_lane")
-        return marked.withColumn("_number", lane).select(*df.columns, label)
+        marked = df.join(self._heavy, is_heavy, "left")
+        return marked.select(*df.columns, lane.alias("_lane"))
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

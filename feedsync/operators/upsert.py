@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedsync.operators.ids import new_id
 from feedsync.operators.joins import lookup_join
-from feedsync.operators.reshape import changed_fields, union_by_name
+from feedsync.operators.reshape import changed_fields, require_columns, union_by_name
 
 AUDIT_COLUMNS = ["inserted_by", "written_by"]
 
@@ -45,6 +45,11 @@ class Upsert:
         key = F.lower(self.identifier) if self.ignore_case else F.col(self.identifier)
         return key.alias("match_key")
 
+    def require_target(self, stored: DataFrame) -> None:
+        """Raise if the table lacks a column, whose values a merge would otherwise drop."""
+        columns = [self.record_id, self.day, *self.fields]
+        require_columns(stored, columns, f"the table keyed by {self.identifier}")
+
     def first_matches(self, stored: DataFrame) -> DataFrame:
         """Per ``match_key`` the lowest record id, as ``first_match``, and the ``matches``."""
         return (

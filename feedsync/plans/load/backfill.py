@@ -22,7 +22,6 @@ from feedsync.schemas import OPPORTUNITY_OBJECT_ID
 from feedsync.session import output_folder
 from feedsync.sinks.daily import DayTable
 from feedsync.sinks.versioned import VersionedTable
-from feedsync.sources.catalog import require_field_ids
 from feedsync.sources.pages import page_counts
 from feedsync.sources.tables import read_tables
 
@@ -115,7 +114,7 @@ def backfill(
     """Load the pending days of a range, by default of all that have landed; return the ledger."""
     if days_per_step < 1:
         raise InputError(f"a step must hold at least one day, not {days_per_step}")
-    require_field_ids(descriptions, object_id)
+    crm.require_mapped_fields(descriptions, object_id)
     pending = ledger.pending_days(filter_posted_window(pages, first_day, last_day))
     for start in range(0, len(pending), days_per_step):
         days = pending[start : start + days_per_step]

@@ -16,6 +16,7 @@ from feedsync.operators.upsert import Upsert
 from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS
 from feedsync.session import materialized, together
 from feedsync.sinks.keyed import KeyedTable
+from feedsync.sources.catalog import require_field_ids
 from feedsync.sources.tables import crm_table, read_table, table_location
 
 CONTACTS = Upsert(
@@ -62,6 +63,14 @@ class Crm:
 
         return cls(table("crm_contacts"), table("crm_opportunities"))
 
+    def require_mapped_fields(self, descriptions: DataFrame, object_id: str) -> None:
+        """Raise unless the opportunity object and both tables have a place for every field."""
+        together(
+            lambda: require_field_ids(descriptions, object_id),
+            lambda: CONTACTS.require_target(self.contacts.read()),
+            lambda: OPPORTUNITIES.require_target(self.opportunities.read()),
+        )
+
 
 def link_contacts(rows: DataFrame, contacts: DataFrame, email: str = "primary_email") -> DataFrame:
     """Set ``contact_id`` to the lowest with the row's email in any case, and count ``matches``."""

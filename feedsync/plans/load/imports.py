@@ -40,6 +40,7 @@ class ImportResult:
 def import_contact_uploads(uploads: DataFrame, crm: Crm, set_aside: VersionedTable) -> ImportResult:
     """Merge queued contacts by email. Of several records with an email only the first changes."""
     require_columns(uploads, [*_QUEUE_ORDER, *CONTACT_FIELDS], "the contact queue")
+    CONTACTS.require_target(crm.contacts.read())
     load_id = f"contact import {uuid.uuid4()}"
     usable, skipped = _set_aside_keyless(uploads, "email_address", set_aside)
     records = CONTACTS.outcome(merge_contacts(crm, usable, "upload_id", load_id), load_id)
@@ -51,6 +52,7 @@ def import_opportunity_uploads(
 ) -> ImportResult:
     """Merge queued opportunities by solicitation number, and link them to contacts by email."""
     require_columns(uploads, [*_QUEUE_ORDER, *MAPPED_FIELDS], "the opportunity queue")
+    OPPORTUNITIES.require_target(crm.opportunities.read())
     load_id = f"opportunity import {uuid.uuid4()}"
     usable, skipped = _set_aside_keyless(uploads, "solicitation_number", set_aside)
     _, merged = merge_opportunities(crm, last_uploads(usable), load_id, crm.contacts.read)

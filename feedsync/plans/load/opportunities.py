@@ -98,7 +98,8 @@ def pair_legacy_opportunities(notices: DataFrame) -> DataFrame:
 
 def _pair(flat: DataFrame, entries: DataFrame) -> DataFrame:
     rows = opportunity_rows(F.count("*").cast("double"), F.sum("primaries"), F.sum("secondaries"))
-    lanes = Lanes(with_role_counts(flat), PAIRING_KEY, F.greatest(rows, F.count("*")))
+    work = F.greatest(rows, F.count("*"))
+    lanes = Lanes(with_role_counts(flat), PAIRING_KEY, work, wide_rows=True)
     keys = lanes.join_keys
 
     def side(role: str) -> DataFrame:

@@ -26,7 +26,6 @@ from feedsync.plans.load.opportunities import last_opportunities, sent_numbers
 from feedsync.schemas import MAPPED_FIELDS, OPPORTUNITY_OBJECT_ID
 from feedsync.session import cached, output_folder
 from feedsync.sinks.daily import DayTable
-from feedsync.sources.catalog import require_field_ids
 from feedsync.sources.pages import bad_pages, decode_pages
 from feedsync.sources.tables import read_tables
 
@@ -94,7 +93,7 @@ def sync_day(
     object_id: str = OPPORTUNITY_OBJECT_ID,
 ) -> SyncResult:
     """Load the pages posted on the day before ``run_date``, and export them if asked to."""
-    require_field_ids(descriptions, object_id)
+    crm.require_mapped_fields(descriptions, object_id)
     days = [window_day(run_date)]
     with load_days(pages, days, crm, quarantine, f"daily {run_date}") as load:
         if export_dir:

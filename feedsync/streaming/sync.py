@@ -29,7 +29,6 @@ from feedsync.schemas import OPPORTUNITY_OBJECT_ID
 from feedsync.session import cached, output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES
-from feedsync.sources.catalog import require_field_ids
 from feedsync.sources.pages import bad_pages, decode_pages
 from feedsync.sources.tables import read_table, stream_table
 from feedsync.streaming.runner import start_batches
@@ -50,7 +49,7 @@ def start_sync(
     object_id: str = OPPORTUNITY_OBJECT_ID,
 ) -> StreamingQuery:
     """Fold a stream of pages into the contacts, and then into the opportunities linked to them."""
-    require_field_ids(descriptions, object_id)
+    crm.require_mapped_fields(descriptions, object_id)
     return _start(pages, crm, quarantine, checkpoint, interval, with_opportunities=True)
 
 
@@ -62,6 +61,7 @@ def start_contact_sync(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Fold a stream of pages into the contacts alone."""
+    CONTACTS.require_target(crm.contacts.read())
     return _start(pages, crm, quarantine, checkpoint, interval, with_opportunities=False)
 
 

@@ -83,6 +83,24 @@ def test_a_missing_column_stops_an_import_before_any_write(spark, tmp_path, run,
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("import_contacts", "crm_contacts"),
+        ("import_opportunities", "crm_opportunities"),
+        ("daily_sync", "crm_opportunities"),
+        ("stream_sync_contacts", "crm_contacts"),
+    ],
+)
+def test_a_column_missing_in_the_crm_stops_a_load_before_any_write(spark, tmp_path, job, table):
+    data_dir = land(tmp_path / "in")
+    narrower = read_table(spark, data_dir, table).drop("sub_tier")
+    VersionedTable(spark, f"{data_dir}/{table}").write(narrower)
+    with pytest.raises(MissingFieldsError, match="sub_tier"):
+        getattr(jobs, job)(spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize(("run", "queue", "table"), IMPORTS)
 def test_importing_again_or_newest_first_stores_the_same(
     spark, tmp_path, awkward_dir, run, queue, table
