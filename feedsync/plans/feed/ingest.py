@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from feedsync.functions.notices import entry_count, is_pairable
 from feedsync.plans.feed.search import flatten_address
 from feedsync.schemas import NOTICE_FIELDS, SLICE
-from feedsync.session import cached, output_folder, together
+from feedsync.session import output_folder, together
 from feedsync.sinks.daily import DayTable
-from feedsync.sources.pages import bad_pages, decode_pages, page_notices, require_good_pages
+from feedsync.sources.pages import bad_pages, decoded_once, require_good_pages
 from feedsync.sources.tables import read_table
 
 
-def loadable_notices(decoded: DataFrame) -> DataFrame:
-    """The pages' pairable notices, each with its page and place there as ``landing_id``."""
-    notices = page_notices(decoded).where(is_pairable())
-    return notices.withColumn("landing_id", F.struct("page_id", "pos")).drop("page_id", "pos")
+def loadable_notices(notices: DataFrame) -> DataFrame:
+    """The pairable ones of ``page_notices``, with their page and place there as ``landing_id``."""
+    pairable = notices.where(is_pairable())
+    return pairable.withColumn("landing_id", F.struct("page_id", "pos")).drop("page_id", "pos")
 
 
 def ingest_pages(
@@ -25,15 +25,14 @@ def ingest_pages(
 
     Bad pages go to the quarantine. In strict mode one of them stops the job before any write.
     """
-    with cached(decode_pages(pages)) as decoded:
+    with decoded_once(pages) as decoded:
         if strict:
-            require_good_pages(decoded)
-        notices = page_notices(decoded)
+            require_good_pages(decoded.pages)
         together(
-            lambda: notice_table.replace(notices, days=decoded),
-            lambda: quarantine.replace(bad_pages(decoded), days=decoded),
+            lambda: notice_table.replace(decoded.notices, days=decoded.pages),
+            lambda: quarantine.replace(bad_pages(decoded.pages), days=decoded.pages),
         )
-    return notice_table.read(notices.schema)
+    return notice_table.read(decoded.notices.schema)
 
 
 def ingest_feed_pages(

@@ -17,7 +17,7 @@ from feedsync.schemas import CONTACT_PAYLOAD_KEYS, OPPORTUNITY_PAYLOAD_KEYS
 from feedsync.session import cached, output_folder, together
 from feedsync.sinks.daily import Days
 from feedsync.sinks.payloads import BATCH_SIZE, read_bulk_batches, write_bulk_batches
-from feedsync.sources.pages import decode_pages
+from feedsync.sources.pages import decode_pages, page_notices
 from feedsync.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,7 @@ def export_page_contacts(
     """Write the contacts that each landed day sends, for a CRM that does its own merging."""
     location = f"{output_folder(spark, output_dir)}/page_contact_payloads"
     pages = filter_posted_window(read_table(spark, data_dir, "feed_pages"), first_day, last_day)
-    with cached(loadable_notices(decode_pages(pages))) as notices:
+    with cached(loadable_notices(page_notices(decode_pages(pages)))) as notices:
         send_contacts(daily_contacts(notices), location, days=pages)
     return read_bulk_batches(spark, location, CONTACT_PAYLOAD_KEYS).drop("batch")
 
@@ -108,6 +108,6 @@ def export_page_opportunities(
     """Write the opportunities that each landed day sends, secondary contacts included."""
     location = f"{output_folder(spark, output_dir)}/page_opportunity_payloads"
     pages = filter_posted_window(read_table(spark, data_dir, "feed_pages"), first_day, last_day)
-    with cached(loadable_notices(decode_pages(pages))) as notices:
+    with cached(loadable_notices(page_notices(decode_pages(pages)))) as notices:
         send_opportunities(notices, location, days=pages)
     return read_bulk_batches(spark, location, OPPORTUNITY_PAYLOAD_KEYS).drop("batch")

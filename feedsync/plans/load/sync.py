@@ -26,7 +26,7 @@ from feedsync.plans.load.opportunities import last_opportunities, sent_numbers
 from feedsync.schemas import MAPPED_FIELDS, OPPORTUNITY_OBJECT_ID
 from feedsync.session import cached, output_folder
 from feedsync.sinks.daily import DayTable
-from feedsync.sources.pages import bad_pages, decode_pages
+from feedsync.sources.pages import bad_pages, decoded_once
 from feedsync.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -74,13 +74,13 @@ def load_days(
     pages: DataFrame, days: Sequence[date], crm: Crm, quarantine: DayTable, load_id: str
 ) -> Iterator[Load]:
     """Load the pages of the given days. Inside the block, what was decoded is still cached."""
-    with cached(decode_pages(pages.where(F.col("posted_day").isin(*days)))) as decoded:
-        quarantine.replace(bad_pages(decoded), days)
-        notices = loadable_notices(decoded)
+    with decoded_once(pages.where(F.col("posted_day").isin(*days))) as decoded:
+        quarantine.replace(bad_pages(decoded.pages), days)
+        notices = loadable_notices(decoded.notices)
         with cached(daily_contacts(notices)) as people:
             contacts = partial(merge_contacts, crm, people, "place", load_id)
             tables = merge_opportunities(crm, last_opportunities(notices), load_id, contacts)
-            yield Load(load_id, decoded, notices, people, sent_numbers(notices), *tables)
+            yield Load(load_id, decoded.pages, notices, people, sent_numbers(notices), *tables)
 
 
 def sync_day(

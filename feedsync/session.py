@@ -10,12 +10,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_SETTINGS = {
+# These can only be given when a session starts. A load is many short queries over wide tables, and
+# they keep Spark from spending longer on describing and recompiling its plans than on running them.
+_AT_START = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen a value.
+_DEFAULTS = {
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A page can be a megabyte, so the usual 4,096 rows to a batch would not fit in a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
     # Sketches are small, so a task can keep thousands before it has to sort its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streams never forget a key, so their state must be able to outgrow the heap.
@@ -23,19 +35,17 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A load is many short queries over wide tables. These settings keep Spark from spending longer
-    # on describing and recompiling their plans than on running them.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs; ``settings`` add to or replace them."""
     builder = SparkSession.builder.appName("feedsync")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in _DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,7 +4,9 @@ A page is good if its body is one well-formed JSON object whose key ``opportunit
 array. A bad page gives no notices, not even from its readable beginning.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +22,14 @@ from feedsync.schemas import (
     json_name,
     text_columns,
 )
+from feedsync.session import cached
 from feedsync.sources.tables import read_location, stream_location, stream_reader
 
 PAGE_FORMATS = ("parquet", "json")
 NOTICE_COLUMNS = (*TOP_LEVEL_FIELDS, "office_address", "point_of_contact")
 
 _NOTICES_KEY = "opportunitiesData"
+_ORIGIN = ["page_id", *SLICE, "fetched_at"]
 _FILE_SCHEMA = "value string, posted_day date, ptype string"
 _FILE_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.json"}
 
@@ -79,7 +83,7 @@ def _parse_remaining(pages: DataFrame, notice_type: str, known: Column) -> DataF
     notices = F.coalesce(known, found)
     verdict = (
         F.when(F.array_size("notices") > 0, "ok")
-        .when(is_good(), "empty")
+        .when(F.col("notices").isNotNull(), "empty")
         .when(F.col("_json").isNotNull(), "no_data")
         .when(F.col("body") != "", "malformed")
         .otherwise("no_body")
@@ -89,7 +93,7 @@ def _parse_remaining(pages: DataFrame, notice_type: str, known: Column) -> DataF
 
 def is_good() -> Column:
     """Whether a parsed page is good."""
-    return F.col("notices").isNotNull()
+    return F.col("verdict").isin("ok", "empty")
 
 
 def page_counts() -> list[Column]:
@@ -125,7 +129,32 @@ def _notice_type(columns: Sequence[str], spell: Callable[[str], str]) -> str:
 
 def page_notices(decoded: DataFrame) -> DataFrame:
     """One row per notice of the decoded pages, with ``page_id`` and ``pos``, shaped as archived."""
-    return explode_records(decoded, "notices", ["page_id", *SLICE, "fetched_at"])
+    return explode_records(decoded, "notices", _ORIGIN)
+
+
+@dataclass(frozen=True)
+class Decoded:
+    """The ``pages`` with their verdicts but without content, and their ``page_notices``."""
+
+    pages: DataFrame
+    notices: DataFrame
+
+
+@contextmanager
+def decoded_once(pages: DataFrame) -> Iterator[Decoded]:
+    """Keep the decoded pages for the actions inside the block.
+
+    The cache has a row per notice, or one for a page without any. Spark caches ten thousand rows to
+    a batch, which would be gigabytes if they were pages, and reads only the columns asked for.
+    """
+    decoded = decode_pages(pages)
+    judged = decoded.drop("notices").columns
+    listed = decoded.select(*judged, F.posexplode_outer("notices").alias("pos", "notice"))
+    with cached(listed.select(*judged, "pos", "notice.*")) as rows:
+        yield Decoded(
+            rows.where(F.coalesce("pos", F.lit(0)) == 0).select(judged),
+            rows.where(F.col("pos").isNotNull()).select(*_ORIGIN, "pos", *NOTICE_COLUMNS),
+        )
 
 
 def bad_pages(parsed: DataFrame) -> DataFrame:

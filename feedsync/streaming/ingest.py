@@ -4,29 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsync.functions.notices import is_active
 from feedsync.operators.dedup import keep_first
 from feedsync.operators.reshape import empty_frame
 from feedsync.schemas import SLICE
-from feedsync.session import cached, output_folder, together
+from feedsync.session import output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.versioned import VersionedTable
-from feedsync.sources.pages import bad_pages, decode_pages, page_counts, page_notices
+from feedsync.sources.pages import (
+    Decoded,
+    bad_pages,
+    decode_pages,
+    decoded_once,
+    page_counts,
+    page_notices,
+)
 from feedsync.sources.tables import stream_table
 from feedsync.streaming.runner import start_batches
 
 _NOTICE_IDENTITY = ["ui_link", *SLICE]
 
 
-def slice_totals(decoded: DataFrame) -> DataFrame:
+def slice_totals(decoded: Decoded) -> DataFrame:
     """Per slice: its good, bad and late pages, and the notices on them."""
     days_taken = F.datediff(F.col("fetched_at").cast("date"), "posted_day")
-    flags = F.coalesce("notices.active", F.array())
-    return decoded.groupBy(*SLICE).agg(
-        *page_counts(),
-        F.count_if(days_taken > 1).alias("late_pages"),
-        F.sum(F.size(flags)).alias("notice_count"),
-        F.sum(F.size(F.filter(flags, lambda active: active == "Yes"))).alias("active_notices"),
+    pages = decoded.pages.groupBy(*SLICE).agg(
+        *page_counts(), F.count_if(days_taken > 1).alias("late_pages")
     )
+    notices = decoded.notices.groupBy(*SLICE).agg(
+        F.count("*").alias("notice_count"), F.count_if(is_active()).alias("active_notices")
+    )
+    return pages.join(notices, SLICE, "left").fillna(0)
 
 
 def _add_to_totals(totals: VersionedTable, counts: DataFrame, batch_id: int) -> None:
@@ -51,10 +59,10 @@ def start_ingest(
     """Append each batch's notices and bad pages, and add it to the running totals."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_pages(batch)) as decoded:
+        with decoded_once(batch) as decoded:
             together(
-                lambda: notice_table.append(page_notices(decoded), batch_id),
-                lambda: quarantine.append(bad_pages(decoded), batch_id),
+                lambda: notice_table.append(decoded.notices, batch_id),
+                lambda: quarantine.append(bad_pages(decoded.pages), batch_id),
             )
             _add_to_totals(totals, slice_totals(decoded), batch_id)
 
@@ -103,7 +111,8 @@ def stream_ingest_pages(
         interval,
     ).awaitTermination()
     if not totals.exists():
-        return empty_frame(spark, slice_totals(decode_pages(pages)).schema)
+        nothing = decode_pages(empty_frame(spark, pages.schema))
+        return slice_totals(Decoded(nothing, page_notices(nothing)))
     return totals.read().drop("batch_id")
 
 

@@ -26,10 +26,10 @@ from feedsync.plans.load.crm import (
 )
 from feedsync.plans.load.opportunities import last_opportunities
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID
-from feedsync.session import cached, output_folder, together
+from feedsync.session import output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES
-from feedsync.sources.pages import bad_pages, decode_pages
+from feedsync.sources.pages import bad_pages, decoded_once
 from feedsync.sources.tables import read_table, stream_table
 from feedsync.streaming.runner import start_batches
 
@@ -77,9 +77,9 @@ def _start(
     staged = AppendedTable(pages.sparkSession, f"{checkpoint}/staged_notices")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_pages(batch)) as decoded:
-            quarantine.append(bad_pages(decoded), batch_id)
-            arrived = loadable_notices(decoded)
+        with decoded_once(batch) as decoded:
+            quarantine.append(bad_pages(decoded.pages), batch_id)
+            arrived = loadable_notices(decoded.notices)
             earlier = staged.earlier_rows(arrived, batch_id)
             numbers = arrived.select("solicitation_number").distinct()
             related = lookup_join(earlier, numbers, numbers.columns, "left_semi")

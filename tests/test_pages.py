@@ -10,7 +10,7 @@ from feedsync.errors import BadPageError
 from feedsync.plans.feed.flatten import flatten_notices
 from feedsync.plans.quality.pages import judge_pages
 from feedsync.sinks.daily import DayTable
-from feedsync.sources.pages import decode_pages, page_notices, read_pages
+from feedsync.sources.pages import decode_pages, decoded_once, page_notices, read_pages
 from tests.compare import assert_same_rows
 from tests.rows import DAY, day, frame, land, land_page_files, notice, page, raw_entry, raw_notice
 
@@ -104,6 +104,17 @@ def test_a_value_of_the_wrong_shape_does_not_spoil_its_neighbours(spark):
     )
 
 
+def test_the_cache_tells_a_null_notice_from_a_page_without_notices(spark):
+    landed = [page(1, None, raw_notice("S-1")), page(2), page(3, body="<html>"), page(4, None)]
+    pages = frame(spark, "feed_pages", landed)
+    with decoded_once(pages) as decoded:
+        assert_same_rows(decoded.notices, page_notices(decode_pages(pages)))
+        assert_same_rows(
+            decoded.pages.select("page_id", "verdict", "body"),
+            [(1, "ok", None), (2, "empty", None), (3, "malformed", "<html>"), (4, "ok", None)],
+        )
+
+
 def test_integers_and_booleans_become_their_json_text(spark):
     texts = {"-0": "0", **{text: text for text in ("0", "-17", "9" * 45, "true")}}
     listed = ", ".join(f'{{"title": {text} }}' for text in texts)

@@ -141,6 +141,13 @@ def test_a_load_stopped_between_its_writes_can_be_run_again(
         assert [bag(table) for table in stored(spark, stopped)] == expected
 
 
+def test_no_opportunity_is_stored_unless_the_contacts_are(spark, tmp_path, failing_writes):
+    data_dir = land(tmp_path / "in", feed_pages=PAGES)
+    with failing_writes("crm_contacts"), pytest.raises(OSError):
+        jobs.daily_sync(spark, data_dir, str(tmp_path))
+    assert not (tmp_path / "crm_opportunities").exists()
+
+
 def test_a_backfill_and_a_stream_end_as_daily_runs_in_any_order_do(spark, tmp_path, awkward_dir):
     for run_date in (day(1), day(-12), day(2), day(0)):
         jobs.daily_sync(spark, awkward_dir, str(tmp_path / "daily"), run_date)
