@@ -1,5 +1,7 @@
 """Estimates from mergeable summaries. Tasks send a sketch or histogram per group, never rows."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from feedsync.functions.notices import (
 )
 from feedsync.operators.fan_in import task_group
 from feedsync.operators.reshape import union_by_name, with_column_once
+from feedsync.plans.feed.search import filter_posted_window
 from feedsync.session import output_folder
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
@@ -127,11 +130,16 @@ def approx_contact_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_contacts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Store a small summary per day, and estimate the buyers of the last 30 days and all time."""
     table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/daily_lead_sketches")
-    return rolling_leads(store_daily_sketches(read_table(spark, data_dir, "notices"), table))
+    notices = filter_posted_window(read_table(spark, data_dir, "notices"), first_day, last_day)
+    return rolling_leads(store_daily_sketches(notices, table))
 
 
 def approx_open_day_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

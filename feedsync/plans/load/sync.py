@@ -24,7 +24,7 @@ from feedsync.plans.load.crm import OPPORTUNITIES, Crm, merge_contacts, merge_op
 from feedsync.plans.load.export import send_contacts, send_opportunities
 from feedsync.plans.load.opportunities import last_opportunities, sent_numbers
 from feedsync.schemas import MAPPED_FIELDS, OPPORTUNITY_OBJECT_ID
-from feedsync.session import cached, output_folder
+from feedsync.session import cached, output_folder, together
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.pages import bad_pages, decoded_once
 from feedsync.sources.tables import read_tables
@@ -75,11 +75,13 @@ def load_days(
 ) -> Iterator[Load]:
     """Load the pages of the given days. Inside the block, what was decoded is still cached."""
     with decoded_once(pages.where(F.col("posted_day").isin(*days))) as decoded:
-        quarantine.replace(bad_pages(decoded.pages), days)
         notices = loadable_notices(decoded.notices)
         with cached(daily_contacts(notices)) as people:
             contacts = partial(merge_contacts, crm, people, "place", load_id)
-            tables = merge_opportunities(crm, last_opportunities(notices), load_id, contacts)
+            tables, _ = together(
+                lambda: merge_opportunities(crm, last_opportunities(notices), load_id, contacts),
+                lambda: quarantine.replace(bad_pages(decoded.pages), days),
+            )
             yield Load(load_id, decoded.pages, notices, people, sent_numbers(notices), *tables)
 
 

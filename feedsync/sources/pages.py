@@ -4,6 +4,7 @@ A page is good if its body is one well-formed JSON object whose key ``opportunit
 array. A bad page gives no notices, not even from its readable beginning.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from feedsync.schemas import (
 from feedsync.session import cached
 from feedsync.sources.tables import read_location, stream_location, stream_reader
 
+log = logging.getLogger(__name__)
+
 PAGE_FORMATS = ("parquet", "json")
 NOTICE_COLUMNS = (*TOP_LEVEL_FIELDS, "office_address", "point_of_contact")
 
@@ -142,7 +145,7 @@ class Decoded:
 
 @contextmanager
 def decoded_once(pages: DataFrame) -> Iterator[Decoded]:
-    """Keep the decoded pages for the actions inside the block.
+    """Decode the pages, log how many are bad, and keep them for the actions inside the block.
 
     The cache has a row per notice, or one for a page without any. Spark caches ten thousand rows to
     a batch, which would be gigabytes if they were pages, and reads only the columns asked for.
@@ -151,10 +154,12 @@ def decoded_once(pages: DataFrame) -> Iterator[Decoded]:
     judged = decoded.drop("notices").columns
     listed = decoded.select(*judged, F.posexplode_outer("notices").alias("pos", "notice"))
     with cached(listed.select(*judged, "pos", "notice.*")) as rows:
-        yield Decoded(
-            rows.where(F.coalesce("pos", F.lit(0)) == 0).select(judged),
-            rows.where(F.col("pos").isNotNull()).select(*_ORIGIN, "pos", *NOTICE_COLUMNS),
-        )
+        verdicts = rows.where(F.coalesce("pos", F.lit(0)) == 0).select(judged)
+        # Counting fills the cache. Actions that start together would each decode the pages.
+        good, bad = verdicts.agg(*page_counts()).first()
+        log.log(logging.WARNING if bad else logging.INFO, "%d good and %d bad pages", good, bad)
+        notices = rows.where(F.col("pos").isNotNull()).select(*_ORIGIN, "pos", *NOTICE_COLUMNS)
+        yield Decoded(verdicts, notices)
 
 
 def bad_pages(parsed: DataFrame) -> DataFrame:

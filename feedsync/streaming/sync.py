@@ -76,23 +76,27 @@ def _start(
     load_id = stream_load_id(checkpoint)
     staged = AppendedTable(pages.sparkSession, f"{checkpoint}/staged_notices")
 
+    def merge(arrived: DataFrame, earlier: DataFrame, is_first_batch: bool) -> None:
+        numbers = arrived.select("solicitation_number").distinct()
+        touched = arrived.unionByName(lookup_join(earlier, numbers, numbers.columns, "left_semi"))
+        people = daily_contacts(arrived.unionByName(earlier))
+        if not is_first_batch:
+            people = _listed_on(people, touched)
+        contacts = partial(merge_contacts, crm, people, "place", load_id)
+        if with_opportunities:
+            merge_opportunities(crm, last_opportunities(touched), load_id, contacts)
+        else:
+            contacts()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         with decoded_once(batch) as decoded:
-            quarantine.append(bad_pages(decoded.pages), batch_id)
             arrived = loadable_notices(decoded.notices)
             earlier = staged.earlier_rows(arrived, batch_id)
-            numbers = arrived.select("solicitation_number").distinct()
-            related = lookup_join(earlier, numbers, numbers.columns, "left_semi")
-            touched = arrived.unionByName(related)
-
-            people = daily_contacts(arrived.unionByName(earlier))
-            if batch_id > 0:
-                people = _listed_on(people, touched)
-            merge = contacts = partial(merge_contacts, crm, people, "place", load_id)
-            if with_opportunities:
-                winners = last_opportunities(touched)
-                merge = partial(merge_opportunities, crm, winners, load_id, contacts)
-            together(merge, lambda: staged.append(arrived, batch_id))
+            together(
+                lambda: merge(arrived, earlier, is_first_batch=batch_id == 0),
+                lambda: staged.append(arrived, batch_id),
+                lambda: quarantine.append(bad_pages(decoded.pages), batch_id),
+            )
 
     return start_batches(pages, handle, f"{checkpoint}/progress", interval)
 

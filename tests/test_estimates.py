@@ -54,6 +54,12 @@ def test_days_can_be_added_to_the_stored_sketches(spark, tmp_path, awkward_dir):
     assert_same_rows(rolling_leads(sketches), jobs.approx_rolling_contacts(spark, awkward_dir))
 
 
+def test_the_job_adds_a_range_of_days_to_its_sketches(spark, tmp_path, awkward_dir):
+    jobs.approx_rolling_contacts(spark, awkward_dir, str(tmp_path), last_day=day(-31))
+    extended = jobs.approx_rolling_contacts(spark, awkward_dir, str(tmp_path), first_day=day(-30))
+    assert_same_rows(extended, jobs.approx_rolling_contacts(spark, awkward_dir))
+
+
 def test_open_day_quantiles(spark, data_dir):
     groups = exact(
         data_dir,
