@@ -1,6 +1,6 @@
 """Operators that change the shape of rows. None of them shuffles."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -24,7 +24,7 @@ def archive_pages(notices: DataFrame, pages: DataFrame, additions: DayTable) ->
 
     They get landing ids that neither table has, rising in the feed's order within each slice. A
     row keeps its ``page_id`` and ``pos``, so running again adds only what has landed since and
-    changes no id.
+    changes no id. A bad page adds nothing; it is the loads that quarantine it.
     """
     schema = StructType.fromDDL(f"{TABLE_SCHEMAS['notices']}, page_id bigint, pos int")
     known_pages = additions.read(schema, days=pages).select(_PAGE).distinct()

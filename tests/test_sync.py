@@ -175,6 +175,14 @@ def test_a_backfill_resumes_at_the_step_that_stopped(spark, tmp_path, awkward_di
     assert_matches_statement(ledger, "backfill_sync", awkward_dir)
 
 
+def test_a_backfill_stopped_at_its_last_write_counts_nothing_twice(spark, tmp_path, failing_writes):
+    data_dir = land(tmp_path / "in", feed_pages=PAGES)
+    with failing_writes("ledger"), pytest.raises(OSError):
+        jobs.backfill_sync(spark, data_dir, str(tmp_path))
+    ledger = jobs.backfill_sync(spark, data_dir, str(tmp_path))
+    assert_matches_statement(ledger, "backfill_sync", data_dir)
+
+
 def test_a_late_page_makes_a_backfill_load_its_day_again(spark, tmp_path):
     data_dir = land(tmp_path / "in", feed_pages=PAGES[1:])
     jobs.backfill_sync(spark, data_dir, str(tmp_path))
