@@ -8,6 +8,12 @@ def _open(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and the absolute path by which Spark finds it."""
+    system, path = _open(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _open(spark, location)
     return system.exists(path)
