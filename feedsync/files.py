@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach. Nothing here removes or changes a file."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +40,29 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """The files of no bytes that match a glob pattern, with their times in epoch milliseconds."""
+    system, path = _open(spark, pattern)
+    return [
+        (status.getPath().toString(), status.getModificationTime())
+        for status in system.globStatus(path) or []
+        if status.getLen() == 0 and status.isFile()
+    ]
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    system, path = _open(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = _open(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     system, path = _open(spark, location)
     if not system.mkdirs(path):

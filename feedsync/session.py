@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,11 +31,6 @@ _DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "64",
     # Sketches are small, so a task can keep thousands before it has to sort its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Streams never forget a key, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -48,6 +44,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, the settings that nobody has chosen have these values."""
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -58,11 +67,15 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="feedsync-")
-        context.setCheckpointDir(folder)
+        folder = _local_folder()
     return folder.rstrip("/")
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="feedsync-")
+
+
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     """The requested folder, or else a new one in the shared folder."""
     return requested or f"{shared_folder(spark)}/feedsync-{uuid.uuid4().hex}"
@@ -75,7 +88,7 @@ def materialized(df: DataFrame) -> DataFrame:
     checkpoint keeps the estimate of the plan before it, which in a loop of joins grows until
     planning itself stalls.
     """
-    folder = output_folder(df.sparkSession)
+    folder = f"{shared_folder(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -1,10 +1,12 @@
 """Tables that are rebuilt a day at a time.
 
-A write is one version with a folder per day, ``version=N/posted_day=D``, and a day's rows are those
-of the newest finished version that covers it. So all days of a write change at once or not at all,
-and a day can be rebuilt to no rows. Overwriting partitions in place gives neither.
+A write is one version with a folder per day, ``version=N/posted_day=D``, and a list of the earlier
+folders that still count. So all days of a write change at once or not at all, and a day can be
+rebuilt to no rows. Overwriting partitions in place gives neither. A reader opens only the newest
+finished version, however many there are.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -20,8 +22,8 @@ from feedsync.sinks.versioned import VersionedTable, marking_writer
 # A list of days, rows that stand for the days they have, or None for all days.
 Days = DataFrame | Sequence[date] | None
 
-# Marks an earlier day as covered by a version, whether or not the version has rows for it.
-_SUPERSEDES = "_supersedes-"
+# The folder of each day that a version leaves as it was, relative to the table.
+_KEPT_DAYS = "_kept_days.json"
 
 
 @dataclass(frozen=True)
@@ -38,27 +40,17 @@ class DayTable:
         write the rows as they are partitioned and sorted.
         """
         version = VersionedTable(self.spark, self.location).next_version()
-        for day in self.folders(days):
-            files.make_folder(self.spark, f"{version}/{_SUPERSEDES}{day}")
+        current = self._current()
+        kept = dict(sorted(current.items() - self._among(current, days).items()))
+        files.write_text(self.spark, f"{version}/{_KEPT_DAYS}", json.dumps(kept))
         writer = marking_writer(rows if keep_order else rows.hint("rebalance", self.day))
         writer.save(version, self.file_format, "append", partitionBy=self.day)
         return version
 
     def folders(self, days: Days = None) -> dict[str, str]:
         """The current folder of each day that has rows, by the day written yyyy-MM-dd."""
-        current = {}
-        for version in VersionedTable(self.spark, self.location).finished_versions():
-            covered = {}
-            for name in files.children(self.spark, version):
-                if name.startswith(f"{self.day}="):
-                    covered[name.partition("=")[2]] = f"{version}/{name}"
-                elif name.startswith(_SUPERSEDES):
-                    covered.setdefault(name.removeprefix(_SUPERSEDES), None)
-            current = covered | current
-        if current and days is not None:
-            wanted = days_in(days, self.day) if isinstance(days, DataFrame) else days
-            current = {str(day): current.get(str(day)) for day in wanted}
-        return {day: folder for day, folder in current.items() if folder}
+        chosen = self._among(self._current(), days)
+        return {day: f"{self.location}/{folder}" for day, folder in chosen.items()}
 
     def read(self, schema: StructType | None = None, days: Days = None) -> DataFrame:
         """The current rows. Only with a ``schema`` can a table without any be read."""
@@ -67,3 +59,20 @@ class DayTable:
             return empty_frame(self.spark, schema)
         rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.location)
         return rows.select(schema.names) if schema else rows.drop("version")
+
+    def _current(self) -> dict[str, str]:
+        version = next(VersionedTable(self.spark, self.location).finished_versions(), None)
+        if version is None:
+            return {}
+        written = {
+            name.partition("=")[2]: f"{version.rpartition('/')[2]}/{name}"
+            for name in files.children(self.spark, version)
+            if name.startswith(f"{self.day}=")
+        }
+        return json.loads(files.read_text(self.spark, f"{version}/{_KEPT_DAYS}")) | written
+
+    def _among(self, folders: dict[str, str], days: Days) -> dict[str, str]:
+        if days is None or not folders:
+            return folders
+        wanted = map(str, days_in(days, self.day) if isinstance(days, DataFrame) else days)
+        return {day: folders[day] for day in wanted if day in folders}

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
@@ -30,34 +30,44 @@ def write_bulk_batches(
     order_by: Sequence[str | Column],
     days: Days,
     batch_size: int = BATCH_SIZE,
-) -> str:
-    """Replace the batches of ``days``, and return the folder that holds a folder for each day.
+) -> int:
+    """Replace the batches of ``days``, and return how many records were written.
 
     ``keys`` gives the payload key of each column to send. One range shuffle sorts the records and
-    spreads a large day over many tasks. Each task then cuts its records into batches, one Arrow
-    chunk at a time, so a batch also ends where a chunk does.
+    spreads a large day over many tasks. Each task then cuts its records into batches, and holds no
+    more than an Arrow chunk and an unfinished batch at a time.
     """
     if batch_size < 1:
         raise InputError(f"a batch must hold at least one record, not {batch_size}")
     require_columns(records, keys, "the export")
 
+    def joined(held: pa.RecordBatch, bounds: list[int]) -> pa.RecordBatch:
+        texts, posted = held.columns
+        bodies = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), ",")
+        return pa.record_batch({"value": bodies, "posted_day": posted.take(bounds[:-1])})
+
     def join_records(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
         for chunk in chunks:
-            texts, posted = chunk.columns
-            runs = pairwise([0, *pc.run_end_encode(posted).run_ends.to_pylist()])
+            held = pa.concat_batches([*unfinished, chunk])
+            runs = pairwise([0, *pc.run_end_encode(held["posted_day"]).run_ends.to_pylist()])
             starts = [start for first, end in runs for start in range(first, end, batch_size)]
-            joined = pc.binary_join(pa.ListArray.from_arrays([*starts, len(texts)], texts), ",")
-            yield pa.record_batch({"value": joined, "posted_day": posted.take(starts)})
+            unfinished = [held[starts[-1] :]]
+            if len(starts) > 1:
+                yield joined(held, starts)
+        yield from (joined(last, [0, len(last)]) for last in unfinished)
 
-    order = ["posted_day", *order_by]
+    order, written = ["posted_day", *order_by], Observation()
     in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = in_order.select(json_record(keys).alias("value"), "posted_day")
+    lines = lines.observe(written, F.count("*").alias("records"))
     in_brackets = F.concat(F.lit("["), "value", F.lit("]"))
     batches = lines.mapInArrow(join_records, _LINES).withColumn("value", in_brackets)
     # The writer would sort by day alone, which need not keep the order within a day.
     batches = batches.withColumn("line", F.monotonically_increasing_id())
     batches = batches.sortWithinPartitions("posted_day", "line").drop("line")
-    return payload_table(records.sparkSession, location).replace(batches, days, keep_order=True)
+    payload_table(records.sparkSession, location).replace(batches, days, keep_order=True)
+    return written.get["records"]
 
 
 def read_bulk_batches(spark: SparkSession, location: str, keys: Mapping[str, str]) -> DataFrame:

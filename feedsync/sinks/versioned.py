@@ -29,11 +29,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return any(self.finished_versions())
 
-    def read(self) -> DataFrame:
+    def read(self, schema: str | None = None) -> DataFrame:
         folder = next(self.finished_versions(), None)
         if folder is None:
             raise FileNotFoundError(f"{self.location} holds no finished version")
-        return self.spark.read.load(folder, self.file_format)
+        return self.spark.read.load(folder, self.file_format, schema)
 
     def write(self, rows: DataFrame, suffix: str = "") -> DataFrame:
         """Store the rows as the next version, and return them as stored."""

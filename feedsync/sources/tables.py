@@ -26,11 +26,7 @@ def table_location(data_dir: str, name: str) -> str:
 def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table of this name, wherever it is kept."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in _DECLARED else spark.read
-    table = reader.parquet(location)
-    if name == "feed_pages" and files.is_file(spark, location):
-        # JSON compresses so well that a file too small to split still holds much to decode.
-        return table.repartition(spark.sparkContext.defaultParallelism, "page_id")
-    return table
+    return reader.parquet(location)
 
 
 def crm_table(
@@ -45,6 +41,11 @@ def crm_table(
     return KeyedTable(versions, [RECORD_IDS[name]], TABLE_SCHEMAS[name], initial, max_changes)
 
 
+def contact_survivors(spark: SparkSession, folder: str) -> VersionedTable:
+    """Each contact that merging has removed from a folder's CRM, with the one that took it over."""
+    return VersionedTable(spark, f"{folder}/contact_survivors")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DayTable:
     """The notices that have been added to a folder's archive from landed pages."""
     return DayTable(spark, f"{folder}/archived_pages")

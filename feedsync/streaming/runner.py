@@ -10,9 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsync.session import defaults_applied
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
 from feedsync.sinks.versioned import VersionedTable
 
+# Streams never forget a key, so their state must be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_batches(
     stream: DataFrame,
@@ -24,7 +33,9 @@ def start_batches(
     """Call ``handle`` with each batch. After a stop it may get the last batch a second time."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    # A stream copies the session's settings as it starts, so the caller's stay as they were.
+    with defaults_applied(stream.sparkSession, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def maintain_table(

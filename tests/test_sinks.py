@@ -16,7 +16,7 @@ from feedsync.sinks.daily import DayTable
 from feedsync.sinks.keyed import KeyedTable
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
-from tests.compare import assert_same_rows, sent_batches
+from tests.compare import assert_same_rows, sent_batches, settings
 from tests.rows import DAY, day, frame, upload
 
 
@@ -32,7 +32,7 @@ def dated(spark, *pairs):
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialized(spark.range(3)).inputFiles()
     folder = shared_folder(spark).removeprefix("file:")
-    assert files and all(folder in file for file in files)
+    assert files and all(f"{folder}/intermediate/" in file for file in files)
 
 
 def test_a_failed_write_leaves_the_version_before_it(spark, tmp_path):
@@ -126,6 +126,13 @@ def test_a_large_day_is_split_over_files_in_queue_order(spark, tmp_path, many_sm
     assert len(list(tmp_path.rglob("part-*"))) > 1
 
 
+def test_a_batch_may_be_larger_than_an_arrow_chunk(spark, tmp_path):
+    uploads = frame(spark, "opportunity_uploads", [upload(i, title=str(i)) for i in range(25)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        export_opportunities(uploads, str(tmp_path), batch_size=10)
+    assert [len(batch) for batch in sent_batches(tmp_path, DAY)] == [10, 10, 5]
+
+
 def test_exporting_again_replaces_a_day(spark, tmp_path):
     def export(*queued):
         export_contacts(frame(spark, "contact_uploads", list(queued)), str(tmp_path))
