@@ -20,18 +20,30 @@ _HONORIFICS = (
     "sfc sgt ssg ssgt tsgt"
 ).split()
 _SUFFIXES = "2nd 3rd 4th CPA CPCM Esq. II III IV Jr. MBA PhD PMP Sr.".split()
-_PARTICLES = "da de del della den der di dos du la ten ter van von".split()
+_PARTICLES = "da das de del della den der di dos du la las los ten ter van von".split()
 
-# Words that mark a sentence, words that mark a desk or a role, and texts that mean nobody.
-_INSTRUCTION_WORDS = (
-    "above attached attachment below contact email for must not please questions refer see send "
-    "submit the via"
+# Words that mark a sentence: those that lead on to another word, and those that can end it.
+_LEADING_WORDS = "and are for is must not of please refer see send submit the via with".split()
+_POINTING_WORDS = "above attached attachment below contact email questions".split()
+_INSTRUCTION_WORDS = _LEADING_WORDS + _POINTING_WORDS
+
+# Words that mark a desk or a role: what someone is, where they sit, and what they see to.
+_JOB_TITLES = (
+    "administrator advisor agent analyst assistant buyer chief clerk coordinator director engineer "
+    "lead manager officer president representative specialist supervisor technician webmaster"
+).split()
+_UNITS = (
+    "agency branch bureau center department desk division helpdesk inbox mailbox office team unit"
 ).split()
-_MAILBOX_WORDS = (
-    "acquisition acquisitions agency bids branch bureau buyer center contracting contracts "
-    "department desk division helpdesk inbox mailbox office officer procurement purchasing quotes "
-    "service services specialist support team"
+_DUTIES = (
+    "accounting accounts acquisition acquisitions admin bids billing business contract contracting "
+    "contracts customer deputy finance info invoices logistics marketing noreply operations orders "
+    "payable payroll procurement program project purchasing quotes receivable reply sales senior "
+    "service services supply support technical"
 ).split()
+_MAILBOX_WORDS = _JOB_TITLES + _UNITS + _DUTIES
+
+# Texts that mean nobody.
 _NOBODY = r"(?i)\W*+(?:n/?a|nan|none|null|tbd|unknown)\W*+"
 
 _BARE_SUFFIXES = [suffix.lower().rstrip(".") for suffix in _SUFFIXES]
@@ -39,7 +51,9 @@ _HONORIFIC = rf"(?i)(?<=^|, )(?:(?:{'|'.join(_HONORIFICS)})(?:\. ?| ))++(?=\p{{L
 _SUFFIX = rf"(?i)(?:,? (?:{'|'.join(_BARE_SUFFIXES)})\b\.?)++(?=,|$)"
 _FAMILY_NAME = rf"(?i) ((?:(?:{'|'.join(_PARTICLES)}) )*\S+)$"
 _WORD = r"\p{L}[\p{L}\p{M}'’.・-]*+"
-_PERSON = rf"{_WORD}(?:,? {_WORD}){{0,5}}"
+_PERSON = rf"{_WORD}(?:,? {_WORD})*+"
+# A capital, and later three words in a row that have none and are no particles.
+_PROSE = rf"^\P{{Lu}}*+\p{{Lu}}.*?(?: (?!(?:{'|'.join(_PARTICLES)}) )\p{{Ll}}++\b){{3}}"
 
 
 def _passages(text: Column) -> Column:
@@ -60,18 +74,58 @@ def _bare_name(passage: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(passage, _HONORIFIC, ""), _SUFFIX, "")
 
 
+def _any_of(vocabulary: list[str]) -> str:
+    return rf"(?iU:\b(?:{'|'.join(vocabulary)})\b)"
+
+
 def _mentions(text: Column, vocabulary: list[str]) -> Column:
-    return text.rlike(rf"(?iU)\b(?:{'|'.join(vocabulary)})\b")
+    return text.rlike(_any_of(vocabulary))
+
+
+def _mailbox_letters() -> Column:
+    return F.regexp_replace(F.coalesce("email_key", F.lit("")), r"(?s)@.*|\P{L}", "")
+
+
+def _spelled_by_email(name: Column) -> Column:
+    """Whether the email is the name's first word, or its initial, and then its last word."""
+    parts = words(name)
+    given, family = F.get(parts, 0), F.try_element_at(parts, F.lit(-1))
+    spellings = F.concat(given, family), F.concat(F.left(given, F.lit(1)), family)
+    return (F.size(parts) > 1) & _mailbox_letters().isin(*spellings)
+
+
+def _without_roles(passages: Column) -> Column:
+    """Drop the job title or employer that follows a name.
+
+    After a comma that is what mentions a role, an acronym after a name in mixed case, or anything
+    after a name that the email spells. Without a comma it is a run of role words up to a job title.
+    """
+    role, no_suffix = _any_of(_MAILBOX_WORDS), rf"(?!{_any_of(_BARE_SUFFIXES)})"
+    endings = [
+        rf"^(\S++(?: (?!{role})\S++)++)(?: {role})*? {_any_of(_JOB_TITLES)}$",
+        rf"^(.*?), [^,]*{role}.*",
+        rf"^([^, ]++ [^,]*+(?<=\p{{Ll}})), {no_suffix}\p{{Lu}}{{2,}}+\b.*",
+    ]
+
+    def by_wording(passage: Column) -> Column:
+        for ending in endings:
+            passage = F.regexp_replace(passage, ending, "$1")
+        return F.rtrim(passage, F.lit(","))
 
+    def by_email(passage: Column) -> Column:
+        whole = passage.contains(",") & _spelled_by_email(F.substring_index(passage, ",", 1))
+        return F.when(whole, F.regexp_replace(passage, f", {no_suffix}.*", "")).otherwise(passage)
 
-def _without_role(passage: Column) -> Column:
-    """Drop what follows a comma from the first mention of a role on: "Ann Lee, Lead Buyer"."""
-    return F.regexp_replace(passage, rf"(?iU), [^,]*\b(?:{'|'.join(_MAILBOX_WORDS)})\b.*", "")
+    return F.transform(F.transform(passages, by_wording), by_email)
 
 
 def _names_person(passage: Column) -> Column:
-    impersonal = _mentions(passage, _INSTRUCTION_WORDS + _MAILBOX_WORDS)
-    return ~impersonal & matches_whole(_bare_name(passage), _PERSON)
+    """One telling word is excused if the email spells the name, or if it leads on to nothing."""
+    name = _bare_name(passage)
+    telling = F.regexp_count(passage, F.lit(_any_of(_INSTRUCTION_WORDS + _MAILBOX_WORDS)))
+    excused = _spelled_by_email(name) | name.rlike(f" {_any_of(_LEADING_WORDS)}$")
+    personal = (telling == 0) | (excused & (telling == 1))
+    return personal & matches_whole(name, _PERSON) & ~name.rlike(_PROSE)
 
 
 def _capitalised(word: Column) -> Column:
@@ -105,7 +159,7 @@ def _split(people: DataFrame) -> DataFrame:
     """Add the ``kind`` and the parts of each ``full_name``. A lone word counts as a given name."""
     text, passage, name = F.col("full_name"), F.col("passage"), F.col("name")
     is_missing = text.isNull() | ~text.rlike(r"\p{L}") | matches_whole(text, _NOBODY)
-    personal = F.filter(F.transform(_passages(text), _without_role), _names_person)
+    personal = F.filter(_without_roles(_passages(text)), _names_person)
     family_first = name.contains(",")
     parts = (
         people.withColumn("passage", F.when(~is_missing, F.get(personal, 0)))
@@ -149,9 +203,9 @@ def _split(people: DataFrame) -> DataFrame:
 def greeting_names(notices: DataFrame) -> DataFrame:
     """One row per lower-cased email and name text, with its ``kind`` and, for a person, its parts.
 
-    ``kind`` is "person", "mailbox", "instruction" or "missing". A name of one word is a family name
-    if a title precedes it or the email ends in it. If the email does not tell, the other contacts
-    decide: it is whatever that word more often is in their names.
+    ``kind`` is "person", "mailbox", "instruction" or "missing". An email that spells a name vouches
+    for it. A name of one word is a family name if a title precedes it or the email ends in it. If
+    the email does not tell, it is whatever that word more often is in the other contacts' names.
     """
     people = (
         contact_entries(notices, [])

@@ -28,11 +28,25 @@ PEOPLE = {
     "BOB LEE JR, PHD": (None, "Bob", None, "Lee", "Jr., PhD"),
     "Ms. Wu": ("Ms.", None, None, "Wu", None),
     "Nan Lee": (None, "Nan", None, "Lee", None),
+    "Maria de los Angeles de la Cruz": (None, "Maria", "de los Angeles", "de la Cruz", None),
+    "Ann Lee, Director": (None, "Ann", None, "Lee", None),
+    "Ann Lee, USAF": (None, "Ann", None, "Lee", None),
+    "Ann Lee, Program Manager": (None, "Ann", None, "Lee", None),
+    "Ann Lee Contract Specialist": (None, "Ann", None, "Lee", None),
+    "Wu, Fay Senior Project Engineer": (None, "Fay", None, "Wu", None),
+    "Garcia Lopez, Maria": (None, "Maria", None, "Garcia Lopez", None),
+    "Lisa See": (None, "Lisa", None, "See", None),
+    "Tom Via": (None, "Tom", None, "Via", None),
 }
 OTHERS = {
     "Questions go to the supply desk": "instruction",
     "See attachment 3": "instruction",
+    "Offers arrive by post only": "instruction",
     "Contracting Office": "mailbox",
+    "Contract Specialist": "mailbox",
+    "Cedar Branch": "mailbox",
+    "Accounts Payable": "mailbox",
+    "No Reply": "mailbox",
     "bids@x.example": "mailbox",
     "N/A": "missing",
     " - ": "missing",
@@ -53,6 +67,18 @@ def test_people_are_split_and_others_are_told_apart(spark):
     }
 
 
+def test_an_email_that_spells_a_name_vouches_for_it(spark):
+    expected = {
+        ("ann.branch@x.example", "Ann Branch"): ("person", "Ann", "Branch"),
+        ("bbureau2@x.example", "Bob Bureau"): ("person", "Bob", "Bureau"),
+        ("ann.lee@x.example", "Ann Lee, Northwind"): ("person", "Ann", "Lee"),
+        ("north@x.example", "North Branch"): ("mailbox", None, None),
+        ("supply.branch@x.example", "Supply Branch"): ("mailbox", None, None),
+    }
+    rows = parse(spark, *[entry(*key) for key in expected])
+    assert {row[:2]: (row.kind, row.given_name, row.family_name) for row in rows} == expected
+
+
 def test_a_lone_word_follows_the_email_and_then_the_other_contacts(spark):
     lone = {
         ("bob.lee@x.example", "Lee"): (None, "Lee"),
