@@ -57,6 +57,6 @@ def addresses_in(text: Column) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The distinct lower-cased runs of letters and digits; none in a null text."""
+    """The lower-cased runs of letters and digits, in order; none in a null text."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0))
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)

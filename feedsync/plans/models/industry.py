@@ -25,7 +25,8 @@ def _terms() -> Column:
     """A title's words, its adjacent pairs, and the empty term, whose rule is the commonest code."""
     single = F.col("words")
     pairs = F.transform(single, lambda word, i: F.concat(word, F.lit(" "), F.get(single, i + 1)))
-    return F.explode(F.array_append(F.concat(single, F.array_compact(pairs)), "")).alias("term")
+    distinct = F.array_union(single, F.array_compact(pairs))
+    return F.explode(F.array_append(distinct, "")).alias("term")
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:

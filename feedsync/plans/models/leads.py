@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedsync.functions.notices import is_numbered, sector
 from feedsync.operators.calendar import latest_day
 from feedsync.operators.dedup import keep_first
+from feedsync.plans.models.fitting import MAX_ITERATIONS, report_fit
 from feedsync.schemas import EARLY_PTYPES, SOLICITING_PTYPES
 from feedsync.session import materialized
 from feedsync.sources.tables import read_table
@@ -58,12 +59,18 @@ def score_leads(notices: DataFrame, train_before: date, horizon_days: int = 30)
     if 0 < converted < rows:
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_SIZE)
         regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_ROWS / rows, standardization=False, maxIter=20
+            weightCol="count",
+            regParam=_PRIOR_ROWS / rows,
+            standardization=False,
+            tol=1e-3,
+            maxIter=MAX_ITERATIONS,
         )
         # Equal examples become one weighted row, so the solver's passes stay short at any scale.
         label = F.col("converted").cast("double").alias("label")
         labelled = examples.groupBy(*_FEATURES, label).count()
-        later = Pipeline(stages=[hasher, regression]).fit(labelled).transform(later)
+        model = Pipeline(stages=[hasher, regression]).fit(labelled)
+        report_fit("the lead model", model.stages[-1].summary.totalIterations)
+        later = model.transform(later)
         score = vector_to_array("probability")[1]
     else:
         # With one outcome or none there is nothing to tell apart; all get the smoothed rate.

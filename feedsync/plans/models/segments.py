@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsync.functions.notices import lead_email, sector
 from feedsync.operators.dedup import descending
+from feedsync.plans.models.fitting import MAX_ITERATIONS, report_fit
 from feedsync.session import materialized, output_folder
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
@@ -40,8 +41,9 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         for (code,) in sorted(sectors)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
-    model = KMeans(k=segments, seed=_SEED, maxIter=40, tol=1e-3, predictionCol="segment")
-    return model.fit(points).transform(points).drop("features")
+    model = KMeans(k=segments, seed=_SEED, tol=1e-3, maxIter=MAX_ITERATIONS).fit(points)
+    report_fit("the segments", model.summary.numIter)
+    return model.transform(points).drop("features").withColumnRenamed("prediction", "segment")
 
 
 def segment_centres(assigned: DataFrame) -> DataFrame:

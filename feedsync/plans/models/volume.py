@@ -1,7 +1,8 @@
-"""A forecast of each type's daily volume: the median of the same weekday over the past year.
+"""A forecast of each type's daily volume: the median of all earlier days of the same weekday.
 
 Volume follows the week closely. A median is not moved by the rush at the end of the fiscal year or
-by days that were never fetched, as a mean would be.
+by days that were never fetched, as a mean would be. For a weekday that has not been seen, the other
+working days or the other day of the weekend stand in. An unseen weekend is taken to be empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,8 +13,6 @@ from feedsync.operators.calendar import calendar_of
 from feedsync.schemas import RANKED_PTYPES, REQUEST_LIMIT, SLICE
 from feedsync.sources.tables import read_table
 
-_HISTORY_DAYS = 364
-
 
 def forecast_volumes(notices: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Forecast the calendar's last days from the days before them, beside the ``actual`` counts."""
@@ -24,9 +23,11 @@ def forecast_volumes(notices: DataFrame, horizon_days: int = 14) -> DataFrame:
     age = F.datediff(F.max("posted_day").over(Window.partitionBy("ptype")), "posted_day")
     volumes = slices.join(counts, SLICE, "left").fillna(0).withColumn("age", age)
 
-    known = F.col("age").between(horizon_days, horizon_days + _HISTORY_DAYS - 1)
-    same_weekday = Window.partitionBy("ptype", F.weekday("posted_day"))
-    forecast = F.coalesce(F.median(F.when(known, F.col("actual"))).over(same_weekday), F.lit(0.0))
+    known = F.when(F.col("age") >= horizon_days, F.col("actual"))
+    weekday = F.weekday("posted_day")
+    medians = [F.median(known).over(Window.partitionBy("ptype", k)) for k in (weekday, weekday < 5)]
+    any_day = F.median(known).over(Window.partitionBy("ptype"))
+    forecast = F.coalesce(*medians, F.when(weekday < 5, any_day), F.lit(0.0))
     requests = F.greatest(F.ceil(F.col("forecast") / REQUEST_LIMIT), F.lit(1))
     return (
         volumes.withColumn("forecast", forecast)
