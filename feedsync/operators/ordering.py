@@ -92,13 +92,19 @@ def with_previous(
 
 
 def fill_as_of(
-    df: DataFrame, group: Sequence[str], day: str, value: str, look_ahead: bool = False
+    df: DataFrame,
+    group: Sequence[str],
+    day: str,
+    value: str,
+    look_ahead: bool = False,
+    any_day: bool = False,
 ) -> DataFrame:
     """The rows that lack a ``value``, with that of their group's nearest day that has any.
 
     That is the greatest value of the same or an earlier day or, with ``look_ahead``, the least of
-    the same or a later one. It stays null without such a day, or if a group column is null. Here a
-    block is a day, reduced to one row before the window, so the calendar bounds every window.
+    the same or a later one. With ``any_day`` all those days compete, not only the nearest. The
+    value stays null without such a day, or if a group column is null. Here a block is a day,
+    reduced to one row before the window, so the calendar bounds every window.
     """
     pick, direction = (F.min, F.desc) if look_ahead else (F.max, F.asc)
     lacks_value = F.col(value).isNull()
@@ -106,6 +112,7 @@ def fill_as_of(
         pick(value).alias(value), F.bool_or(lacks_value).alias("_wanted")
     )
     in_order = Window.partitionBy(*group).orderBy(direction(day))
-    nearest = days.withColumn(value, F.last(value, ignorenulls=True).over(in_order))
+    so_far = pick(value) if any_day else F.last(value, ignorenulls=True)
+    nearest = days.withColumn(value, so_far.over(in_order))
     wanted = nearest.where("_wanted").drop("_wanted")
     return lookup_join(df.where(lacks_value).drop(value), wanted, [*group, day])

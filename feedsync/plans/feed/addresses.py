@@ -14,19 +14,21 @@ from feedsync.sources.tables import read_table
 
 
 def last_known_addresses(notices: DataFrame) -> DataFrame:
-    """For each notice without any part of an address, that of its office's last notice with one.
+    """For each notice without any part of an address, the last complete one of its office.
 
-    Only notices of the same or an earlier day count, so later days never change an answer. The
+    Blank parts count as missing. An office that never had a complete address gives its last partial
+    one. Only notices of the same or an earlier day count, so later days never change an answer. The
     three parts come from one notice. An office that is not named at all levels gets no address.
     """
-    known = F.struct("posted_day", "landing_id", *ADDRESS_FIELDS)
+    parts = [F.when(F.col(name).rlike(r"\S"), F.col(name)).alias(name) for name in ADDRESS_FIELDS]
+    known = F.struct(F.concat(*parts).isNotNull(), "posted_day", "landing_id", *parts)
     offices = flatten_address(notices).select(
         "landing_id",
         "posted_day",
         *AGENCY_LEVELS,
-        F.when(F.coalesce(*ADDRESS_FIELDS).isNotNull(), known).alias("source"),
+        F.when(F.coalesce(*parts).isNotNull(), known).alias("source"),
     )
-    return fill_as_of(offices, AGENCY_LEVELS, "posted_day", "source").select(
+    return fill_as_of(offices, AGENCY_LEVELS, "posted_day", "source", any_day=True).select(
         "landing_id",
         *[f"source.{name}" for name in ADDRESS_FIELDS],
         F.col("source.landing_id").alias("source_landing_id"),
