@@ -60,9 +60,13 @@ class Lanes:
         self._heavy = F.broadcast(heavy) if wide_rows else heavy
 
     def deal(self, df: DataFrame, row_id: str) -> DataFrame:
-        """Put each row in one lane. The partitions are fixed, or small ones would be merged."""
+        """Put each row in one lane."""
         lane = F.pmod(F.hash(row_id), F.coalesce("_lanes", F.lit(1)))
-        return self._with_lane(df, lane).repartition(self._partitions, *self.join_keys)
+        return self.align(self._with_lane(df, lane))
+
+    def align(self, df: DataFrame) -> DataFrame:
+        """Shuffle rows to their lanes. The partitions are fixed, or small ones would be merged."""
+        return df.repartition(self._partitions, *self.join_keys)
 
     def copy(self, df: DataFrame) -> DataFrame:
         """Put each row in every lane of its key. The hint keeps the join inside the lanes."""

@@ -18,11 +18,13 @@ from feedsync.functions.notices import (
     role_entries,
     type_rank,
 )
+from feedsync.functions.text import is_valid_email
+from feedsync.operators.calendar import filter_posted_window
 from feedsync.operators.dedup import keep_last
 from feedsync.operators.joins import Lanes
-from feedsync.operators.reshape import prefix_columns, stringify
-from feedsync.plans.feed.entries import contact_entries, select_role, split_names
-from feedsync.plans.feed.search import filter_posted_window, flatten_address
+from feedsync.operators.reshape import prefix_columns, stringify, with_column_once
+from feedsync.plans.feed.entries import contact_entries, split_names
+from feedsync.plans.feed.search import flatten_address
 from feedsync.schemas import (
     MAPPED_FIELDS,
     NOTICE_FIELDS,
@@ -101,9 +103,12 @@ def _pair(flat: DataFrame, entries: DataFrame) -> DataFrame:
     work = F.greatest(rows, F.count("*"))
     lanes = Lanes(with_role_counts(flat), PAIRING_KEY, work, wide_rows=True)
     keys = lanes.join_keys
+    usable = entries.where(F.col("type").isin(ROLES) & is_valid_email("email"))
+    # The roles part only after the shuffle, so one scan and one exchange serve both joins.
+    copied = with_column_once(lanes.align(lanes.copy(usable)), "type", F.col("type"))
 
     def side(role: str) -> DataFrame:
-        of_role = split_names(lanes.copy(select_role(entries, role)))
+        of_role = split_names(copied.where(F.col("type") == role).drop("type"))
         return prefix_columns(of_role, f"{role}_", exclude=keys)
 
     return (

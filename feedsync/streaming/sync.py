@@ -2,11 +2,11 @@
 
 Contacts pair across all pages of a slice, and those pages can fall in different batches. So each
 batch adds its notices to a staging table beside the checkpoint, and is loaded together with the
-earlier notices of its days. Only the emails and numbers that the batch bears on are merged. The
-merges can be repeated and let the latest day win, so a late page corrects its day and a repeated
-batch changes nothing.
+earlier notices of its days that share a number or an email with it. The merges can be repeated and
+let the latest day win, so a late page corrects its day and a repeated batch changes nothing.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,8 @@ from feedsync.plans.load.crm import (
     merge_opportunities,
 )
 from feedsync.plans.load.opportunities import last_opportunities
-from feedsync.schemas import OPPORTUNITY_OBJECT_ID
-from feedsync.session import output_folder, together
+from feedsync.schemas import OPPORTUNITY_OBJECT_ID, PAIRING_KEY
+from feedsync.session import cached, output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES
 from feedsync.sources.pages import bad_pages, decoded_once
@@ -77,16 +77,16 @@ def _start(
     staged = AppendedTable(pages.sparkSession, f"{checkpoint}/staged_notices")
 
     def merge(arrived: DataFrame, earlier: DataFrame, is_first_batch: bool) -> None:
-        numbers = arrived.select("solicitation_number").distinct()
-        touched = arrived.unionByName(lookup_join(earlier, numbers, numbers.columns, "left_semi"))
-        people = daily_contacts(arrived.unionByName(earlier))
-        if not is_first_batch:
-            people = _listed_on(people, touched)
-        contacts = partial(merge_contacts, crm, people, "place", load_id)
-        if with_opportunities:
-            merge_opportunities(crm, last_opportunities(touched), load_id, contacts)
-        else:
-            contacts()
+        with ExitStack() as caches:
+            if is_first_batch:
+                touched, people = arrived, daily_contacts(arrived)
+            else:
+                touched, people = affected_by(arrived, earlier, caches)
+            contacts = partial(merge_contacts, crm, people, "place", load_id)
+            if with_opportunities:
+                merge_opportunities(crm, last_opportunities(touched), load_id, contacts)
+            else:
+                contacts()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with decoded_once(batch) as decoded:
@@ -101,12 +101,34 @@ def _start(
     return start_batches(pages, handle, f"{checkpoint}/progress", interval)
 
 
-def _listed_on(contacts: DataFrame, notices: DataFrame) -> DataFrame:
-    """The contacts whose email, in any case, is that of a primary on one of the notices."""
-    emails = notices.select(F.explode(role_emails("primary")).alias("email_address"))
-    listed = emails.select(CONTACTS.match_key()).distinct()
-    keyed = contacts.select("*", CONTACTS.match_key())
-    return lookup_join(keyed, listed, ["match_key"], "left_semi").drop("match_key")
+def affected_by(
+    arrived: DataFrame, earlier: DataFrame, caches: ExitStack
+) -> tuple[DataFrame, DataFrame]:
+    """The notices of the numbers that have arrived, and the contacts that they list as primaries.
+
+    Such a contact may come from another number that lists its email, so those are consulted too.
+    All other earlier notices are dropped before any aggregation. Each list of keys is counted into
+    a cache, so that Spark knows its size and shuffles no dropped notice while the list is small.
+    """
+
+    def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup_join(rows, keys, keys.columns, "left_semi")
+
+    def measured(keys: DataFrame) -> DataFrame:
+        keys = caches.enter_context(cached(keys.distinct()))
+        keys.count()
+        return keys
+
+    def listings(notices: DataFrame) -> DataFrame:
+        emails = notices.withColumn("email_address", F.explode(role_emails("primary")))
+        return emails.select(*PAIRING_KEY, CONTACTS.match_key())
+
+    touched = arrived.unionByName(among(earlier, measured(arrived.select("solicitation_number"))))
+    emails = measured(listings(touched).select("match_key"))
+    notices = arrived.unionByName(earlier)
+    groups = measured(among(listings(notices), emails).select(PAIRING_KEY))
+    contacts = daily_contacts(among(notices, groups)).select("*", CONTACTS.match_key())
+    return touched, among(contacts, emails).drop("match_key")
 
 
 def stream_sync_opportunities(

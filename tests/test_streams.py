@@ -1,6 +1,7 @@
 """Streams give the same result however rows are batched, also when a batch has to be repeated."""
 
 import random
+from contextlib import ExitStack
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedsync import jobs
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.tables import read_table
+from feedsync.streaming.sync import affected_by
 from tests.awkward import awkward_tables
-from tests.compare import STATEMENTS, assert_matches_statement, assert_same_rows, bag
-from tests.rows import land, page, raw_entry, raw_notice
+from tests.compare import (
+    STATEMENTS,
+    assert_matches_statement,
+    assert_same_rows,
+    bag,
+    planned,
+    settings,
+)
+from tests.rows import entry, frame, land, notice, page, raw_entry, raw_notice
 
 STREAMED = ["notices", "feed_pages", "contact_uploads", "opportunity_uploads"]
 ARRIVALS = 3
@@ -98,3 +107,24 @@ def test_a_late_page_rewrites_only_the_contacts_that_it_bears_on(spark, tmp_path
     jobs.stream_sync_contacts(spark, land(data_dir, feed_pages=[late]), str(out))
     written = spark.read.parquet(str(max(out.glob("crm_contacts/version=*"))))
     assert_same_rows(written.select("email_address", "department"), [("3@x.example", "new")])
+
+
+def test_a_batch_aggregates_only_the_earlier_notices_that_it_bears_on(spark):
+    others = [notice(i, f"S-{i}", entry(f"{i}@x.example")) for i in range(10, 200)]
+    shared = [
+        notice(1, "other", entry("A@x.example", "By Email")),
+        notice(2, "new", entry("b@x.example", "By Number")),
+    ]
+    earlier = frame(spark, "notices", others + shared)
+    arrived = frame(spark, "notices", [notice(500, "new", entry("a@x.example", "Arrived"))])
+    with ExitStack() as caches, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        touched, contacts = affected_by(arrived, earlier, caches)
+        assert "LeftSemi" in planned(contacts).rpartition("partial_min_by")[2]
+        assert_same_rows(touched.select("landing_id"), [(2,), (500,)])
+        assert_same_rows(contacts.select("last_name"), [("Email",), ("Number",), ("Arrived",)])
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    jobs.stream_agency_activity(spark, land(tmp_path, notices=[notice(1, "S-1")]), str(tmp_path))
+    assert "RocksDB" in (tmp_path / "agency_activity/_checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
