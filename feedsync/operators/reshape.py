@@ -90,12 +90,12 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 def changed_fields(
     df: DataFrame, old: str, new: str, fields: Sequence[str], carry: Sequence[str | Column]
 ) -> DataFrame:
-    """One row per field in which two struct columns differ; null equals only null."""
+    """One row per field in which two struct columns differ, as text; null equals only null."""
     comparisons = [
         F.struct(
             F.lit(name).alias("field_name"),
-            F.col(old)[name].alias("old_value"),
-            F.col(new)[name].alias("new_value"),
+            F.col(old)[name].cast("string").alias("old_value"),
+            F.col(new)[name].cast("string").alias("new_value"),
         )
         for name in fields
     ]

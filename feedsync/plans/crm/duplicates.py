@@ -11,7 +11,7 @@ from feedsync.plans.load.crm import CONTACTS, Crm
 from feedsync.schemas import CONTACT_FIELDS
 from feedsync.session import output_folder
 from feedsync.sinks.versioned import VersionedTable
-from feedsync.sources.tables import read_table
+from feedsync.sources.tables import contact_survivors, read_table
 
 _MIN_PHONE_DIGITS = 10
 
@@ -126,7 +126,7 @@ def merge_duplicate_contacts(
 ) -> DataFrame:
     """Merge the contacts that share an email, and move their opportunities to the survivor."""
     folder = output_folder(spark, output_dir)
-    survivor_map = VersionedTable(spark, f"{folder}/contact_survivors")
+    survivor_map = contact_survivors(spark, folder)
     return merge_contacts_by_email(Crm.at(spark, folder, data_dir), survivor_map)
 
 

@@ -1,6 +1,6 @@
 """The CRM's two tables, and the rules by which every kind of load merges rows into them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -16,8 +16,9 @@ from feedsync.operators.upsert import Upsert
 from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS
 from feedsync.session import materialized, together
 from feedsync.sinks.keyed import KeyedTable
+from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.catalog import require_field_ids
-from feedsync.sources.tables import crm_table, read_table, table_location
+from feedsync.sources.tables import contact_survivors, crm_table, read_table, table_location
 
 CONTACTS = Upsert(
     record_id="contact_id",
@@ -37,8 +38,11 @@ OPPORTUNITIES = Upsert(
 
 @dataclass(frozen=True)
 class Crm:
+    """The two tables, and the maps from contacts that merging has removed to their survivors."""
+
     contacts: KeyedTable
     opportunities: KeyedTable
+    survivor_maps: Sequence[VersionedTable] = ()
 
     @classmethod
     def at(
@@ -61,7 +65,8 @@ class Crm:
             initial = cache(partial(read_table, spark, data_dir, name)) if given else None
             return crm_table(spark, name, f"{folder}/{name}", initial, max_changes)
 
-        return cls(table("crm_contacts"), table("crm_opportunities"))
+        maps = [contact_survivors(spark, place) for place in {folder, data_dir or folder}]
+        return cls(table("crm_contacts"), table("crm_opportunities"), maps)
 
     def require_mapped_fields(self, descriptions: DataFrame, object_id: str) -> None:
         """Raise unless the opportunity object and both tables have a place for every field."""
@@ -90,8 +95,9 @@ def winning_contacts(rows: DataFrame, place: str) -> DataFrame:
 def merge_contacts(crm: Crm, rows: DataFrame, place: str, load_id: str) -> DataFrame:
     """Write the contact table with the winners among the rows merged in, and return it."""
     stored, winners = crm.contacts.read(), winning_contacts(rows, place)
-    # Opportunities still point to deleted contacts, whose ids must not be given to new people.
-    users = [stored, crm.opportunities.read()]
+    # Links and survivor maps still name deleted contacts, whose ids must not go to new people.
+    removed = [table.read() for table in crm.survivor_maps if table.exists()]
+    users = [stored, crm.opportunities.read(), *removed]
     return crm.contacts.upsert(_records_to_write(CONTACTS, stored, winners, users, load_id))
 
 

@@ -2,16 +2,17 @@
 
 The queues repeat a buyer on every day with a notice, and a procurement at every stage. An import
 keeps one row per key, so only that row has to be sent, and not even that if the CRM holds its
-values or newer ones. Sending these bodies leaves the same field values as importing the queue.
+values or newer ones. Sending these bodies leaves the same values and links as importing the queue.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsync.operators.reshape import require_columns
 from feedsync.operators.upsert import Upsert
-from feedsync.plans.load.crm import CONTACTS, OPPORTUNITIES, winning_contacts
+from feedsync.plans.load.crm import CONTACTS, OPPORTUNITIES, link_contacts, winning_contacts
 from feedsync.plans.load.imports import last_uploads
 from feedsync.schemas import (
     CONTACT_FIELDS,
@@ -32,11 +33,15 @@ def changed_contacts(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     return _worth_sending(CONTACTS, stored, winners)
 
 
-def changed_opportunities(uploads: DataFrame, stored: DataFrame) -> DataFrame:
-    """The same for opportunities. Secondary contacts go along, but are not stored or compared."""
+def changed_opportunities(uploads: DataFrame, stored: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The same for opportunities, whose link to a contact is one of the values that an import sets.
+
+    Secondary contacts go along, but are not stored or compared.
+    """
     require_columns(uploads, OPPORTUNITY_FIELDS, "the opportunity queue")
     winners = last_uploads(uploads.dropna(subset=["solicitation_number"]), OPPORTUNITY_FIELDS)
-    return _worth_sending(OPPORTUNITIES, stored, winners, *SECONDARY_FIELDS)
+    with_links = replace(OPPORTUNITIES, fields=[*OPPORTUNITIES.fields, "contact_id"])
+    return _worth_sending(with_links, stored, link_contacts(winners, contacts), *SECONDARY_FIELDS)
 
 
 def _worth_sending(rule: Upsert, stored: DataFrame, winners: DataFrame, *carry: str) -> DataFrame:
@@ -65,7 +70,7 @@ def export_changed_opportunities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Write only the queued opportunities that would change the CRM, and read them back."""
-    tables = read_tables(spark, data_dir, "opportunity_uploads", "crm_opportunities")
-    changed = changed_opportunities(*tables)
+    names = "opportunity_uploads", "crm_opportunities", "crm_contacts"
+    changed = changed_opportunities(*read_tables(spark, data_dir, *names))
     location = f"{output_folder(spark, output_dir)}/changed_opportunity_payloads"
     return _replace_bodies(changed, location, OPPORTUNITY_PAYLOAD_KEYS, batch_size)

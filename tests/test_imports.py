@@ -185,3 +185,34 @@ def test_after_an_import_no_change_is_left_to_send(spark, tmp_path, records):
     assert not export(spark, data_dir, data_dir).isEmpty()
     getattr(jobs, f"import_{records}")(spark, data_dir, data_dir)
     assert export(spark, data_dir, data_dir).isEmpty()
+
+
+def test_importing_only_the_changes_leaves_the_same_fields_and_links(spark, tmp_path):
+    def fields(number):
+        return {"solicitation_number": number, "primary_email": "a@x.example"}
+
+    queue = [upload(i, **fields(number)) for i, number in enumerate(["same", "stale", "unlinked"])]
+    crm = {
+        "crm_contacts": [{"contact_id": 1, "email_address": "A@x.example"}],
+        "crm_opportunities": [
+            {"record_id": 1, "contact_id": 1, "posted_day": DAY, **fields("same")},
+            {"record_id": 2, "contact_id": 9, "posted_day": DAY, **fields("stale")},
+            {"record_id": 3, "contact_id": None, "posted_day": DAY, **fields("unlinked")},
+        ],
+    }
+    whole = land(tmp_path / "whole", opportunity_uploads=queue, **crm)
+    sent = jobs.export_changed_opportunities(spark, whole).collect()
+    assert sorted(row.solicitation_number for row in sent) == ["stale", "unlinked"]
+    requeued = [upload(i, **row.asDict()) for i, row in enumerate(sent)]
+    changes = land(tmp_path / "changes", opportunity_uploads=requeued, **crm)
+    assert_same_rows(*(jobs.import_opportunities(spark, d).drop("action") for d in (changes, whole)))
+
+
+def test_the_id_of_a_merged_contact_is_not_issued_again(spark, tmp_path):
+    twins = [{"contact_id": i, "email_address": "a@x.example"} for i in (1, 100_000)]
+    queue = [upload(1, email_address="new@x.example")]
+    data_dir = land(tmp_path, crm_contacts=twins, contact_uploads=queue)
+    jobs.merge_duplicate_contacts(spark, data_dir, data_dir)
+    jobs.import_contacts(spark, data_dir, data_dir)
+    stored = Crm.at(spark, data_dir).contacts.read().where("email_address = 'new@x.example'")
+    assert stored.first().contact_id > 100_000
