@@ -16,8 +16,8 @@ from pyspark.sql import SparkSession
 
 from feedsync import jobs
 from feedsync.errors import InputError
+from feedsync.functions.dates import window_day
 from feedsync.plans.feed.ingest import ingest_pages
-from feedsync.plans.feed.search import filter_posted_window
 from feedsync.plans.load.backfill import DAYS_PER_STEP, Ledger, backfill
 from feedsync.plans.load.crm import Crm
 from feedsync.plans.load.sync import sync_day
@@ -27,11 +27,14 @@ from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.daily import DayTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
 from feedsync.sources.pages import PAGE_FORMATS, read_pages, stream_pages
-from feedsync.sources.tables import crm_table, read_location
+from feedsync.sources.tables import contact_survivors, crm_table, read_location
 from feedsync.streaming.sync import start_sync
 
 log = logging.getLogger("feedsync")
 
+# The jobs' defaults for these fit the sample tables, so a command has to state its own.
+_REQUIRED_DAYS = {"run_date", "campaign_date", "train_before", "posted_from", "posted_to"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -46,9 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    pages = read_pages(spark, args.pages, args.page_format)
     ingest_pages(
-        filter_posted_window(pages, args.first_day, args.last_day),
+        read_pages(spark, args.pages, args.page_format, args.first_day, args.last_day),
         DayTable(spark, args.notices),
         DayTable(spark, args.quarantine),
         args.strict,
@@ -56,20 +58,22 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    day = window_day(args.run_date)
     sync_day(
-        read_pages(spark, args.pages, args.page_format),
+        read_pages(spark, args.pages, args.page_format, day, day),
         read_location(spark, args.descriptions, "object_descriptions"),
         _crm(spark, args),
         DayTable(spark, args.quarantine),
         args.run_date,
         args.export_dir,
         args.object_id,
+        args.strict,
     )
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill(
-        read_pages(spark, args.pages, args.page_format),
+        read_pages(spark, args.pages, args.page_format, args.first_day, args.last_day),
         read_location(spark, args.descriptions, "object_descriptions"),
         _crm(spark, args),
         DayTable(spark, args.quarantine),
@@ -78,6 +82,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         args.last_day,
         args.object_id,
         args.days_per_step,
+        args.strict,
     )
 
 
@@ -104,6 +109,7 @@ def _crm(spark: SparkSession, args: argparse.Namespace, usual_max_changes: int =
     return Crm(
         table("crm_contacts", args.contacts, args.initial_contacts),
         table("crm_opportunities", args.opportunities, args.initial_opportunities),
+        [contact_survivors(spark, args.contacts.rstrip("/").rpartition("/")[0] or ".")],
     )
 
 
@@ -163,6 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     catch_up = command("backfill", _backfill, "load a range of days", pages, crm, days)
     catch_up.add_argument("--ledger", required=True, help="where the counts per day go")
     catch_up.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP)
+    for load in (sync, catch_up):
+        load.add_argument("--strict", action="store_true", help="load no day that has a bad page")
 
     stream = command("stream", _stream, "load pages as they land", pages, crm)
     stream.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
@@ -190,5 +198,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             reading = {"nargs": "+"}
         else:
             reading = {"type": date.fromisoformat if kind is date else kind}
-        flag = "--" + option.name.replace("_", "-")
-        parser.add_argument(flag, default=option.default, help="default: %(default)s", **reading)
+        if option.name in _REQUIRED_DAYS:
+            reading["required"] = True
+        else:
+            reading |= {"default": option.default, "help": "default: %(default)s"}
+        parser.add_argument("--" + option.name.replace("_", "-"), **reading)

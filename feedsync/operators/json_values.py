@@ -16,6 +16,11 @@ JSON_OBJECT = "map<string, variant>"
 # Spark's parser accepts no deeper nesting.
 _MAX_DEPTH = 1000
 
+# The numbers that a variant would round to a double: integers beyond 38 digits, and any others that
+# are as long or have an exponent.
+LONG_INTEGER = r"-?[1-9]\d{38,}+"
+INEXACT_NUMBER = r"-?(?=[\d.]{39}|[\d.]++[eE])(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,12 +35,16 @@ def with_typed_json(df: DataFrame, text: str, name: str, fields: str) -> DataFra
     more than twice as fast as ``with_parsed_json``, which can then see to the remaining texts.
     """
     checksum = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}'))
+    # A text could close the list and open its key again, so a seal comes before it as well.
+    seal = F.concat(F.lit('{"_checksum":"'), checksum, F.lit('"}'))
+    sealed = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     schema = f"list array<struct<{fields}, _checksum string>>, _misfit string"
     parsed = with_column_once(df, name, F.from_json(sealed, schema, _STRICT))
     listed = F.col(name)["list"]
-    fits = F.col(name)["_misfit"].isNull() & (F.get(listed, 1)["_checksum"] == checksum)
-    return parsed.withColumn(name, F.when(fits, F.get(listed, 0).dropFields("_checksum")))
+    before, after = (F.get(listed, place)["_checksum"] for place in (0, 2))
+    whole = (F.size(listed) == 3) & (before == after) & (after == checksum)
+    fits = F.col(name)["_misfit"].isNull() & whole
+    return parsed.withColumn(name, F.when(fits, F.get(listed, 1).dropFields("_checksum")))
 
 
 def with_parsed_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
@@ -51,6 +60,16 @@ def with_parsed_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
     return with_column_once(df, name, sealed).withColumn(name, value)
 
 
+def quote_numbers(text: Column, numbers: str, mark: str = "") -> Column:
+    """JSON text in which the values that match ``numbers`` are strings that start with ``mark``.
+
+    They then keep their spelling through the parser. A malformed text stays malformed.
+    """
+    value = rf"{numbers}(?=\s*+[,\]}}])"
+    anything_else = rf'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{value})[\d-][\d.eE+-]*+'
+    return F.regexp_replace(text, rf"\G((?:{anything_else})*+)({value})", f'$1"{mark}$2"')
+
+
 def json_leaves(value: Column) -> Column:
     """The values in a JSON object that are not objects, as (dotted path, value) structs.
 

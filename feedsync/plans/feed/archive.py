@@ -6,32 +6,57 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedsync.operators.calendar import days_in, filter_posted_window
 from feedsync.operators.ids import first_free_id
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.ordering import number_rows
-from feedsync.plans.feed.search import filter_posted_window
 from feedsync.schemas import SLICE, TABLE_SCHEMAS
-from feedsync.session import materialized, output_folder
+from feedsync.session import materialized, output_folder, together
 from feedsync.sinks.daily import DayTable
-from feedsync.sources.pages import decode_pages, page_notices
+from feedsync.sources.pages import bad_pages, decoded_table
 from feedsync.sources.tables import archived_pages, read_tables
 
 _PAGE = [*SLICE, "page_id"]
+_ADDED_SCHEMA = f"{TABLE_SCHEMAS['notices']}, page_id bigint, pos int"
 
 
-def archive_pages(notices: DataFrame, pages: DataFrame, additions: DayTable) -> DataFrame:
+def unarchived_pages(pages: DataFrame, additions: DayTable) -> DataFrame:
+    """The pages of which ``additions`` holds no notice.
+
+    They are found by their keys, so bodies are read only for their days, and are not shuffled
+    while those keys are few.
+    """
+    if not additions.folders(pages):
+        return pages
+    known = additions.read(StructType.fromDDL(_ADDED_SCHEMA), days=pages).select(_PAGE).distinct()
+    new = materialized(pages.select(_PAGE).join(known, _PAGE, "left_anti"))
+    return pages.where(F.col("posted_day").isin(days_in(new))).join(new, _PAGE, "left_semi")
+
+
+def archive_pages(
+    notices: DataFrame, pages: DataFrame, additions: DayTable, quarantine: DayTable
+) -> DataFrame:
     """Add the notices of the pages that ``additions`` lacks, and return all that it then holds.
 
-    They get landing ids that neither table has, rising in the feed's order within each slice. A
-    row keeps its ``page_id`` and ``pos``, so running again adds only what has landed since and
-    changes no id. A bad page adds nothing; it is the loads that quarantine it.
+    They get landing ids that neither table has, rising in the feed's order within each slice. To
+    keep that order, the notices that follow a late page in its slice get new ids too. A row keeps
+    its ``page_id`` and ``pos``, so running again adds only what has landed or been repaired since.
     """
-    schema = StructType.fromDDL(f"{TABLE_SCHEMAS['notices']}, page_id bigint, pos int")
-    known_pages = additions.read(schema, days=pages).select(_PAGE).distinct()
-    arrived = materialized(page_notices(decode_pages(pages.join(known_pages, _PAGE, "left_anti"))))
+    schema = StructType.fromDDL(_ADDED_SCHEMA)
+    decoded = decoded_table(unarchived_pages(pages, additions))
+    arrived, stored = decoded.notices, additions.read(schema, days=decoded.notices)
+    first_new = arrived.groupBy(*SLICE).agg(F.min("page_id").alias("first_new"))
+    follows = F.coalesce(F.col("page_id") > F.col("first_new"), F.lit(False))
+    stored = lookup_join(stored, first_new, SLICE)
+    moving = arrived.unionByName(stored.where(follows).select(arrived.columns))
+
     ids = notices.select("landing_id").union(additions.read(schema).select("landing_id"))
-    numbered = _with_landing_ids(arrived, first_free_id(ids, arrived)).select(schema.names)
-    additions.replace(numbered.union(additions.read(schema, days=arrived)), days=arrived)
+    numbered = _with_landing_ids(moving, first_free_id(ids, moving)).select(schema.names)
+    rows = numbered.union(stored.where(~follows).select(schema.names))
+    together(
+        lambda: additions.replace(rows, days=arrived),
+        lambda: quarantine.replace(bad_pages(decoded.pages), days=pages),
+    )
     return additions.read(schema)
 
 
@@ -53,7 +78,12 @@ def archive_feed_pages(
     last_day: date | None = None,
 ) -> DataFrame:
     """Add the notices of new pages to the archive under unused ids, and list those added."""
-    additions = archived_pages(spark, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
     notices, pages = read_tables(spark, data_dir, "notices", "feed_pages")
-    added = archive_pages(notices, filter_posted_window(pages, first_day, last_day), additions)
+    added = archive_pages(
+        notices,
+        filter_posted_window(pages, first_day, last_day),
+        archived_pages(spark, folder),
+        DayTable(spark, f"{folder}/bad_pages"),
+    )
     return added.select("landing_id", "page_id", "pos", *SLICE, "solicitation_number", "title")

@@ -1,25 +1,33 @@
 """Every value of the raw notices under a dotted name, including those outside the fixed schema."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.operators.json_values import json_kind, json_leaves
+from feedsync.operators.json_values import INEXACT_NUMBER, json_kind, json_leaves, quote_numbers
 from feedsync.sources.pages import parse_pages
 from feedsync.sources.tables import read_table
 
 
 def flatten_notices(pages: DataFrame) -> DataFrame:
     """One row per notice and value, through objects of any depth. An array gives its length."""
+    mark = f"number-{uuid.uuid4().hex}:"
     leaves = (
-        parse_pages(pages)
+        parse_pages(pages.withColumn("body", quote_numbers(F.col("body"), INEXACT_NUMBER, mark)))
         .select("page_id", F.posexplode("notices").alias("pos", "notice"))
         .select("page_id", "pos", F.inline(json_leaves(F.col("notice"))))
-        .withColumnRenamed("key", "field_path")
         .withColumn("kind", json_kind("value"))
+        .withColumn("text", F.when(F.col("kind") != "array", F.col("value").cast("string")))
+    )
+    return leaves.select(
+        "page_id",
+        "pos",
+        F.col("key").alias("field_path"),
+        F.when(F.col("text").startswith(mark), "number").otherwise(F.col("kind")).alias("kind"),
+        F.replace("text", F.lit(mark)).alias("field_value"),
+        F.array_size(F.col("value").try_cast("array<variant>")).alias("elements"),
     )
-    text = F.when(F.col("kind") != "array", F.col("value").cast("string"))
-    length = F.array_size(F.col("value").try_cast("array<variant>"))
-    return leaves.withColumns({"field_value": text, "elements": length}).drop("value")
 
 
 def flatten_page_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from feedsync.functions.notices import is_ranked, type_rank
 from feedsync.operators.ordering import number_rows
 from feedsync.operators.reshape import union_by_name
+from feedsync.plans.feed.archive import unarchived_pages
 from feedsync.schemas import SLICE
 from feedsync.session import materialized
 from feedsync.sources.pages import decode_pages, page_notices
-from feedsync.sources.tables import read_tables
+from feedsync.sources.tables import archived_pages, read_tables
 
 _FIELDS = ["solicitation_number", "title", "active", "ui_link"]
 
@@ -45,4 +46,5 @@ def feed_history(notices: DataFrame, pages: DataFrame) -> DataFrame:
 
 def union_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack archived and newly landed notices in the order in which each day is loaded."""
-    return feed_history(*read_tables(spark, data_dir, "notices", "feed_pages"))
+    notices, pages = read_tables(spark, data_dir, "notices", "feed_pages")
+    return feed_history(notices, unarchived_pages(pages, archived_pages(spark, data_dir)))

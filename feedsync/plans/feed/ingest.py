@@ -8,7 +8,7 @@ from feedsync.plans.feed.search import flatten_address
 from feedsync.schemas import NOTICE_FIELDS, SLICE
 from feedsync.session import output_folder, together
 from feedsync.sinks.daily import DayTable
-from feedsync.sources.pages import bad_pages, decoded_once, require_good_pages
+from feedsync.sources.pages import bad_pages, decoded_table, require_good_pages
 from feedsync.sources.tables import read_table
 
 
@@ -25,13 +25,13 @@ def ingest_pages(
 
     Bad pages go to the quarantine. In strict mode one of them stops the job before any write.
     """
-    with decoded_once(pages) as decoded:
-        if strict:
-            require_good_pages(decoded.pages)
-        together(
-            lambda: notice_table.replace(decoded.notices, days=decoded.pages),
-            lambda: quarantine.replace(bad_pages(decoded.pages), days=decoded.pages),
-        )
+    decoded = decoded_table(pages)
+    if strict:
+        require_good_pages(decoded.pages)
+    together(
+        lambda: notice_table.replace(decoded.notices, days=decoded.pages),
+        lambda: quarantine.replace(bad_pages(decoded.pages), days=decoded.pages),
+    )
     return notice_table.read(decoded.notices.schema)
 
 

@@ -2,24 +2,25 @@
 
 The merges let the latest day win, so a month of days can be loaded in one pass and end as a run per
 day would. A longer range goes in such steps, which bounds what is cached and what a stop can lose.
-Each step ends by writing the ledger, and a restart skips the days that the ledger shows done.
+Each step ends by writing the ledger, and a restart skips the days whose pages have not changed.
 """
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedsync.errors import InputError
-from feedsync.operators.reshape import empty_frame, union_by_name
-from feedsync.operators.upsert import Upsert, action_of
-from feedsync.plans.feed.search import filter_posted_window
+from feedsync.operators.calendar import filter_posted_window
+from feedsync.operators.reshape import conform_schema, empty_frame, union_by_name
+from feedsync.operators.upsert import action_of
+from feedsync.plans.feed.gate import judged_pages, require_no_stops, stopped_days
 from feedsync.plans.load.crm import CONTACTS, OPPORTUNITIES, Crm
 from feedsync.plans.load.sync import Load, load_days
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID
-from feedsync.session import output_folder
+from feedsync.session import output_folder, together
 from feedsync.sinks.daily import DayTable
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.pages import page_counts
@@ -35,69 +36,92 @@ _LOAD_ID = "backfill"
 # What a day's own pages decide, and what loading any other day can change.
 _SENT = ["good_pages", "bad_pages", "opportunities_sent", "contacts_sent"]
 _STANDING = ["contacts_inserted", "opportunities_inserted", "contacts_held", "opportunities_held"]
-_LEDGER_SCHEMA = "posted_day date, " + ", ".join(f"{name} bigint" for name in _SENT + _STANDING)
+_LEDGER_SCHEMA = "posted_day date, fingerprint string, " + ", ".join(
+    f"{name} bigint" for name in _SENT + _STANDING
+)
+_KEY_SCHEMA = "posted_day date, match_key string, is_contact boolean"
+
+
+def day_fingerprints(pages: DataFrame) -> dict[date, str]:
+    """For each day, a value that changes whenever a page lands, goes or is replaced."""
+    page_hash = F.xxhash64("page_id", "ptype", "fetched_at", "body").cast("decimal(28, 0)")
+    return dict(pages.groupBy("posted_day").agg(F.sum(page_hash).cast("string")).collect())
 
 
 class Ledger:
     """The counts per day of all backfills into one CRM, in whatever ranges and order they ran.
 
-    Beside the counts it keeps the first day that sent each inserted record, so that a day which is
-    loaded late takes over the insertions that would have been its own.
+    Beside the counts it keeps the days that sent each inserted record, so that a day which is
+    loaded late takes over the insertions that would have been its own. What is inserted and held
+    is counted once, at the end of a run; after a stopped run those counts are null.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._counts = VersionedTable(spark, location)
-        self._first_days = VersionedTable(spark, f"{location}/first_days")
+        self._inserted_keys = DayTable(spark, f"{location}/inserted_keys")
 
     def read(self) -> DataFrame:
+        return self._entries().drop("fingerprint")
+
+    def pending_days(self, pages: DataFrame, strict: bool = False) -> dict[date, str]:
+        """The fingerprints of the days whose pages are not those that were loaded.
+
+        If ``strict``, a day that was loaded in spite of bad pages is pending too.
+        """
+        entries = self._entries().collect() if self._counts.exists() else []
+        done = {(e.posted_day, e.fingerprint) for e in entries if not (strict and e.bad_pages)}
+        return dict(sorted(day_fingerprints(pages).items() - done))
+
+    def record(self, load: Load, fingerprints: dict[date, str], ends_run: bool) -> None:
+        """Enter the days of a load. The counts are written last, since they mark the days done."""
+        days = list(fingerprints)
+        self._inserted_keys.replace(_inserted_keys(load), days)
+        tallies = [
+            self._entries().where(~F.col("posted_day").isin(days)).drop(*_STANDING),
+            load.pages.groupBy("posted_day").agg(*page_counts()),
+            load.sent_numbers.select("posted_day", "opportunities_sent"),
+            _tally(load.sent_contacts, "contacts_sent"),
+            *(self._standing(load) if ends_run else []),
+        ]
+        counted = _SENT + _STANDING if ends_run else _SENT
+        loaded = F.map_from_arrays(F.lit(days), F.lit(list(fingerprints.values())))
+        totals = union_by_name(tallies).groupBy("posted_day").agg(
+            F.coalesce(loaded[F.col("posted_day")], F.max("fingerprint")).alias("fingerprint"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted],
+        )
+        self._counts.write(conform_schema(totals.dropna(), StructType.fromDDL(_LEDGER_SCHEMA)))
+
+    def _entries(self) -> DataFrame:
         if self._counts.exists():
-            return self._counts.read()
+            return self._counts.read(_LEDGER_SCHEMA)
         return empty_frame(self._counts.spark, _LEDGER_SCHEMA)
 
-    def pending_days(self, pages: DataFrame) -> list[date]:
-        """The days that were never loaded, or for which pages have landed since."""
-        loaded = {row.posted_day: row.good_pages + row.bad_pages for row in self.read().collect()}
-        landed = pages.groupBy("posted_day").count().collect()
-        return sorted(day for day, count in landed if loaded.get(day) != count)
+    def _standing(self, load: Load) -> list[DataFrame]:
+        keys = self._inserted_keys.read(StructType.fromDDL(_KEY_SCHEMA))
+        firsts = keys.groupBy("is_contact", "match_key").agg(F.min("posted_day").alias("posted_day"))
+        is_contact = F.col("is_contact").cast("int")
+        inserted = {"contacts_inserted": is_contact, "opportunities_inserted": 1 - is_contact}
+        return [
+            firsts.withColumns(inserted).select("posted_day", *inserted),
+            _tally(load.contacts, "contacts_held"),
+            _tally(load.opportunities, "opportunities_held"),
+        ]
 
-    def record(self, load: Load, days: Sequence[date]) -> None:
-        """Enter the days of a load. The counts are written last, since they mark the days done."""
 
-        def tally(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select("posted_day", F.lit(1).alias(name))
-
-        inserted = self._first_days.write(self._first_days_after(load))
-        other_days = self.read().where(~F.col("posted_day").isin(*days))
-        tallies = union_by_name(
-            [
-                other_days.drop(*_STANDING),
-                load.pages.groupBy("posted_day").agg(*page_counts()),
-                load.sent_numbers.select("posted_day", "opportunities_sent"),
-                tally(load.sent_contacts, "contacts_sent"),
-                tally(inserted.where(F.col("is_contact")), "contacts_inserted"),
-                tally(inserted.where(~F.col("is_contact")), "opportunities_inserted"),
-                tally(load.contacts, "contacts_held"),
-                tally(load.opportunities, "opportunities_held"),
-            ]
-        )
-        sums = [F.sum(name).cast("long").alias(name) for name in _SENT + _STANDING]
-        totals = tallies.groupBy("posted_day").agg(*sums).fillna(0)
-        self._counts.write(totals.where(F.col("good_pages") + F.col("bad_pages") > 0))
-
-    def _first_days_after(self, load: Load) -> DataFrame:
-        def first_sent(rule: Upsert, sent: DataFrame, stored: DataFrame) -> DataFrame:
-            inserted = stored.where(action_of(_LOAD_ID) == "inserted").select(rule.match_key())
-            first_days = sent.groupBy(rule.match_key()).agg(first_day)
-            new = first_days.join(inserted, "match_key", "left_semi")
-            return new.withColumn("is_contact", F.lit(rule is CONTACTS))
-
-        first_day = F.min("posted_day").alias("posted_day")
-        emails = first_sent(CONTACTS, load.sent_contacts, load.contacts)
-        numbers = first_sent(OPPORTUNITIES, load.sent_numbers, load.opportunities)
-        if not self._first_days.exists():
-            return emails.union(numbers)
-        known = union_by_name([emails, numbers, self._first_days.read()])
-        return known.groupBy("is_contact", "match_key").agg(first_day)
+def _tally(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("posted_day", F.lit(1).alias(name))
+
+
+def _inserted_keys(load: Load) -> DataFrame:
+    """What each day of the load sent to records that a backfill has inserted."""
+
+    def keys(contacts: DataFrame, opportunities: DataFrame, *more: str | Column) -> DataFrame:
+        emails = contacts.select(*more, CONTACTS.match_key(), F.lit(True).alias("is_contact"))
+        return emails.union(opportunities.select(*more, OPPORTUNITIES.match_key(), F.lit(False)))
+
+    stored = keys(load.contacts, load.opportunities, action_of(_LOAD_ID).alias("action"))
+    sent = keys(load.sent_contacts, load.sent_numbers, "posted_day")
+    return sent.join(stored.where("action = 'inserted'").drop("action"), ["match_key", "is_contact"])
 
 
 def backfill(
@@ -110,17 +134,29 @@ def backfill(
     last_day: date | None = None,
     object_id: str = OPPORTUNITY_OBJECT_ID,
     days_per_step: int = DAYS_PER_STEP,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load the pending days of a range, by default of all that have landed; return the ledger."""
+    """Load the pending days of a range, by default of all that have landed; return the ledger.
+
+    If ``strict``, a day with a bad page of a loaded type is left out. The run then loads the other
+    days and ends with an error that names those pages.
+    """
     if days_per_step < 1:
         raise InputError(f"a step must hold at least one day, not {days_per_step}")
-    crm.require_mapped_fields(descriptions, object_id)
-    pending = ledger.pending_days(filter_posted_window(pages, first_day, last_day))
-    for start in range(0, len(pending), days_per_step):
-        days = pending[start : start + days_per_step]
+    pages = filter_posted_window(pages, first_day, last_day)
+    _, pending = together(
+        lambda: crm.require_mapped_fields(descriptions, object_id),
+        lambda: ledger.pending_days(pages, strict),
+    )
+    due = pages.where(F.col("posted_day").isin(*pending))
+    stops = stopped_days(judged_pages(due)) if strict else {}
+    open_days = [day for day in pending if day not in stops]
+    for start in range(0, len(open_days), days_per_step):
+        days = open_days[start : start + days_per_step]
         with load_days(pages, days, crm, quarantine, _LOAD_ID) as load:
-            ledger.record(load, days)
+            ledger.record(load, {day: pending[day] for day in days}, days[-1] == open_days[-1])
         log.info("backfill: loaded %d days from %s to %s", len(days), days[0], days[-1])
+    require_no_stops(stops)
     return ledger.read()
 
 
@@ -131,15 +167,18 @@ def backfill_sync(
     first_day: date | None = None,
     last_day: date | None = None,
     days_per_step: int = DAYS_PER_STEP,
+    strict: bool = False,
+    max_changes: int = 0,
 ) -> DataFrame:
     """Catch up on all landed days, and list what each day sent and changed."""
     folder = output_folder(spark, output_dir)
     return backfill(
         *read_tables(spark, data_dir, "feed_pages", "object_descriptions"),
-        Crm.at(spark, folder, data_dir),
+        Crm.at(spark, folder, data_dir, max_changes),
         DayTable(spark, f"{folder}/bad_pages"),
         Ledger(spark, f"{folder}/ledger"),
         first_day,
         last_day,
         days_per_step=days_per_step,
+        strict=strict,
     )

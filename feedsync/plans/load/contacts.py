@@ -6,15 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.functions.notices import is_pairable, type_rank
+from feedsync.operators.calendar import filter_posted_window
 from feedsync.operators.dedup import keep_first
 from feedsync.operators.joins import lookup_join
 from feedsync.plans.feed.entries import contact_entries, select_role, split_names
-from feedsync.plans.feed.search import filter_posted_window, flatten_address
+from feedsync.plans.feed.search import flatten_address
 from feedsync.schemas import CONTACT_FIELDS, PAIRING_KEY
 from feedsync.session import output_folder
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.tables import read_table
 
+# The notice columns that contacts are made from.
+CONTACT_SOURCES = (
+    "solicitation_number",
+    "active",
+    "department",
+    "sub_tier",
+    "office_address",
+    "point_of_contact",
+)
+
 _CRM_NAMES = {
     "email": "email_address",
     "phone": "business_phone",

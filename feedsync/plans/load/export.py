@@ -1,23 +1,24 @@
 """Request bodies for the CRM's bulk import, from the upload queues or straight from pages."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.functions.notices import type_rank
+from feedsync.operators.calendar import filter_posted_window
 from feedsync.operators.reshape import require_columns
+from feedsync.plans.feed.gate import require_no_stops, stopped_days
 from feedsync.plans.feed.ingest import loadable_notices
-from feedsync.plans.feed.search import filter_posted_window
-from feedsync.plans.load.contacts import daily_contacts
+from feedsync.plans.load.contacts import CONTACT_SOURCES, daily_contacts
 from feedsync.plans.load.opportunities import PLACE, pair_opportunities
 from feedsync.schemas import CONTACT_PAYLOAD_KEYS, OPPORTUNITY_PAYLOAD_KEYS
-from feedsync.session import cached, output_folder, together
-from feedsync.sinks.daily import Days
+from feedsync.session import output_folder, together
+from feedsync.sinks.daily import Days, DayTable
 from feedsync.sinks.payloads import BATCH_SIZE, read_bulk_batches, write_bulk_batches
-from feedsync.sources.pages import decode_pages, page_notices
+from feedsync.sources.pages import NOTICE_COLUMNS, bad_pages, decoded_table
 from feedsync.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -44,25 +45,46 @@ def _export(
     what: str, uploads: DataFrame, location: str, keys: Mapping[str, str], days: Days, size: int
 ) -> int:
     records = uploads.select("upload_id", "posted_day", *keys).distinct()
-    folder, sent = together(
-        lambda: write_bulk_batches(records, location, keys, ["upload_id"], days, size),
-        uploads.select("upload_id").distinct().count,
-    )
-    log.info("%d %s sent to %s", sent, what, folder)
+    sent = write_bulk_batches(records, location, keys, ["upload_id"], days, size)
+    log.info("%d %s sent to %s", sent, what, location)
     return sent
 
 
 def send_contacts(contacts: DataFrame, location: str, days: Days) -> None:
     """Write ``daily_contacts`` in the order of their opportunities."""
-    folder = write_bulk_batches(contacts, location, CONTACT_PAYLOAD_KEYS, ["place"], days)
-    log.info("contact payloads written to %s", folder)
+    sent = write_bulk_batches(contacts, location, CONTACT_PAYLOAD_KEYS, ["place"], days)
+    log.info("%d contacts sent to %s", sent, location)
 
 
 def send_opportunities(notices: DataFrame, location: str, days: Days) -> None:
     """Write all opportunities of the notices, by type and then in the feed's order."""
     opportunities, order = pair_opportunities(notices), [type_rank(), *PLACE]
-    folder = write_bulk_batches(opportunities, location, OPPORTUNITY_PAYLOAD_KEYS, order, days)
-    log.info("opportunity payloads written to %s", folder)
+    sent = write_bulk_batches(opportunities, location, OPPORTUNITY_PAYLOAD_KEYS, order, days)
+    log.info("%d opportunities sent to %s", sent, location)
+
+
+def export_pages(
+    pages: DataFrame,
+    columns: Sequence[str],
+    send: Callable[[DataFrame, Days], None],
+    quarantine: DayTable,
+    strict: bool = False,
+) -> None:
+    """Decode the columns that ``send`` needs, give it the notices and days, and quarantine the rest.
+
+    If ``strict``, a day with a bad page of a loaded type is left out. The other days are sent, and
+    an error then names those pages.
+    """
+    decoded = decoded_table(pages, columns)
+    stops = stopped_days(decoded.pages) if strict else {}
+    is_open = ~F.col("posted_day").isin(*stops)
+    days = decoded.pages.where(is_open)
+    if not (stops and days.isEmpty()):
+        together(
+            lambda: send(loadable_notices(decoded.notices.where(is_open)), days),
+            lambda: quarantine.replace(bad_pages(decoded.pages), decoded.pages),
+        )
+    require_no_stops(stops)
 
 
 def export_contact_payloads(
@@ -89,12 +111,18 @@ def export_page_contacts(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the contacts that each landed day sends, for a CRM that does its own merging."""
-    location = f"{output_folder(spark, output_dir)}/page_contact_payloads"
-    pages = filter_posted_window(read_table(spark, data_dir, "feed_pages"), first_day, last_day)
-    with cached(loadable_notices(page_notices(decode_pages(pages)))) as notices:
-        send_contacts(daily_contacts(notices), location, days=pages)
+    folder = output_folder(spark, output_dir)
+    location = f"{folder}/page_contact_payloads"
+    export_pages(
+        filter_posted_window(read_table(spark, data_dir, "feed_pages"), first_day, last_day),
+        CONTACT_SOURCES,
+        lambda notices, days: send_contacts(daily_contacts(notices), location, days),
+        DayTable(spark, f"{folder}/bad_pages"),
+        strict,
+    )
     return read_bulk_batches(spark, location, CONTACT_PAYLOAD_KEYS).drop("batch")
 
 
@@ -104,10 +132,16 @@ def export_page_opportunities(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the opportunities that each landed day sends, secondary contacts included."""
-    location = f"{output_folder(spark, output_dir)}/page_opportunity_payloads"
-    pages = filter_posted_window(read_table(spark, data_dir, "feed_pages"), first_day, last_day)
-    with cached(loadable_notices(page_notices(decode_pages(pages)))) as notices:
-        send_opportunities(notices, location, days=pages)
+    folder = output_folder(spark, output_dir)
+    location = f"{folder}/page_opportunity_payloads"
+    export_pages(
+        filter_posted_window(read_table(spark, data_dir, "feed_pages"), first_day, last_day),
+        NOTICE_COLUMNS,
+        lambda notices, days: send_opportunities(notices, location, days),
+        DayTable(spark, f"{folder}/bad_pages"),
+        strict,
+    )
     return read_bulk_batches(spark, location, OPPORTUNITY_PAYLOAD_KEYS).drop("batch")

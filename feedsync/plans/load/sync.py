@@ -18,6 +18,7 @@ from feedsync.functions.dates import window_day
 from feedsync.operators.joins import lookup_join
 from feedsync.operators.reshape import union_by_name
 from feedsync.operators.upsert import action_of
+from feedsync.plans.feed.gate import require_no_stops, stopped_days
 from feedsync.plans.feed.ingest import loadable_notices
 from feedsync.plans.load.contacts import daily_contacts
 from feedsync.plans.load.crm import OPPORTUNITIES, Crm, merge_contacts, merge_opportunities
@@ -71,10 +72,17 @@ class SyncResult:
 
 @contextmanager
 def load_days(
-    pages: DataFrame, days: Sequence[date], crm: Crm, quarantine: DayTable, load_id: str
+    pages: DataFrame,
+    days: Sequence[date],
+    crm: Crm,
+    quarantine: DayTable,
+    load_id: str,
+    strict: bool = False,
 ) -> Iterator[Load]:
     """Load the pages of the given days. Inside the block, what was decoded is still cached."""
     with decoded_once(pages.where(F.col("posted_day").isin(*days))) as decoded:
+        if strict:
+            require_no_stops(stopped_days(decoded.pages))
         notices = loadable_notices(decoded.notices)
         with cached(daily_contacts(notices)) as people:
             contacts = partial(merge_contacts, crm, people, "place", load_id)
@@ -93,11 +101,15 @@ def sync_day(
     run_date: date,
     export_dir: str | None = None,
     object_id: str = OPPORTUNITY_OBJECT_ID,
+    strict: bool = False,
 ) -> SyncResult:
-    """Load the pages posted on the day before ``run_date``, and export them if asked to."""
+    """Load the pages posted on the day before ``run_date``, and export them if asked to.
+
+    If ``strict``, a bad page of a loaded type stops the load before any write.
+    """
     crm.require_mapped_fields(descriptions, object_id)
     days = [window_day(run_date)]
-    with load_days(pages, days, crm, quarantine, f"daily {run_date}") as load:
+    with load_days(pages, days, crm, quarantine, f"daily {run_date}", strict) as load:
         if export_dir:
             send_contacts(load.sent_contacts, f"{export_dir}/contacts", days)
             send_opportunities(load.notices, f"{export_dir}/opportunities", days)
@@ -114,13 +126,16 @@ def daily_sync(
     output_dir: str | None = None,
     run_date: date = date(2020, 12, 22),
     export_dir: str | None = None,
+    strict: bool = False,
+    max_changes: int = 0,
 ) -> DataFrame:
     """Load yesterday's pages into the CRM, and list its opportunities with their contacts."""
     folder = output_folder(spark, output_dir)
     return sync_day(
         *read_tables(spark, data_dir, "feed_pages", "object_descriptions"),
-        Crm.at(spark, folder, data_dir),
+        Crm.at(spark, folder, data_dir, max_changes),
         DayTable(spark, f"{folder}/bad_pages"),
         run_date,
         export_dir,
+        strict=strict,
     ).records

@@ -8,12 +8,20 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsync import files
 from feedsync.errors import BadPageError
-from feedsync.operators.json_values import with_parsed_json, with_typed_json
+from feedsync.operators.calendar import filter_posted_window
+from feedsync.operators.json_values import (
+    LONG_INTEGER,
+    quote_numbers,
+    with_parsed_json,
+    with_typed_json,
+)
 from feedsync.operators.reshape import explode_records, with_column_once
 from feedsync.schemas import (
     ADDRESS_PARTS,
@@ -23,7 +31,7 @@ from feedsync.schemas import (
     json_name,
     text_columns,
 )
-from feedsync.session import cached
+from feedsync.session import cached, materialized
 from feedsync.sources.tables import read_location, stream_location, stream_reader
 
 log = logging.getLogger(__name__)
@@ -37,31 +45,64 @@ _FILE_SCHEMA = "value string, posted_day date, ptype string"
 _FILE_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.json"}
 
 
-def read_pages(spark: SparkSession, location: str, page_format: str = "parquet") -> DataFrame:
-    """Pages from a table with a ``body`` column, or from one JSON file per page.
+def read_pages(
+    spark: SparkSession,
+    location: str,
+    page_format: str = "parquet",
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """The pages of a range of days, from a table with a ``body`` column or one JSON file per page.
 
     Files are laid out as ``posted_day=2020-12-21/ptype=r/page-7.json``; the last number in a file's
     name is its ``page_id``.
     """
     if page_format == "json":
-        return _file_pages(spark.read.schema(_FILE_SCHEMA).text(location, **_FILE_OPTIONS))
-    return read_location(spark, location, "feed_pages")
+        texts = spark.read.schema(_FILE_SCHEMA).text(location, **_FILE_OPTIONS)
+        empty = _empty_files(spark, location, first_day or date.min, last_day or date.max)
+        pages = _file_pages(_with_file_facts(texts).unionByName(empty))
+    else:
+        pages = read_location(spark, location, "feed_pages")
+    return filter_posted_window(pages, first_day, last_day)
 
 
 def stream_pages(
     spark: SparkSession, location: str, page_format: str = "parquet", **options
 ) -> DataFrame:
-    """``read_pages`` as a stream. ``options`` go to Spark's file source."""
+    """``read_pages`` as a stream. ``options`` go to Spark's file source, which skips empty files."""
     if page_format == "json":
         reader = stream_reader(spark, _FILE_SCHEMA, options)
-        return _file_pages(reader.text(location, **_FILE_OPTIONS))
+        return _file_pages(_with_file_facts(reader.text(location, **_FILE_OPTIONS)))
     return stream_location(spark, location, "feed_pages", **options)
 
 
+def _with_file_facts(texts: DataFrame) -> DataFrame:
+    return texts.select("*", "_metadata.file_path", "_metadata.file_modification_time")
+
+
+def _empty_files(spark: SparkSession, location: str, first_day: date, last_day: date) -> DataFrame:
+    """Spark's scan skips files of no bytes, so the folders of the days are listed for them."""
+    found = [
+        file
+        for folder in files.children(spark, location)
+        if f"posted_day={first_day}" <= folder <= f"posted_day={last_day}"
+        for file in files.empty_files(spark, f"{location}/{folder}/ptype=*/[^._]*.json")
+    ]
+    in_slice = r"/posted_day=([^/]+)/ptype=([^/]+)/[^/]+$"
+    return spark.createDataFrame(found, "file_path string, millis long").select(
+        F.lit("").alias("value"),
+        F.regexp_extract("file_path", in_slice, 1).cast("date").alias("posted_day"),
+        F.regexp_extract("file_path", in_slice, 2).alias("ptype"),
+        "file_path",
+        F.timestamp_millis("millis").alias("file_modification_time"),
+    )
+
+
 def _file_pages(texts: DataFrame) -> DataFrame:
-    number = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("long")
-    unnumbered = F.raise_error(F.concat(F.lit("no page number in "), "_metadata.file_path"))
-    landed = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+    unescaped = F.regexp_replace("file_path", r"%\p{XDigit}{2}", " ")
+    number = F.regexp_extract(unescaped, r"(\d+)[^\d/]*$", 1).try_cast("long")
+    unnumbered = F.raise_error(F.concat(F.lit("no page number in "), "file_path"))
+    landed = F.convert_timezone(None, F.lit("UTC"), "file_modification_time")
     return texts.select(
         F.coalesce(number, unnumbered).alias("page_id"),
         *SLICE,
@@ -76,12 +117,12 @@ def parse_pages(pages: DataFrame, notice_type: str = "variant") -> DataFrame:
 
     A value that does not fit the type becomes null and leaves its neighbours alone.
     """
-    return _parse_remaining(pages, notice_type, known=F.lit(None))
+    return _parse_remaining(pages, notice_type, F.col("body"), known=F.lit(None))
 
 
-def _parse_remaining(pages: DataFrame, notice_type: str, known: Column) -> DataFrame:
+def _parse_remaining(pages: DataFrame, notice_type: str, body: Column, known: Column) -> DataFrame:
     """``parse_pages``, sparing the pages whose notices are already ``known``."""
-    parsed = with_parsed_json(pages, F.when(known.isNull(), F.col("body")), "_json")
+    parsed = with_parsed_json(pages, F.when(known.isNull(), body), "_json")
     found = F.try_variant_get("_json", f"$.{_NOTICES_KEY}", f"array<{notice_type}>")
     notices = F.coalesce(known, found)
     verdict = (
@@ -112,7 +153,8 @@ def decode_pages(pages: DataFrame, columns: Sequence[str] = NOTICE_COLUMNS) -> D
     """
     notice_type = _notice_type(columns, json_name)
     typed = with_typed_json(pages, "body", "_page", f"{_NOTICES_KEY} array<{notice_type}>")
-    parsed = _parse_remaining(typed, notice_type, F.col("_page")[_NOTICES_KEY]).drop("_page")
+    body = quote_numbers(F.col("body"), LONG_INTEGER)
+    parsed = _parse_remaining(typed, notice_type, body, F.col("_page")[_NOTICES_KEY]).drop("_page")
     return parsed.withColumns(
         {
             "notices": F.col("notices").cast(f"array<{_notice_type(columns, str)}>"),
@@ -125,6 +167,7 @@ def _notice_type(columns: Sequence[str], spell: Callable[[str], str]) -> str:
     nested = {
         "office_address": f"struct<{text_columns(ADDRESS_PARTS)}>",
         "point_of_contact": f"array<struct<{text_columns(map(spell, ENTRY_FIELDS))}>>",
+        "award": "variant",
     }
     fields = ", ".join(f"{spell(name)} {nested.get(name, 'string')}" for name in columns)
     return f"struct<{fields}>"
@@ -145,21 +188,34 @@ class Decoded:
 
 @contextmanager
 def decoded_once(pages: DataFrame) -> Iterator[Decoded]:
-    """Decode the pages, log how many are bad, and keep them for the actions inside the block.
+    """Decode a bounded batch of pages, and cache it for the actions inside the block."""
+    with cached(_decoded_rows(pages, NOTICE_COLUMNS)) as rows:
+        # Counting fills the cache. Actions that start together would each decode the pages.
+        yield _counted(rows, NOTICE_COLUMNS)
+
 
-    The cache has a row per notice, or one for a page without any. Spark caches ten thousand rows to
-    a batch, which would be gigabytes if they were pages, and reads only the columns asked for.
+def decoded_table(pages: DataFrame, columns: Sequence[str] = NOTICE_COLUMNS) -> Decoded:
+    """Decode the given columns of any number of pages once, into the shared folder."""
+    return _counted(materialized(_decoded_rows(pages, columns)), columns)
+
+
+def _decoded_rows(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per notice, or one for a page without any.
+
+    Spark caches ten thousand rows to a batch, which would be gigabytes if they were pages.
     """
-    decoded = decode_pages(pages)
+    decoded = decode_pages(pages, columns)
     judged = decoded.drop("notices").columns
     listed = decoded.select(*judged, F.posexplode_outer("notices").alias("pos", "notice"))
-    with cached(listed.select(*judged, "pos", "notice.*")) as rows:
-        verdicts = rows.where(F.coalesce("pos", F.lit(0)) == 0).select(judged)
-        # Counting fills the cache. Actions that start together would each decode the pages.
-        good, bad = verdicts.agg(*page_counts()).first()
-        log.log(logging.WARNING if bad else logging.INFO, "%d good and %d bad pages", good, bad)
-        notices = rows.where(F.col("pos").isNotNull()).select(*_ORIGIN, "pos", *NOTICE_COLUMNS)
-        yield Decoded(verdicts, notices)
+    return listed.select(*judged, "pos", "notice.*")
+
+
+def _counted(rows: DataFrame, columns: Sequence[str]) -> Decoded:
+    """Part stored ``_decoded_rows`` into pages and notices, and log how many pages are bad."""
+    verdicts = rows.where(F.coalesce("pos", F.lit(0)) == 0).drop("pos", *columns)
+    good, bad = verdicts.agg(*page_counts()).first()
+    log.log(logging.WARNING if bad else logging.INFO, "%d good and %d bad pages", good, bad)
+    return Decoded(verdicts, rows.where(F.col("pos").isNotNull()).select(*_ORIGIN, "pos", *columns))
 
 
 def bad_pages(parsed: DataFrame) -> DataFrame:

@@ -50,6 +50,32 @@ def test_bad_input_gives_a_message_and_a_failing_status(spark, tmp_path, page_op
 
 def test_a_job_takes_its_parameters_as_options(spark, tmp_path):
     data_dir = land(tmp_path, notices=[notice(1, "S-1"), notice(2, "S-2", ptype="g")])
-    options = ["--posted-to=12/21/2020", "--ptypes", "g", "i", f"--save={tmp_path}/found"]
+    days = ["--posted-from=09/01/2020", "--posted-to=12/21/2020"]
+    options = [*days, "--ptypes", "g", "i", f"--save={tmp_path}/found"]
     assert main(["run", "select_posted_window", data_dir, *options]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/found").select("landing_id"), [(2,)])
+
+
+def test_a_job_does_not_run_as_of_a_day_that_nobody_gave(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "expire_archived_opportunities", str(tmp_path)])
+    assert "--run-date" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["sync --run-date=2020-12-22", "backfill --ledger={folder}/log"])
+def test_an_empty_file_stops_a_strict_load_until_it_is_repaired(spark, tmp_path, caplog, command):
+    options = [
+        *command.format(folder=tmp_path).split(),
+        f"--pages={land_page_files(tmp_path / 'pages', [page(7, body='')])}",
+        f"--descriptions={land(tmp_path / 'in')}/object_descriptions.parquet",
+        *[f"--{name}={tmp_path}/crm_{name}" for name in ("contacts", "opportunities")],
+        f"--quarantine={tmp_path}/bad",
+        "--page-format=json",
+        "--strict",
+    ]
+    assert main(options) == 1
+    assert "page 7 of 2020-12-21, type o, is bad: no_body" in caplog.text
+    assert not (tmp_path / "crm_contacts").exists()
+    land_page_files(tmp_path / "pages", [page(7, raw_notice("S-1", raw_entry("a@x.example")))])
+    assert main(options) == 0
+    assert Crm.at(spark, str(tmp_path)).opportunities.read().count() == 1

@@ -8,6 +8,7 @@ import pytest
 from feedsync import jobs
 from feedsync.errors import BadPageError
 from feedsync.plans.feed.flatten import flatten_notices
+from feedsync.plans.feed.ingest import ingest_pages
 from feedsync.plans.quality.pages import judge_pages
 from feedsync.sinks.daily import DayTable
 from feedsync.sources.pages import decode_pages, decoded_once, page_notices, read_pages
@@ -42,6 +43,10 @@ def test_only_exactly_one_strict_json_value_is_well_formed(spark):
         '{"skipped": "line\nbreak", "opportunitiesData": []}': "malformed",
         '{"skipped": 01, "opportunitiesData": []}': "malformed",
         GOOD + ',{"_checksum": "0"}]}': "malformed",
+        '{}],"list":[' + GOOD: "malformed",
+        '{}],"list":[{},' + GOOD: "malformed",
+        '{"opportunitiesData": [{"title": 0%s}]}' % ("1" * 40): "malformed",
+        '{"opportunitiesData": [{%s: 1}]}' % ("1" * 40): "malformed",
         '{"opportunitiesData": ""}': "no_data",
         '{"opportunitiesData": {"title": "x"}}': "no_data",
         '{"_checksum": [], "_misfit": 1, "opportunitiesData": [null]}': "ok",
@@ -122,6 +127,23 @@ def test_integers_and_booleans_become_their_json_text(spark):
     assert [row.title for row in page_notices(decoded).collect()] == list(texts.values())
 
 
+def test_a_long_integer_keeps_its_digits_beside_a_value_of_the_wrong_shape(spark):
+    digits = "1234567890" * 4 + "1"
+    body = f'{{"opportunitiesData": [5, {{"title": {digits}, "office": "a\\" {digits},"}}]}}'
+    notices = page_notices(decode_pages(pages_of(spark, body))).where("pos = 1")
+    assert_same_rows(notices.select("title", "office"), [(digits, f'a" {digits},')])
+
+
+def test_flattening_keeps_the_value_of_any_number(spark):
+    numbers = ["1234567890" * 4 + "1", "-1e400", "2.5E-400", "0." + "3" * 50, "7", "-0.5"]
+    members = ", ".join(f'"n{i}": {number} ' for i, number in enumerate(numbers))
+    body = f'{{"opportunitiesData": [{{"text": "1e400,", "list": [1e400], {members}}}]}}'
+    assert_same_rows(
+        flatten_notices(pages_of(spark, body)).select("kind", "field_value"),
+        [("string", "1e400,"), ("array", None), *[("number", number) for number in numbers]],
+    )
+
+
 def test_flattening_reaches_any_depth_and_gives_each_path_once(spark):
     deep = 1.5
     for _ in range(60):
@@ -143,6 +165,8 @@ def test_json_files_read_like_a_table(spark, tmp_path):
     rows = [
         page(3, body=json.dumps({"opportunitiesData": [raw_notice("Ö-1")]}, indent=2)),
         page(12, body="<html>", ptype="r", posted_day=day(-1)),
+        page(13, body="", ptype="r", posted_day=day(-1)),
+        page(14, body="", ptype="k", posted_day=day(-2)),
     ]
     columns = ["page_id", "posted_day", "ptype", "body"]
     from_files = read_pages(spark, land_page_files(tmp_path, rows), "json")
@@ -168,6 +192,26 @@ def test_ingest_keeps_contact_lists_quarantines_and_can_run_twice(spark, tmp_pat
     )
 
 
+def test_a_file_of_no_bytes_is_quarantined(spark, tmp_path):
+    folder = land_page_files(tmp_path / "in", [page(1, body=""), page(2, body="", posted_day=day(1))])
+    notices, quarantine = (DayTable(spark, f"{tmp_path}/{name}") for name in ("notices", "bad"))
+    ingest_pages(read_pages(spark, folder, "json", DAY, DAY), notices, quarantine)
+    assert_same_rows(quarantine.read().select("page_id", "reason"), [(1, "no_body")])
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["ingest_feed_pages", "export_page_contacts", "export_page_opportunities", "archive_feed_pages"],
+)
+def test_readers_of_all_days_count_and_keep_bad_pages_and_cache_nothing(
+    spark, tmp_path, landed, caplog, monkeypatch, job
+):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("a cache was made"))
+    assert getattr(jobs, job)(spark, landed, str(tmp_path)).count() > 0
+    assert "1 good and 1 bad pages" in caplog.messages
+    assert_same_rows(DayTable(spark, f"{tmp_path}/bad_pages").read().select("page_id"), [(2,)])
+
+
 def test_strict_mode_names_the_bad_page_and_writes_nothing(spark, tmp_path, landed):
     with pytest.raises(BadPageError, match="page 2 .* malformed"):
         jobs.ingest_feed_pages(spark, landed, str(tmp_path / "out"), strict=True)
@@ -182,8 +226,27 @@ def test_archiving_adds_each_page_once_and_reports_see_it(spark, tmp_path):
 
     first = [page(5, raw_notice("B"), raw_notice("C")), page(5, raw_notice("D"), posted_day=day(1))]
     data_dir = land(tmp_path, notices=[notice(10, "A")], feed_pages=first)
-    rows = [(10, "A"), (11, "B"), (12, "C"), (13, "D")]
-    assert_same_rows(archived(), rows)
+    assert_same_rows(archived(), [(10, "A"), (11, "B"), (12, "C"), (13, "D")])
     land(data_dir, feed_pages=[page(4, raw_notice("late")), page(3, body="<html>")])
     for _ in range(2):
-        assert_same_rows(archived(), [*rows, (14, "late")])
+        assert_same_rows(archived(), [(10, "A"), (13, "D"), (14, "late"), (15, "B"), (16, "C")])
+
+
+def test_the_history_lists_an_archived_page_once(spark, tmp_path):
+    data_dir = land(tmp_path, notices=[notice(10, "A")], feed_pages=[page(5, raw_notice("B"))])
+    jobs.archive_feed_pages(spark, data_dir, data_dir)
+    land(data_dir, feed_pages=[page(6, raw_notice("C"))])
+    history = jobs.union_feed_history(spark, data_dir)
+    assert_same_rows(
+        history.select("day_order", "source_table", "solicitation_number"),
+        [(1, "notices", "A"), (2, "notices", "B"), (3, "feed_pages", "C")],
+    )
+
+
+def test_after_a_late_page_the_archive_and_the_pages_give_the_same_contact(spark, tmp_path):
+    for page_id, name in [(5, "Five"), (4, "Four"), (6, "Six")]:
+        listed = raw_notice(f"S-{page_id}", raw_entry("a@x.example", name))
+        data_dir = land(tmp_path, feed_pages=[page(page_id, listed)])
+        jobs.archive_feed_pages(spark, data_dir, data_dir)
+    for contacts in (jobs.build_contacts, jobs.export_page_contacts):
+        assert_same_rows(contacts(spark, data_dir).select("last_name"), [("Four",)])

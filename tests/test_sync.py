@@ -191,6 +191,25 @@ def test_a_late_page_makes_a_backfill_load_its_day_again(spark, tmp_path):
     assert_matches_statement(ledger, "backfill_sync", data_dir)
 
 
+def test_a_page_that_is_repaired_in_place_is_loaded(spark, tmp_path):
+    whole = page(1, raw_notice("S-1", raw_entry("a@x.example")))
+    cut = land(tmp_path / "cut", feed_pages=[{**whole, "body": whole["body"][:-5]}])
+    assert_same_rows(jobs.backfill_sync(spark, cut, str(tmp_path)), [(DAY, 0, 1, *[0] * 6)])
+    repaired = land(tmp_path / "repaired", feed_pages=[whole])
+    for _ in range(2):
+        ledger = jobs.backfill_sync(spark, repaired, str(tmp_path))
+        assert_same_rows(ledger, [(DAY, 1, 0, *[1] * 6)])
+        assert len(list((tmp_path / "ledger").glob("version=*"))) == 2
+
+
+def test_a_load_can_write_only_its_changes(spark, tmp_path):
+    data_dir = land(tmp_path / "in", feed_pages=PAGES)
+    for run_date in (DAY, day(1)):
+        records = jobs.daily_sync(spark, data_dir, str(tmp_path), run_date, max_changes=5)
+    assert records.count() == 5
+    assert len(list((tmp_path / "crm_opportunities").glob("version=????????"))) == 1
+
+
 def test_a_backfill_of_a_range_leaves_other_days_out(spark, tmp_path):
     data_dir = land(tmp_path, feed_pages=PAGES)
     ledger = jobs.backfill_sync(spark, data_dir, last_day=day(-1))
