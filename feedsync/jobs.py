@@ -15,6 +15,7 @@ from feedsync.plans.feed.compaction import compact_refetched_notices
 from feedsync.plans.feed.dates import parse_notice_dates
 from feedsync.plans.feed.entries import clean_points_of_contact
 from feedsync.plans.feed.flatten import flatten_page_notices
+from feedsync.plans.feed.gate import gate_daily_loads
 from feedsync.plans.feed.history import union_feed_history
 from feedsync.plans.feed.ingest import ingest_feed_pages
 from feedsync.plans.feed.search import cap_per_slice, select_posted_window
@@ -39,6 +40,7 @@ from feedsync.plans.insights.procurements import (
     stage_transitions,
 )
 from feedsync.plans.insights.teams import contact_teams
+from feedsync.plans.insights.vendors import build_awards, match_vendors_to_opportunities
 from feedsync.plans.load.backfill import backfill_sync
 from feedsync.plans.load.conform import conform_opportunity_sources
 from feedsync.plans.load.contacts import build_contacts
@@ -66,6 +68,7 @@ from feedsync.plans.load.opportunities import (
     legacy_opportunities,
     own_contact_opportunities,
 )
+from feedsync.plans.load.suppression import suppress_opted_out_contacts
 from feedsync.plans.load.sync import daily_sync
 from feedsync.plans.models.industry import predict_industry_code
 from feedsync.plans.models.leads import score_early_leads
@@ -89,86 +92,4 @@ from feedsync.streaming.ingest import stream_ingest_pages, stream_unique_notices
 from feedsync.streaming.sync import stream_sync_contacts, stream_sync_opportunities
 from feedsync.streaming.uploads import stream_link_uploads
 
-__all__ = [
-    "agency_rollup",
-    "approx_busiest_contacts",
-    "approx_contact_reach",
-    "approx_open_day_quantiles",
-    "approx_rolling_contacts",
-    "archive_feed_pages",
-    "backfill_sync",
-    "bind_opportunity_fields",
-    "build_contacts",
-    "build_opportunities",
-    "busy_day_trend",
-    "cap_per_slice",
-    "clean_points_of_contact",
-    "compact_refetched_notices",
-    "conform_opportunity_sources",
-    "contact_change_preview",
-    "contact_cohorts",
-    "contact_history",
-    "contact_identity_clusters",
-    "contact_import_definition",
-    "contact_portfolio",
-    "contact_teams",
-    "daily_sync",
-    "duplicate_opportunity_records",
-    "email_case_collisions",
-    "expire_archived_opportunities",
-    "export_changed_contacts",
-    "export_changed_opportunities",
-    "export_contact_payloads",
-    "export_opportunity_payloads",
-    "export_page_contacts",
-    "export_page_opportunities",
-    "field_completeness",
-    "flatten_page_notices",
-    "forecast_slice_volume",
-    "import_change_preview",
-    "import_contacts",
-    "import_opportunities",
-    "ingest_feed_pages",
-    "join_fanout_audit",
-    "legacy_opportunities",
-    "load_funnel_counts",
-    "match_numberless_notices",
-    "merge_duplicate_contacts",
-    "missed_slices",
-    "notice_amendments",
-    "open_solicitations_per_day",
-    "opportunity_import_definition",
-    "outreach_audience",
-    "own_contact_opportunities",
-    "parse_contact_names",
-    "parse_notice_dates",
-    "predict_industry_code",
-    "reconcile_feed_with_crm",
-    "recover_email_addresses",
-    "recover_office_addresses",
-    "rejected_notices",
-    "relink_opportunities",
-    "repair_legacy_nulls",
-    "request_windows",
-    "scan_field_catalog",
-    "schema_drift_report",
-    "score_early_leads",
-    "segment_contacts",
-    "select_posted_window",
-    "slice_overflow",
-    "solicitation_lifecycle",
-    "stage_transitions",
-    "stream_agency_activity",
-    "stream_ingest_pages",
-    "stream_link_uploads",
-    "stream_new_contacts",
-    "stream_solicitation_status",
-    "stream_sync_contacts",
-    "stream_sync_opportunities",
-    "stream_unique_notices",
-    "suggest_contact_links",
-    "top_industries_per_agency",
-    "union_feed_history",
-    "unloaded_secondary_contacts",
-    "validate_feed_pages",
-]
+__all__ = [name for name in dir() if not name.startswith("_")]

@@ -50,6 +50,13 @@ def early_stage_buyers(notices: DataFrame, contacts: DataFrame, campaign_date: d
     )
 
 
+def write_audience(audience: DataFrame, folder: str, campaign_date: date) -> DataFrame:
+    """Replace a campaign's list in the folder, and return it as stored."""
+    table = DayTable(audience.sparkSession, f"{folder}/audiences", day="campaign_date")
+    table.replace(audience.withColumn("campaign_date", F.lit(campaign_date)), [campaign_date])
+    return table.read(audience.schema, [campaign_date])
+
+
 def portfolios(contacts: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Every contact with a summary of the opportunity records that are linked to it."""
     per_industry = (
@@ -106,9 +113,7 @@ def outreach_audience(
     """Write a campaign's list: the buyers to whom help can still be offered in time."""
     tables = read_tables(spark, data_dir, "notices", "crm_contacts")
     audience = early_stage_buyers(*tables, campaign_date)
-    table = DayTable(spark, f"{output_folder(spark, output_dir)}/audiences", day="campaign_date")
-    table.replace(audience.withColumn("campaign_date", F.lit(campaign_date)), [campaign_date])
-    return table.read(audience.schema, [campaign_date])
+    return write_audience(audience, output_folder(spark, output_dir), campaign_date)
 
 
 def contact_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

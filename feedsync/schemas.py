@@ -122,4 +122,5 @@ TABLE_SCHEMAS = {
         f"record_id bigint, contact_id bigint, posted_day date, {text_columns(MAPPED_FIELDS)}"
     ),
     "object_descriptions": "object_id string, body string",
+    "mail_feedback": "feedback_id bigint, event_day date, email_address string, reason string",
 }

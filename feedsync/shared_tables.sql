@@ -46,7 +46,7 @@ judged_pages AS (
     FROM feed_pages
 ),
 page_elements AS (
-    SELECT page_id, posted_day, ptype,
+    SELECT page_id, posted_day, ptype, fetched_at,
            (generate_subscripts(data -> '$[*]', 1) - 1)::INT AS pos,
            unnest(data -> '$[*]') AS element
     FROM judged_pages WHERE good
@@ -77,6 +77,20 @@ page_notices AS (
            ) AS point_of_contact
     FROM page_elements
 ),
+awards AS (
+    SELECT page_id, pos, posted_day, solicitation_number, title, department, naics_code,
+           if(json_type(element, '$.award.awardee.name') = 'VARCHAR',
+              element ->> '$.award.awardee.name', NULL) AS vendor_name,
+           if(json_type(element, '$.award.awardee.place.city') = 'VARCHAR',
+              element ->> '$.award.awardee.place.city', NULL) AS vendor_city,
+           if(json_type(element, '$.award.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  OR regexp_full_match(element ->> '$.award.amount', '[0-9]+(\.[0-9]+)?'),
+              element ->> '$.award.amount', NULL)::DOUBLE AS amount
+    FROM page_notices JOIN page_elements USING (page_id, pos, posted_day, ptype)
+    WHERE ptype = 'a' AND json_type(element, '$.award') = 'OBJECT'
+    QUALIFY ui_link IS NULL OR row_number() OVER (
+        PARTITION BY posted_day, ui_link ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+),
 -- The archive, the pages, and the archive with text for nulls, each under its own origin.
 any_notices AS (
     SELECT origin, landing_id, posted_day, ptype, type_rank, solicitation_number, point_of_contact,

@@ -217,6 +217,35 @@ class _Maker(random.Random):
             for row, i in zip(rows, self.ids(len(rows)))
         ]
 
+    def award_pages(self) -> list[dict]:
+        def award_notice() -> dict:
+            amounts = [None, 5, 0.25, -1e22, "12", "012.50", "12.", "1,200", "-3", "1e3", "7\n", True]
+            awardee = {
+                "name": self.choice([None, 7, "", "Acme", "Acme", "acme", "Acme ", "Bolt", {}]),
+                "place": self.choice([None, "Town", {"city": "Town"}, {"city": 1}, {"City": "x"}]),
+            }
+            award = {"amount": self.choice(amounts), "awardee": awardee}
+            return {**(self.raw_notice() or {}), "award": self.choice([*[award] * 9, {}, None, [], 1])}
+
+        bodies = [{"opportunitiesData": [award_notice() for _ in range(6)]} for _ in range(25)]
+        return [
+            {**self.fetch(PAGE_DAYS), "ptype": "a", "page_id": i, "body": json.dumps(body)}
+            for body, i in zip(bodies, self.ids(len(bodies)))
+        ]
+
+    def feedback(self) -> list[dict]:
+        reasons = ["opt_out", "opt_in", "opt_in", "hard_bounce", "soft_bounce", "Opt_out", None]
+        rows = [
+            {
+                "feedback_id": i,
+                "event_day": self.choice(PAGE_DAYS),
+                "email_address": self.email(),
+                "reason": self.choice(reasons),
+            }
+            for i in self.ids(300)
+        ]
+        return rows + self.sample(rows, 30)
+
     def uploads(self, columns: list[str]) -> list[dict]:
         rows = []
         for upload_id in self.ids(500):
@@ -256,7 +285,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {**row, **{f"office_{part}": text for part, text in (row["office_address"] or {}).items()}}
         for row in make.sample(notices, 100)
     ]
-    return {
+    tables = {
         "notices": notices,
         "feed_pages": make.pages(),
         "contact_uploads": make.uploads(CONTACT_FIELDS),
@@ -270,4 +299,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for row, i in zip(records, make.ids(len(records)))
         ],
         "object_descriptions": make.descriptions(),
+        "mail_feedback": make.feedback(),
     }
+    tables["feed_pages"] += make.award_pages()
+    return tables

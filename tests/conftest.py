@@ -3,6 +3,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from feedsync.session import build_session
 from feedsync.sinks.versioned import VersionedTable
@@ -31,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables' sf0.01", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -74,3 +78,28 @@ def failing_writes(monkeypatch):
             yield
 
     return failing
+
+
+@pytest.fixture
+def lost_tasks(spark, monkeypatch, tmp_path):
+    """A block in which caches are dropped before each write, whose tasks all fail at first."""
+    make_writer, evidence = DataFrameWriter.__init__, tmp_path / "a task has failed"
+
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            evidence.touch()
+            raise OSError("the executor is gone")
+
+    def make_unlucky_writer(writer, df):
+        spark.catalog.clearCache()
+        make_writer(writer, df.mapInArrow(fail_at_the_end_of_the_first_attempt, df.schema))
+
+    @contextmanager
+    def losing():
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "__init__", make_unlucky_writer)
+            yield
+        assert evidence.exists()
+
+    return losing

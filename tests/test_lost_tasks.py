@@ -1,41 +1,12 @@
 """Jobs give their usual results when tasks die after writing rows and cached blocks vanish."""
 
-from contextlib import contextmanager
-
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrameWriter
 
 from feedsync import jobs
 from feedsync.sources.tables import read_table
 from tests.compare import assert_matches_statement, assert_same_rows
 
 
-@pytest.fixture
-def lost_tasks(spark, monkeypatch, tmp_path):
-    """A block in which caches are dropped before each write, whose tasks all fail at first."""
-    make_writer, evidence = DataFrameWriter.__init__, tmp_path / "a task has failed"
-
-    def fail_at_the_end_of_the_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            evidence.touch()
-            raise OSError("the executor is gone")
-
-    def make_unlucky_writer(writer, df):
-        spark.catalog.clearCache()
-        make_writer(writer, df.mapInArrow(fail_at_the_end_of_the_first_attempt, df.schema))
-
-    @contextmanager
-    def losing():
-        with monkeypatch.context() as patch:
-            patch.setattr(DataFrameWriter, "__init__", make_unlucky_writer)
-            yield
-        assert evidence.exists()
-
-    return losing
-
-
 @pytest.mark.parametrize(
     "job", ["build_opportunities", "archive_feed_pages", "contact_teams", "stream_ingest_pages"]
 )

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from feedsync import jobs
 from feedsync.errors import InputError
-from feedsync.plans.feed.search import filter_posted_window
 from feedsync.sources.pages import read_pages
-from tests.compare import assert_matches_statement, planned, settings
+from tests.compare import assert_matches_statement, final_plan, planned, settings
 from tests.rows import DAY, day, land_page_files, page
 
 AT_SCALE = {
@@ -22,7 +21,7 @@ PAIRING_JOBS = {"build_opportunities", "legacy_opportunities", "export_page_oppo
 
 @pytest.mark.parametrize("job", jobs.__all__)
 def test_no_plan_crosses_tables_runs_python_per_row_or_broadcasts_blindly(
-    spark, empty_dir, monkeypatch, job
+    spark, awkward_dir, monkeypatch, job
 ):
     plans, make_writer = [], DataFrameWriter.__init__
 
@@ -32,7 +31,7 @@ def test_no_plan_crosses_tables_runs_python_per_row_or_broadcasts_blindly(
 
     monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
     with settings(spark, AT_SCALE):
-        result = planned(getattr(jobs, job)(spark, empty_dir))
+        result = planned(getattr(jobs, job)(spark, awkward_dir))
     plan = "\n".join([*plans, result])
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert job in PAIRING_JOBS or "BroadcastExchange" not in plan
@@ -69,10 +68,20 @@ def test_no_parser_is_copied_into_a_filter(spark, sample_dir, job):
     assert plan.count("parseJson") == 1 and plan.count("from_json") <= 1
 
 
+def test_pages_in_one_file_are_read_like_those_in_a_folder(spark, sample_dir, awkward_dir):
+    for data_dir in (sample_dir, awkward_dir):
+        assert "Exchange" not in planned(jobs.flatten_page_notices(spark, data_dir))
+
+
+def test_one_shuffle_of_the_entries_serves_both_roles(spark, awkward_dir):
+    plan = final_plan(jobs.legacy_opportunities(spark, awkward_dir))
+    assert re.search(r"ReusedExchange .*full_name.* hashpartitioning", plan)
+
+
 def test_a_daily_run_opens_only_its_own_folder_of_json_files(spark, tmp_path):
     folder = land_page_files(tmp_path, [page(1), page(2, posted_day=day(-1))])
     with settings(spark, AT_SCALE):
-        plan = planned(filter_posted_window(read_pages(spark, folder, "json"), DAY, DAY))
+        plan = planned(read_pages(spark, folder, "json", DAY, DAY))
     assert re.search(r"PartitionFilters: \[[^\]]*posted_day#\d+ >= 2020-12-21", plan)
 
 
