@@ -13,6 +13,8 @@ from feedsync.session import materialized
 
 # A task holds at most this many Arrow batches of edges at a time: a million edges by default.
 _BATCHES_AT_ONCE = 100
+# As the graph shrinks, so does the number of tasks. Tiny pieces would contract only slowly.
+_MIN_EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its ids, and a chain of any length takes a logarithmic number of steps.
     """
     steps = []
-    edges = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    while not steps or not edges.isEmpty():
-        roots = materialized(_contract_pieces(edges, seed=len(steps)))
+    edges = materialized(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    while (n_edges := edges.count()) or not steps:
+        roots = materialized(_contract_pieces(edges, n_edges, seed=len(steps)))
         leaders = roots.groupBy("node").agg(F.min("root").alias("leader"))
         split = lookup_join(roots, leaders, ["node"]).where(F.col("root") != F.col("leader"))
         edges = materialized(split.select("root", "leader").distinct().toDF("a", "b"))
@@ -46,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(labels, summary, ["leader"]).drop("leader")
 
 
-def _contract_pieces(edges: DataFrame, seed: int) -> DataFrame:
+def _contract_pieces(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     """Each ``node`` with its ``root`` in every piece of the graph that it is part of."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,6 +71,7 @@ def _contract_pieces(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
     # Rebalancing keeps a node's edges together, but splits those of a hub over many tasks.
-    pieces = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
+    pieces = both_ways.hint("rebalance", "a").coalesce(n_edges // _MIN_EDGES_PER_TASK + 1)
+    pieces = pieces.sortWithinPartitions("a")
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     return pieces.withColumns(ranks).mapInArrow(contract, both_ways.toDF("node", "root").schema)
