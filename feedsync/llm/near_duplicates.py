@@ -7,8 +7,8 @@ the corpus, so the work is arranged in blocks of bounded size:
 1. Documents with equal sets become one class, known by its lowest id.
 2. Each class joins the family of the shortest bucket mate that it resembles. A family is cut into
    blocks, within which all links are found. Mostly that settles it.
-3. Bucket mates that are neither connected nor from one block are compared by signature, and the
-   blocks of those that resemble each other are confirmed against each other.
+3. Bucket mates that are neither connected nor from one block are compared by signature. Those that
+   resemble each other are gathered into blocks again, and confirmed.
 
 So every pair that shares a bucket is decided or already connected, and no candidate is dropped.
 """
@@ -143,44 +143,21 @@ class _Search:
             .groupBy("id")
             .agg(F.min("pivot")["id"].alias("pivot"), F.max("size").alias("size"))
         )
-        load = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_DOCUMENT)
-        families = members.groupBy("pivot").agg(
-            F.ceil(load / self.block_size).alias("n_blocks"),
-            F.bool_or(F.col("id") != F.col("pivot")).alias("shared"),
-        )
-
-        def home(seed: int) -> Column:
-            return F.xxhash64("pivot", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("n_blocks")))
-
+        shared = F.bool_or(F.col("id") != F.col("pivot")).alias("shared")
+        families = members.groupBy("pivot").agg(self._n_blocks(), shared)
         housed = lookup_join(members, families.where("shared"), ["pivot"], "inner")
-        return housed.select("id", "pivot", home(0).alias("home"), home(1).alias("second_home"))
+        return housed.withColumns({"home": _block("pivot"), "second_home": _block("pivot", seed=1)})
 
     def _unsettled_blocks(
         self, mates: DataFrame, signatures: DataFrame, homes: DataFrame, components: DataFrame
     ) -> DataFrame:
-        """For each two homes, a ``block`` of their classes that may still link them."""
+        """For each two zones, a ``block`` of their classes that may still link them."""
         placed = mates.join(homes.select("id", "home"), "id", "left").join(
             components.select(F.col("node").alias("id"), "component"), "id", "left"
         )
-        placed = materialized(
-            placed.select(
-                "bucket",
-                "id",
-                F.coalesce("home", F.xxhash64("id")).alias("home"),
-                F.coalesce("component", "id").alias("component"),
-            )
-        )
-        parts = placed.groupBy("bucket", "component").agg(
-            F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")
-        )
-        buckets = parts.groupBy("bucket").agg(
-            F.max(F.struct("n", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("n") - F.max("n")) / self.block_size).alias("rest_lanes"),
-            F.ceil(F.max("n") / self.block_size).alias("largest_lanes"),
-            (F.min("low") < F.max("high")).alias("several_homes"),
-        )
-        open_buckets = buckets.where("rest_lanes > 0 AND several_homes")
-        members = lookup_join(placed, open_buckets, ["bucket"], "inner").join(signatures, "id")
+        alone = {"home": F.coalesce("home", F.xxhash64("id")), "component": F.coalesce("component", "id")}
+        members = materialized(self._in_open_buckets(placed.drop("pivot").withColumns(alone)))
+        members = members.join(self._zones(members).join(signatures, "id"), "id")
 
         # A bucket's largest component has lanes of its own, which need not meet each other.
         in_largest, spread = F.col("component") == F.col("largest"), F.xxhash64("id")
@@ -191,7 +168,7 @@ class _Search:
             "partner", F.explode(F.sequence(F.lit(0), last_partner))
         )
         tile = F.xxhash64("bucket", F.least("lane", "partner"), F.greatest("lane", "partner"))
-        columns = ["lane", "partner", "id", "home", "component", "signature"]
+        columns = ["lane", "partner", "id", "home", "component", "zone", "signature"]
         sketcher = self.sketcher
         return map_groups(
             tiles.select(tile.alias("tile"), *columns),
@@ -200,6 +177,38 @@ class _Search:
             lambda rows: _resembling(rows, sketcher),
         )
 
+    def _in_open_buckets(self, placed: DataFrame) -> DataFrame:
+        """The members of buckets with several components and homes, with the ``largest`` component."""
+        parts = placed.groupBy("bucket", "component").agg(
+            F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")
+        )
+        buckets = parts.groupBy("bucket").agg(
+            F.sum("n").alias("members"),
+            F.max(F.struct("n", "component"))["component"].alias("largest"),
+            F.ceil((F.sum("n") - F.max("n")) / self.block_size).alias("rest_lanes"),
+            F.ceil(F.max("n") / self.block_size).alias("largest_lanes"),
+            (F.min("low") < F.max("high")).alias("several_homes"),
+        )
+        open_buckets = buckets.where("rest_lanes > 0 AND several_homes").drop("several_homes")
+        return lookup_join(placed, open_buckets, ["bucket"], "inner")
+
+    def _zones(self, members: DataFrame) -> DataFrame:
+        """Each class's ``zone``: a block of those whose fullest bucket the same component leads.
+
+        That component has zones of its own. So the stragglers of a family meet it together, and its
+        texts are not sent to each of them.
+        """
+        anchored = members.groupBy("id", "component").agg(
+            F.max(F.struct("members", "largest"))["largest"].alias("anchor"), F.max("size").alias("size")
+        )
+        anchored = anchored.withColumn("area", F.xxhash64("anchor", F.col("anchor") == F.col("component")))
+        areas = anchored.groupBy("area").agg(self._n_blocks())
+        return lookup_join(anchored, areas, ["area"]).select("id", _block("area").alias("zone"))
+
+    def _n_blocks(self) -> Column:
+        load = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_DOCUMENT)
+        return F.ceil(load / self.block_size).alias("n_blocks")
+
     def _confirm(self, blocks: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` that connect whatever full sets connect within each ``block``."""
         percent, words_per_shingle = self.sketcher.percent, self.words_per_shingle
@@ -215,17 +224,25 @@ class _Search:
         return materialized(map_groups(rows, ["block"], "a long, b long", link))
 
 
+def _block(group: str, seed: int = 0) -> Column:
+    """The key of a class's block among the ``n_blocks`` of its group."""
+    return F.xxhash64(group, F.pmod(F.xxhash64("id", F.lit(seed)), F.col("n_blocks")))
+
+
 def _resembling(tile: pa.RecordBatch, sketcher: Sketcher) -> list[np.ndarray]:
-    """The classes that resemble an unconnected one of another home, each with those homes' block."""
-    names = "lane", "partner", "id", "home", "component"
-    lane, partner, ids, homes, components = (tile[name].to_numpy() for name in names)
+    """The classes that resemble an unconnected one of another home, with their two zones' block."""
+    names = "lane", "partner", "id", "home", "component", "zone"
+    lane, partner, ids, homes, components, zones = (tile[name].to_numpy() for name in names)
     signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
     left, right = np.flatnonzero(lane <= partner), np.flatnonzero(lane >= partner)
-    estimates = sketcher.estimates(signatures[left], signatures[right])
-    a, b = np.nonzero(estimates >= sketcher.least_estimate)
-    a, b = left[a], right[b]
-    apart = (components[a] != components[b]) & (homes[a] != homes[b])
+    apart = (components[left, None] != components[right]) & (homes[left, None] != homes[right])
+    if apart.any():
+        apart &= sketcher.estimates(signatures[left], signatures[right]) >= sketcher.least_estimate
     if not apart.any():
         return [ids[:0], ids[:0]]
-    seats = np.stack([np.tile(homes[a] ^ homes[b], 2), ids[np.concatenate([a, b])]])
-    return list(np.unique(seats[:, np.tile(apart, 2)], axis=1))
+    a, b = np.nonzero(apart)
+    known_zones, zone_of = np.unique(zones, return_inverse=True)
+    meets = np.zeros((len(tile), len(known_zones)), bool)
+    meets[left[a], zone_of[right[b]]] = meets[right[b], zone_of[left[a]]] = True
+    rows, other = np.nonzero(meets)
+    return [zones[rows] + known_zones[other], ids[rows]]
