@@ -33,9 +33,10 @@ class Lanes:
     Adaptive execution sees only input sizes, so it cannot split such a key. Here each heavy key
     gets a number of lanes in line with its ``output_rows``, an aggregate over ``df``. One side's
     rows are dealt out over the lanes, the other sides are copied into all of them, and the sides
-    are joined on ``join_keys``. Every other key has one lane, so results are as without lanes.
+    are joined on ``join_keys``. Every other key has one lane, so results are as without lanes. If
+    even one dealt row makes too much output, its lane is split, and so is one of the copied sides.
 
-    The list of heavy keys is two numbers each for at most ``MAX_HEAVY_KEYS`` keys. A key beyond
+    The list of heavy keys is three numbers each for at most ``MAX_HEAVY_KEYS`` keys. A key beyond
     those is joined unsalted, and makes less than a ten-thousandth of the output. Spark decides
     whether to broadcast the list, unless ``wide_rows`` make one more shuffle too costly to risk.
     """
@@ -46,13 +47,13 @@ class Lanes:
         self.join_keys = [*keys, "_lane"]
         self._keys = list(keys)
         self._partitions = shuffle_partitions(df)
-        lanes = F.least(
-            F.ceil(F.least(output_rows / ROWS_PER_LANE, F.lit(8 * self._partitions))), F.count("*")
-        )
+        wanted = F.ceil(F.least(output_rows / ROWS_PER_LANE, F.lit(8 * self._partitions)))
+        lanes = F.least(wanted, F.count("*")).cast("int").alias("_lanes")
+        splits = F.ceil(wanted / F.count("*")).cast("int").alias("_splits")
         heavy = (
             df.groupBy(F.xxhash64(*keys).alias("_heavy_hash"))
-            .agg(lanes.cast("int").alias("_lanes"), output_rows.alias("_rows"))
-            .where(F.col("_lanes") > 1)
+            .agg(lanes, splits, output_rows.alias("_rows"))
+            .where(F.col("_lanes") * F.col("_splits") > 1)
             .orderBy(F.desc("_rows"), "_heavy_hash")
             .limit(MAX_HEAVY_KEYS)
             .drop("_rows")
@@ -60,27 +61,32 @@ class Lanes:
         self._heavy = F.broadcast(heavy) if wide_rows else heavy
 
     def deal(self, df: DataFrame, row_id: str) -> DataFrame:
-        """Put each row in one lane."""
-        lane = F.pmod(F.hash(row_id), F.coalesce("_lanes", F.lit(1)))
-        return self.align(self._with_lane(df, lane))
+        """Put each row in one lane, or in all splits of it."""
+        first = F.pmod(F.hash(row_id), F.col("_lanes")) * F.col("_splits")
+        return self.align(self._with_lane(df, F.sequence(first, first + F.col("_splits") - 1)))
 
     def align(self, df: DataFrame) -> DataFrame:
         """Shuffle rows to their lanes. The partitions are fixed, or small ones would be merged."""
         return df.repartition(self._partitions, *self.join_keys)
 
-    def copy(self, df: DataFrame) -> DataFrame:
-        """Put each row in every lane of its key. The hint keeps the join inside the lanes."""
-        lanes = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
-        return self._with_lane(df, F.explode(lanes)).hint("merge")
+    def copy(self, df: DataFrame, split_by: Column) -> DataFrame:
+        """Put each row in every lane of its key. The hint keeps the join inside the lanes.
+
+        In a split lane a row goes where its number ``split_by`` says, or everywhere if that is null.
+        """
+        splits, last = F.col("_splits"), F.col("_lanes") * F.col("_splits") - 1
+        own = F.sequence(F.pmod(split_by, splits), last, splits)
+        return self._with_lane(df, F.coalesce(own, F.sequence(F.lit(0), last))).hint("merge")
 
-    def _with_lane(self, df: DataFrame, lane: Column) -> DataFrame:
-        is_heavy = F.xxhash64(*self._keys) == F.col("_heavy_hash")
-        marked = df.join(self._heavy, is_heavy, "left")
-        return marked.select(*df.columns, lane.alias("_lane"))
+    def _with_lane(self, df: DataFrame, lanes_if_heavy: Column) -> DataFrame:
+        marked = df.join(self._heavy, F.xxhash64(*self._keys) == F.col("_heavy_hash"), "left")
+        lanes = F.coalesce(lanes_if_heavy, F.array(F.lit(0)))
+        return marked.select(*df.columns, F.explode(lanes).alias("_lane"))
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """An inner join in which a key may be frequent on both sides; ``row_id`` is the left's."""
     sides = left.select(*keys, F.lit(1.0).alias("_left")).union(right.select(*keys, F.lit(0.0)))
     lanes = Lanes(sides, keys, F.sum("_left") * F.sum(1 - F.col("_left")))
-    return lanes.deal(left, row_id).join(lanes.copy(right), lanes.join_keys).drop("_lane")
+    copied = lanes.copy(right, split_by=F.hash(*right.columns))
+    return lanes.deal(left, row_id).join(copied, lanes.join_keys).drop("_lane")

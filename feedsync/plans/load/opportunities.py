@@ -105,7 +105,8 @@ def _pair(flat: DataFrame, entries: DataFrame) -> DataFrame:
     keys = lanes.join_keys
     usable = entries.where(F.col("type").isin(ROLES) & is_valid_email("email"))
     # The roles part only after the shuffle, so one scan and one exchange serve both joins.
-    copied = with_column_once(lanes.align(lanes.copy(usable)), "type", F.col("type"))
+    copied = lanes.copy(usable, F.when(F.col("type") == "primary", F.hash("landing_id", "pos")))
+    copied = with_column_once(lanes.align(copied), "type", F.col("type"))
 
     def side(role: str) -> DataFrame:
         of_role = split_names(copied.where(F.col("type") == role).drop("type"))

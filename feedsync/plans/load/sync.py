@@ -113,8 +113,8 @@ def sync_day(
         if export_dir:
             send_contacts(load.sent_contacts, f"{export_dir}/contacts", days)
             send_opportunities(load.notices, f"{export_dir}/opportunities", days)
-        contacts_sent = load.sent_contacts.agg(F.count("*")).scalar()
-        sent = load.sent_numbers.agg(contacts_sent, F.sum("opportunities_sent")).first()
+        rows = union_by_name([load.sent_contacts.select("email_address"), load.sent_numbers])
+        sent = rows.agg(F.count("email_address"), F.sum("opportunities_sent")).first()
     counts = [int(count or 0) for count in sent]
     log.info("%s: %d contacts and %d opportunities sent", load.load_id, *counts)
     return SyncResult(load.linked_records(), *counts)

@@ -219,7 +219,7 @@ class _Maker(random.Random):
 
     def award_pages(self) -> list[dict]:
         def award_notice() -> dict:
-            amounts = [None, 5, 0.25, -1e22, "12", "012.50", "12.", "1,200", "-3", "1e3", "7\n", True]
+            amounts = [None, 5, 0.25, -2.5, "12", "012.50", "12.", "1,200", "-3", "1e3", "7\n", True]
             awardee = {
                 "name": self.choice([None, 7, "", "Acme", "Acme", "acme", "Acme ", "Bolt", {}]),
                 "place": self.choice([None, "Town", {"city": "Town"}, {"city": 1}, {"City": "x"}]),

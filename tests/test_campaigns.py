@@ -71,7 +71,7 @@ def test_an_award_is_the_last_fetch_of_its_link_and_is_written_once(spark, tmp_p
     pages = [
         page(1, award("S-1", "Late", "012.50", uiLink="u"), ptype="a", fetched_at=late),
         page(2, award("S-1", "Early", 1, uiLink="u"), raw_notice("S-2", award=None), ptype="a"),
-        page(3, award(None, 7, "1,200"), award(None, " Acme", -2.5), ptype="a"),
+        page(3, award(None, 7, "1,200"), award(None, " Acme", -1e22), ptype="a"),
         page(4, award("S-3", "Of another type")),
         page(5, body="<html>", ptype="a"),
     ]
@@ -81,7 +81,7 @@ def test_an_award_is_the_last_fetch_of_its_link_and_is_written_once(spark, tmp_p
         awards = jobs.build_awards(spark, data_dir, data_dir)
     assert_same_rows(
         awards.select("page_id", "pos", "vendor_name", "amount", "record_id"),
-        [(1, 0, "Late", 12.5, 6), (3, 0, None, None, None), (3, 1, " Acme", -2.5, None)],
+        [(1, 0, "Late", 12.5, 6), (3, 0, None, None, None), (3, 1, " Acme", -1e22, None)],
     )
     quarantined = DayTable(spark, f"{data_dir}/bad_award_pages").read()
     assert_same_rows(quarantined.select("page_id"), [(5,)])

@@ -239,6 +239,15 @@ def test_the_pairs_of_a_heavy_number_are_whole_and_spread_over_tasks(spark):
     assert max(task.rows for task in counts) < 120**3 / 2
 
 
+def test_the_pairs_of_one_crowded_notice_are_whole_and_spread_over_tasks(spark):
+    listed = [entry("a@x.example"), entry("b@x.example", role="secondary")] * 1200
+    pairs = pair_opportunities(frame(spark, "notices", [notice(1, "S-1", *listed)]))
+    tasks = pairs.withColumn("task", F.spark_partition_id()).groupBy("task")
+    counts = tasks.agg(F.count("*").alias("rows"), F.count_distinct("primary_pos")).collect()
+    assert [sum(task[n] for task in counts) for n in (1, 2)] == [1200**2, 1200]
+    assert max(task.rows for task in counts) < 1200**2 / 2
+
+
 @pytest.mark.parametrize("job", ["build_opportunities", "build_contacts"])
 def test_rebuilding_days_replaces_only_those_days(spark, tmp_path, job):
     def notices(department, *active):
