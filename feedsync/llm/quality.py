@@ -5,27 +5,25 @@ accurate each one is (Dawid and Skene, 1979). The resulting posteriors are soft
 logistic regression on hashed features, which also scores texts on which the labellers abstain.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedsync.llm import ragged
-from feedsync.llm.kernels import map_batches, slices, whole_text, with_computed
+from feedsync.llm.kernels import map_batches, runs, slices, whole_text, with_computed
 from feedsync.llm.text_signals import BAD, GOOD, LABELLERS, N_FEATURES, Words
-from feedsync.session import cached
 
 # What is assumed of a labeller, with the weight of ten documents: it seldom calls a good text bad,
 # and sees only some kinds of bad ones. This keeps the classes apart in a small or clean corpus.
 _ASSUMED_ACCURACIES, _ASSUMED_DOCUMENTS = np.array([[0.99], [0.4]]), 10
 
-_ROWS_PER_TASK = 4_000
+_TEXTS_PER_SHARD = 2_000
+# The pull of the scorer's weights towards 0, and the gradient at which its fit has converged.
+_RIDGE, _TOLERANCE = 1e-4, 1e-5
 
 
 @dataclass(frozen=True)
@@ -72,7 +70,8 @@ def train_quality_model(
     """Learn the labellers' accuracies from all rows, and fit the scorer on a sample.
 
     The sample is drawn by a hash of the text, and has about ``training_texts`` distinct texts at
-    most. What is collected is one count for each combination of votes.
+    most. Tasks fit it in shards, whose weights are averaged (Mann and others, 2009). What is
+    collected is a count for each combination of votes, and a weight for each feature.
     """
     texts = docs.select(whole_text(text).alias("text"))
 
@@ -88,24 +87,26 @@ def train_quality_model(
 
     n_rows = max(int(counts.sum()), 1)
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_rows)) < training_texts)
-    n_tasks = -(-min(n_rows, training_texts) // _ROWS_PER_TASK)
-    sample = drawn.where(F.col("text").rlike(r"\S")).distinct().repartition(n_tasks)
-    with cached(_examples(sample, labels)) as examples:
-        if not examples.count():
-            return QualityModel(labels, np.zeros(N_FEATURES), 0.0)
-        # A soft label is a good and a bad example, weighted by their chances.
-        both = F.stack(F.lit(2), F.lit(1.0), "good", F.lit(0.0), 1 - F.col("good"))
-        regression = LogisticRegression(
-            weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4, maxIter=10_000
-        )
-        fitted = regression.fit(examples.select("features", both.alias("label", "weight")))
-    return QualityModel(labels, fitted.coefficients.toArray(), fitted.intercept)
+    n_shards = -(-min(n_rows, training_texts) // _TEXTS_PER_SHARD)
+    sample = drawn.where(F.col("text").rlike(r"\S")).distinct()
+    shards = sample.withColumn("shard", F.pmod(F.hash("text"), F.lit(n_shards)))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in runs(batches, ["shard"]):
+            weights = _fit_scorer(*_examples(shard, labels))
+            yield pa.record_batch({"feature": np.arange(len(weights)), "weight": weights})
+
+    shards = shards.repartitionById(n_shards, "shard").sortWithinPartitions("text")
+    fitted = map_batches(shards, "feature long, weight double", fit)
+    features, means = fitted.groupBy("feature").avg("weight").toArrow().columns
+    weights = np.bincount(features.to_numpy(), means.to_numpy(), N_FEATURES + 1)
+    return QualityModel(labels, weights[:-1], weights[-1])
 
 
 def score_quality(
     docs: DataFrame, model: QualityModel, text: str = "text", threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``score``, the chance that the text is good, and ``keep``: whether it reaches ``threshold``.
+    """Add ``score``, the chance that the text is good, and ``keep`` if it reaches ``threshold``.
 
     A text that is null or has no word scores 0. Texts of any length are read whole. Each row is
     scored on its own, so repeated rows stay and an empty table stays empty. Columns with the
@@ -122,24 +123,59 @@ def score_quality(
     return with_computed(docs, whole_text(text), "score double, keep boolean", score)
 
 
-def _examples(sample: DataFrame, labels: LabelModel) -> DataFrame:
-    """Each text's sparse ``features``, and the chance that it is ``good``."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (texts for batch in batches for texts in slices(batch["text"])):
-            words = Words(texts)
-            indices, values, bounds = words.features()
-            vectors = {
-                "type": np.zeros(len(texts), np.int8),
-                "size": np.full(len(texts), N_FEATURES, np.int32),
-                "indices": ragged.as_lists(indices.astype(np.int32), bounds),
-                "values": ragged.as_lists(values, bounds),
-            }
-            good = labels.posteriors(words.votes()).clip(1e-3, 1 - 1e-3)
-            yield pa.record_batch([pa.record_batch(vectors).to_struct_array(), good], schema.names)
-
-    schema = StructType().add("features", VectorUDT()).add("good", "double")
-    return map_batches(sample, schema, describe)
+def _examples(batches: Iterator[pa.RecordBatch], labels: LabelModel) -> list[np.ndarray]:
+    """The texts' features as indices, values and sizes, and the chances that they are good."""
+    parts = []
+    for texts in (texts for batch in batches for texts in slices(batch["text"])):
+        words = Words(texts)
+        indices, values, bounds = words.features()
+        parts.append((indices, values, np.diff(bounds), labels.posteriors(words.votes())))
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _fit_scorer(
+    indices: np.ndarray, values: np.ndarray, sizes: np.ndarray, good: np.ndarray
+) -> np.ndarray:
+    """Logistic regression on soft labels by Newton's method. The last weight is the intercept."""
+    bounds = ragged.bounds_of(sizes)
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return ragged.sums(weights[indices] * values, bounds) + weights[-1]
+
+    def per_weight(per_text: np.ndarray) -> np.ndarray:
+        totals = np.bincount(indices, values * np.repeat(per_text, sizes), N_FEATURES)
+        return np.append(totals, per_text.sum()) / len(sizes)
+
+    def loss(weights: np.ndarray) -> float:
+        margin = margins(weights)
+        return np.mean(np.logaddexp(0, margin) - good * margin) + _RIDGE / 2 * _squared(weights)
+
+    weights = np.zeros(N_FEATURES + 1)
+    while True:
+        chances = _logistic(margins(weights))
+        gradient = per_weight(chances - good) + _RIDGE * weights
+        if _squared(gradient) < _TOLERANCE**2:
+            return weights
+        spread = chances * (1 - chances)
+        step = _solve(lambda way: per_weight(spread * margins(way)) + _RIDGE * way, gradient)
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights -= step
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, until a tenth of the target is left."""
+    solution, left, way = np.zeros_like(target), target, target
+    while (size := _squared(left)) > _squared(target) / 100:
+        moved = product(way)
+        length = size / (way * moved).sum()
+        solution, left = solution + length * way, left - length * moved
+        way = left + _squared(left) / size * way
+    return solution
+
+
+def _squared(vector: np.ndarray) -> float:
+    return np.square(vector).sum()
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -37,9 +38,8 @@ def byte_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points and bounds of an array of strings without nulls."""
-    strings = texts.to_pylist()
-    points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    return points, bounds_of(np.fromiter(map(len, strings), np.int64, len(strings)))
+    points = np.frombuffer(str(byte_values(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+    return points, bounds_of(pc.utf8_length(texts).to_numpy())
 
 
 def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -71,7 +71,9 @@ def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return data.view(values.dtype), byte_bounds // values.itemsize, encoded.indices.to_numpy()
 
 
-def take(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def take(
+    values: np.ndarray, bounds: np.ndarray, which: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of the chosen sequences."""
     data, byte_bounds = byte_values(as_binaries(values, bounds).take(which))
     return data.view(values.dtype), byte_bounds // values.itemsize

@@ -65,16 +65,21 @@ class Words:
     @cached_property
     def stutters(self) -> np.ndarray:
         """Whether each word is one of the two before it."""
-        return (self._kinds == self._back(self._kinds, 1)) | (self._kinds == self._back(self._kinds, 2))
+        kinds = self._kinds
+        return (kinds == self._back(kinds, 1)) | (kinds == self._back(kinds, 2))
 
     @cached_property
     def echoes(self) -> np.ndarray:
         """Whether each word and the two before it have stood in its text already."""
-        phrases = self._text_of
+        phrases = self._text_of << 32
         for back in range(3):
-            phrases = ragged.scramble(phrases).view(np.int64) + self._back(self._kinds, back)
-        numbers = pa.array(phrases).dictionary_encode().indices.to_numpy()
-        return np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
+            phrases = ragged.scramble(phrases + self._back(self._kinds, back)).view(np.int64)
+        # With its place in the low bits, each phrase sorts after its earlier occurrences.
+        bits = len(phrases).bit_length()
+        keys = np.sort(phrases >> bits << bits | np.arange(len(phrases)))
+        echoes = np.zeros(len(keys), bool)
+        echoes[keys[1:] % (1 << bits)] = np.diff(keys >> bits) == 0
+        return echoes
 
     def votes(self) -> np.ndarray:
         """A row for each text, with the vote of each labeller."""
@@ -104,8 +109,9 @@ class Words:
 
     def _back(self, of_word: np.ndarray, steps: int) -> np.ndarray:
         """For each word the value of an earlier one of its text, or -1."""
-        same_text = np.arange(len(of_word)) - steps >= self.bounds[self._text_of]
-        return np.where(same_text, np.roll(of_word, steps), -1)
+        earlier = np.append(np.roll(of_word, steps), np.full(steps, -1, of_word.dtype))
+        earlier[self.bounds[:, None] + np.arange(steps)] = -1
+        return earlier[: len(of_word)]
 
 
 def _hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
