@@ -19,10 +19,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from feedsync import files
 from feedsync.errors import InputError
@@ -32,10 +34,15 @@ from feedsync.llm.kernels import SLICE_SIZE, map_batches, runs, slices, whole_te
 from feedsync.llm.token_counts import read_byte_bpe
 from feedsync.operators.joins import shuffle_partitions
 
-# A worker forgets the phrases that it has encoded when it holds this many bytes for them.
-_MAX_REMEMBERED = 64 * 2**20
+# A worker holds at most this many bytes for the phrases that it has encoded.
+_MAX_REMEMBERED = 160 * 2**20
 _ENTRY_BYTES = 130
 
+# What a byte can be. A phrase starts at a blank before something visible, or a sign after a letter.
+_BLANK, _VISIBLE, _LETTER, _SIGN = 1, 2, 4, 8
+# One word of the split pattern, of letters that every version of Unicode has.
+_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ώЀ-џ]+$"
+
 
 def write_token_files(
     docs: DataFrame,
@@ -111,43 +118,67 @@ class Encoder:
         self._token_bytes = np.array([len(tokens.get(n, "")) for n in range(self.n_ids)])
         self._known, self._remembered = {}, 0
 
-        special_bytes = b"".join(specials.values())
-        self._blank = _byte_set(set(string.whitespace.encode()) - set(special_bytes))
-        self._sign = _byte_set(set(string.punctuation.encode()) - set(special_bytes))
-        self._letter = _byte_set(string.ascii_letters.encode())
-        # No white space of Unicode starts with one of these bytes.
-        self._visible = _byte_set(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
+        # Splitting costs the library more than merging. Plain words need none, so they go through
+        # its model alone, each followed by a zero byte if no token joins that to anything.
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        zero_stands_alone = sum("Ā" in token for token in self._unsplit.get_vocab()) == 1
+        special_words = pc.match_substring_regex([t.content for t in added.values()] + [""], _WORD)
+        self._joins_words = zero_stands_alone and not special_words.true_count
+
+        roles, special_bytes = np.zeros(256, np.uint8), set(b"".join(specials.values()))
+        # Neither white space of Unicode nor a special token starts with one of these bytes.
+        visible = set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3}
+        visible -= {special[0] for special in specials.values()}
+        roles[list(set(string.whitespace.encode()) - special_bytes)] |= _BLANK
+        roles[list(set(string.punctuation.encode()) - special_bytes)] |= _SIGN
+        roles[list(string.ascii_letters.encode())] |= _LETTER
+        roles[list(visible)] |= _VISIBLE
+        self._roles = roles.tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         data, bounds = ragged.byte_values(texts)
+        roles = np.frombuffer(data.tobytes().translate(self._roles), np.uint8)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = self._blank[data[:-1]] & self._visible[data[1:]]
-        cuts[1:-1] |= self._letter[data[:-1]] & self._sign[data[1:]]
+        cuts[:-2] = (roles[:-1] & _BLANK > 0) & (roles[1:] & _VISIBLE > 0)
+        cuts[1:-1] |= (roles[:-1] & _LETTER > 0) & (roles[1:] & _SIGN > 0)
+        # What follows a text's last byte belongs to the next text.
+        cuts[bounds - 1] = False
         cuts[bounds] = True
         phrase_bounds = np.flatnonzero(cuts)
         phrases = ragged.as_binaries(data, phrase_bounds).dictionary_encode()
-        encoded = pa.array(self._look_up(phrases.dictionary.to_pylist()), pa.large_binary())
+        encoded = self._look_up(phrases.dictionary)
         ids, byte_bounds = ragged.byte_values(encoded.take(phrases.indices))
         return ids.view(np.uint32), byte_bounds[np.searchsorted(phrase_bounds, bounds)] // 4
 
-    def _look_up(self, phrases: list[bytes]) -> list[bytes]:
-        if self._remembered > _MAX_REMEMBERED:
-            self._known, self._remembered = {}, 0
-        new = [phrase for phrase in phrases if phrase not in self._known]
-        for start in range(0, len(new), 500):
-            self._learn(new[start : start + 500])
-        return [self._known[phrase] for phrase in phrases]
-
-    def _learn(self, phrases: list[bytes]) -> None:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [list(map(bytes.decode, phrases))], is_pretokenized=True, add_special_tokens=False
+    def _look_up(self, phrases: pa.Array) -> pa.Array:
+        while self._remembered > _MAX_REMEMBERED:
+            # Frequent phrases came early, so the latest are the ones to forget.
+            self._remembered -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
+        keys = phrases.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(list(map(self._known.get, keys)), pa.large_binary())
+        new = phrases.filter(encoded.is_null())
+        learned = self._ask_library(new.cast(pa.string()))
+        self._known.update(zip(*(side.to_numpy(zero_copy_only=False) for side in (new, learned))))
+        self._remembered += int((_ENTRY_BYTES + _sizes(new) + _sizes(learned)).sum())
+        return pc.replace_with_mask(encoded, encoded.is_null(), learned)
+
+    def _ask_library(self, phrases: pa.Array) -> pa.Array:
+        is_word = pc.and_(pc.match_substring_regex(phrases, _WORD), self._joins_words)
+        words, others = phrases.filter(is_word), phrases.filter(pc.invert(is_word))
+        lines = ["\0".join(part) + "\0" for part in _parts(words)]
+        encodings = self._unsplit.encode_batch_fast(lines) + self._tokenizer.encode_batch_fast(
+            _parts(others), is_pretokenized=True, add_special_tokens=False
         )
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+
         # Tokens spell their text byte for byte, which tells where each phrase's ids end.
-        ids, ends = np.array(encoding.ids, np.uint32), ragged.bounds_of(list(map(len, phrases)))
-        bounds = np.searchsorted(ragged.bounds_of(self._token_bytes[ids]), ends)
-        self._known.update(zip(phrases, ragged.as_binaries(ids, bounds).to_pylist()))
-        self._remembered += len(phrases) * _ENTRY_BYTES + ends[-1] + ids.nbytes
+        sizes = np.append(np.insert(_sizes(words), np.arange(len(words)) + 1, 1), _sizes(others))
+        bounds = np.searchsorted(ragged.bounds_of(self._token_bytes[ids]), ragged.bounds_of(sizes))
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        places = np.where(is_word, 2 * np.cumsum(is_word) - 1, 2 * len(words) + np.cumsum(~is_word))
+        return ragged.as_binaries(ids, bounds).take(places - 1)
 
 
 @lru_cache(maxsize=1)
@@ -155,8 +186,13 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _byte_set(members) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _parts(phrases: pa.Array) -> list[list[str]]:
+    texts = phrases.to_numpy(zero_copy_only=False).tolist()
+    return [texts[start : start + 100] for start in range(0, len(texts), 100)]
+
+
+def _sizes(phrases: pa.Array) -> np.ndarray:
+    return pc.binary_length(phrases).to_numpy()
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
