@@ -72,7 +72,7 @@ class Lanes:
     def copy(self, df: DataFrame, split_by: Column) -> DataFrame:
         """Put each row in every lane of its key. The hint keeps the join inside the lanes.
 
-        In a split lane a row goes where its number ``split_by`` says, or everywhere if that is null.
+        In a split lane a row goes where its number ``split_by`` says; everywhere if that is null.
         """
         splits, last = F.col("_splits"), F.col("_lanes") * F.col("_splits") - 1
         own = F.sequence(F.pmod(split_by, splits), last, splits)

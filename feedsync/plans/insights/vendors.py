@@ -107,7 +107,8 @@ def build_awards(spark: SparkSession, data_dir: str, output_dir: str | None = No
     keyed = awards.select("*", OPPORTUNITIES.match_key())
     linked = lookup_join(keyed, OPPORTUNITIES.first_matches(records), ["match_key"])
     linked = linked.select(*awards.columns, F.col("first_match").alias("record_id"))
-    table, quarantine = (DayTable(spark, f"{folder}/{name}") for name in ("awards", "bad_award_pages"))
+    table = DayTable(spark, f"{folder}/awards")
+    quarantine = DayTable(spark, f"{folder}/bad_award_pages")
     together(
         lambda: table.replace(linked, days=decoded.pages),
         lambda: quarantine.replace(bad_pages(decoded.pages), days=decoded.pages),
@@ -123,4 +124,5 @@ def match_vendors_to_opportunities(
     pages, notices = (table.where(F.col("posted_day") < campaign_date) for table in tables)
     decoded = decode_pages(pages.where(F.col("ptype") == AWARD_PTYPE), _DECODED)
     awards = materialized(awards_of(page_notices(decoded)))
-    return best_matches(awards, materialized(open_procurements(notices, awards, campaign_date)), top)
+    candidates = materialized(open_procurements(notices, awards, campaign_date))
+    return best_matches(awards, candidates, top)

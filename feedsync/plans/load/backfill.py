@@ -98,7 +98,8 @@ class Ledger:
 
     def _standing(self, load: Load) -> list[DataFrame]:
         keys = self._inserted_keys.read(StructType.fromDDL(_KEY_SCHEMA))
-        firsts = keys.groupBy("is_contact", "match_key").agg(F.min("posted_day").alias("posted_day"))
+        first_day = F.min("posted_day").alias("posted_day")
+        firsts = keys.groupBy("is_contact", "match_key").agg(first_day)
         is_contact = F.col("is_contact").cast("int")
         inserted = {"contacts_inserted": is_contact, "opportunities_inserted": 1 - is_contact}
         return [
@@ -121,7 +122,8 @@ def _inserted_keys(load: Load) -> DataFrame:
 
     stored = keys(load.contacts, load.opportunities, action_of(_LOAD_ID).alias("action"))
     sent = keys(load.sent_contacts, load.sent_numbers, "posted_day")
-    return sent.join(stored.where("action = 'inserted'").drop("action"), ["match_key", "is_contact"])
+    inserted = stored.where(F.col("action") == "inserted").drop("action")
+    return sent.join(inserted, ["match_key", "is_contact"])
 
 
 def backfill(

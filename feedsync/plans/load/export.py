@@ -70,7 +70,7 @@ def export_pages(
     quarantine: DayTable,
     strict: bool = False,
 ) -> None:
-    """Decode the columns that ``send`` needs, give it the notices and days, and quarantine the rest.
+    """Decode the columns that ``send`` needs, give it notices and days, and quarantine bad pages.
 
     If ``strict``, a day with a bad page of a loaded type is left out. The other days are sent, and
     an error then names those pages.

@@ -67,7 +67,9 @@ def suppress_opted_out_contacts(
     uploads = mark_suppressed(queue, "email_address", blocked)
     audience = mark_suppressed(leads, "lead_email", blocked)
     verdict = ["suppressed", "reason", "blocked_since"]
-    queued = uploads.select(F.lit("payload").alias("target"), "upload_id", "email_address", *verdict)
+    queued = uploads.select(
+        F.lit("payload").alias("target"), "upload_id", "email_address", *verdict
+    )
     listed = audience.select(
         F.lit("audience").alias("target"), F.col("lead_email").alias("email_address"), *verdict
     )
@@ -79,7 +81,7 @@ def suppress_opted_out_contacts(
     payloads = f"{folder}/contact_payloads", CONTACT_PAYLOAD_KEYS, ["upload_id"], None, batch_size
     *_, counts = together(
         lambda: write_bulk_batches(records, *payloads),
-        lambda: write_audience(audience.where(allowed).select(leads.columns), folder, campaign_date),
+        lambda: write_audience(audience.where(allowed).drop(*verdict), folder, campaign_date),
         recipients.groupBy("target").agg(F.count_if(allowed), F.count_if(~allowed)).collect,
     )
     totals = {target: (kept, suppressed) for target, kept, suppressed in counts}

@@ -69,7 +69,7 @@ def read_pages(
 def stream_pages(
     spark: SparkSession, location: str, page_format: str = "parquet", **options
 ) -> DataFrame:
-    """``read_pages`` as a stream. ``options`` go to Spark's file source, which skips empty files."""
+    """``read_pages`` as a stream; ``options`` go to Spark's file source. It skips empty files."""
     if page_format == "json":
         reader = stream_reader(spark, _FILE_SCHEMA, options)
         return _file_pages(_with_file_facts(reader.text(location, **_FILE_OPTIONS)))

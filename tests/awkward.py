@@ -219,13 +219,15 @@ class _Maker(random.Random):
 
     def award_pages(self) -> list[dict]:
         def award_notice() -> dict:
-            amounts = [None, 5, 0.25, -2.5, "12", "012.50", "12.", "1,200", "-3", "1e3", "7\n", True]
+            amounts = [None, 5, 0.25, -2.5, True]
+            amounts += ["12", "012.50", "12.", "1,200", "-3", "1e3", "7\n"]
             awardee = {
                 "name": self.choice([None, 7, "", "Acme", "Acme", "acme", "Acme ", "Bolt", {}]),
                 "place": self.choice([None, "Town", {"city": "Town"}, {"city": 1}, {"City": "x"}]),
             }
             award = {"amount": self.choice(amounts), "awardee": awardee}
-            return {**(self.raw_notice() or {}), "award": self.choice([*[award] * 9, {}, None, [], 1])}
+            shapes = [*[award] * 9, {}, None, [], 1]
+            return {**(self.raw_notice() or {}), "award": self.choice(shapes)}
 
         bodies = [{"opportunitiesData": [award_notice() for _ in range(6)]} for _ in range(25)]
         return [

@@ -62,7 +62,7 @@ def test_a_job_does_not_run_as_of_a_day_that_nobody_gave(tmp_path, capsys):
     assert "--run-date" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", ["sync --run-date=2020-12-22", "backfill --ledger={folder}/log"])
+@pytest.mark.parametrize("command", ["sync --run-date=2020-12-22", "backfill --ledger={folder}/l"])
 def test_an_empty_file_stops_a_strict_load_until_it_is_repaired(spark, tmp_path, caplog, command):
     options = [
         *command.format(folder=tmp_path).split(),

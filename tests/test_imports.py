@@ -205,7 +205,8 @@ def test_importing_only_the_changes_leaves_the_same_fields_and_links(spark, tmp_
     assert sorted(row.solicitation_number for row in sent) == ["stale", "unlinked"]
     requeued = [upload(i, **row.asDict()) for i, row in enumerate(sent)]
     changes = land(tmp_path / "changes", opportunity_uploads=requeued, **crm)
-    assert_same_rows(*(jobs.import_opportunities(spark, d).drop("action") for d in (changes, whole)))
+    results = [jobs.import_opportunities(spark, data_dir) for data_dir in (changes, whole)]
+    assert_same_rows(*(result.drop("action") for result in results))
 
 
 def test_the_id_of_a_merged_contact_is_not_issued_again(spark, tmp_path):

@@ -193,7 +193,8 @@ def test_ingest_keeps_contact_lists_quarantines_and_can_run_twice(spark, tmp_pat
 
 
 def test_a_file_of_no_bytes_is_quarantined(spark, tmp_path):
-    folder = land_page_files(tmp_path / "in", [page(1, body=""), page(2, body="", posted_day=day(1))])
+    pages = [page(1, body=""), page(2, body="", posted_day=day(1))]
+    folder = land_page_files(tmp_path / "in", pages)
     notices, quarantine = (DayTable(spark, f"{tmp_path}/{name}") for name in ("notices", "bad"))
     ingest_pages(read_pages(spark, folder, "json", DAY, DAY), notices, quarantine)
     assert_same_rows(quarantine.read().select("page_id", "reason"), [(1, "no_body")])
@@ -201,7 +202,7 @@ def test_a_file_of_no_bytes_is_quarantined(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    ["ingest_feed_pages", "export_page_contacts", "export_page_opportunities", "archive_feed_pages"],
+    "ingest_feed_pages export_page_contacts export_page_opportunities archive_feed_pages".split(),
 )
 def test_readers_of_all_days_count_and_keep_bad_pages_and_cache_nothing(
     spark, tmp_path, landed, caplog, monkeypatch, job

@@ -29,7 +29,7 @@ def second(email, full_name=None, **fields):
 
 
 def record(record_id, number=None, posted_day=None, **fields):
-    return {"record_id": record_id, "solicitation_number": number, "posted_day": posted_day, **fields}
+    return dict(record_id=record_id, solicitation_number=number, posted_day=posted_day, **fields)
 
 
 def contact(contact_id, email, **fields):
@@ -44,7 +44,7 @@ def test_legacy_loads_pool_numberless_notices_except_among_sources_sought(run):
         notice(4, "nan", ptype="r"),
         notice(5, None, ptype="k"),
     ]
-    columns = "landing_id", "primary_landing_id", "title", "primary_last_name", "secondary_last_name"
+    columns = "landing_id primary_landing_id title primary_last_name secondary_last_name".split()
     assert_same_rows(
         run(jobs.legacy_opportunities, notices=notices).select(*columns, "secondary_pos"),
         [
@@ -149,7 +149,8 @@ def test_drift_tells_absent_keys_from_null_ones(run):
 
 def test_only_spaces_are_blank_and_an_invalid_email_is_filled(run):
     titles = [None, "  ", "nan", "\t"]
-    notices = [notice(i, None, entry("none"), entry(ANN, phone="1"), title=t) for i, t in enumerate(titles)]
+    listed = entry("none"), entry(ANN, phone="1")
+    notices = [notice(i, None, *listed, title=title) for i, title in enumerate(titles)]
     profile = run(jobs.field_completeness, notices=notices).drop("posted_day", "ptype")
     assert_same_rows(
         profile.where("field_name IN ('title', 'primary_email', 'primary_phone')"),
@@ -229,7 +230,10 @@ def test_the_contact_preview_follows_the_first_upload_and_the_lowest_record(run)
 
 def test_a_return_to_earlier_values_is_a_new_version(run):
     seen = [(0, "A"), (0, "loses"), (2, "A"), (3, None), (7, "A")]
-    queue = [upload(i, day(n), email_address=ANN, title=t, city=str(i)) for i, (n, t) in enumerate(seen)]
+    queue = [
+        upload(i, day(offset), email_address=ANN, title=title, city=str(i))
+        for i, (offset, title) in enumerate(seen)
+    ]
     history = run(jobs.contact_history, contact_uploads=queue)
     assert_same_rows(
         history.select("version", "title", "valid_from", "valid_to", "days_seen"),
@@ -306,7 +310,12 @@ def test_a_cohort_week_runs_from_monday_to_sunday(run):
     notices = [on(offset, i, None, entry(email)) for i, (offset, email) in enumerate(seen)]
     assert_same_rows(
         run(jobs.contact_cohorts, notices=notices),
-        [(DAY, 0, 2, 2, 1.0), (DAY, 2, 1, 2, 0.5), (day(-7), 0, 1, 1, 1.0), (day(-7), 1, 1, 1, 1.0)],
+        [
+            (DAY, 0, 2, 2, 1.0),
+            (DAY, 2, 1, 2, 0.5),
+            (day(-7), 0, 1, 1, 1.0),
+            (day(-7), 1, 1, 1, 1.0),
+        ],
     )
 
 
@@ -315,7 +324,8 @@ def staged(*stages):
 
 
 def test_an_award_before_the_solicitation_does_not_end_a_lifecycle(run):
-    stages = ("A", "a", 0), ("A", "k", 2), ("A", "p", 2), ("A", "a", 7), ("A", "g", 9), ("B", "a", 1)
+    stages = [("A", ptype, offset) for ptype, offset in zip("akpag", (0, 2, 2, 7, 9))]
+    stages.append(("B", "a", 1))
     assert_same_rows(
         run(jobs.solicitation_lifecycle, notices=staged(*stages)),
         [
@@ -446,7 +456,8 @@ def test_a_new_contact_shows_its_earliest_notice_with_its_nulls(run):
 
 def test_an_opportunity_waits_three_days_for_its_contact(run):
     def queued(upload_id, email, **delay):
-        return upload(upload_id, email_address=email, queued_at=morning_after(DAY) + timedelta(**delay))
+        queued_at = morning_after(DAY) + timedelta(**delay)
+        return upload(upload_id, email_address=email, queued_at=queued_at)
 
     people = [
         queued(11, ANN.upper()),
