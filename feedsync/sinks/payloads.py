@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
@@ -40,6 +40,8 @@ def write_bulk_batches(
     if batch_size < 1:
         raise InputError(f"a batch must hold at least one record, not {batch_size}")
     require_columns(records, keys, "the export")
+    # The tasks that count are those that write, of which Spark takes one attempt each.
+    written = records.sparkSession.sparkContext.accumulator(0)
 
     def joined(held: pa.RecordBatch, bounds: list[int]) -> pa.RecordBatch:
         texts, posted = held.columns
@@ -49,6 +51,7 @@ def write_bulk_batches(
     def join_records(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for chunk in chunks:
+            written.add(len(chunk))
             held = pa.concat_batches([*unfinished, chunk])
             runs = pairwise([0, *pc.run_end_encode(held["posted_day"]).run_ends.to_pylist()])
             starts = [start for first, end in runs for start in range(first, end, batch_size)]
@@ -57,33 +60,33 @@ def write_bulk_batches(
                 yield joined(held, starts)
         yield from (joined(last, [0, len(last)]) for last in unfinished)
 
-    order, written = ["posted_day", *order_by], Observation()
+    order = ["posted_day", *order_by]
     in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = in_order.select(json_record(keys).alias("value"), "posted_day")
-    lines = lines.observe(written, F.count("*").alias("records"))
     in_brackets = F.concat(F.lit("["), "value", F.lit("]"))
     batches = lines.mapInArrow(join_records, _LINES).withColumn("value", in_brackets)
     # The writer would sort by day alone, which need not keep the order within a day.
     batches = batches.withColumn("line", F.monotonically_increasing_id())
     batches = batches.sortWithinPartitions("posted_day", "line").drop("line")
     payload_table(records.sparkSession, location).replace(batches, days, keep_order=True)
-    return written.get["records"]
+    return written.value
 
 
 def read_bulk_batches(spark: SparkSession, location: str, keys: Mapping[str, str]) -> DataFrame:
     """One row per written record: its ``batch``, ``posted_day``, ``key_count`` and columns."""
     label = F.concat_ws("/", "posted_day", F.monotonically_increasing_id())
     batches = payload_table(spark, location).read(_LINES).withColumn("batch", label)
-    record_type = StructType([StructField(key, StringType()) for key in keys.values()])
-    # The declared fields give the values. Only a map can tell an absent key from a null.
-    records = F.from_json("value", ArrayType(record_type), {"mode": "FAILFAST"})
-    sizes = F.transform(F.from_json("value", "array<map<string, string>>"), F.size)
-    listed = F.inline(F.arrays_zip(records, sizes)).alias("record", "key_count")
-    return batches.select("batch", "posted_day", listed).select(
+    records = F.from_json("value", "array<map<string, string>>", {"mode": "FAILFAST"})
+    record, names = F.col("record"), F.lit(list(keys.values()))
+    # Looking a key up searches the map, so keys that stand as they were written are read by place.
+    by_name = F.transform(names, lambda name: record[name])
+    values = F.when(F.map_keys(record) == names, F.map_values(record)).otherwise(by_name)
+    listed = batches.withColumn("record", F.explode(records)).withColumn("values", values)
+    return listed.select(
         "batch",
         "posted_day",
-        "key_count",
-        *[F.col("record")[key].alias(column) for column, key in keys.items()],
+        F.size(record).alias("key_count"),
+        *[F.col("values")[place].alias(column) for place, column in enumerate(keys)],
     )
 
 

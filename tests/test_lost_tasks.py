@@ -3,8 +3,10 @@
 import pytest
 
 from feedsync import jobs
+from feedsync.plans.load.export import export_opportunities
 from feedsync.sources.tables import read_table
 from tests.compare import assert_matches_statement, assert_same_rows
+from tests.rows import frame, upload
 
 
 @pytest.mark.parametrize(
@@ -23,3 +25,9 @@ def test_a_load_stores_the_very_same_ids_and_links(spark, tmp_path, awkward_dir,
         jobs.daily_sync(spark, awkward_dir, troubled)
     for name in ("crm_contacts", "crm_opportunities"):
         assert_same_rows(read_table(spark, troubled, name), read_table(spark, calm, name))
+
+
+def test_an_export_counts_each_record_once(spark, tmp_path, lost_tasks):
+    uploads = frame(spark, "opportunity_uploads", [upload(i) for i in range(30)])
+    with lost_tasks():
+        assert export_opportunities(uploads, str(tmp_path / "out")) == 30
