@@ -63,11 +63,15 @@ def with_parsed_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
 def quote_numbers(text: Column, numbers: str, mark: str = "") -> Column:
     """JSON text in which the values that match ``numbers`` are strings that start with ``mark``.
 
-    They then keep their spelling through the parser. A malformed text stays malformed.
+    ``numbers`` is ``LONG_INTEGER`` or ``INEXACT_NUMBER``. They then keep their spelling through the
+    parser. A malformed text stays malformed.
     """
     value = rf"{numbers}(?=\s*+[,\]}}])"
     anything_else = rf'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{value})[\d-][\d.eE+-]*+'
-    return F.regexp_replace(text, rf"\G((?:{anything_else})*+)({value})", f'$1"{mark}$2"')
+    quoted = F.regexp_replace(text, rf"\G((?:{anything_else})*+)({value})", f'$1"{mark}$2"')
+    # Few texts have anything like such a number, and telling so is much cheaper.
+    suspect = text.rlike(r"\d(?:[\d.]{38}|[eE][-+]?\d++\s*+[,\]}])")
+    return F.when(suspect, quoted).otherwise(text)
 
 
 def json_leaves(value: Column) -> Column:

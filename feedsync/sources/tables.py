@@ -16,6 +16,9 @@ from feedsync.sinks.versioned import VersionedTable
 # gone missing stops an import instead of erasing the CRM's values with nulls.
 _DECLARED = {"notices", "feed_pages", "object_descriptions"}
 
+# The tables of large rows, with their keys.
+_LARGE_ROWS = {"feed_pages": "page_id", "documents": "doc_id"}
+
 _BYTES_PER_BATCH = 512 * 2**30
 
 
@@ -26,7 +29,12 @@ def table_location(data_dir: str, name: str) -> str:
 def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table of this name, wherever it is kept."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in _DECLARED else spark.read
-    return reader.parquet(location)
+    table = reader.parquet(location)
+    # Pages and texts take long to work through. Whoever has them in fewer row groups than cores
+    # can ask for a shuffle first.
+    if name in _LARGE_ROWS and (tasks := spark.conf.get("spark.feedsync.spreadTasks", None)):
+        return table.repartition(int(tasks), _LARGE_ROWS[name])
+    return table
 
 
 def crm_table(

@@ -71,6 +71,8 @@ def test_no_parser_is_copied_into_a_filter(spark, sample_dir, job):
 def test_pages_in_one_file_are_read_like_those_in_a_folder(spark, sample_dir, awkward_dir):
     for data_dir in (sample_dir, awkward_dir):
         assert "Exchange" not in planned(jobs.flatten_page_notices(spark, data_dir))
+        with settings(spark, {"spark.feedsync.spreadTasks": "3"}):
+            assert "Exchange" in planned(jobs.flatten_page_notices(spark, data_dir))
 
 
 def test_one_shuffle_of_the_entries_serves_both_roles(spark, awkward_dir):
