@@ -112,8 +112,9 @@ def identify_languages(
 
     A span has a ``lang``, and a ``start`` and ``end`` in code points from 0. ``lang_pred`` is the
     language with the most letters, the first by name among equals. ``score`` is its share of the
-    letters times the model's confidence in it, from 0 to 1. A text that is null or has no letter
-    is ``und`` with score 0 and no spans, as is every text if the model has learned nothing.
+    letters times the model's confidence in it, from 0 to 1; letters of a script that was not
+    learned count for no language. A text that is null or has no letter is ``und`` with score 0 and
+    no spans, as is every text if the model has learned nothing.
 
     Texts of any length are read whole. Each row is labelled on its own, so repeated rows stay and
     an empty table stays empty. Columns with the results' names are replaced.
@@ -181,9 +182,10 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: int) -> list:
     scores, text_of = words.scores(model), ragged.owners(words.bounds)
     labels = best_paths(scores, words.bounds, penalty)
     cells = text_of * n_languages + labels
-    letters = np.bincount(cells, words.ends - words.starts, n_texts * n_languages)
-    letters = letters.reshape(n_texts, n_languages)
-    main = np.where(letters.any(axis=1), letters.argmax(axis=1), n_languages)
+    sizes = words.ends - words.starts
+    letters = np.bincount(cells, sizes * words.in_scripts_of(model), n_texts * n_languages)
+    letters, all_letters = letters.reshape(n_texts, n_languages), ragged.sums(sizes, words.bounds)
+    main = np.where(all_letters > 0, letters.argmax(axis=1), n_languages)
     evidence = ragged.sums(scores * (labels == main[text_of]), words.bounds) / _UNIT
     confidence = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
 
@@ -196,7 +198,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: int) -> list:
         start=words.starts[first] - words.origins[text_of[first]],
         end=words.ends[last] - words.origins[text_of[last]],
     )
-    return [names.take(main), confidence * letters.max(axis=1) / letters.sum(axis=1).clip(1), spans]
+    return [names.take(main), confidence * letters.max(axis=1) / all_letters.clip(1), spans]
 
 
 @cache
@@ -242,6 +244,10 @@ class _Words:
             grams += np.bincount(buckets, np.repeat(frequency, np.diff(bounds)), _BUCKETS)
         return np.append(grams, np.bincount(self._scripts, frequency, _ACCENT))
 
+    def in_scripts_of(self, model: LanguageModel) -> np.ndarray:
+        """Whether any of the model's languages is a candidate for each word."""
+        return model.scripts.any(axis=0)[self._scripts][self._which]
+
     def scores(self, model: LanguageModel) -> np.ndarray:
         """Each word's log likelihood in each language, less that in its likeliest."""
         total = sum(ragged.sums(model.weights.take(b, axis=1), at) for b, at in self._grams())

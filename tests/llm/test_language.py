@@ -53,9 +53,9 @@ def test_the_penalty_decides_whether_a_stray_word_is_a_span(spark, model):
 
 
 def test_the_script_decides_for_letters_that_were_never_seen(spark, model):
-    rows = identify_languages(documents(spark, ["щъ эюя", "λόγος"]), model).orderBy("doc_id").collect()
+    rows = sorted(identify_languages(documents(spark, ["щъ эюя", "λόγος"]), model).collect())
     assert (rows[0].lang_pred, rows[0].score) == ("cc", 1)
-    assert rows[1].lang_pred == "aa" and rows[1].score == pytest.approx(1 / 3)
+    assert (rows[1].lang_pred, rows[1].score) == ("aa", 0)
 
 
 def test_texts_without_letters_are_undetermined_and_long_ones_are_read_whole(spark, model):
