@@ -30,6 +30,9 @@ from feedsync.operators.components import connected_components
 from feedsync.operators.joins import lookup_join
 from feedsync.session import materialized
 
+# A block also ends at this many shingles for each document that it could hold.
+_SHINGLES_PER_DOCUMENT = 1024
+
 
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 80, words_per_shingle: int = 5, block_size: int = 512
@@ -42,7 +45,7 @@ def near_duplicate_groups(
 
     A text that is null or has no word has no shingles and no links. Texts of any length are
     compared whole. Rows with one id are one document, with the links of all its texts. A row
-    without an id has no links, and is kept. An empty table gives no rows. Other columns are ignored.
+    without an id is kept, unlinked. An empty table gives no rows. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
     search = _Search(texts, Sketcher(percent), words_per_shingle, block_size)
@@ -52,7 +55,6 @@ def near_duplicate_groups(
     classes = materialized(
         sketches.where(linkable).groupBy("digest").agg(F.min("id").alias("id"), *shared_by_class)
     )
-    # Only an id with several different texts can be a member of two classes.
     members = sketches.select("id", "size", F.when(linkable, F.col("digest")).alias("digest"))
     members = lookup_join(members, classes.select("digest", F.col("id").alias("node")), ["digest"])
     copies = members.select(F.col("id").alias("a"), F.col("node").alias("b"))
@@ -72,21 +74,20 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     name = f"_{uuid.uuid4().hex}"
     verdicts = near_duplicate_groups(docs, **options).dropna().groupBy("doc_id", "kept").count()
     touched = materialized(verdicts.where("NOT kept OR count > 1").drop("count"))
-    ids = broadcast_if_small(touched).toDF(name, f"{name}_kept")
-    same_id = F.col("doc_id") == F.col(name)
-    repeated = docs.join(ids.where(f"{name}_kept"), same_id, "left_semi")
-    first = F.min_by(F.struct("*"), F.xxhash64("text")).alias(name)
-    return docs.join(ids, same_id, "left_anti").union(
-        repeated.groupBy("doc_id").agg(first).select(f"{name}.*")
-    )
 
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_small(ids.select(F.col("doc_id").alias(name)))
+        return docs.join(listed, F.col("doc_id") == F.col(name), how)
 
-# A block also ends at this many shingles for each document that it could hold.
-_SHINGLES_PER_DOCUMENT = 1024
+    repeated = joined(touched.where("kept"), "left_semi").groupBy("doc_id")
+    once = repeated.agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias(name))
+    return joined(touched, "left_anti").union(once.select(f"{name}.*"))
 
 
 @dataclass(frozen=True)
 class _Search:
+    """The steps of the search over ``texts``, a table of ``id`` and ``text``."""
+
     texts: DataFrame
     sketcher: Sketcher
     words_per_shingle: int
@@ -127,7 +128,8 @@ class _Search:
         shared = entries.groupBy("bucket").agg(
             F.min(F.struct("size", "id")).alias("pivot"), F.count("*").alias("members")
         )
-        return lookup_join(entries, shared.where("members > 1").drop("members"), ["bucket"], "inner")
+        pivots = shared.where("members > 1").drop("members")
+        return lookup_join(entries, pivots, ["bucket"], "inner")
 
     def _family_blocks(self, mates: DataFrame, signatures: DataFrame) -> DataFrame:
         """Each class that resembles a ``pivot``, with its ``home`` among that family's blocks.
@@ -155,7 +157,10 @@ class _Search:
         placed = mates.join(homes.select("id", "home"), "id", "left").join(
             components.select(F.col("node").alias("id"), "component"), "id", "left"
         )
-        alone = {"home": F.coalesce("home", F.xxhash64("id")), "component": F.coalesce("component", "id")}
+        alone = {
+            "home": F.coalesce("home", F.xxhash64("id")),
+            "component": F.coalesce("component", "id"),
+        }
         members = materialized(self._in_open_buckets(placed.drop("pivot").withColumns(alone)))
         members = members.join(self._zones(members).join(signatures, "id"), "id")
 
@@ -178,7 +183,7 @@ class _Search:
         )
 
     def _in_open_buckets(self, placed: DataFrame) -> DataFrame:
-        """The members of buckets with several components and homes, with the ``largest`` component."""
+        """The members of buckets with several homes and components, and the ``largest`` one."""
         parts = placed.groupBy("bucket", "component").agg(
             F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")
         )
@@ -199,9 +204,11 @@ class _Search:
         texts are not sent to each of them.
         """
         anchored = members.groupBy("id", "component").agg(
-            F.max(F.struct("members", "largest"))["largest"].alias("anchor"), F.max("size").alias("size")
+            F.max(F.struct("members", "largest"))["largest"].alias("anchor"),
+            F.max("size").alias("size"),
         )
-        anchored = anchored.withColumn("area", F.xxhash64("anchor", F.col("anchor") == F.col("component")))
+        leads = F.col("anchor") == F.col("component")
+        anchored = anchored.withColumn("area", F.xxhash64("anchor", leads))
         areas = anchored.groupBy("area").agg(self._n_blocks())
         return lookup_join(anchored, areas, ["area"]).select("id", _block("area").alias("zone"))
 
@@ -221,7 +228,8 @@ class _Search:
 
         wanted = broadcast_if_small(materialized(blocks.distinct()))
         rows = self.texts.join(wanted, "id").withColumn("text", F.col("text").cast("binary"))
-        return materialized(map_groups(rows, ["block"], "a long, b long", link))
+        # A block counts ids, so a row that is repeated under one id must come only once.
+        return materialized(map_groups(rows.distinct(), ["block"], "a long, b long", link))
 
 
 def _block(group: str, seed: int = 0) -> Column:
