@@ -67,7 +67,8 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
     """The same from a full search in blocks, to measure recall on a stated set of queries."""
     vectors, queries = _usable(vectors), _usable(queries)
     flat, n_vectors = _flat_index(vectors, queries)
-    return _Search(vectors, n_vectors, k, _CELL_COMPONENTS // flat.dimensions + 1).run(flat, queries)
+    search = _Search(vectors, n_vectors, k, _CELL_COMPONENTS // flat.dimensions + 1)
+    return search.run(flat, queries)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def _flat_index(vectors: DataFrame, queries: DataFrame) -> tuple[HashIndex, int]
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    best = pairs.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    same_pair = pairs.repartition("query_id").groupBy("query_id", "vec_id")
+    best = same_pair.agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -149,7 +151,8 @@ class _Search:
 
         def lane(own_side: Column, n_lanes: str) -> Column:
             own = F.array(F.pmod(F.xxhash64("id"), F.col(n_lanes)))
-            return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(n_lanes) - 1)))
+            every = F.sequence(F.lit(0), F.col(n_lanes) - 1)
+            return F.explode(F.when(own_side, own).otherwise(every))
 
         tiles = visits.join(lanes, "cell").withColumn("stored_lanes", lane(~asks, "stored_lanes"))
         pairs = map_groups(
@@ -193,6 +196,7 @@ def _search_tile(tile: pa.RecordBatch, dimensions: int, k: int) -> list[np.ndarr
     buckets, bounds = ragged.list_values(tile["buckets"])
     rows = ragged.owners(bounds)
     order = np.argsort(buckets, kind="stable")
+    order = order[(asks | ~_outranked_copies(ids, matrix, ~asks, k))[rows[order]]]
     best = _Best(ids, matrix, k)
     for members in np.split(rows[order], np.flatnonzero(np.diff(buckets[order])) + 1):
         asking, stored = members[asks[members]], members[~asks[members]]
@@ -203,6 +207,19 @@ def _search_tile(tile: pa.RecordBatch, dimensions: int, k: int) -> list[np.ndarr
     return [ids[queries], ids[found], scores]
 
 
+def _outranked_copies(
+    ids: np.ndarray, matrix: np.ndarray, stored: np.ndarray, k: int
+) -> np.ndarray:
+    """The vectors that equal ``k + 1`` of lower ids. Ties go to those, so no query finds them."""
+    *_, kinds = ragged.distinct(matrix.ravel(), np.arange(len(ids) + 1) * matrix.shape[1])
+    rows = np.lexsort((ids, kinds))
+    rows = rows[stored[rows]]
+    ids_so_far = np.cumsum(ids[rows] != np.roll(ids[rows], 1))
+    outranked = np.zeros(len(ids), bool)
+    outranked[rows] = ids_so_far - ids_so_far[np.searchsorted(kinds[rows], kinds[rows])] > k
+    return outranked
+
+
 class _Best:
     """The best rows of a matrix for each of its queries so far.
 
