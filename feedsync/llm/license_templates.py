@@ -64,7 +64,7 @@ NOTICES = (
         "mit-grant",
         f"""Permission is hereby granted, free of charge, to any person obtaining a copy of
         {_variable("work")}, to deal in the {_variable("name", "Software|Materials")} without
-        restriction {_optional(", including without limitation the rights to use, copy, modify")}""",
+        restriction {_optional(", including without limitation the rights to use")}""",
     ),
     (
         "mit-notice",

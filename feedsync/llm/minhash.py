@@ -97,7 +97,8 @@ class Sketcher:
         values = ragged.scramble(shingles).astype(np.uint32)[:, None]
         minima = np.full(self.n_minima, 2**32 - 1, np.uint32)
         for start in range(0, len(values), 256):
-            np.minimum(minima, (values[start : start + 256] * self._factors).min(axis=0), out=minima)
+            permuted = values[start : start + 256] * self._factors
+            np.minimum(minima, permuted.min(axis=0), out=minima)
         return minima
 
     def sketch(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

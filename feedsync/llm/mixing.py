@@ -18,7 +18,7 @@ def word_count(text: str = "text") -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """The mixed corpus: each row as often as ``plan_mix`` says, with its ``copy`` counted from 1."""
+    """The mixed corpus: each row as often as ``plan_mix`` says, with ``copy`` counted from 1."""
     return repeat_rows(plan_mix(docs, weights, **options))
 
 
@@ -31,7 +31,7 @@ def plan_mix(
     seed: int = 0,
     draws: int = 16,
 ) -> DataFrame:
-    """Add ``size``, its source's ``source_size``, ``target`` and ``rate``, and the row's ``copies``.
+    """Add ``size``, the source's ``source_size``, ``target`` and ``rate``, and ``copies``.
 
     The sources share ``budget`` times the corpus's size by weight. No target exceeds
     ``max_repeats`` times its source, and the excess goes to the others by weight. ``weights`` maps
@@ -59,7 +59,7 @@ def plan_mix(
 
 
 def repeat_rows(planned: DataFrame, keep_unused: bool = False) -> DataFrame:
-    """Each row ``copies`` times. With ``keep_unused``, one without any stays with a null ``copy``."""
+    """Each row ``copies`` times. With ``keep_unused``, one without any has a null ``copy``."""
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
     return planned.withColumn("copy", (F.explode_outer if keep_unused else F.explode)(numbers))
 
@@ -87,7 +87,8 @@ def source_rates(
 
     offer = F.when(weight > 0, F.try_divide(left_of(size * budget, limit), left_of(weight, weight)))
     share = F.coalesce(F.max("offer").over(everything), F.lit(0.0))
-    targets = sources.withColumn("offer", offer).withColumn("target", F.least(limit, share * weight))
+    target = F.least(limit, share * weight)
+    targets = sources.withColumn("offer", offer).withColumn("target", target)
     rate = F.least(F.coalesce(F.try_divide("target", size), F.lit(0.0)), F.lit(max_repeats))
     return targets.select("source", "source_size", "target", rate.alias("rate"))
 

@@ -238,7 +238,7 @@ def _read_model(model: bytes) -> tuple[list[str], list[float], list[int], bytes]
     entries = [fields for number, fields in messages if number == 1]
     kinds = [entry.get(3, _NORMAL) for entry in entries]
     if not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
-        raise InputError("SentencePiece models with user-defined or unused pieces are not supported")
+        raise InputError("models with user-defined or unused pieces are not supported")
     scores = [struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries]
     unknown_text = settings[2].get(44, " ⁇ ".encode())
     return [entry[1].decode() for entry in entries], scores, kinds, unknown_text

@@ -17,7 +17,7 @@ from feedsync.llm.quality import score_quality, train_quality_model
 from feedsync.llm.token_counts import count_tokens
 from feedsync.llm.token_files import read_token_files, write_token_files
 from feedsync.session import materialized, output_folder
-from feedsync.sources.tables import table_location
+from feedsync.sources.tables import read_table
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -29,7 +29,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_location(data_dir, "documents"))
+    return read_table(spark, data_dir, "documents")
 
 
 def token_counts(
@@ -39,7 +39,9 @@ def token_counts(
     counted = count_tokens(_documents(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir))
     n_bytes = F.octet_length(whole_text()).cast("long")
     over_limit = F.col("n_tokens") > limit
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))
+    return counted.select(
+        "doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit")
+    )
 
 
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = _documents(spark, data_dir).withColumn("held_out", held_out)
     labelled = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
-    return labelled.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+    n_spans = F.size("spans").alias("n_spans")
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", n_spans)
 
 
 def token_file_index(
@@ -103,7 +106,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_mix(materialized(sizes), SOURCE_WEIGHTS, size=F.col("size"))
     last_copies = repeat_rows(planned, keep_unused=True).where("copy IS NULL OR copy = copies")
     taken = F.col("size") * F.coalesce("copy", F.lit(0))
-    return last_copies.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+    return last_copies.select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source"
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +117,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, train_quality_model(docs)).select("doc_id", "score", "keep")
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, every: int = 20, k: int = 20
+) -> DataFrame:
     """Find the nearest embeddings for each one whose id is divisible by ``every``."""
-    vectors = spark.read.parquet(table_location(data_dir, "embeddings"))
+    vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
 
 
-def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document with SentencePiece, and list digests of both results."""
     coded = round_trip_pieces(_documents(spark, data_dir), tokenizer_file(PIECE_BPE, tokenizer_dir))
     return coded.select(

@@ -98,14 +98,15 @@ def tuned(
 
     ``others`` is a sample of the ``n_vectors``, which shows how full the visited buckets are.
     """
-    products = np.concatenate([near @ q / np.linalg.norm(q) for q, near in zip(queries, neighbours)])
+    units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    products = np.concatenate([near @ unit for unit, near in zip(units, neighbours)])
     distance = np.quantile(np.sqrt((2 - 2 * products / index.max_norm).clip(1e-4)), recall)
     options = []
     for n_hashes in _HASH_COUNTS:
         option = replace(index, n_hashes=n_hashes, width=2.5 * distance, n_probes=_MAX_PROBES)
         probes = option.probes(queries)
         needed = np.concatenate(
-            [_probes_needed(visits, option.buckets(near)) for visits, near in zip(probes, neighbours)]
+            [_probes_needed(own, option.buckets(near)) for own, near in zip(probes, neighbours)]
         )
         n_probes = int(min(np.quantile(needed, recall, method="higher"), probes.shape[2]))
         buckets = option.buckets(others)

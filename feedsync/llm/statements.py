@@ -1,4 +1,4 @@
-"""Results stated in plain DuckDB SQL over a view ``documents``, for checking the Spark code against.
+"""Results stated in plain DuckDB SQL over a view ``documents``, for checking the Spark code.
 
 They say what is computed in the most direct way, with no regard for scale.
 """

@@ -74,7 +74,8 @@ def _split_transition(state: int, symbol: int) -> tuple[int, bool]:
     return (_ONE_MORE if symbol == _SHORT_ENDING else _TWO_MORE), True
 
 
-_SPLIT_STATES, _SPLIT_OPENS = np.array([_split_transition(*divmod(i, 8)) for i in range(64)]).T.copy()
+_SPLIT_TABLE = [_split_transition(state, symbol) for state in range(8) for symbol in range(8)]
+_SPLIT_STATES, _SPLIT_OPENS = map(np.array, zip(*_SPLIT_TABLE))
 
 
 def _split_step(states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -66,5 +66,6 @@ def stated(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over the folder's documents."""
     path = Path(data_dir) / "documents.parquet"
     with duckdb.connect() as connection:
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view("documents")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view("documents")
         return connection.sql(statement).fetchall()

@@ -1,4 +1,4 @@
-"""Template matching against regular expressions. All texts and holders are made up for the tests."""
+"""Template matching against regular expressions. All texts are made up for the tests."""
 
 import random
 import re
@@ -40,10 +40,10 @@ def test_automata_accept_where_regular_expressions_do(spark):
 def test_notices_need_their_mandatory_wording_and_no_more(spark):
     grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of"
     expected = {
-        f"# {grant}\n# the Widget files, to deal in the Software without restriction": {"mit-grant"},
+        f"# {grant}\n# the files, to deal in the Software without restriction": {"mit-grant"},
         f"{grant} the Widget files, to deal in the Software with restriction": set(),
         "GNU General Public License, v2": {"gpl", "gpl-2.0"},
-        "gnu general public license as published by the Free Software Foundation; either version 3": {
+        "gnu general public license as published by the Free Software Foundation; version 3": {
             "gpl",
             "gpl-3.0",
         },
@@ -59,7 +59,13 @@ def test_notices_need_their_mandatory_wording_and_no_more(spark):
 
 @pytest.mark.parametrize(
     "markup",
-    ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>", "a <<endOptional>>", 'a <<var;match="b+">>'],
+    [
+        "",
+        "<<beginOptional>>a<<endOptional>>",
+        "a <<beginOptional>>",
+        "a <<endOptional>>",
+        'a <<var;match="b+">>',
+    ],
 )
 def test_a_faulty_template_is_refused(markup):
     with pytest.raises(InputError):
@@ -67,7 +73,8 @@ def test_a_faulty_template_is_refused(markup):
 
 
 def test_names_are_found_where_the_statement_finds_them(spark, tmp_path, sample_dir):
-    texts = ["the MIT", "License", "CC-BY cc_by\ncc by", "mit licenseé MİT license", "x " * 10**5 + "cc by"]
+    texts = ["the MIT", "License", "CC-BY cc_by\ncc by", "mit licenseé MİT license"]
+    texts.append("x " * 10**5 + "cc by")
     for data_dir in (sample_dir, land_documents(documents(spark, ODD_TEXTS + texts), tmp_path)):
         rows = queries.license_findings(spark, data_dir).collect()
         assert_same_rows([row[:6] for row in rows], stated(data_dir, statements.LICENSE_NAMES))

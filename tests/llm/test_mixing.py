@@ -29,8 +29,9 @@ def test_targets_are_those_of_resharing_until_none_is_too_large(spark, seed):
     rng = random.Random(seed)
     names = [None, "", "B", "a", "é", "😀", "～", "s10", "s2"]
     sizes = {name: rng.choice([0, 5, 5, 300, 900, 10**5]) for name in names}
-    rates = source_rates(spark.createDataFrame(sizes.items(), "source string, size long"), (1, 2, 3))
-    assert {row.source: row.target for row in rates.collect()} == pytest.approx(plain_targets(sizes))
+    rows = spark.createDataFrame(sizes.items(), "source string, size long")
+    targets = {row.source: row.target for row in source_rates(rows, (1, 2, 3)).collect()}
+    assert targets == pytest.approx(plain_targets(sizes))
 
 
 def test_a_row_has_the_floor_of_its_rate_or_one_copy_more(spark):
@@ -39,7 +40,8 @@ def test_a_row_has_the_floor_of_its_rate_or_one_copy_more(spark):
     mixed = mix_sources(docs, {"big": 2, "small": 2.5, None: 1.5}, draws=1).collect()
     rows = Counter(row.source for row in mixed)
     assert rows == pytest.approx({"big": 2000, "small": 2500, None: 1500}, rel=0.05)
-    copies = {(source, n) for (source, _), n in Counter((r.source, r.doc_id) for r in mixed).items()}
+    per_document = Counter((row.source, row.doc_id) for row in mixed)
+    copies = {(source, n) for (source, _), n in per_document.items()}
     assert copies == {("big", 1), ("small", 2), ("small", 3), (None, 3)}
 
 

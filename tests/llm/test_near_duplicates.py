@@ -28,7 +28,7 @@ def hard_texts() -> list[str]:
     texts += ["One two", "one\x0bTWO ", "É", "é", "a b c d", "a b c d a", "a\xa0b"]
     texts += [run_of("c", 7 * step, 7 * step + 104) for step in range(40)]
     texts += [edited(run_of("f", 0, 110).split(), rng.choice([1, 2, 2, 3])) for _ in range(120)]
-    texts += [f"{run_of('p', 0, 60)} {run_of(f'own{n}-', 0, rng.randint(3, 25))}" for n in range(80)]
+    texts += [f"{run_of('p', 0, 60)} {run_of(f'{n}-', 0, rng.randint(3, 25))}" for n in range(80)]
     texts += [run_of("copy", 0, 30)] * 100 + ODD_TEXTS
     rng.shuffle(texts)
     return texts

@@ -38,7 +38,7 @@ def recall(found, matrix: np.ndarray, every: int, k: int) -> float:
 def clustered(count: int, spread: float) -> np.ndarray:
     random = np.random.default_rng(0)
     centres = random.standard_normal((count // 30, 24))
-    points = centres[random.integers(0, len(centres), count)] + random.normal(0, spread, (count, 24))
+    points = random.normal(centres[random.integers(0, len(centres), count)], spread)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -55,7 +55,8 @@ def test_on_clustered_vectors_a_tuned_index_visits_few_of_them():
     asked = matrix[:50]
     near = [matrix[np.argsort(-matrix @ query)[1:11]] for query in asked]
     index = tuned(HashIndex(24, 1.0, n_tables=8), asked, near, matrix[-200:], 10**6, 0.95)
-    met = [(index.buckets(matrix) == visits).any(axis=(1, 2)).mean() for visits in index.probes(asked)]
+    buckets = index.buckets(matrix)
+    met = [(buckets == visits).any(axis=(1, 2)).mean() for visits in index.probes(asked)]
     assert np.mean(met) < 0.05
 
 
@@ -89,10 +90,11 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
-    vectors = vectors_of(spark, rows).withColumns({name: F.lit(1) for name in ("id", "score", "rank")})
+    vectors = vectors_of(spark, rows).withColumns(dict.fromkeys(["id", "score", "rank"], F.lit(1)))
     assert nearest_neighbours(vectors, vectors).collect() == []
 
 
 def test_the_sample_embeddings(spark, sample_dir):
-    matrix = np.stack(sample(sample_dir, "embeddings").sort_values("vec_id").embedding).astype(float)
+    embeddings = sample(sample_dir, "embeddings").sort_values("vec_id")
+    matrix = np.stack(embeddings.embedding).astype(float)
     assert recall(queries.embedding_neighbours(spark, sample_dir), matrix, 20, 20) >= 0.9

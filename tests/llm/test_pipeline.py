@@ -23,7 +23,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, monk
     junk = [" ".join(f"{word.upper()}!!" for word in text.split()) for text in clean[:10]]
     copies = [clean[0], f"{clean[1]} And more.", clean[2].lower()]
     texts = clean + copies + junk + wordless
-    docs = documents(spark, texts, source=["small" if n % 3 == 0 else "big" for n in range(len(texts))])
+    sources = ["big" if n % 3 else "small" for n in range(len(texts))]
+    docs = documents(spark, texts, source=sources)
     data_dir, out = land_documents(docs, tmp_path), str(tmp_path / "out")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(corpus_pipeline, "STAGES", [*STAGES[:3], ("source_mix", stop)])
