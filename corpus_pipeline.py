@@ -21,7 +21,7 @@ from feedsync.llm.pieces import round_trip_pieces
 from feedsync.llm.quality import score_quality, train_quality_model
 from feedsync.llm.queries import PIECE_BPE, SOURCE_WEIGHTS, tokenizer_file
 from feedsync.session import build_session, output_folder
-from feedsync.sources.tables import table_location
+from feedsync.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -80,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     A run into the ``output_dir`` of a stopped one goes on after the last stage that it finished.
     """
     folder = output_folder(spark, output_dir)
-    docs = spark.read.parquet(table_location(sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not files.matching(spark, f"{folder}/{name}/*/_SUCCESS"):
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/{uuid.uuid4().hex}")
@@ -90,7 +90,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 
 def _choosing_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let an operator drop or repeat rows, while its results cannot replace any of their columns."""
+    """Let an operator drop or repeat rows, without its results replacing any of their columns."""
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     return choose(rows).select("row.*")
 
