@@ -5,87 +5,89 @@ signature hashes its smallest k-mers in their text order. So moving or repeating
 the fingerprint, as it changes the edit distance.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsync.llm.frames import count_below, let
+from feedsync.llm.frames import count_below, halving_steps, let
+from feedsync.operators.reshape import with_column_once
 
-# A word, or one character of the scripts that are written without spaces.
-_SYMBOL = r"[^\s\u0E00-\u0EFF\u2E80-\u9FFF]+|\S"
+# A word of the alphabets before Thai in Unicode, or any other visible character on its own, which
+# suits the scripts that are written without spaces.
+_SYMBOL = r"[!-\u0DFF]+|\S"
 
 # A key is a hash in the upper half of a long and a place in the lower, so one sort orders both.
 _PLACE, _HASH = 2**32 - 1, -(2**32)
 
 
-def add_fingerprints(docs: DataFrame, text: str = "text", **parameters: int) -> DataFrame:
-    """Add ``fingerprint``, the ``order_minhash`` of the whole text. Nothing is shuffled.
-
-    Equal texts have equal fingerprints; null, empty and blank ones have the empty fingerprint.
-    Repeated rows stay, an empty table stays empty, and a column ``fingerprint`` is replaced.
-    """
-    return docs.withColumn("fingerprint", order_minhash(F.col(text), **parameters))
-
-
-def order_minhash(text: Column, k: int = 2, tuple_size: int = 2, slots: int = 64) -> Column:
-    """An array of ``slots`` integers, each from ``tuple_size`` k-mers of ``k`` words.
+def add_fingerprints(
+    docs: DataFrame,
+    text: str = "text",
+    name: str = "fingerprint",
+    k: int = 2,
+    tuple_size: int = 2,
+    slots: int = 64,
+) -> DataFrame:
+    """Add an array of ``slots`` integers, each from ``tuple_size`` k-mers of ``k`` words.
 
     Slot ``i`` ranks the numbered k-mers by their hash minus ``i / slots`` of the hashes' range,
     wrapping around. Each such ranking is a random permutation, yet one sort serves all of them.
+
+    Texts of any length count whole, and nothing is shuffled. Equal texts have equal fingerprints;
+    null, empty and blank ones have the empty fingerprint. Repeated rows stay, an empty table stays
+    empty, and a column that already has the ``name`` is replaced.
     """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SYMBOL), 0)
-    origins = F.lit([-(2**63) + slot * (2**64 // slots) for slot in range(slots)])
+    given = set(docs.columns)
+
+    def stored(array: Column) -> Column:
+        """Each array is a column that is used twice, so that Spark computes it once for a row."""
+        nonlocal docs
+        docs = docs.withColumn(column := f"_{uuid.uuid4().hex}", array)
+        return F.col(column)
 
-    def signature(kmers: Column) -> Column:
-        def all_slots(ring: Column) -> Column:
-            return F.transform(origins, lambda origin: _slot(kmers, ring, origin, tuple_size))
+    words = stored(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SYMBOL), 0))
+    keys = stored(_kmer_keys(words, k))
+    steps = stored(halving_steps(keys))
+    ring = stored(F.sort_array(_numbered(stored(F.sort_array(keys)), steps)))
 
-        filled = let(_numbered_keys(kmers), all_slots)
-        return F.when(F.size(kmers) > 0, filled).otherwise(F.array())
+    def hash_tuple(first: Column) -> Column:
+        places = [ring[(first + n) % F.size(ring)].bitwiseAND(_PLACE) for n in range(tuple_size)]
+        in_order = F.sort_array(F.array(*places))
+        return F.hash(F.transform(in_order, lambda place: keys[place].bitwiseAND(_HASH)))
 
-    return let(let(F.transform(words, lambda word: F.xxhash64(word)), _kmers(k)), signature)
+    origins = F.lit([-(2**63) + slot * (2**64 // slots) for slot in range(slots)])
+    filled = F.transform(origins, lambda origin: let(count_below(ring, origin, steps), hash_tuple))
+    fingerprint = F.when(F.size(ring) > 0, filled).otherwise(F.array())
+    return with_column_once(docs, name, fingerprint).drop(*set(docs.columns) - given)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of slots in which two fingerprints agree; 1 for two empty ones."""
-    agreeing = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    agreeing = F.size(F.array_remove(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False))
     return F.coalesce(F.try_divide(agreeing, F.greatest(F.size(a), F.size(b))), F.lit(1.0))
 
 
-def _kmers(k: int):
-    """The hash of the k-mer that ends at each word. The first ones are shorter."""
-
-    def hashed(words: Column) -> Column:
-        def kmer(word: Column, place: Column) -> Column:
-            return F.xxhash64(word, *(F.get(words, place - back) for back in range(1, k)))
-
-        return F.transform(words, kmer)
-
-    return hashed
-
-
 def _key(hashed: Column, place: Column) -> Column:
     return hashed.bitwiseAND(_HASH).bitwiseOR(place)
 
 
-def _numbered_keys(kmers: Column) -> Column:
-    """Sorted keys whose hash covers a k-mer and how often it has occurred before."""
+def _kmer_keys(words: Column, k: int) -> Column:
+    """The key of the k-mer that ends at each word. The first ones are shorter."""
 
-    def numbered(by_kmer: Column) -> Column:
-        def renumber(key: Column, index: Column) -> Column:
-            kmer = key.bitwiseAND(_HASH)
-            repeats = F.get(by_kmer, index - 1) >= kmer
-            occurrence = F.when(repeats, index - count_below(by_kmer, kmer)).otherwise(0)
-            return _key(F.xxhash64(kmer, occurrence), key.bitwiseAND(_PLACE))
+    def key(word: Column, place: Column) -> Column:
+        return _key(F.xxhash64(word, *(F.get(words, place - back) for back in range(1, k))), place)
 
-        return F.sort_array(F.transform(by_kmer, renumber))
+    return F.transform(words, key)
 
-    return let(F.sort_array(F.transform(kmers, _key)), numbered)
 
+def _numbered(sorted_keys: Column, steps: Column) -> Column:
+    """The keys, with each repeat of a k-mer hashed anew with the number of its occurrence."""
 
-def _slot(kmers: Column, ring: Column, origin: Column, tuple_size: int) -> Column:
-    def hash_tuple(first: Column) -> Column:
-        smallest = F.array(*(ring[(first + n) % F.size(ring)] for n in range(tuple_size)))
-        places = F.sort_array(F.transform(smallest, lambda key: key.bitwiseAND(_PLACE)))
-        return F.hash(F.transform(places, lambda place: kmers[place]))
+    def renumber(key: Column, index: Column) -> Column:
+        kmer = key.bitwiseAND(_HASH)
+        occurrence = index - count_below(sorted_keys, kmer, steps)
+        numbered = _key(F.xxhash64(kmer, occurrence), key.bitwiseAND(_PLACE))
+        return F.when(F.get(sorted_keys, index - 1) >= kmer, numbered).otherwise(key)
 
-    return let(count_below(ring, origin), hash_tuple)
+    return F.transform(sorted_keys, renumber)

@@ -22,15 +22,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def count_below(ascending: Column, limit: Column) -> Column:
-    """How many elements of a sorted array are below ``limit``, by binary search. 0 for null."""
+def long_array(numbers: list[int]) -> Column:
+    """A constant array. It is sent as one text, since ``lit`` makes a call for each element."""
+    return F.split(F.lit(",".join(map(str, numbers)) or None), ",").cast("array<long>")
 
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) < limit, further).otherwise(count)
 
-    top_bit = F.log2(F.size(ascending) + 1).cast("int")
-    return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+def halving_steps(array: Column) -> Column:
+    """The powers of two up to the array's size, largest first."""
+    powers = long_array([2**bit for bit in range(30, -1, -1)]).cast("array<int>")
+    return F.filter(powers, lambda step: step <= F.size(array))
+
+
+def count_below(ascending: Column, limit: Column, steps: Column) -> Column:
+    """How many elements of a sorted array are below ``limit``, by its ``halving_steps``."""
+
+    def advance(last: Column, step: Column) -> Column:
+        return F.call_function("if", F.get(ascending, last + step) < limit, last + step, last)
+
+    return F.aggregate(steps, F.lit(-1), advance) + 1
 
 
 def range_ends(df: DataFrame, row_id: str, n_ranges: int) -> list[int]:
@@ -48,4 +57,5 @@ def range_ends(df: DataFrame, row_id: str, n_ranges: int) -> list[int]:
 
 def range_of(row_id: Column, ends: list[int]) -> Column:
     """The number of an id's range, from 0. A null id is in the first."""
-    return count_below(F.from_json(F.lit(str(ends)), "array<long>"), row_id)
+    array = long_array(ends)
+    return count_below(array, row_id, halving_steps(array))
