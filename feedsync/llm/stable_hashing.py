@@ -12,6 +12,8 @@ import numpy as np
 
 _HASH_COUNTS = (2, 4, 6, 8, 10, 12, 16, 20, 24)
 _MAX_PROBES = 256
+# A slot is this many times as wide as the neighbours that must be found are far away.
+_WIDTH_PER_DISTANCE = 2.5
 # Visiting a bucket costs about as much as scoring this many vectors.
 _PROBE_COST = 50
 
@@ -30,6 +32,7 @@ class HashIndex:
     width: float = 1.0
     n_probes: int = 1
     seed: int = 0
+    measured_recall: float | None = None
 
     @cached_property
     def _functions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,9 +104,9 @@ def tuned(
     units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
     products = np.concatenate([near @ unit for unit, near in zip(units, neighbours)])
     distance = np.quantile(np.sqrt((2 - 2 * products / index.max_norm).clip(1e-4)), recall)
-    options = []
+    options, width = [], float(_WIDTH_PER_DISTANCE * distance)
     for n_hashes in _HASH_COUNTS:
-        option = replace(index, n_hashes=n_hashes, width=2.5 * distance, n_probes=_MAX_PROBES)
+        option = replace(index, n_hashes=n_hashes, width=width, n_probes=_MAX_PROBES)
         probes = option.probes(queries)
         needed = np.concatenate(
             [_probes_needed(own, option.buckets(near)) for own, near in zip(probes, neighbours)]
@@ -111,9 +114,10 @@ def tuned(
         n_probes = int(min(np.quantile(needed, recall, method="higher"), probes.shape[2]))
         buckets = option.buckets(others)
         met = np.mean([(buckets == visits[:, :n_probes]).sum() for visits in probes]) / len(others)
-        shortfall = max(recall - np.mean(needed <= n_probes), 0)
+        reached = float(np.mean(needed <= n_probes))
         cost = met * n_vectors + _PROBE_COST * index.n_tables * n_probes
-        options.append(((shortfall, cost), replace(option, n_probes=n_probes)))
+        option = replace(option, n_probes=n_probes, measured_recall=reached)
+        options.append(((max(recall - reached, 0), cost), option))
     return min(options, key=lambda option: option[0])[1]
 
 

@@ -8,7 +8,7 @@ A folder holds shards of consecutive documents, each as three little-endian file
 
 The Parquet table ``manifest`` lists the shards, each with its ``base``: the number of ids in all
 shards before it. Every attempt of a task writes under names of its own and the manifest is written
-last, so files of a lost executor are never listed.
+last, so files of a lost executor are never listed, and a stopped write can be started again.
 """
 
 import string
@@ -33,6 +33,7 @@ from feedsync.llm.frames import range_ends, range_of
 from feedsync.llm.kernels import SLICE_SIZE, map_batches, runs, slices, whole_text
 from feedsync.llm.token_counts import read_byte_bpe
 from feedsync.operators.joins import shuffle_partitions
+from feedsync.sinks.versioned import VersionedTable
 
 # A worker holds at most this many bytes for the phrases that it has encoded.
 _MAX_REMEMBERED = 160 * 2**20
@@ -56,11 +57,12 @@ def write_token_files(
     A null or empty text is just the end id, and texts of any length are written whole. Rows with
     one id are all written, in order of their texts; rows without an id come first, and are read
     back without one. An empty table gives no shards. Other columns are ignored. A folder that
-    already has a manifest is refused.
+    already has a finished manifest is refused.
     """
     spark, definition = docs.sparkSession, read_byte_bpe(tokenizer_file)
     folder = files.qualified(spark, folder)
-    if files.exists(spark, f"{folder}/manifest"):
+    manifest = VersionedTable(spark, f"{folder}/manifest")
+    if manifest.exists():
         raise InputError(f"{folder} already holds token files")
     id_bytes = 2 if max(_encoder(definition).n_ids - 1, end_id) < 2**16 else 4
     n_shards = max(shuffle_partitions(docs), -(-docs.count() // docs_per_shard))
@@ -79,8 +81,7 @@ def write_token_files(
     fields = "shard long, name string, id_bytes long, n_docs long, n_without_id long, n_ids long"
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     base = F.coalesce(F.sum("n_ids").over(before), F.lit(0))
-    map_batches(ordered, fields, write).withColumn("base", base).write.parquet(f"{folder}/manifest")
-    return spark.read.parquet(f"{folder}/manifest")
+    return manifest.write(map_batches(ordered, fields, write).withColumn("base", base))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` is binary, with four little-endian bytes to an id whatever the files use.
     """
     folder = files.qualified(spark, folder)
-    manifest = spark.read.parquet(f"{folder}/manifest")
+    manifest = VersionedTable(spark, f"{folder}/manifest").read()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -57,7 +57,7 @@ def test_on_clustered_vectors_a_tuned_index_visits_few_of_them():
     index = tuned(HashIndex(24, 1.0, n_tables=8), asked, near, matrix[-200:], 10**6, 0.95)
     buckets = index.buckets(matrix)
     met = [(buckets == visits).any(axis=(1, 2)).mean() for visits in index.probes(asked)]
-    assert np.mean(met) < 0.05
+    assert index.measured_recall >= 0.95 and np.mean(met) < 0.05
 
 
 @pytest.mark.parametrize("longest", [1, 5, 1000])

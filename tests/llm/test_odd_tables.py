@@ -17,7 +17,8 @@ from feedsync.llm.queries import BYTE_BPE, PIECE_BPE, tokenizer_file
 from feedsync.llm.token_counts import count_tokens
 from feedsync.llm.token_files import read_token_files, write_token_files
 from feedsync.session import output_folder
-from tests.llm.corpus import documents, prose
+from tests.compare import settings
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tricky_texts
 
 CLASHING = (
     "id size Score keep ids decoded copy copies rate target source_size weight spans lang_pred "
@@ -74,6 +75,17 @@ def test_an_operator_leaves_an_empty_table_empty(spark, name):
     assert OPERATORS[name](documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("name", sorted(OPERATORS.keys() - {"fingerprints", "mix"}))
+def test_a_result_does_not_depend_on_the_rows_that_share_its_batch(spark, name):
+    def rows() -> list[str]:
+        return sorted(map(repr, OPERATORS[name](docs).drop("text").collect()))
+
+    docs = documents(spark, ODD_TEXTS[:7] + tricky_texts(120))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        alone = rows()
+    assert alone == rows()
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES[:-1])
 def test_a_stage_returns_the_columns_that_it_got(spark, docs, name, stage):
     given = with_clashes(docs)
