@@ -7,13 +7,11 @@ columns, whatever those are called; an empty table passes through all of them.
 """
 
 import sys
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync import files
 from feedsync.llm.language import identify_languages, train_language_model
 from feedsync.llm.mixing import mix_sources
 from feedsync.llm.near_duplicates import drop_near_duplicates
@@ -21,6 +19,7 @@ from feedsync.llm.pieces import round_trip_pieces
 from feedsync.llm.quality import score_quality, train_quality_model
 from feedsync.llm.queries import PIECE_BPE, SOURCE_WEIGHTS, tokenizer_file
 from feedsync.session import build_session, output_folder
+from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -82,10 +81,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not files.matching(spark, f"{folder}/{name}/*/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/{uuid.uuid4().hex}")
-        finished = files.matching(spark, f"{folder}/{name}/*/_SUCCESS")[0]
-        docs = spark.read.parquet(finished.removesuffix("/_SUCCESS"))
+        table = VersionedTable(spark, f"{folder}/{name}")
+        docs = table.read() if table.exists() else table.write(stage(spark, docs, sf_dir))
     return docs
 
 
