@@ -24,11 +24,12 @@ from xxhash import xxh3_128_digest
 
 from feedsync.llm import ragged
 from feedsync.llm.frames import broadcast_if_small
+from feedsync.llm.id_lists import IdList
 from feedsync.llm.kernels import map_groups, whole_text, with_computed
 from feedsync.llm.minhash import Sketcher, exact_links, lowest_reachable, shingle_set
 from feedsync.operators.components import connected_components
 from feedsync.operators.joins import lookup_join
-from feedsync.session import materialized
+from feedsync.session import materialized, together
 
 # A block also ends at this many shingles for each document that it could hold.
 _SHINGLES_PER_DOCUMENT = 1024
@@ -74,14 +75,10 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     name = f"_{uuid.uuid4().hex}"
     verdicts = near_duplicate_groups(docs, **options).dropna().groupBy("doc_id", "kept").count()
     touched = materialized(verdicts.where("NOT kept OR count > 1").drop("count"))
-
-    def joined(ids: DataFrame, how: str) -> DataFrame:
-        listed = broadcast_if_small(ids.select(F.col("doc_id").alias(name)))
-        return docs.join(listed, F.col("doc_id") == F.col(name), how)
-
-    repeated = joined(touched.where("kept"), "left_semi").groupBy("doc_id")
-    once = repeated.agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias(name))
-    return joined(touched, "left_anti").union(once.select(f"{name}.*"))
+    untouched = IdList(touched.select("doc_id")).unlisted(docs, "doc_id")
+    repeated = IdList(touched.where("kept").select("doc_id")).listed(docs, "doc_id")
+    once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias(name))
+    return untouched.union(once.select(f"{name}.*"))
 
 
 @dataclass(frozen=True)
@@ -110,14 +107,17 @@ class _Search:
         """Each linked ``node`` with its ``component``, given the links among exact ``copies``."""
         signatures = classes.select("id", "signature")
         mates = materialized(self._bucket_mates(classes))
-        homes = materialized(self._family_blocks(mates, signatures))
+        homes, texts = together(
+            lambda: materialized(self._family_blocks(mates, signatures)),
+            lambda: self._texts_of(mates),
+        )
         seats = F.array_distinct(F.array("home", "second_home"))
         seated = homes.select("id", "pivot", F.explode(seats).alias("block"))
         blocks = seated.select("block", F.explode(F.array("id", "pivot")).alias("id"))
-        components = materialized(connected_components(self._confirm(blocks).union(copies)))
+        components = materialized(connected_components(self._confirm(blocks, texts).union(copies)))
 
         unsettled = self._unsettled_blocks(mates, signatures, homes, components)
-        links = self._confirm(unsettled)
+        links = self._confirm(unsettled, texts)
         if links.isEmpty():
             return components
         return connected_components(links.union(components.select("node", "component")))
@@ -128,8 +128,14 @@ class _Search:
         shared = entries.groupBy("bucket").agg(
             F.min(F.struct("size", "id")).alias("pivot"), F.count("*").alias("members")
         )
-        pivots = shared.where("members > 1").drop("members")
-        return lookup_join(entries, pivots, ["bucket"], "inner")
+        pivots = materialized(shared.where("members > 1").drop("members"))
+        likely = IdList(pivots.select("bucket")).likely(entries, "bucket")
+        return lookup_join(likely, pivots, ["bucket"], "inner")
+
+    def _texts_of(self, mates: DataFrame) -> DataFrame:
+        """Set the candidates' texts aside, so that no confirmation goes through the corpus."""
+        candidates = IdList(materialized(mates.select("id").distinct()))
+        return materialized(candidates.listed(self.texts, "id"))
 
     def _family_blocks(self, mates: DataFrame, signatures: DataFrame) -> DataFrame:
         """Each class that resembles a ``pivot``, with its ``home`` among that family's blocks.
@@ -216,7 +222,7 @@ class _Search:
         load = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_DOCUMENT)
         return F.ceil(load / self.block_size).alias("n_blocks")
 
-    def _confirm(self, blocks: DataFrame) -> DataFrame:
+    def _confirm(self, blocks: DataFrame, texts: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` that connect whatever full sets connect within each ``block``."""
         percent, words_per_shingle = self.sketcher.percent, self.words_per_shingle
 
@@ -227,7 +233,7 @@ class _Search:
             return [ids[ids != roots], roots[ids != roots]]
 
         wanted = broadcast_if_small(materialized(blocks.distinct()))
-        rows = self.texts.join(wanted, "id").withColumn("text", F.col("text").cast("binary"))
+        rows = texts.join(wanted, "id").withColumn("text", F.col("text").cast("binary"))
         # A block counts ids, so a row that is repeated under one id must come only once.
         return materialized(map_groups(rows.distinct(), ["block"], "a long, b long", link))
 
