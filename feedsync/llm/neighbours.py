@@ -32,7 +32,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     recall: float = 0.96,
-    n_tables: int = 8,
+    max_tables: int = 8,
     tuning_queries: int = 200,
     cell_size: int | None = None,
 ) -> DataFrame:
@@ -41,9 +41,10 @@ def nearest_neighbours(
     Both tables have a ``vec_id`` and an ``embedding``, and a query never finds its own id. Scores
     are exact inner products in double precision, and ties go to the smaller id.
 
-    Every vector is indexed. The numbers of hashes and probes are fitted so that a sample of at most
-    ``tuning_queries`` queries reaches ``recall`` against a full search. A query that meets too few
-    vectors is searched in full. ``cell_size`` is the number of vectors that a task holds at once.
+    Every vector is indexed. The numbers of hashes, probes and tables, up to ``max_tables``, are
+    fitted so that a sample of at most ``tuning_queries`` queries reaches ``recall`` against a full
+    search. A query that meets too few vectors is searched in full. ``cell_size`` is the number of
+    vectors that a task holds at once.
 
     Rows without an id, and vectors that are null, zero or have a null or non-finite component, take
     no part. Shorter vectors count as padded with zeros. Rows with one id are one vector, which
@@ -52,7 +53,7 @@ def nearest_neighbours(
     vectors, queries = _usable(vectors), _usable(queries)
     flat, n_vectors = _flat_index(vectors, queries)
     search = _Search(vectors, n_vectors, k, cell_size or _CELL_COMPONENTS // flat.dimensions + 1)
-    index = search.fit(replace(flat, n_tables=n_tables), queries, tuning_queries, recall)
+    index = search.fit(replace(flat, n_tables=max_tables), queries, tuning_queries, recall)
     log.info("searching %d vectors with %s", n_vectors, index)
     found = materialized(search.run(index, queries))
 

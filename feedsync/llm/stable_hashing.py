@@ -7,9 +7,11 @@ is the smallest distance (Neyshabur and Srebro, 2015).
 import heapq
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
+from itertools import product
 
 import numpy as np
 
+_TABLE_COUNTS = (2, 4, 8, 16, 32)
 _HASH_COUNTS = (2, 4, 6, 8, 10, 12, 16, 20, 24)
 _MAX_PROBES = 256
 # A slot is this many times as wide as the neighbours that must be found are far away.
@@ -100,13 +102,17 @@ def tuned(
     """The cheapest settings at which the ``queries`` find that share of their true ``neighbours``.
 
     ``others`` is a sample of the ``n_vectors``, which shows how full the visited buckets are.
+    The result has no more tables than ``index``. Each table is one more copy of every vector in
+    the shuffle, so twice as many are taken only if they save about a third of a query's work.
     """
     units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
     products = np.concatenate([near @ unit for unit, near in zip(units, neighbours)])
     distance = np.quantile(np.sqrt((2 - 2 * products / index.max_norm).clip(1e-4)), recall)
     options, width = [], float(_WIDTH_PER_DISTANCE * distance)
-    for n_hashes in _HASH_COUNTS:
-        option = replace(index, n_hashes=n_hashes, width=width, n_probes=_MAX_PROBES)
+    table_counts = [*(n for n in _TABLE_COUNTS if n < index.n_tables), index.n_tables]
+    widest = replace(index, width=width, n_probes=_MAX_PROBES)
+    for n_tables, n_hashes in product(table_counts, _HASH_COUNTS):
+        option = replace(widest, n_tables=n_tables, n_hashes=n_hashes)
         probes = option.probes(queries)
         needed = np.concatenate(
             [_probes_needed(own, option.buckets(near)) for own, near in zip(probes, neighbours)]
@@ -115,7 +121,7 @@ def tuned(
         buckets = option.buckets(others)
         met = np.mean([(buckets == visits[:, :n_probes]).sum() for visits in probes]) / len(others)
         reached = float(np.mean(needed <= n_probes))
-        cost = met * n_vectors + _PROBE_COST * index.n_tables * n_probes
+        cost = (met * n_vectors + _PROBE_COST * n_tables * n_probes) * n_tables**0.5
         option = replace(option, n_probes=n_probes, measured_recall=reached)
         options.append(((max(recall - reached, 0), cost), option))
     return min(options, key=lambda option: option[0])[1]

@@ -60,6 +60,17 @@ def test_on_clustered_vectors_a_tuned_index_visits_few_of_them():
     assert index.measured_recall >= 0.95 and np.mean(met) < 0.05
 
 
+def test_tables_that_save_little_work_are_not_built():
+    matrix = np.random.default_rng(0).standard_normal((6000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    near = [matrix[np.argsort(-matrix @ query)[1:11]] for query in matrix[:200]]
+    most = HashIndex(64, 1.0, n_tables=8)
+    index = tuned(most, matrix[:100], near[:100], matrix[-200:], 10**9, 0.95)
+    held_out = zip(index.probes(matrix[100:200]), near[100:])
+    found = [(index.buckets(rows) == visits).any(axis=(1, 2)) for visits, rows in held_out]
+    assert index.n_tables == 2 and np.mean(found) >= 0.9
+
+
 @pytest.mark.parametrize("longest", [1, 5, 1000])
 def test_recall_with_unequal_lengths_and_a_third_of_the_rows_alike(spark, longest):
     matrix = clustered(1500, 0.5) * np.random.default_rng(1).uniform(1, min(longest, 5), (1500, 1))
