@@ -26,7 +26,7 @@ from feedsync.session import build_session
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.daily import DayTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES, KeyedTable
-from feedsync.sources.pages import PAGE_FORMATS, read_pages, stream_pages
+from feedsync.sources.pages import PAGE_FORMATS, empty_pages, read_pages, stream_pages
 from feedsync.sources.tables import contact_survivors, crm_table, read_location
 from feedsync.streaming.sync import start_sync
 
@@ -96,6 +96,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         args.checkpoint,
         args.interval,
         args.object_id,
+        partial(empty_pages, spark, args.pages) if args.page_format == "json" else None,
     ).awaitTermination()
 
 

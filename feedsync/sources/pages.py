@@ -69,13 +69,18 @@ def read_pages(
 def stream_pages(
     spark: SparkSession, location: str, page_format: str = "parquet", **options
 ) -> DataFrame:
-    """``read_pages`` as a stream; ``options`` go to Spark's file source. It skips empty files."""
+    """``read_pages`` as a stream without the ``empty_pages``; ``options`` go to the file source."""
     if page_format == "json":
         reader = stream_reader(spark, _FILE_SCHEMA, options)
         return _file_pages(_with_file_facts(reader.text(location, **_FILE_OPTIONS)))
     return stream_location(spark, location, "feed_pages", **options)
 
 
+def empty_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The JSON files of no bytes as pages. Each starts a batch of a stream, but gives it no row."""
+    return _file_pages(_empty_files(spark, location, date.min, date.max))
+
+
 def _with_file_facts(texts: DataFrame) -> DataFrame:
     return texts.select("*", "_metadata.file_path", "_metadata.file_modification_time")
 

@@ -6,6 +6,7 @@ earlier notices of its days that share a number or an email with it. The merges
 let the latest day win, so a late page corrects its day and a repeated batch changes nothing.
 """
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
 
@@ -25,11 +26,11 @@ from feedsync.plans.load.crm import (
     merge_opportunities,
 )
 from feedsync.plans.load.opportunities import last_opportunities
-from feedsync.schemas import OPPORTUNITY_OBJECT_ID, PAIRING_KEY
+from feedsync.schemas import OPPORTUNITY_OBJECT_ID, PAIRING_KEY, SLICE
 from feedsync.session import cached, output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES
-from feedsync.sources.pages import bad_pages, decoded_once
+from feedsync.sources.pages import bad_pages, decoded_once, parse_pages
 from feedsync.sources.tables import read_table, stream_table
 from feedsync.streaming.runner import start_batches
 
@@ -47,10 +48,15 @@ def start_sync(
     checkpoint: str,
     interval: str | None = None,
     object_id: str = OPPORTUNITY_OBJECT_ID,
+    skipped: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Fold a stream of pages into the contacts, and then into the opportunities linked to them."""
+    """Fold a stream of pages into the contacts, and then into the opportunities linked to them.
+
+    ``skipped`` lists the bad pages that the stream's source passes over, such as ``empty_pages``.
+    Each batch asks for that list, and quarantines those that no earlier batch has.
+    """
     crm.require_mapped_fields(descriptions, object_id)
-    return _start(pages, crm, quarantine, checkpoint, interval, with_opportunities=True)
+    return _start(pages, crm, quarantine, checkpoint, interval, skipped, with_opportunities=True)
 
 
 def start_contact_sync(
@@ -59,10 +65,11 @@ def start_contact_sync(
     quarantine: AppendedTable,
     checkpoint: str,
     interval: str | None = None,
+    skipped: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Fold a stream of pages into the contacts alone."""
+    """``start_sync`` for the contacts alone."""
     CONTACTS.require_target(crm.contacts.read())
-    return _start(pages, crm, quarantine, checkpoint, interval, with_opportunities=False)
+    return _start(pages, crm, quarantine, checkpoint, interval, skipped, with_opportunities=False)
 
 
 def _start(
@@ -71,6 +78,7 @@ def _start(
     quarantine: AppendedTable,
     checkpoint: str,
     interval: str | None,
+    skipped: Callable[[], DataFrame] | None,
     with_opportunities: bool,
 ) -> StreamingQuery:
     load_id = stream_load_id(checkpoint)
@@ -88,6 +96,13 @@ def _start(
             else:
                 contacts()
 
+    def set_aside(bad: DataFrame, batch_id: int) -> None:
+        if skipped:
+            listed = bad_pages(parse_pages(skipped()))
+            known = quarantine.earlier_rows(listed, batch_id)
+            bad = bad.unionByName(listed.join(known, ["page_id", *SLICE], "left_anti"))
+        quarantine.append(bad, batch_id)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         with decoded_once(batch) as decoded:
             arrived = loadable_notices(decoded.notices)
@@ -95,7 +110,7 @@ def _start(
             together(
                 lambda: merge(arrived, earlier, is_first_batch=batch_id == 0),
                 lambda: staged.append(arrived, batch_id),
-                lambda: quarantine.append(bad_pages(decoded.pages), batch_id),
+                lambda: set_aside(bad_pages(decoded.pages), batch_id),
             )
 
     return start_batches(pages, handle, f"{checkpoint}/progress", interval)

@@ -79,3 +79,22 @@ def test_an_empty_file_stops_a_strict_load_until_it_is_repaired(spark, tmp_path,
     land_page_files(tmp_path / "pages", [page(7, raw_notice("S-1", raw_entry("a@x.example")))])
     assert main(options) == 0
     assert Crm.at(spark, str(tmp_path)).opportunities.read().count() == 1
+
+
+def test_a_stream_quarantines_each_empty_file_once(spark, tmp_path):
+    options = [
+        "stream",
+        f"--pages={tmp_path}/pages",
+        f"--descriptions={land(tmp_path / 'in')}/object_descriptions.parquet",
+        *[f"--{name}={tmp_path}/crm_{name}" for name in ("contacts", "opportunities")],
+        f"--quarantine={tmp_path}/bad",
+        f"--checkpoint={tmp_path}/progress",
+        "--page-format=json",
+    ]
+    for landed in ([page(1, body=""), page(2, body="<html>")], [page(3, body="")]):
+        land_page_files(tmp_path / "pages", landed)
+        assert main(options) == 0
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/bad").select("page_id", "reason", "batch_id"),
+        [(1, "no_body", 0), (2, "malformed", 0), (3, "no_body", 1)],
+    )
