@@ -123,14 +123,10 @@ class _Search:
         return connected_components(links.union(components.select("node", "component")))
 
     def _bucket_mates(self, classes: DataFrame) -> DataFrame:
-        """The members of buckets with several, each with the bucket's shortest as its ``pivot``."""
+        """The members of buckets with several. Most have one, so only the keys are shuffled."""
         entries = classes.select("id", "size", F.explode("buckets").alias("bucket"))
-        shared = entries.groupBy("bucket").agg(
-            F.min(F.struct("size", "id")).alias("pivot"), F.count("*").alias("members")
-        )
-        pivots = materialized(shared.where("members > 1").drop("members"))
-        likely = IdList(pivots.select("bucket")).likely(entries, "bucket")
-        return lookup_join(likely, pivots, ["bucket"], "inner")
+        shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+        return IdList(materialized(shared)).listed(entries, "bucket")
 
     def _texts_of(self, mates: DataFrame) -> DataFrame:
         """Set the candidates' texts aside, so that no confirmation goes through the corpus."""
@@ -140,9 +136,11 @@ class _Search:
     def _family_blocks(self, mates: DataFrame, signatures: DataFrame) -> DataFrame:
         """Each class that resembles a ``pivot``, with its ``home`` among that family's blocks.
 
-        In a family of several blocks it has a ``second_home``, through which the blocks connect.
+        A pivot is the shortest member of a bucket. In a family of several blocks each class has a
+        ``second_home``, through which the blocks connect.
         """
-        pairs = mates.select("id", "size", "pivot").distinct()
+        shortest = mates.groupBy("bucket").agg(F.min(F.struct("size", "id")).alias("pivot"))
+        pairs = lookup_join(mates, shortest, ["bucket"], "inner").drop("bucket").distinct()
         pivots = signatures.toDF("pivot_id", "pivot_signature")
         pairs = pairs.join(signatures, "id").join(pivots, F.col("pivot.id") == F.col("pivot_id"))
         estimate = self.sketcher.estimate(F.col("signature"), F.col("pivot_signature"))
@@ -167,7 +165,7 @@ class _Search:
             "home": F.coalesce("home", F.xxhash64("id")),
             "component": F.coalesce("component", "id"),
         }
-        members = materialized(self._in_open_buckets(placed.drop("pivot").withColumns(alone)))
+        members = materialized(self._in_open_buckets(placed.withColumns(alone)))
         members = members.join(self._zones(members).join(signatures, "id"), "id")
 
         # A bucket's largest component has lanes of its own, which need not meet each other.
