@@ -1,6 +1,8 @@
 """Running numpy code inside Spark's tasks, on slices of bounded size."""
 
+import ctypes
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, pairwise
@@ -51,6 +53,7 @@ def with_computed(
         for batch in batches:
             for values in slices(batch, slice_size):
                 yield pa.StructArray.from_arrays(list(kernel(values)), names)
+        _release_memory()
 
     # Kernels are deterministic, but Spark would run one twice for a filter on its result.
     result = f"_{uuid.uuid4().hex}"
@@ -65,7 +68,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for kernels that use this package."""
     _make_importable(df)
-    return df.mapInArrow(kernel, fields)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(batches)
+        _release_memory()
+
+    return df.mapInArrow(apply, fields)
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator]:
@@ -99,6 +107,13 @@ def map_groups(
     return map_batches(df.repartition(*keys).sortWithinPartitions(*keys), fields, apply)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and they would hold it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _make_importable(df: DataFrame) -> None:
     """Let a local session's workers find this package. A cluster gets it by ``--py-files``."""
     context = df.sparkSession.sparkContext
