@@ -5,10 +5,11 @@ that are far apart, and full shingle sets confirm every link. A group of copies
 the corpus, so the work is arranged in blocks of bounded size:
 
 1. Documents with equal sets become one class, known by its lowest id.
-2. Each class joins the family of the shortest bucket mate that it resembles. A family is cut into
-   blocks, within which all links are found. Mostly that settles it.
-3. Bucket mates that are neither connected nor from one block are compared by signature. Those that
-   resemble each other are gathered into blocks again, and confirmed.
+2. Each class joins the family of the most central bucket mate that it resembles. A family is cut
+   into blocks, within which all links are found. Mostly that settles it.
+3. Of the bucket mates that are neither connected nor from one block, those leave that have too many
+   shingles of their own to link. The others are compared in tiles, by signature and then by full
+   set. A tile returns at most one link for each component, however many pairs resemble each other.
 
 So every pair that shares a bucket is decided or already connected, and no candidate is dropped.
 """
@@ -112,12 +113,11 @@ class _Search:
             lambda: self._texts_of(mates),
         )
         seats = F.array_distinct(F.array("home", "second_home"))
-        seated = homes.select("id", "pivot", F.explode(seats).alias("block"))
-        blocks = seated.select("block", F.explode(F.array("id", "pivot")).alias("id"))
+        seated = homes.select("id", "pivot", "shortest", F.explode(seats).alias("block"))
+        blocks = seated.select("block", F.explode(F.array("id", "pivot", "shortest")).alias("id"))
         components = materialized(connected_components(self._confirm(blocks, texts).union(copies)))
 
-        unsettled = self._unsettled_blocks(mates, signatures, homes, components)
-        links = self._confirm(unsettled, texts)
+        links = materialized(self._remaining_links(mates, texts, homes, components))
         if links.isEmpty():
             return components
         return connected_components(links.union(components.select("node", "component")))
@@ -136,11 +136,15 @@ class _Search:
     def _family_blocks(self, mates: DataFrame, signatures: DataFrame) -> DataFrame:
         """Each class that resembles a ``pivot``, with its ``home`` among that family's blocks.
 
-        A pivot is the shortest member of a bucket. In a family of several blocks each class has a
-        ``second_home``, through which the blocks connect.
+        A pivot is the member of a bucket that has the most mates in all its buckets, so the copies
+        of a text agree on one near their original. It sits in every block of its family, as does
+        the ``shortest`` member. Each class has a ``second_home``, through which the blocks connect.
         """
-        shortest = mates.groupBy("bucket").agg(F.min(F.struct("size", "id")).alias("pivot"))
-        pairs = lookup_join(mates, shortest, ["bucket"], "inner").drop("bucket").distinct()
+        counted = lookup_join(mates, mates.groupBy("bucket").count(), ["bucket"], "inner")
+        reaches = counted.groupBy("id").agg(F.sum("count").alias("reach"))
+        rank = F.struct((-F.col("reach")).alias("remoteness"), "size", "id")
+        central = mates.join(reaches, "id").groupBy("bucket").agg(F.min(rank).alias("pivot"))
+        pairs = lookup_join(mates, central, ["bucket"], "inner").drop("bucket").distinct()
         pivots = signatures.toDF("pivot_id", "pivot_signature")
         pairs = pairs.join(signatures, "id").join(pivots, F.col("pivot.id") == F.col("pivot_id"))
         estimate = self.sketcher.estimate(F.col("signature"), F.col("pivot_signature"))
@@ -150,14 +154,15 @@ class _Search:
             .agg(F.min("pivot")["id"].alias("pivot"), F.max("size").alias("size"))
         )
         shared = F.bool_or(F.col("id") != F.col("pivot")).alias("shared")
-        families = members.groupBy("pivot").agg(self._n_blocks(), shared)
+        shortest = F.min(F.struct("size", "id"))["id"].alias("shortest")
+        families = members.groupBy("pivot").agg(self._n_blocks(), shared, shortest)
         housed = lookup_join(members, families.where("shared"), ["pivot"], "inner")
         return housed.withColumns({"home": _block("pivot"), "second_home": _block("pivot", seed=1)})
 
-    def _unsettled_blocks(
-        self, mates: DataFrame, signatures: DataFrame, homes: DataFrame, components: DataFrame
+    def _remaining_links(
+        self, mates: DataFrame, texts: DataFrame, homes: DataFrame, components: DataFrame
     ) -> DataFrame:
-        """For each two zones, a ``block`` of their classes that may still link them."""
+        """Links ``a``, ``b`` between the components that the families' blocks have left apart."""
         placed = mates.join(homes.select("id", "home"), "id", "left").join(
             components.select(F.col("node").alias("id"), "component"), "id", "left"
         )
@@ -165,34 +170,38 @@ class _Search:
             "home": F.coalesce("home", F.xxhash64("id")),
             "component": F.coalesce("component", "id"),
         }
-        members = materialized(self._in_open_buckets(placed.withColumns(alone)))
-        members = members.join(self._zones(members).join(signatures, "id"), "id")
+        placed = placed.withColumns(alone)
+        unsettled = materialized(self._in_open_buckets(placed))
+        profiles = materialized(self._profiles(unsettled, texts))
+        hopeful = materialized(self._able_to_link(unsettled, profiles).select(*placed.columns))
+        members = self._pooled(materialized(self._in_open_buckets(hopeful)))
 
         # A bucket's largest component has lanes of its own, which need not meet each other.
         in_largest, spread = F.col("component") == F.col("largest"), F.xxhash64("id")
         rest, largest = F.col("rest_lanes"), F.col("largest_lanes")
         lane = F.when(in_largest, rest + F.pmod(spread, largest)).otherwise(F.pmod(spread, rest))
-        last_partner = F.when(in_largest, rest).otherwise(rest + largest) - 1
-        tiles = members.withColumn("lane", lane).withColumn(
-            "partner", F.explode(F.sequence(F.lit(0), last_partner))
-        )
+        tiles = members.join(profiles, "id").withColumn("lane", lane)
+        tiles = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), _n_partners() - 1)))
         tile = F.xxhash64("bucket", F.least("lane", "partner"), F.greatest("lane", "partner"))
-        columns = ["lane", "partner", "id", "home", "component", "zone", "signature"]
+        columns = ["lane", "partner", "home", "component", "signature", "shingles"]
         sketcher = self.sketcher
         return map_groups(
             tiles.select(tile.alias("tile"), *columns),
             ["tile"],
-            "block long, id long",
-            lambda rows: _resembling(rows, sketcher),
+            "a long, b long",
+            lambda rows: _joining_links(rows, sketcher),
         )
 
     def _in_open_buckets(self, placed: DataFrame) -> DataFrame:
         """The members of buckets with several homes and components, and the ``largest`` one."""
         parts = placed.groupBy("bucket", "component").agg(
-            F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")
+            F.sum(_load()).alias("n"),
+            F.min("size").alias("size"),
+            F.min("home").alias("low"),
+            F.max("home").alias("high"),
         )
         buckets = parts.groupBy("bucket").agg(
-            F.sum("n").alias("members"),
+            F.min("size").alias("shortest"),
             F.max(F.struct("n", "component"))["component"].alias("largest"),
             F.ceil((F.sum("n") - F.max("n")) / self.block_size).alias("rest_lanes"),
             F.ceil(F.max("n") / self.block_size).alias("largest_lanes"),
@@ -201,20 +210,62 @@ class _Search:
         open_buckets = buckets.where("rest_lanes > 0 AND several_homes").drop("several_homes")
         return lookup_join(placed, open_buckets, ["bucket"], "inner")
 
-    def _zones(self, members: DataFrame) -> DataFrame:
-        """Each class's ``zone``: a block of those whose fullest bucket the same component leads.
+    def _profiles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``signature`` and ``shingles`` of each different text that the members have."""
+        sketcher, words_per_shingle = self.sketcher, self.words_per_shingle
+
+        def profile(texts: pa.Array) -> list:
+            sets = [shingle_set(text, words_per_shingle) for text in texts.to_pylist()]
+            signatures, _ = sketcher.sketch(np.stack(list(map(sketcher.minima, sets))))
+            values, bounds = np.concatenate(sets), ragged.bounds_of(list(map(len, sets)))
+            return [pa.array(list(signatures)), ragged.as_lists(values.view(np.int64), bounds)]
+
+        wanted = IdList(materialized(members.select("id").distinct())).listed(texts, "id")
+        fields = "signature array<long>, shingles array<long>"
+        profiles = with_computed(wanted, F.col("text").cast("binary"), fields, profile)
+        return profiles.drop("text").distinct()
+
+    def _able_to_link(self, members: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The members that share enough shingles to link a set as small as the ``shortest`` mate.
 
-        That component has zones of its own. So the stragglers of a family meet it together, and its
-        texts are not sent to each of them.
+        A shingle that no other set has is in no intersection. That rules out most near misses of a
+        family, and texts that only have a passage in common, without comparing any pair.
         """
-        anchored = members.groupBy("id", "component").agg(
-            F.max(F.struct("members", "largest"))["largest"].alias("anchor"),
-            F.max("size").alias("size"),
+        percent = self.sketcher.percent
+        sets = profiles.select("id", F.xxhash64("id", "shingles").alias("set"), "shingles")
+        holders = sets.select("set", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        holders = holders.agg(F.min("set").alias("set"), F.max("set").alias("last"))
+        own = holders.where(F.col("set") == F.col("last")).groupBy("set").count()
+        sizes = sets.select("id", "set", F.size("shingles").cast("long").alias("size"))
+        size = F.col("size")
+        shared = size - F.coalesce("count", F.lit(0))
+        # Sets of m and n shingles link if (100 + percent) * common >= percent * (m + n).
+        able = (
+            sizes.join(own, "set", "left")
+            .where(100 * shared >= percent * size)
+            .groupBy("id")
+            .agg(F.max((100 + percent) * shared - percent * size).alias("room"))
         )
-        leads = F.col("anchor") == F.col("component")
-        anchored = anchored.withColumn("area", F.xxhash64("anchor", leads))
-        areas = anchored.groupBy("area").agg(self._n_blocks())
-        return lookup_join(anchored, areas, ["area"]).select("id", _block("area").alias("zone"))
+        return members.join(able, "id").where(F.col("room") >= percent * F.col("shortest"))
+
+    def _pooled(self, members: DataFrame) -> DataFrame:
+        """Merge the buckets that one component leads, if comparing them then takes fewer rows.
+
+        Near copies share a bucket in band after band, and need to meet only once.
+        """
+        led = members.groupBy("largest", "component", "id").agg(
+            F.max(_load()).alias("load"), F.sum(_load() * _n_partners()).alias("rows")
+        )
+        n_largest = F.sum(F.when(F.col("component") == F.col("largest"), F.col("load")))
+        n_rest = F.sum("load") - n_largest
+        rest, largest = F.ceil(n_rest / self.block_size), F.ceil(n_largest / self.block_size)
+        pays = n_rest * (rest + largest) + n_largest * rest < F.sum("rows")
+        merged = {"bucket": F.xxhash64("largest"), "rest_lanes": rest, "largest_lanes": largest}
+        pool = F.struct(*(value.alias(name) for name, value in merged.items()))
+        pools = led.groupBy("largest").agg(F.when(pays, pool).alias("pool"))
+        chosen = [F.coalesce(F.col("pool")[name], name).alias(name) for name in merged]
+        members = lookup_join(members, pools, ["largest"])
+        return members.select("id", "home", "component", "largest", *chosen).distinct()
 
     def _n_blocks(self) -> Column:
         load = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_DOCUMENT)
@@ -241,20 +292,31 @@ def _block(group: str, seed: int = 0) -> Column:
     return F.xxhash64(group, F.pmod(F.xxhash64("id", F.lit(seed)), F.col("n_blocks")))
 
 
-def _resembling(tile: pa.RecordBatch, sketcher: Sketcher) -> list[np.ndarray]:
-    """The classes that resemble an unconnected one of another home, with their two zones' block."""
-    names = "lane", "partner", "id", "home", "component", "zone"
-    lane, partner, ids, homes, components, zones = (tile[name].to_numpy() for name in names)
+def _load() -> Column:
+    """How many of a lane's places a class takes."""
+    return F.ceil(F.col("size") / _SHINGLES_PER_DOCUMENT)
+
+
+def _n_partners() -> Column:
+    """How many lanes of its bucket a class has to meet."""
+    outside = F.col("component") != F.col("largest")
+    return F.col("rest_lanes") + F.when(outside, F.col("largest_lanes")).otherwise(0)
+
+
+def _joining_links(tile: pa.RecordBatch, sketcher: Sketcher) -> list[np.ndarray]:
+    """Each component of a tile that full sets connect with others, and one that they all reach."""
+    names = "lane", "partner", "home", "component"
+    lane, partner, homes, components = (tile[name].to_numpy() for name in names)
     signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
     left, right = np.flatnonzero(lane <= partner), np.flatnonzero(lane >= partner)
     apart = (components[left, None] != components[right]) & (homes[left, None] != homes[right])
     if apart.any():
         apart &= sketcher.estimates(signatures[left], signatures[right]) >= sketcher.least_estimate
     if not apart.any():
-        return [ids[:0], ids[:0]]
-    a, b = np.nonzero(apart)
-    known_zones, zone_of = np.unique(zones, return_inverse=True)
-    meets = np.zeros((len(tile), len(known_zones)), bool)
-    meets[left[a], zone_of[right[b]]] = meets[right[b], zone_of[left[a]]] = True
-    rows, other = np.nonzero(meets)
-    return [zones[rows] + known_zones[other], ids[rows]]
+        return [components[:0], components[:0]]
+    rows = np.union1d(left[apart.any(axis=1)], right[apart.any(axis=0)])
+    shingles, bounds = ragged.list_values(tile["shingles"])
+    links = exact_links([shingles[bounds[row] : bounds[row + 1]] for row in rows], sketcher.percent)
+    components = components[rows]
+    roots = components[lowest_reachable(links | (components[:, None] == components))]
+    return list(np.unique(np.stack([components, roots])[:, components != roots], axis=1))

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from feedsync.llm import queries, statements
+from feedsync.llm.kernels import map_groups
 from feedsync.llm.minhash import Sketcher
 from feedsync.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from feedsync.session import materialized
 from tests.compare import assert_same_rows, settings
 from tests.llm.corpus import ODD_TEXTS, documents, land_documents, stated
 
@@ -34,6 +36,35 @@ def hard_texts() -> list[str]:
     return texts
 
 
+def edited_copies(count: int) -> list[str]:
+    """A text and copies with up to five words changed or left out: links and near misses."""
+    rng, words = random.Random(0), run_of("f", 0, 150).split()
+    texts = [" ".join(words)]
+    for copy in range(1, count):
+        places = rng.sample(range(len(words)), rng.randint(1, 5))
+        edits = {place: rng.choice([f"e{copy}", f"e{copy}", ""]) for place in places}
+        texts.append(" ".join(edits.get(place, word) for place, word in enumerate(words)))
+    rng.shuffle(texts)
+    return texts
+
+
+@pytest.fixture
+def tile_rows(monkeypatch) -> dict[str, int]:
+    """How many rows the last search has ``sent`` into its tiles, and how many those ``made``."""
+    counts = {}
+
+    def counting(df, keys, fields, kernel):
+        if keys != ["tile"]:
+            return map_groups(df, keys, fields, kernel)
+        sent = materialized(df)
+        made = materialized(map_groups(sent, keys, fields, kernel))
+        counts.update(sent=sent.count(), made=made.count())
+        return made
+
+    monkeypatch.setattr("feedsync.llm.near_duplicates.map_groups", counting)
+    return counts
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize(("size", "common"), [(3, 2), (100, 0), (100, 67), (1000, 920)])
 def test_estimates_are_unbiased_and_no_wider_than_theory_says(bits, size, common):
@@ -60,6 +91,42 @@ def test_no_link_is_lost_whatever_the_size_of_the_blocks(spark, tmp_path, block_
     )
 
 
+def test_a_large_group_with_near_misses_makes_fewer_rows_than_it_has(spark, tmp_path, tile_rows):
+    docs = documents(spark, edited_copies(300))
+    assert_same_rows(
+        near_duplicate_groups(docs, 85, block_size=16),
+        stated(land_documents(docs, tmp_path), statements.DUPLICATE_GROUPS),
+    )
+    assert tile_rows["made"] < 300
+
+
+def test_texts_with_too_much_of_their_own_are_not_compared_in_pairs(spark, tile_rows):
+    texts = [f"{run_of('p', 0, 104)} {run_of(f'{n}-', 0, 9)}" for n in range(300)]
+    groups = near_duplicate_groups(documents(spark, texts), 85, block_size=16)
+    assert groups.where("kept").count() == 300
+    assert tile_rows["sent"] == 0
+
+
+def test_links_right_at_the_threshold_are_found_across_blocks(spark, tile_rows):
+    # The two texts of a pair have 170 of their 200 shingles in common, all others 160 of 210.
+    texts = [
+        f"{run_of('p', 0, 164)} {run_of(f'pair{n // 2}-', 0, 10)} {run_of(f'{n}-', 0, 15)}"
+        for n in range(100)
+    ]
+    docs = documents(spark, texts, doc_id=list(range(100)))
+    groups = near_duplicate_groups(docs, 85, block_size=4).select("doc_id", "component_id")
+    assert_same_rows(groups, [(n, n - n % 2) for n in range(100)])
+    assert tile_rows["made"] > 0
+
+
+def test_every_text_of_an_id_links_across_blocks(spark):
+    chain = [run_of("c", 7 * step, 7 * step + 104) for step in range(40)]
+    texts = chain + chain + [run_of(f"{n}-", 0, 10 + 9 * n) for n in range(40)]
+    docs = documents(spark, texts, doc_id=[*range(40)] * 3)
+    groups = near_duplicate_groups(docs, 85, block_size=2)
+    assert_same_rows(groups.select("component_id"), [(0,)] * 120)
+
+
 def test_one_row_of_each_group_stays_with_all_rows_that_have_no_words_or_id(spark):
     long, other = run_of("w", 0, 30_000), run_of("x", 0, 30_000)
     rows = [(3, long), (2, f"{long} end"), (2, f"{long} end"), (4, f"{long} {other}")]
