@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsync.errors import InputError
-from feedsync.operators.calendar import filter_posted_window
+from feedsync.operators.calendar import days_in, filter_posted_window
 from feedsync.operators.reshape import conform_schema, empty_frame, union_by_name
 from feedsync.operators.upsert import action_of
 from feedsync.plans.feed.gate import judged_pages, require_no_stops, stopped_days
 from feedsync.plans.load.crm import CONTACTS, OPPORTUNITIES, Crm
 from feedsync.plans.load.sync import Load, load_days
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID
-from feedsync.session import output_folder, together
+from feedsync.session import cached, output_folder, together
 from feedsync.sinks.daily import DayTable
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.pages import page_counts
@@ -42,10 +42,17 @@ _LEDGER_SCHEMA = "posted_day date, fingerprint string, " + ", ".join(
 _KEY_SCHEMA = "posted_day date, match_key string, is_contact boolean"
 
 
+def _with_page_hash(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("page_hash", F.xxhash64("page_id", "ptype", "fetched_at", "body"))
+
+
+def _fingerprint() -> Column:
+    return F.sum(F.col("page_hash").cast("decimal(28, 0)")).cast("string").alias("fingerprint")
+
+
 def day_fingerprints(pages: DataFrame) -> dict[date, str]:
     """For each day, a value that changes whenever a page lands, goes or is replaced."""
-    page_hash = F.xxhash64("page_id", "ptype", "fetched_at", "body").cast("decimal(28, 0)")
-    return dict(pages.groupBy("posted_day").agg(F.sum(page_hash).cast("string")).collect())
+    return dict(_with_page_hash(pages).groupBy("posted_day").agg(_fingerprint()).collect())
 
 
 class Ledger:
@@ -63,33 +70,40 @@ class Ledger:
     def read(self) -> DataFrame:
         return self._entries().drop("fingerprint")
 
-    def pending_days(self, pages: DataFrame, strict: bool = False) -> dict[date, str]:
-        """The fingerprints of the days whose pages are not those that were loaded.
+    def pending_days(self, pages: DataFrame, strict: bool = False) -> list[date]:
+        """The days whose pages are not those that were loaded. No body of a new day is read.
 
         If ``strict``, a day that was loaded in spite of bad pages is pending too.
         """
         entries = self._entries().collect() if self._counts.exists() else []
         done = {(e.posted_day, e.fingerprint) for e in entries if not (strict and e.bad_pages)}
-        return dict(sorted(day_fingerprints(pages).items() - done))
+        entered = F.col("posted_day").isin([day for day, _ in done])
+        changed = dict(day_fingerprints(pages.where(entered)).items() - done)
+        return sorted([*changed, *days_in(pages.where(~entered))])
+
+    def record(self, load: Load, days: list[date], ends_run: bool) -> None:
+        """Enter the days of a load, whose pages carry their ``page_hash``.
+
+        The counts are written last, since they mark the days done.
+        """
+        with cached(load.sent_numbers):
+            self._inserted_keys.replace(_inserted_keys(load), days)
+            self._counts.write(self._totals(load, days, ends_run))
 
-    def record(self, load: Load, fingerprints: dict[date, str], ends_run: bool) -> None:
-        """Enter the days of a load. The counts are written last, since they mark the days done."""
-        days = list(fingerprints)
-        self._inserted_keys.replace(_inserted_keys(load), days)
+    def _totals(self, load: Load, days: list[date], ends_run: bool) -> DataFrame:
         tallies = [
             self._entries().where(~F.col("posted_day").isin(days)).drop(*_STANDING),
-            load.pages.groupBy("posted_day").agg(*page_counts()),
+            load.pages.groupBy("posted_day").agg(_fingerprint(), *page_counts()),
             load.sent_numbers.select("posted_day", "opportunities_sent"),
             _tally(load.sent_contacts, "contacts_sent"),
             *(self._standing(load) if ends_run else []),
         ]
         counted = _SENT + _STANDING if ends_run else _SENT
-        loaded = F.map_from_arrays(F.lit(days), F.lit(list(fingerprints.values())))
         totals = union_by_name(tallies).groupBy("posted_day").agg(
-            F.coalesce(loaded[F.col("posted_day")], F.max("fingerprint")).alias("fingerprint"),
+            F.max("fingerprint").alias("fingerprint"),
             *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted],
         )
-        self._counts.write(conform_schema(totals.dropna(), StructType.fromDDL(_LEDGER_SCHEMA)))
+        return conform_schema(totals.dropna(), StructType.fromDDL(_LEDGER_SCHEMA))
 
     def _entries(self) -> DataFrame:
         if self._counts.exists():
@@ -120,7 +134,10 @@ def _inserted_keys(load: Load) -> DataFrame:
         emails = contacts.select(*more, CONTACTS.match_key(), F.lit(True).alias("is_contact"))
         return emails.union(opportunities.select(*more, OPPORTUNITIES.match_key(), F.lit(False)))
 
-    stored = keys(load.contacts, load.opportunities, action_of(_LOAD_ID).alias("action"))
+    # A scan can skip the files of other loads' records by this comparison, but not by the action.
+    own = F.col("inserted_by") == _LOAD_ID
+    action = action_of(_LOAD_ID).alias("action")
+    stored = keys(load.contacts.where(own), load.opportunities.where(own), action)
     sent = keys(load.sent_contacts, load.sent_numbers, "posted_day")
     inserted = stored.where(F.col("action") == "inserted").drop("action")
     return sent.join(inserted, ["match_key", "is_contact"])
@@ -155,8 +172,8 @@ def backfill(
     open_days = [day for day in pending if day not in stops]
     for start in range(0, len(open_days), days_per_step):
         days = open_days[start : start + days_per_step]
-        with load_days(pages, days, crm, quarantine, _LOAD_ID) as load:
-            ledger.record(load, {day: pending[day] for day in days}, days[-1] == open_days[-1])
+        with load_days(_with_page_hash(pages), days, crm, quarantine, _LOAD_ID) as load:
+            ledger.record(load, days, days[-1] == open_days[-1])
         log.info("backfill: loaded %d days from %s to %s", len(days), days[0], days[-1])
     require_no_stops(stops)
     return ledger.read()

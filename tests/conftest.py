@@ -61,6 +61,21 @@ def many_small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of each write of the test, in order, with scans described in full."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, df):
+        # Writes run in several threads, so what ``explain`` prints could not be told apart.
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        make_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield plans
+
+
 @pytest.fixture
 def failing_writes(monkeypatch):
     """A block in which every write to the named table raises."""
