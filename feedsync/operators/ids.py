@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 _SEQUENCES = 4096
 
 
-def first_free_id(ids: DataFrame, new_rows: DataFrame) -> int:
+def first_free_id(ids: DataFrame, new_rows: DataFrame, highest: int | None = None) -> int:
     """The start of a run that is free of the single column ``ids`` and has room for the new rows.
 
     That is right after the highest id, unless ids have reached the end of their type. Then it is
-    the highest stretch below them that no id falls in.
+    the highest stretch below them that no id falls in. Giving the ``highest`` id spares a scan.
     """
     ids = ids.toDF("id")
-    highest = ids.agg(F.max("id")).first()[0] or 0
+    if highest is None:
+        highest = ids.agg(F.max("id")).first()[0] or 0
     if highest < 2**62:
         return highest + 1
     bits = (new_rows.count() * _SEQUENCES).bit_length()

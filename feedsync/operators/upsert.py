@@ -50,6 +50,15 @@ class Upsert:
         columns = [self.record_id, self.day, *self.fields]
         require_columns(stored, columns, f"the table keyed by {self.identifier}")
 
+    def records_with(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The records whose ``match_key`` is among the distinct ``keys``, less what is replaced.
+
+        That is all that ``changes`` and ``written_records`` need of the table for those keys.
+        """
+        replaced = [name for name in self.fields if name != self.identifier]
+        records = stored.drop(*replaced).select("*", self.match_key())
+        return lookup_join(records, keys, ["match_key"], "left_semi").drop("match_key")
+
     def first_matches(self, stored: DataFrame) -> DataFrame:
         """Per ``match_key`` the lowest record id, as ``first_match``, and the ``matches``."""
         return (
@@ -65,20 +74,30 @@ class Upsert:
         return rows.join(self.first_matches(stored).drop("matches"), "match_key", "left")
 
     def written_records(
-        self, stored: DataFrame, changes: DataFrame, load_id: str, first_id: int
+        self,
+        stored: DataFrame,
+        changes: DataFrame,
+        load_id: str,
+        first_id: int,
+        keys: DataFrame | None = None,
     ) -> DataFrame:
         """The records that the ``changes`` update or insert, as they are to be stored.
 
         The fields that are replaced are not even read. Any other column keeps its value.
+        Given the distinct ``keys`` of the changes, new records get their ids from those. One join
+        then fills new and stored records alike, so the changes are computed and shuffled once.
         """
         kept = _with_audit_columns(stored).select("*", self.match_key()).drop(*self.fields)
-        updated = self._matched(kept, changes).drop(self.day, "match_key", "first_match")
-        inserted = changes.where(F.col("first_match").isNull()).select(
-            new_id("match_key", first_id).alias(self.record_id),
-            "new",
-            F.lit(load_id).alias("inserted_by"),
-        )
-        written = union_by_name([updated, inserted]).withColumn("written_by", F.lit(load_id))
+        unmatched = F.col("first_match").isNull()
+        as_new = {self.record_id: new_id("match_key", first_id), "inserted_by": F.lit(load_id)}
+        if keys is None:
+            inserted = changes.where(unmatched).withColumns(as_new)
+            written = union_by_name([self._matched(kept, changes), inserted])
+        else:
+            unknown = keys.join(self.first_matches(stored), "match_key", "left").where(unmatched)
+            blank = unknown.select("match_key", F.lit(True).alias("_blank")).withColumns(as_new)
+            written = self._matched(union_by_name([kept, blank]), changes, F.col("_blank"))
+        written = written.drop(self.day).withColumn("written_by", F.lit(load_id))
         return written.select("*", "new.*").select(_with_audit_columns(stored).columns)
 
     def preview(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -110,14 +129,15 @@ class Upsert:
             earlier_id.alias(self.record_id), action.alias("action"), *carry, self.day, *self.fields
         )
 
-    def _matched(self, records: DataFrame, changes: DataFrame) -> DataFrame:
-        """The records that are replaced, each with its change."""
+    def _matched(
+        self, records: DataFrame, changes: DataFrame, is_blank: Column | bool = False
+    ) -> DataFrame:
+        """The records that are replaced, each with its change. A blank record always is."""
         new_day = F.col(f"new.{self.day}")
-        matched = lookup_join(records, changes, ["match_key"], "inner")
-        matched = matched.where(F.coalesce(self.day, new_day) <= new_day)
-        if self.update_all_matches:
-            return matched
-        return matched.where(F.col(self.record_id) == F.col("first_match"))
+        replaced = F.coalesce(self.day, new_day) <= new_day
+        if not self.update_all_matches:
+            replaced &= F.col(self.record_id) == F.col("first_match")
+        return lookup_join(records, changes, ["match_key"], "inner").where(replaced | is_blank)
 
 
 def _with_audit_columns(table: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from feedsync import files
 from feedsync.operators.dedup import descending, keep_first
 from feedsync.operators.ids import first_free_id
 from feedsync.operators.joins import lookup_join
-from feedsync.operators.reshape import union_by_name
+from feedsync.operators.reshape import conform_schema, union_by_name
 from feedsync.operators.upsert import Upsert
 from feedsync.schemas import CONTACT_FIELDS, MAPPED_FIELDS
-from feedsync.session import materialized, together
+from feedsync.session import cached, materialized, together
 from feedsync.sinks.keyed import KeyedTable
 from feedsync.sinks.versioned import VersionedTable
 from feedsync.sources.catalog import require_field_ids
@@ -92,39 +92,78 @@ def winning_contacts(rows: DataFrame, place: str) -> DataFrame:
     return keep_first(keyed, ["match_key"], [descending(F.unix_date("posted_day")), place])
 
 
-def merge_contacts(crm: Crm, rows: DataFrame, place: str, load_id: str) -> DataFrame:
+def merge_load(
+    crm: Crm, people: DataFrame, winners: DataFrame, numbers: DataFrame, load_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """``merge_contacts`` and then ``merge_opportunities``, with one search for the ids in use.
+
+    ``numbers`` are those of the winners, with any repeats, from rows that are cheaper to compute.
+    """
+    contact_ids = [table.select("contact_id") for table in (crm.contacts.read(), *_removed(crm))]
+    ids = union_by_name([*contact_ids, crm.opportunities.read().select("contact_id", "record_id")])
+    last_contact, last_record = ids.agg(F.max("contact_id"), F.max("record_id")).first()
+    contacts = partial(merge_contacts, crm, people, "place", load_id, last_contact or 0)
+    with cached(numbers.select(OPPORTUNITIES.match_key()).distinct()) as keys:
+        return merge_opportunities(crm, winners, load_id, contacts, last_record or 0, keys)
+
+
+def merge_contacts(
+    crm: Crm, rows: DataFrame, place: str, load_id: str, highest_id: int | None = None
+) -> DataFrame:
     """Write the contact table with the winners among the rows merged in, and return it."""
     stored, winners = crm.contacts.read(), winning_contacts(rows, place)
     # Links and survivor maps still name deleted contacts, whose ids must not go to new people.
-    removed = [table.read() for table in crm.survivor_maps if table.exists()]
-    users = [stored, crm.opportunities.read(), *removed]
-    return crm.contacts.upsert(_records_to_write(CONTACTS, stored, winners, users, load_id))
+    users = [stored, crm.opportunities.read(), *_removed(crm)]
+    records = _records_to_write(CONTACTS, stored, winners, users, load_id, highest_id)
+    return crm.contacts.upsert(records)
 
 
 def merge_opportunities(
-    crm: Crm, winners: DataFrame, load_id: str, contacts: Callable[[], DataFrame]
+    crm: Crm,
+    winners: DataFrame,
+    load_id: str,
+    contacts: Callable[[], DataFrame],
+    highest_id: int | None = None,
+    keys: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge one row per number, linked to the table that ``contacts`` gives; return both tables.
 
     ``contacts`` may be a merge of its own. It runs while the numbers are being matched, and no
-    opportunity is stored unless it has succeeded.
+    opportunity is stored unless it has succeeded. Given the winners' distinct match ``keys``, the
+    stored numbers are searched only once, and the winners are not written out in between.
     """
 
     def match_numbers() -> DataFrame:
         stored = crm.opportunities.read()
-        return _records_to_write(OPPORTUNITIES, stored, winners, [stored], load_id)
+        users = [stored]
+        return _records_to_write(OPPORTUNITIES, stored, winners, users, load_id, highest_id, keys)
 
     people, records = together(contacts, match_numbers)
     return people, crm.opportunities.upsert(link_contacts(records, people).select(records.columns))
 
 
+def _removed(crm: Crm) -> list[DataFrame]:
+    return [table.read() for table in crm.survivor_maps if table.exists()]
+
+
 def _records_to_write(
-    rule: Upsert, stored: DataFrame, winners: DataFrame, id_users: list[DataFrame], load_id: str
+    rule: Upsert,
+    stored: DataFrame,
+    winners: DataFrame,
+    id_users: list[DataFrame],
+    load_id: str,
+    highest_id: int | None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
+    def match() -> tuple[DataFrame, DataFrame]:
+        if keys is None:
+            # Once the changes are a table, Spark knows their size. If they are few it broadcasts
+            # them, and not even the stored keys are shuffled again.
+            return stored, materialized(rule.changes(stored, winners))
+        # The records with these keys stand in for the table, with nulls in the fields to replace.
+        known = conform_schema(materialized(rule.records_with(stored, keys)), stored.schema)
+        return known, rule.changes(known, winners)
+
     ids = union_by_name(user.select(rule.record_id) for user in id_users)
-    # Once the changes are a table, Spark knows their size. If they are few it broadcasts them, and
-    # not even the stored keys are shuffled again.
-    changes, first_id = together(
-        lambda: materialized(rule.changes(stored, winners)), lambda: first_free_id(ids, winners)
-    )
-    return rule.written_records(stored, changes, load_id, first_id)
+    (records, changes), first_id = together(match, lambda: first_free_id(ids, winners, highest_id))
+    return rule.written_records(records, changes, load_id, first_id, keys)

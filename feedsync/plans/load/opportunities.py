@@ -144,6 +144,12 @@ def last_opportunities(notices: DataFrame) -> DataFrame:
     return prefixed.select("*", "notice.*").select("posted_day", *MAPPED_FIELDS)
 
 
+def loaded_numbers(notices: DataFrame) -> DataFrame:
+    """The numbers of ``last_opportunities``, with repeats: those for which a primary is listed."""
+    listing = with_role_counts(notices.where(is_pairable())).where(F.col("primaries") > 0)
+    return listing.select("solicitation_number")
+
+
 def own_contacts(notices: DataFrame) -> DataFrame:
     """One row per selected notice that lists a primary, with its own first entry of each role."""
     listed = notices.where(is_selected()).withColumns({role: role_entries(role) for role in ROLES})

@@ -9,7 +9,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +20,9 @@ from feedsync.operators.upsert import action_of
 from feedsync.plans.feed.gate import require_no_stops, stopped_days
 from feedsync.plans.feed.ingest import loadable_notices
 from feedsync.plans.load.contacts import daily_contacts
-from feedsync.plans.load.crm import OPPORTUNITIES, Crm, merge_contacts, merge_opportunities
+from feedsync.plans.load.crm import OPPORTUNITIES, Crm, merge_load
 from feedsync.plans.load.export import send_contacts, send_opportunities
-from feedsync.plans.load.opportunities import last_opportunities, sent_numbers
+from feedsync.plans.load.opportunities import last_opportunities, loaded_numbers, sent_numbers
 from feedsync.schemas import MAPPED_FIELDS, OPPORTUNITY_OBJECT_ID
 from feedsync.session import cached, output_folder, together
 from feedsync.sinks.daily import DayTable
@@ -84,10 +83,10 @@ def load_days(
         if strict:
             require_no_stops(stopped_days(decoded.pages))
         notices = loadable_notices(decoded.notices)
+        winners, numbers = last_opportunities(notices), loaded_numbers(notices)
         with cached(daily_contacts(notices)) as people:
-            contacts = partial(merge_contacts, crm, people, "place", load_id)
             tables, _ = together(
-                lambda: merge_opportunities(crm, last_opportunities(notices), load_id, contacts),
+                lambda: merge_load(crm, people, winners, numbers, load_id),
                 lambda: quarantine.replace(bad_pages(decoded.pages), days),
             )
             yield Load(load_id, decoded.pages, notices, people, sent_numbers(notices), *tables)

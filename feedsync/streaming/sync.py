@@ -8,7 +8,6 @@ let the latest day win, so a late page corrects its day and a repeated batch cha
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +17,10 @@ from feedsync.functions.notices import role_emails
 from feedsync.operators.joins import lookup_join
 from feedsync.plans.feed.ingest import loadable_notices
 from feedsync.plans.load.contacts import daily_contacts
-from feedsync.plans.load.crm import (
-    CONTACTS,
-    OPPORTUNITIES,
-    Crm,
-    merge_contacts,
-    merge_opportunities,
-)
-from feedsync.plans.load.opportunities import last_opportunities
+from feedsync.plans.load.crm import CONTACTS, OPPORTUNITIES, Crm, merge_contacts, merge_load
+from feedsync.plans.load.opportunities import last_opportunities, loaded_numbers
 from feedsync.schemas import OPPORTUNITY_OBJECT_ID, PAIRING_KEY, SLICE
-from feedsync.session import cached, output_folder, together
+from feedsync.session import cached, materialized, output_folder, together
 from feedsync.sinks.appended import AppendedTable
 from feedsync.sinks.keyed import STREAM_MAX_CHANGES
 from feedsync.sources.pages import bad_pages, decoded_once, parse_pages
@@ -90,11 +83,14 @@ def _start(
                 touched, people = arrived, daily_contacts(arrived)
             else:
                 touched, people = affected_by(arrived, earlier, caches)
-            contacts = partial(merge_contacts, crm, people, "place", load_id)
             if with_opportunities:
-                merge_opportunities(crm, last_opportunities(touched), load_id, contacts)
+                winners, numbers = last_opportunities(touched), loaded_numbers(touched)
+                if not is_first_batch:
+                    # The merge uses them twice, and would search the staged notices each time.
+                    numbers = materialized(numbers)
+                merge_load(crm, people, winners, numbers, load_id)
             else:
-                contacts()
+                merge_contacts(crm, people, "place", load_id)
 
     def set_aside(bad: DataFrame, batch_id: int) -> None:
         if skipped:
