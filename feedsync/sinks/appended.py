stream_unique_notices: shuffle whole notices once, not twice

Symptom: Every notice crossed the network twice with all its columns, once to meet its copies and once to be gathered by day for writing.
Evidence: On 0.06 GB the two shuffles wrote 329 and 307 MB, although only 2% of the rows were copies, and sorting ahead of the first took 88 MB in a task.
Fix: A count of key hashes per day cuts the days into tasks of Spark's advised size, so one shuffle serves both purposes; a day with a hot link or mostly copies is still reduced first.
Effect: at 1 GB of input CPU 660 -> 529 s, shuffle 6.39 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.96 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 638 -> 141 MB; at 6 GB of input CPU 2912 -> 2312 s, shuffle 38.58 -> 18.70 GB, spill 15.52 -> 16.61 GB, read 8.39 -> 11.72 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 676 -> 471 s, shuffle 6.35 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.95 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 638 -> 141 MB.

@@ -1,7 +1,9 @@
 """Plain Parquet tables to which a stream appends, under ``posted_day=D/batch_id=N``."""
 
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,16 @@ class AppendedTable:
     spark: SparkSession
     location: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch. When a batch comes again, only what its first try did not write is added."""
+    def append(self, rows: DataFrame, batch_id: int, by_day: bool = False) -> None:
+        """Add a batch. When a batch comes again, only what its first try did not write is added.
+
+        The rows are shuffled so that a day gets few files, unless they are already ``by_day``.
+        """
         if tried := files.matching(self.spark, f"{self.location}/posted_day=*/batch_id={batch_id}"):
             rows = rows.exceptAll(self._load(tried, rows.schema).select(rows.columns))
-        labelled = rows.hint("rebalance", "posted_day").withColumn("batch_id", F.lit(batch_id))
+        if tried or not by_day:
+            rows = rows.hint("rebalance", "posted_day")
+        labelled = rows.withColumn("batch_id", F.lit(batch_id))
         # Under its own attempt id this write cannot commit files that a killed one left pending.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
         writer = labelled.write.options(**attempt).partitionBy("posted_day", "batch_id")
@@ -32,9 +39,12 @@ class AppendedTable:
             return empty_frame(self.spark, schema)
         return self._load([self.location], schema).select(schema.names)
 
-    def earlier_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches added to the days of this one. No other day's files are listed."""
-        schema, days = batch.schema, days_in(batch) if batch_id > 0 else []
+    def earlier_rows(self, batch: DataFrame, batch_id: int, days: Sequence[date] = ()) -> DataFrame:
+        """What earlier batches added to the days of this one. No other day's files are listed.
+
+        Giving the ``days`` spares a scan of the batch.
+        """
+        schema, days = batch.schema, (sorted(days) or days_in(batch)) if batch_id > 0 else []
         folders = [f"{self.location}/posted_day={day}" for day in days]
         folders = [folder for folder in folders if files.exists(self.spark, folder)]
         if not folders:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsync.functions.notices import is_active
-from feedsync.operators.dedup import keep_first
+from feedsync.operators.day_layout import DayLayout
 from feedsync.operators.reshape import empty_frame
 from feedsync.schemas import SLICE
 from feedsync.session import output_folder, together
@@ -23,6 +23,7 @@ from feedsync.sources.tables import stream_table
 from feedsync.streaming.runner import start_batches
 
 _NOTICE_IDENTITY = ["ui_link", *SLICE]
+_ARRIVAL_ORDER = ["fetched_at", "landing_id"]
 
 
 def slice_totals(decoded: Decoded) -> DataFrame:
@@ -80,15 +81,18 @@ def start_unique_notices(
 
     The output is its own memory: a copy has the posted day of its original, so a batch is checked
     against the links already written for its days. No state store has to hold every link forever,
-    and a batch's copies are reduced within each task before any shuffle.
+    and one shuffle both brings a batch's copies together and gathers its days for writing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         has_link = F.col("ui_link").isNotNull()
-        firsts = keep_first(batch.where(has_link), _NOTICE_IDENTITY, ["fetched_at", "landing_id"])
-        unseen = firsts.join(output.earlier_rows(batch, batch_id), _NOTICE_IDENTITY, "left_anti")
+        linked = batch.where(has_link)
+        layout = DayLayout(linked, _NOTICE_IDENTITY)
+        earlier = output.earlier_rows(batch, batch_id, layout.days)
+        unseen = layout.thinned(linked, _ARRIVAL_ORDER).join(earlier, _NOTICE_IDENTITY, "left_anti")
+        firsts = layout.firsts(unseen, _ARRIVAL_ORDER)
         together(
-            lambda: output.append(unseen.select(batch.columns), batch_id),
+            lambda: output.append(firsts.select(batch.columns), batch_id, by_day=True),
             lambda: without_link.append(batch.where(~has_link), batch_id),
         )
 
